@@ -10,6 +10,11 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions, including those that only serve other definitions."""
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def definition(name: str) -> str:
     """The self-contained statement for the definition called `name`."""
     return self_contained(_text_of(name))

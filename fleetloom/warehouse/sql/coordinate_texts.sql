@@ -4,6 +4,7 @@ SELECT degrees, strlen(text) || ':' || text AS framed
 FROM (
     SELECT degrees,
            CASE WHEN degrees = 0 THEN '0.0'
+                WHEN isinf(degrees) THEN if(degrees < 0, '-Infinity', 'Infinity')
                 WHEN abs(degrees) >= 1e-3 AND abs(degrees) < 1e7 THEN degrees::VARCHAR
                 ELSE if(degrees < 0, '-', '') || digits[1] || '.' || coalesce(nullif(digits[2:], ''), '0')
                      || 'E' || floor(log10(abs(degrees)))::INTEGER END AS text
