@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import once
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT column `name`: the parsed `text` if it is exactly one JSON object, else null.
@@ -17,12 +19,11 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal, F.lit("]")))
-    # Filters aren't pushed below a generator, so each line is parsed once however it is used.
-    parsed = rows.withColumn("sealed", F.explode(F.array(sealed)))
+    parsed = rows.withColumn("sealed", once(sealed))
     value = F.variant_get("sealed", "$[0]", "variant")
     complete = F.try_variant_get("sealed", "$[1]", "string") == seal
     is_object = complete & F.col(text).rlike(r"^\s*\{")
-    return parsed.withColumn(name, F.explode(F.array(F.when(is_object, value)))).drop("sealed")
+    return parsed.withColumn(name, once(F.when(is_object, value))).drop("sealed")
 
 
 def json_type(value: Column) -> Column:

@@ -17,7 +17,7 @@ from fleetloom.places.traffic import moves
 from fleetloom.sources.inputs import read_raw
 from fleetloom.sources.scratch import materialize, scratch_folder
 from fleetloom.sources.tables import Table
-from fleetloom.tracks.positions import VEHICLE
+from fleetloom.tracks.positions import VEHICLE, read_steps
 from fleetloom.tracks.queries import vehicle_positions, vehicle_stops, vehicle_trips
 from fleetloom.warehouse.staging import stage
 
@@ -30,17 +30,17 @@ def approx_distinct_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and top driving speeds by organization and hour of the day, which show congestion."""
-    return hourly_speed_quantiles(vehicle_positions(spark, data_dir))
+    return hourly_speed_quantiles(read_steps(spark, data_dir))
 
 
 def vehicle_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle day, flagged if its speed is far from what is usual in its organization."""
-    return judge_vehicle_days(vehicle_positions(spark, data_dir))
+    return judge_vehicle_days(read_steps(spark, data_dir))
 
 
 def next_cell_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """The likely next cell from each cell, tested on later driving."""
-    return likely_next_cells(moves(vehicle_positions(spark, data_dir)), training_end)
+    return likely_next_cells(moves(read_steps(spark, data_dir)), training_end)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:

@@ -1,22 +1,24 @@
-"""Window functions over a key's whole history that never put that history in one task.
+"""Window functions over a key's whole history that never put a large history in one task.
 
 A window partitioned by vehicle or organization sends all of its rows to one task. A `Timeline`
-cuts each key's rows into time slices instead, and windows over each slice. What a slice needs
+spreads each key's rows over time slices instead, and windows over each slice. What a slice needs
 from the others comes from a summary with one row per slice, so a key's largest unit of work is
-one slice of its rows or the list of its slices. Results are exactly those of the plain window.
+one slice of its rows or the list of its slices. Results are exactly those of the plain window,
+which is cheaper and is used where `fitted_to` finds that no key is hot.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import HOUR, micros_between, time_bucket
+from fleetloom.operators.skew import has_hot_key
 
 SLICE = "time_slice"
 
-# An aggregate that can be applied again to its own results (sum, min or max), and its input.
+# An aggregate that can be applied again to its own results, such as sum, min or max, and its input.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -24,7 +26,7 @@ Measure = tuple[Callable[[Column | str], Column], Column | str]
 class Timeline:
     """Rows of each combination of non-null `keys`, ordered by the timestamp `at` and then by `ties`.
 
-    Operators that return the given rows leave them partitioned by slice, with the `SLICE` column
+    Operators that return the given rows leave them partitioned and sorted, with the `SLICE` column
     attached, so chaining them on one timeline shuffles the rows once.
     """
 
@@ -32,15 +34,36 @@ class Timeline:
     at: str
     ties: tuple[str, ...] = ()
     slice_width: int = HOUR
+    spread: bool = True
+
+    def fitted_to(self, rows: DataFrame) -> "Timeline":
+        """This timeline, spreading its keys over tasks only if `rows` have a hot one. Scans the key columns."""
+        return replace(self, spread=has_hot_key(rows, self.keys))
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Partition `rows` by key and slice, unless an earlier operator did."""
-        return rows if SLICE in rows.columns else self._with_slice(rows).repartition(*self.keys, SLICE)
+        """Attach the slice and bring the rows of each slice together, unless an earlier operator did."""
+        if SLICE in rows.columns:
+            return rows
+        return self._with_slice(rows).repartition(*self.keys, *([SLICE] if self.spread else []))
 
     def within_slice(self) -> WindowSpec:
         """The window over one slice of split rows."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(self.at, *self.ties)
 
+    def least_per_instant(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """One row per key and instant, with the values of the row that is smallest by `columns`.
+
+        When spread, repeats collapse before the shuffle, so a stuck clock or a retry storm makes
+        no task large.
+        """
+        if not self.spread:
+            before = F.lag(self.at).over(Window.partitionBy(*self.keys).orderBy(SLICE, self.at, *columns))
+            ordered = self.split(rows.select(*self.keys, self.at, *columns)).withColumn("before", before)
+            return ordered.where(f"NOT before <=> {self.at}").drop("before")
+        # The aggregate sorts its input. Times differ in their first bytes and ids don't, so time leads.
+        least = rows.groupBy(self.at, *self.keys).agg(F.min(F.struct(*columns)).alias("least"))
+        return least.select(*self.keys, self.at, "least.*")
+
     def lag(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add, under each keyword, that column's value in the key's previous row."""
         return self.around(rows, columns, {})
@@ -54,9 +77,12 @@ class Timeline:
         wanted = [(name, source, F.lag, F.max_by) for name, source in previous.items()]
         wanted += [(name, source, F.lead, F.min_by) for name, source in following.items()]
         rows, within, across = self.split(rows), self.within_slice(), self._across_slices()
-        order = F.struct(self.at, *self.ties) if self.ties else F.col(self.at)
+        if not self.spread:
+            return rows.withColumns({name: step(source).over(self._whole()) for name, source, step, _ in wanted})
 
-        edges = rows.groupBy(*self.keys, SLICE).agg(*(end(source, order).alias(name) for name, source, _, end in wanted))
+        order = F.struct(self.at, *self.ties) if self.ties else F.col(self.at)
+        ends = [end(source, order).alias(name) for name, source, _, end in wanted]
+        edges = rows.groupBy(*self.keys, SLICE).agg(*ends)
         seams = edges.withColumns({name: step(name).over(across) for name, _, step, _ in wanted})
         neighbours = {
             name: F.when(step(self.at).over(within).isNull(), F.col(name)).otherwise(step(source).over(within))
@@ -66,12 +92,16 @@ class Timeline:
 
     def running_sum(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add `name`, the sum of the non-null `value` over this row and all earlier ones."""
+        if not self.spread:
+            return self.split(rows).withColumn(name, F.sum(value).over(_up_to(self._whole(), Window.currentRow)))
         carried = self._with_carry(self.split(rows), F.sum, value)
         local = F.sum(value).over(_up_to(self.within_slice(), Window.currentRow))
         return carried.withColumn(name, local + F.coalesce("carry", F.lit(0))).drop("carry")
 
     def earlier_max(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add `name`, the greatest `value` in earlier rows; null in a key's first row."""
+        if not self.spread:
+            return self.split(rows).withColumn(name, F.max(value).over(_up_to(self._whole(), -1)))
         carried = self._with_carry(self.split(rows), F.max, value)
         local = F.max(value).over(_up_to(self.within_slice(), -1))
         return carried.withColumn(name, F.greatest(local, "carry")).drop("carry")
@@ -81,19 +111,13 @@ class Timeline:
 
         `changes` has at most one row per key and instant, and no null in `name`.
         """
-        rows, changes = self._with_slice(rows), self._with_slice(changes.select(*self.keys, self.at, name))
-        slices = (
-            rows.select(*self.keys, SLICE)
-            .distinct()
-            .unionByName(changes, allowMissingColumns=True)
-            .groupBy(*self.keys, SLICE)
-            .agg(F.max_by(name, self.at).alias(name))
-        )
-        inherited = slices.withColumn(name, F.last(name, ignorenulls=True).over(_up_to(self._across_slices(), -1)))
-        # An inherited value has no instant, so it sorts before everything else in its slice.
-        values = changes.unionByName(inherited, allowMissingColumns=True)
+        values, group = changes.select(*self.keys, self.at, name), self.keys
+        if self.spread:
+            rows, values, group = self._with_slice(rows), self._with_slice(values), (*self.keys, SLICE)
+            # An inherited value has no instant, so it sorts before everything else in its slice.
+            values = values.unionByName(self._inherited(rows, values, name), allowMissingColumns=True)
         merged = rows.withColumn("is_row", F.lit(True)).unionByName(values, allowMissingColumns=True)
-        in_order = _up_to(Window.partitionBy(*self.keys, SLICE).orderBy(self.at, "is_row"), Window.currentRow)
+        in_order = _up_to(Window.partitionBy(*group).orderBy(self.at, "is_row"), Window.currentRow)
         filled = merged.withColumn(name, F.last(name, ignorenulls=True).over(in_order))
         return filled.where("is_row").drop("is_row", SLICE)
 
@@ -119,9 +143,8 @@ class Timeline:
         at_edge = F.expr("piece IN (0, last_piece)")
         lanes = pieces.where(at_edge | keep).withColumn("lane", F.when(~at_edge, F.col(SLICE)))
         in_lane = _up_to(Window.partitionBy(*self.keys, "lane").orderBy(SLICE, "piece"), Window.currentRow)
-        first_piece = F.last(F.when(F.col("piece") > 0, F.struct(SLICE, "piece")), ignorenulls=True)
         return (
-            lanes.withColumn("run", first_piece.over(in_lane))
+            lanes.withColumn("run", F.count_if(F.col("piece") > 0).over(in_lane))
             .groupBy(*self.keys, "lane", "run")
             .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
             .where(keep)
@@ -129,19 +152,26 @@ class Timeline:
         )
 
     def merge_intervals(self, rows: DataFrame, end: str, gap: int, measures: Mapping[str, Measure]) -> DataFrame:
-        """Unite the intervals from `at` to `end` that are at most `gap` microseconds apart."""
-        measures = {end: (F.max, end), **measures}
-        by_start = rows.groupBy(*self.keys, self.at).agg(
+        """Unite the intervals from `at` to `end` that are at most `gap` microseconds apart.
+
+        Intervals that start within one gap are sure to unite, so they do that before the shuffle.
+        """
+        measures = {self.at: (F.min, self.at), end: (F.max, end), **measures}
+        clumps = rows.groupBy(*self.keys, time_bucket(self.at, max(gap, 1)).alias("clump")).agg(
             *(combine(value).alias(name) for name, (combine, value) in measures.items())
         )
         starts = F.coalesce(micros_between("reach", self.at) > gap, F.lit(True))
-        merged = {self.at: (F.min, self.at), **{name: (combine, name) for name, (combine, _) in measures.items()}}
-        return self.runs(self.earlier_max(by_start, "reach", end), starts, merged)
+        merged = {name: (combine, name) for name, (combine, _) in measures.items()}
+        return self.runs(self.earlier_max(clumps.drop("clump"), "reach", end), starts, merged)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         # A column that cannot be null attracts no inferred filters, which would stop shuffle reuse.
         return rows.withColumn(SLICE, F.coalesce(time_bucket(self.at, self.slice_width), F.lit(0)))
 
+    def _whole(self) -> WindowSpec:
+        # With the slice in its order, this window and the one within a slice share one sort.
+        return Window.partitionBy(*self.keys).orderBy(SLICE, self.at, *self.ties)
+
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
@@ -150,6 +180,16 @@ class Timeline:
         carries = totals.withColumn("carry", combine("carry").over(_up_to(self._across_slices(), -1)))
         return self._join_slices(rows, carries)
 
+    def _inherited(self, rows: DataFrame, changes: DataFrame, name: str) -> DataFrame:
+        """Each slice with the value of the latest change in the slices before it."""
+        slices = (
+            rows.select(*self.keys, SLICE)
+            .unionByName(changes, allowMissingColumns=True)
+            .groupBy(*self.keys, SLICE)
+            .agg(F.max_by(name, self.at).alias(name))
+        )
+        return slices.withColumn(name, F.last(name, ignorenulls=True).over(_up_to(self._across_slices(), -1)))
+
     def _join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         return rows.join(per_slice, [*self.keys, SLICE], "left")
 

@@ -9,15 +9,15 @@ from fleetloom.operators.timeline import Timeline
 from fleetloom.periods.distance import total_km
 from fleetloom.periods.revisions import PERIOD
 from fleetloom.sources.scratch import materialize
-from fleetloom.tracks.positions import POSITION_COLUMNS, TRACK, VEHICLE, steps, vehicle_events
+from fleetloom.tracks.positions import POSITION_COLUMNS, TRACK, VEHICLE, positions, vehicle_events
 
 SESSION = Span("registered_at", "deregistered_at")
 
 
 def registrations(staged: DataFrame) -> DataFrame:
-    """The distinct register and deregister events, told apart by `is_register`."""
+    """The register and deregister events, told apart by `is_register`."""
     events = vehicle_events(staged).where("event_type IN ('register', 'deregister')")
-    return events.selectExpr(*VEHICLE, "updated_at", "event_type = 'register' AS is_register").distinct()
+    return events.selectExpr(*VEHICLE, "updated_at", "event_type = 'register' AS is_register")
 
 
 def duty_sessions(events: DataFrame) -> DataFrame:
@@ -26,20 +26,21 @@ def duty_sessions(events: DataFrame) -> DataFrame:
     A register opens a session unless one is open, and the next deregister closes it. At one
     instant the deregister comes first.
     """
-    timeline = Timeline(VEHICLE, "updated_at", ties=("is_register",))
+    timeline = Timeline(VEHICLE, "updated_at", ties=("is_register",)).fitted_to(events)
     opens = F.expr("is_register AND NOT coalesce(was_register, false)")
     bounds = {
         "registered_at": (F.min, F.expr("if(is_register, updated_at, NULL)")),
         "deregistered_at": (F.min, F.expr("if(is_register, NULL, updated_at)")),
     }
-    return timeline.runs(timeline.lag(events, was_register="is_register"), opens, bounds, F.isnotnull("registered_at"))
+    in_order = timeline.lag(events.distinct(), was_register="is_register")
+    return timeline.runs(in_order, opens, bounds, F.isnotnull("registered_at"))
 
 
-def session_distances(track: DataFrame, sessions: DataFrame) -> DataFrame:
+def session_distances(steps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each session with the number of positions in it and the distance between them."""
     sessions = materialize(sessions)
     shares = shares_of_intervals(
-        steps(track), TRACK, "from_at", sessions, SESSION, VEHICLE, {"km": F.col("distance_km")}, {"seen": F.lit(1)}
+        steps, TRACK, "from_at", sessions, SESSION, VEHICLE, {"km": F.col("distance_km")}, {"seen": F.lit(1)}
     )
     return (
         shares.unionByName(sessions, allowMissingColumns=True)
@@ -48,12 +49,13 @@ def session_distances(track: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def positions_off_duty(track: DataFrame, events: DataFrame) -> DataFrame:
+def positions_off_duty(reports: DataFrame, events: DataFrame) -> DataFrame:
     """The positions reported while not registered, with the vehicle's latest deregister if it had one."""
     states = events.groupBy(*VEHICLE, "updated_at").agg(F.max("is_register").alias("is_registered"))
     changes = states.withColumn("state", F.struct("is_registered", F.col("updated_at").alias("since")))
+    timeline = TRACK.fitted_to(reports.unionByName(events, allowMissingColumns=True))
     return (
-        TRACK.as_of(track, changes, "state")
+        timeline.as_of(positions(reports), changes, "state")
         .where("NOT coalesce(state.is_registered, false)")
         .selectExpr(*POSITION_COLUMNS, "state.since AS deregistered_at")
     )

@@ -10,6 +10,7 @@ from fleetloom.periods import distance, duty, schedule
 from fleetloom.periods.revisions import PeriodHistory, current_periods, revisions
 from fleetloom.sources.inputs import read_raw, split_by_load_time
 from fleetloom.sources.scratch import scratch_folder
+from fleetloom.tracks.positions import read_reports, read_steps
 from fleetloom.tracks.queries import vehicle_positions
 from fleetloom.warehouse.staging import stage
 
@@ -29,17 +30,17 @@ def operating_period_history(spark: SparkSession, data_dir: str, cuts: Sequence[
 
 def avg_distance_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a vehicle travels on average during each operating period."""
-    return distance.average_distances(vehicle_positions(spark, data_dir), operating_periods(spark, data_dir))
+    return distance.average_distances(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 
 def avg_distance_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a vehicle travels on average during an operating period, over the whole fleet."""
-    return distance.overall_average_distance(vehicle_positions(spark, data_dir), operating_periods(spark, data_dir))
+    return distance.overall_average_distance(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 
 def distance_per_vehicle_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vehicle travelled in each operating period."""
-    return distance.vehicle_distances(vehicle_positions(spark, data_dir), operating_periods(spark, data_dir))
+    return distance.vehicle_distances(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 
 def positions_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +50,17 @@ def positions_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def despiked_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much stray GPS fixes inflate each period's average distance."""
-    return distance.despiked_distances(vehicle_positions(spark, data_dir), operating_periods(spark, data_dir))
+    return distance.despiked_distances(read_reports(spark, data_dir), operating_periods(spark, data_dir))
 
 
 def off_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vehicle drove outside any operating period."""
-    return distance.distance_outside_periods(vehicle_positions(spark, data_dir), operating_periods(spark, data_dir))
+    return distance.distance_outside_periods(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 
 def period_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's moving, standing and silent time in each operating period."""
-    return distance.utilization(vehicle_positions(spark, data_dir), operating_periods(spark, data_dir))
+    return distance.utilization(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 
 def period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,12 @@ def service_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each duty session with the distance driven in it."""
     sessions = duty.duty_sessions(_registrations(spark, data_dir))
-    return duty.session_distances(vehicle_positions(spark, data_dir), sessions)
+    return duty.session_distances(read_steps(spark, data_dir), sessions)
 
 
 def unregistered_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that vehicles reported while they were not registered."""
-    return duty.positions_off_duty(vehicle_positions(spark, data_dir), _registrations(spark, data_dir))
+    return duty.positions_off_duty(read_reports(spark, data_dir), _registrations(spark, data_dir))
 
 
 def peak_registered_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

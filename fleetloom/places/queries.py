@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetloom.places import areas, cells, traffic
 from fleetloom.places.encounters import encounters
 from fleetloom.places.routes import similar_daily_routes
+from fleetloom.tracks.positions import read_steps
 from fleetloom.tracks.queries import vehicle_positions, vehicle_stops, vehicle_trips
 
 
@@ -40,12 +41,12 @@ def service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly each cell can be reached from an organization's busiest one."""
-    return traffic.reach_from_busiest_cell(traffic.moves(vehicle_positions(spark, data_dir)))
+    return traffic.reach_from_busiest_cell(traffic.moves(read_steps(spark, data_dir)))
 
 
 def cell_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that each organization's traffic flows through, for siting chargers and transfer points."""
-    return traffic.rank_cells(traffic.moves(vehicle_positions(spark, data_dir)))
+    return traffic.rank_cells(traffic.moves(read_steps(spark, data_dir)))
 
 
 def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,18 @@ from fleetloom.operators.graphs import pagerank
 from fleetloom.operators.shortest_paths import least_costs
 from fleetloom.places.cells import CELL
 from fleetloom.sources.scratch import materialize
-from fleetloom.tracks.positions import IS_OBSERVED, MAX_PLAUSIBLE_KMH, steps
+from fleetloom.tracks.positions import IS_OBSERVED, MAX_PLAUSIBLE_KMH
 
 NEXT_CELL = ("next_y", "next_x")
 TILE_CELLS = 64
 
 
-def moves(track: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+def moves(steps: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """The observed legs at a plausible speed that lead from one cell into another."""
     ends = dict(zip((*CELL, *NEXT_CELL), ("from_lat", "from_lng", "lat", "lng")))
     cells = [grid_index(degrees, cells_per_degree).alias(name) for name, degrees in ends.items()]
     return (
-        steps(track)
-        .where(f"{IS_OBSERVED} AND speed_kmh <= {MAX_PLAUSIBLE_KMH}")
+        steps.where(f"{IS_OBSERVED} AND speed_kmh <= {MAX_PLAUSIBLE_KMH}")
         .select("organization_id", *cells, F.col("updated_at").alias("to_at"), "seconds")
         .where("cell_y != next_y OR cell_x != next_x")
     )

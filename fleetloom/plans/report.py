@@ -12,7 +12,7 @@ from fleetloom.session import run_together
 from fleetloom.sources.buckets import Bucket
 from fleetloom.sources.lake import Lake
 from fleetloom.sources.tables import Table
-from fleetloom.tracks.positions import positions
+from fleetloom.tracks.positions import position_reports, track_steps
 from fleetloom.warehouse.staging import stage
 
 
@@ -29,7 +29,7 @@ def run_distance_report(spark: SparkSession, bucket: Bucket, home: str, now: dat
 
     # The report reads staging, because the append-only fact doubles some rows and misses late ones.
     staged = stage(raw)
-    report = average_distances(positions(staged), current_periods(revisions(staged)))
+    report = average_distances(track_steps(position_reports(staged)), current_periods(revisions(staged)))
     table = Table(spark, f"{home}/reports/avg_distance_per_period")
     _, stored = run_together(spark, lambda: warehouse.test(raw), lambda: table.replace(report))
     return stored

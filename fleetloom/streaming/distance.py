@@ -19,7 +19,7 @@ from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import PartitionedTable, Table
 from fleetloom.streaming.job import StreamJob
-from fleetloom.tracks.positions import POSITION_SCHEMA, VEHICLE, one_per_instant, positions, steps
+from fleetloom.tracks.positions import POSITION_SCHEMA, VEHICLE, position_reports, positions, with_legs
 from fleetloom.warehouse.staging import stage
 
 _PLACE = "struct<updated_at: timestamp, lat: double, lng: double>"
@@ -48,7 +48,7 @@ class PeriodDistances(StreamJob):
         if not self.table.awaits(batch_id):
             return
         staged = stage(batch)
-        arrived, revised = _with_day(_with_hour(positions(staged))), revisions(staged).distinct()
+        arrived, revised = _with_day(_with_hour(positions(position_reports(staged)))), revisions(staged).distinct()
         touched, _, _ = run_together(
             self.spark,
             lambda: materialize(arrived.select(*VEHICLE, "hour", "day").distinct()),
@@ -66,7 +66,7 @@ class PeriodDistances(StreamJob):
         return self.table.read().drop("shard")
 
     def _positions_in(self, hours: DataFrame) -> DataFrame:
-        return one_per_instant(self._positions.matching(hours, hours.columns))
+        return positions(self._positions.matching(hours, hours.columns))
 
     def _summarize(self, vehicle_hours: DataFrame, batch_id: int) -> DataFrame:
         place = F.struct("updated_at", "lat", "lng")
@@ -91,7 +91,7 @@ class PeriodDistances(StreamJob):
         return periods.join(ids, "period_id", "left_semi").withColumn("shard", shard_of("period_id"))
 
     def _report(self, periods: DataFrame) -> DataFrame:
-        track = steps(materialize(self._condensed_track(periods)))
+        track = with_legs(materialize(self._condensed_track(periods)))
         shares = period_shares(track, periods, {"km": F.coalesce("inner_km", "distance_km")}, {"seen": F.col("weight")})
         return shares.groupBy("period_id", "organization_id", "shard").agg(
             F.sum("entries").alias("vehicle_count"),

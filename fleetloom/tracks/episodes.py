@@ -4,39 +4,32 @@ Every step of another kind starts a run. Its position is where the trip or stop
 legs of the wanted kind that follow it make up the rest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import SECOND, micros_between
-from fleetloom.tracks.positions import IS_MOVING, IS_STANDING, TRACK, VEHICLE, steps
+from fleetloom.tracks.positions import IS_MOVING, IS_STANDING, TRACK, VEHICLE
 
 MIN_STOP_SECONDS = 120
 
 
-def trips(track: DataFrame) -> DataFrame:
+def trips(steps: DataFrame) -> DataFrame:
     """Each trip with its first and last position, its number of legs and its length."""
     moving = F.expr(f"coalesce({IS_MOVING}, false)")
-    position = F.struct("updated_at", "lat", "lng")
     measures = {
-        "origin": (F.min, position),
-        "destination": (F.max, position),
+        "started_at": (F.min, "updated_at"),
+        "updated_at": (F.max, "updated_at"),
+        "start_lat": (F.max, F.when(~moving, F.col("lat"))),
+        "start_lng": (F.max, F.when(~moving, F.col("lng"))),
+        "end_lat": (_latest, "lat"),
+        "end_lng": (_latest, "lng"),
         "leg_count": (F.sum, moving.cast("long")),
         "distance_km": (F.sum, F.when(moving, F.col("distance_km"))),
     }
-    return TRACK.runs(steps(track), ~moving, measures, keep=F.col("leg_count") > 0).selectExpr(
-        *VEHICLE,
-        "origin.updated_at AS started_at",
-        "destination.updated_at AS ended_at",
-        "origin.lat AS start_lat",
-        "origin.lng AS start_lng",
-        "destination.lat AS end_lat",
-        "destination.lng AS end_lng",
-        "leg_count",
-        "distance_km",
-    )
+    return TRACK.runs(steps, ~moving, measures, F.col("leg_count") > 0).withColumnRenamed("updated_at", "ended_at")
 
 
-def stops(track: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> DataFrame:
+def stops(steps: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> DataFrame:
     """Each stop of at least `min_seconds`, placed at the mean of its positions."""
     standing = F.expr(f"coalesce({IS_STANDING}, false)")
     measures = {
@@ -47,7 +40,7 @@ def stops(track: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> DataFrame:
         "lng_sum": (F.sum, "lng"),
     }
     long_enough = micros_between("arrived_at", "left_at") >= min_seconds * SECOND
-    return TRACK.runs(steps(track), ~standing, measures, keep=long_enough).selectExpr(
+    return TRACK.runs(steps, ~standing, measures, keep=long_enough).selectExpr(
         *VEHICLE,
         "arrived_at",
         "left_at",
@@ -55,3 +48,7 @@ def stops(track: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> DataFrame:
         "lat_sum / position_count AS lat",
         "lng_sum / position_count AS lng",
     )
+
+
+def _latest(value: Column | str) -> Column:
+    return F.max_by(value, "updated_at")

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.time import utc_day
 from fleetloom.sources.scratch import materialize
-from fleetloom.tracks.positions import IS_OBSERVED, VEHICLE, steps
+from fleetloom.tracks.positions import IS_OBSERVED, VEHICLE
 
 
-def daily_distance(track: DataFrame) -> DataFrame:
+def daily_distance(steps: DataFrame) -> DataFrame:
     """Each vehicle's distance per UTC day, with its total over seven calendar days and its odometer."""
     days = (
-        steps(track)
-        .where(IS_OBSERVED)
+        steps.where(IS_OBSERVED)
         .groupBy(*VEHICLE, utc_day("updated_at").alias("drive_day"))
         .agg(F.count("*").alias("leg_count"), F.sum("distance_km").alias("distance_km"))
     )
@@ -24,7 +23,7 @@ def daily_distance(track: DataFrame) -> DataFrame:
     return days.withColumn("day_number", F.unix_date("drive_day")).withColumns(totals).drop("day_number")
 
 
-def weekly_leaders(track: DataFrame, places: int = 3) -> DataFrame:
+def weekly_leaders(steps: DataFrame, places: int = 3) -> DataFrame:
     """Each organization's most driven vehicles per UTC week, with their share of its distance.
 
     Distances are ranked in whole metres, so that the order of additions cannot decide a tie.
@@ -32,7 +31,7 @@ def weekly_leaders(track: DataFrame, places: int = 3) -> DataFrame:
     week = ["organization_id", "week_start"]
     monday = F.trunc(utc_day("updated_at"), "week").alias("week_start")
     driven = materialize(
-        steps(track).where(IS_OBSERVED).groupBy(*VEHICLE, monday).agg(F.sum("distance_km").alias("distance_km"))
+        steps.where(IS_OBSERVED).groupBy(*VEHICLE, monday).agg(F.sum("distance_km").alias("distance_km"))
     )
     # Spark applies the limit on `place` in each task before the shuffle, so no task sorts a whole fleet.
     ranking = Window.partitionBy(*week).orderBy(F.expr("round(distance_km * 1000)").desc(), "vehicle_id")

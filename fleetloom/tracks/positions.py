@@ -1,11 +1,19 @@
-"""Each vehicle's usable positions, and the steps from one to the next."""
+"""The three forms of a vehicle's track that all other jobs start from.
 
-from pyspark.sql import DataFrame
+* Reports are the coordinates on the globe that a vehicle sent, with repeats and unreadable times.
+* Positions are the reports reduced to one per vehicle and instant.
+* Steps are the positions, each with the leg that led to it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import once, where_present
 from fleetloom.functions.geo import great_circle_km, on_globe
 from fleetloom.functions.time import seconds_between
 from fleetloom.operators.timeline import Timeline
+from fleetloom.sources.inputs import read_raw
+from fleetloom.warehouse.staging import stage
 
 # An id seen in two organizations is two vehicles.
 VEHICLE = ("organization_id", "vehicle_id")
@@ -26,9 +34,12 @@ IS_DRIVING = f"{IS_MOVING} AND speed_kmh <= {MAX_PLAUSIBLE_KMH}"
 
 def vehicle_events(staged: DataFrame) -> DataFrame:
     """The events of any type that name a vehicle, its organization and a time."""
-    return staged.where(
-        "entity_type = 'vehicle' AND organization_id IS NOT NULL AND entity_id IS NOT NULL AND updated_at IS NOT NULL"
-    ).selectExpr(
+    return where_present(vehicle_rows(staged), "updated_at")
+
+
+def vehicle_rows(staged: DataFrame) -> DataFrame:
+    """The staged rows that name a vehicle and its organization. Reading just their keys parses no times."""
+    return staged.where("entity_type = 'vehicle' AND organization_id IS NOT NULL AND entity_id IS NOT NULL").selectExpr(
         "organization_id",
         "entity_id AS vehicle_id",
         "updated_at",
@@ -38,40 +49,46 @@ def vehicle_events(staged: DataFrame) -> DataFrame:
     )
 
 
-def positions(staged: DataFrame) -> DataFrame:
-    """One position on the globe per vehicle and instant."""
-    return one_per_instant(vehicle_events(staged).where(on_globe("lat", "lng")))
+def position_reports(staged: DataFrame) -> DataFrame:
+    return vehicle_rows(staged).where(on_globe("lat", "lng")).select(*POSITION_COLUMNS)
 
 
-def one_per_instant(reports: DataFrame) -> DataFrame:
-    """Of a vehicle's reports at one instant, keep the smallest latitude and then longitude.
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position reports in the raw table of a data folder."""
+    return position_reports(stage(read_raw(spark, data_dir)))
+
+
+def positions(reports: DataFrame, timeline: Timeline = TRACK) -> DataFrame:
+    """Of a vehicle's reports at one instant, the one with the smallest latitude and then longitude."""
+    return timeline.least_per_instant(where_present(reports, "updated_at"), "lat", "lng")
 
-    Repeats collapse before the shuffle, so a stuck clock or a retry storm makes no task large.
-    """
-    # The aggregate sorts its input. Times differ in their first bytes and ids don't, so time leads.
-    places = reports.groupBy("updated_at", *VEHICLE).agg(F.min(F.struct("lat", "lng")).alias("place"))
-    return places.select(*VEHICLE, "updated_at", "place.*")
 
+def track_steps(reports: DataFrame) -> DataFrame:
+    """The steps of all vehicles, in a single shuffle unless one vehicle has too many reports for that."""
+    timeline = TRACK.fitted_to(reports)
+    return with_legs(positions(reports, timeline), timeline)
 
-def steps(track: DataFrame) -> DataFrame:
-    """Each position with the leg that led to it; the leg's columns are null at a vehicle's first.
+
+def read_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps in the raw table of a data folder."""
+    return track_steps(read_reports(spark, data_dir))
+
+
+def with_legs(track: DataFrame, timeline: Timeline = TRACK) -> DataFrame:
+    """Turn positions into steps. The leg's columns are null at a vehicle's first position.
 
     Adds `from_at`, `from_lat`, `from_lng`, `seconds`, `distance_km` and `speed_kmh`.
     """
-    paired = TRACK.lag(track, from_at="updated_at", from_lat="lat", from_lng="lng")
-    measured = paired.withColumns(
-        {
-            "seconds": seconds_between("from_at", "updated_at"),
-            "distance_km": great_circle_km("from_lat", "from_lng", "lat", "lng"),
-        }
+    paired = timeline.lag(track, from_at="updated_at", from_lat="lat", from_lng="lng")
+    return (
+        paired.withColumn("distance_km", once(great_circle_km("from_lat", "from_lng", "lat", "lng")))
+        .withColumn("seconds", seconds_between("from_at", "updated_at"))
+        .withColumn("speed_kmh", F.expr("3600 * distance_km / seconds"))
     )
-    return measured.withColumn("speed_kmh", F.expr("3600 * distance_km / seconds"))
 
 
-def legs(track: DataFrame) -> DataFrame:
+def legs(steps: DataFrame) -> DataFrame:
     """One row per two consecutive positions of a vehicle, however far apart."""
-    return (
-        steps(track)
-        .where("from_at IS NOT NULL")
-        .selectExpr(*VEHICLE, "from_at", "updated_at AS to_at", "seconds", "distance_km", "speed_kmh")
+    return steps.where("from_at IS NOT NULL").selectExpr(
+        *VEHICLE, "from_at", "updated_at AS to_at", "seconds", "distance_km", "speed_kmh"
     )

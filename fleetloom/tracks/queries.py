@@ -2,59 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.sources.inputs import read_raw
 from fleetloom.sources.scratch import scratch_folder
 from fleetloom.sources.tables import Table
 from fleetloom.tracks.episodes import stops, trips
 from fleetloom.tracks.mileage import daily_distance, weekly_leaders
-from fleetloom.tracks.positions import legs, positions
+from fleetloom.tracks.positions import legs, positions, read_reports, read_steps
 from fleetloom.tracks.resample import resample_by_minute
 from fleetloom.tracks.simplify import simplify
 from fleetloom.tracks.speed_filter import unreachable_positions
-from fleetloom.warehouse.staging import stage
 
 
 def vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's usable GPS track, one position per instant."""
-    return positions(stage(read_raw(spark, data_dir)))
+    return positions(read_reports(spark, data_dir))
 
 
 def vehicle_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, duration and speed of the way between each two consecutive positions."""
-    return legs(vehicle_positions(spark, data_dir))
+    return legs(read_steps(spark, data_dir))
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of unbroken movement."""
-    return trips(vehicle_positions(spark, data_dir))
+    return trips(read_steps(spark, data_dir))
 
 
 def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and for how long vehicles stood still."""
-    return stops(vehicle_positions(spark, data_dir))
+    return stops(read_steps(spark, data_dir))
 
 
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mileage with a seven-day total and an odometer, for planning maintenance."""
-    return daily_distance(vehicle_positions(spark, data_dir))
+    return daily_distance(read_steps(spark, data_dir))
 
 
 def weekly_busiest_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's three most driven vehicles per week."""
-    return weekly_leaders(vehicle_positions(spark, data_dir))
+    return weekly_leaders(read_steps(spark, data_dir))
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks on a one-minute clock."""
-    return resample_by_minute(vehicle_positions(spark, data_dir))
+    return resample_by_minute(read_steps(spark, data_dir))
 
 
 def track_speed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that are too far from the vehicle's last trusted one to be true."""
-    return unreachable_positions(vehicle_positions(spark, data_dir))
+    return unreachable_positions(read_reports(spark, data_dir))
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily tracks thinned for maps and long-term storage, as written to a table."""
     table = Table(spark, f"{scratch_folder(spark, 'tracks')}/simplified_tracks")
-    return table.replace(simplify(vehicle_positions(spark, data_dir)))
+    return table.replace(simplify(read_reports(spark, data_dir)))

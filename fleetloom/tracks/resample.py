@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import MINUTE, micros_between, time_bucket
-from fleetloom.tracks.positions import IS_OBSERVED, VEHICLE, steps
+from fleetloom.tracks.positions import IS_OBSERVED, VEHICLE
 
 
-def resample_by_minute(track: DataFrame) -> DataFrame:
+def resample_by_minute(steps: DataFrame) -> DataFrame:
     """A position at each whole minute: the reported one, or one interpolated along a leg.
 
     Gaps in the reports aren't filled, and nothing is extended beyond a track's ends.
@@ -19,8 +19,7 @@ def resample_by_minute(track: DataFrame) -> DataFrame:
         "last_minute": time_bucket("updated_at", MINUTE),
     }
     return (
-        steps(track)
-        .withColumns(minutes)
+        steps.withColumns(minutes)
         .where("first_minute <= last_minute")
         .withColumn("minute", F.explode(F.sequence("first_minute", "last_minute")))
         .withColumn("minute_at", F.timestamp_micros(F.col("minute") * MINUTE))

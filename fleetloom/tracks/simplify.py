@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.time import micros_between, utc_day
 from fleetloom.sources.scratch import materialize
-from fleetloom.tracks.positions import POSITION_COLUMNS, POSITION_SCHEMA, VEHICLE
+from fleetloom.tracks.positions import POSITION_COLUMNS, POSITION_SCHEMA, TRACK, VEHICLE, positions
 
 TOLERANCE_DEGREES = 0.0005
 MAX_PIECE_POSITIONS = 20_000
 
 
-def simplify(track: DataFrame, tolerance: float = TOLERANCE_DEGREES, max_piece: int = MAX_PIECE_POSITIONS) -> DataFrame:
+def simplify(
+    reports: DataFrame, tolerance: float = TOLERANCE_DEGREES, max_piece: int = MAX_PIECE_POSITIONS
+) -> DataFrame:
     """The positions to keep of each vehicle's UTC day, always including its first and last.
 
     Every dropped position lies within `tolerance`, in plain degrees, of the segment between the
-    kept ones around it. A day with more than `max_piece` positions is spread over tasks by time
+    kept ones around it. A day with more than `max_piece` reports is spread over tasks by time
     and thinned in pieces of at most that size, at the price of keeping each piece's two ends.
     """
     day = [*VEHICLE, "day"]
-    dated = track.withColumn("day", utc_day("updated_at"))
-    extents = dated.groupBy(*day).agg(
+    dated = positions(reports, TRACK.fitted_to(reports)).withColumn("day", utc_day("updated_at"))
+    extents = reports.groupBy(*VEHICLE, utc_day("updated_at").alias("day")).agg(
         F.count("*").alias("size"), F.min("updated_at").alias("first_at"), F.max("updated_at").alias("last_at")
     )
     crowded = materialize(extents.where(F.col("size") > max_piece))

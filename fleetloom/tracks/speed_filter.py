@@ -1,9 +1,9 @@
 """Reject positions that a vehicle couldn't have reached from its last trusted one.
 
-Each verdict depends on all earlier ones, yet a track is not walked by one task. Its days are
-walked in parallel, each on the guess that the day before ended on a trusted position. Where that
-guess proves wrong, the day is walked again from the right position, until no guess is wrong. The
-outcome is exactly that of one walk over the whole track.
+Each verdict depends on all earlier ones, yet a very long track is not walked by one task. Its days
+are walked in parallel, each on the guess that the day before ended on a trusted position. Where
+that guess proves wrong, the day is walked again from the right position, until no guess is wrong.
+The outcome is exactly that of one walk over the whole track.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.geo import great_circle_km_of_arrays
 from fleetloom.functions.time import DAY, SECOND, time_bucket
 from fleetloom.sources.scratch import materialize
-from fleetloom.tracks.positions import MAX_PLAUSIBLE_KMH, VEHICLE
+from fleetloom.tracks.positions import MAX_PLAUSIBLE_KMH, TRACK, VEHICLE, positions
 
 _SLICE = [*VEHICLE, "slice"]
 _POSITION = ["micros", "lat", "lng"]
@@ -27,37 +27,43 @@ _REJECTED_SCHEMA = (
 )
 
 
-def trusted_positions(track: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
-    """The tracks without their `unreachable_positions`."""
-    return track.join(unreachable_positions(track, max_kmh), [*VEHICLE, "updated_at"], "left_anti")
+def trusted_reports(reports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
+    """The reports without those at the instants of `unreachable_positions`."""
+    return reports.join(materialize(unreachable_positions(reports, max_kmh)), [*VEHICLE, "updated_at"], "left_anti")
 
 
-def unreachable_positions(track: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH, slice_width: int = DAY) -> DataFrame:
+def unreachable_positions(reports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH, slice_width: int = DAY) -> DataFrame:
     """The rejected positions, each with the time of the trusted one it was compared with and the speed."""
-    slice_no, micros = time_bucket("updated_at", slice_width).alias("slice"), F.unix_micros("updated_at")
-    points = materialize(track.select(*VEHICLE, slice_no, micros.alias("micros"), "lat", "lng"))
+    timeline = TRACK.fitted_to(reports)
+    slice_no = time_bucket("updated_at", slice_width) if timeline.spread else F.lit(0).cast("long")
+    points = positions(reports, timeline).select(
+        *VEHICLE, slice_no.alias("slice"), F.unix_micros("updated_at").alias("micros"), "lat", "lng"
+    )
+    rejected = _walk_until_settled(materialize(points), max_kmh) if timeline.spread else _walk_each(points, max_kmh)
+    return rejected.selectExpr(
+        *VEHICLE,
+        "timestamp_micros(micros) AS updated_at",
+        "lat",
+        "lng",
+        "timestamp_micros(trusted_micros) AS trusted_at",
+        "speed_kmh",
+    )
+
+
+def _walk_until_settled(points: DataFrame, max_kmh: float) -> DataFrame:
     ends = points.groupBy(*_SLICE).agg(*(F.max_by(column, "micros").alias(column) for column in _POSITION))
     previous_end = F.lag(F.struct(*_POSITION)).over(Window.partitionBy(*VEHICLE).orderBy("slice"))
     slices = materialize(ends.select(*_SLICE, previous_end.alias("previous_end"), previous_end.alias("start")))
 
-    rejected = materialize(_walk_slices(points, slices, max_kmh))
+    rejected = materialize(_walk_from_starts(points, slices, max_kmh))
     while True:
         slices = materialize(_correct_starts(slices, rejected))
         stale = slices.where("corrected")
         if stale.isEmpty():
-            break
-        walked_again = _walk_slices(points.join(stale, _SLICE, "left_semi"), stale, max_kmh)
+            return rejected
+        walked_again = _walk_from_starts(points.join(stale, _SLICE, "left_semi"), stale, max_kmh)
         rejected = materialize(rejected.join(stale, _SLICE, "left_anti").unionByName(walked_again))
 
-    return rejected.selectExpr(
-        *VEHICLE,
-        "timestamp_micros(micros) AS updated_at",
-        "lat",
-        "lng",
-        "timestamp_micros(trusted_micros) AS trusted_at",
-        "speed_kmh",
-    )
-
 
 def _correct_starts(slices: DataFrame, rejected: DataFrame) -> DataFrame:
     """Start each slice from the previous one's end or, if that was rejected, from what it was compared with."""
@@ -70,10 +76,14 @@ def _correct_starts(slices: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def _walk_slices(points: DataFrame, slices: DataFrame, max_kmh: float) -> DataFrame:
-    rows = points.unionByName(slices.where("start IS NOT NULL").select(*_SLICE, "start.*"))
+def _walk_from_starts(points: DataFrame, slices: DataFrame, max_kmh: float) -> DataFrame:
+    return _walk_each(points.unionByName(slices.where("start IS NOT NULL").select(*_SLICE, "start.*")), max_kmh)
+
+
+def _walk_each(points: DataFrame, max_kmh: float) -> DataFrame:
+    """The rejections in each slice, given that its first position is trusted."""
     is_first = F.row_number().over(Window.partitionBy(*_SLICE).orderBy("micros")) == 1
-    ordered = rows.withColumn("is_first", is_first).sortWithinPartitions(*_SLICE, "micros")
+    ordered = points.withColumn("is_first", is_first).sortWithinPartitions(*_SLICE, "micros")
     return ordered.mapInArrow(partial(_walk, max_kmh=max_kmh), _REJECTED_SCHEMA)
 
 
@@ -99,14 +109,25 @@ def _reject(micros, lat, lng, is_first, max_kmh: float) -> tuple[np.ndarray, np.
         km = great_circle_km_of_arrays(lat[origin], lng[origin], lat[target], lng[target])
         return 3600 * km / ((micros[target] - micros[origin]) / SECOND)
 
+    def next_trusted(origin: int) -> int:
+        """Look ahead in ever longer stretches, so that short and long runs of rejections are both cheap."""
+        start, length = origin + 1, 16
+        while start < len(micros):
+            ahead = slice(start, start + length)
+            # The first row of another slice may share the origin's instant.
+            with np.errstate(divide="ignore", invalid="ignore"):
+                reachable = is_first[ahead] | (speed(origin, ahead) <= max_kmh)
+            if reachable.any():
+                return start + reachable.argmax()
+            start, length = start + length, 4 * length
+        return len(micros)
+
     # Rejections can only begin where two neighbours are too far apart, so only those rows are looped over.
     followers = np.flatnonzero(~is_first[1:]) + 1
-    pairs, row = [], 0
-    for jump in followers[speed(followers - 1, followers) > max_kmh]:
+    compared_with, row = np.full(len(micros), -1), 0
+    for jump in followers[speed(followers - 1, followers) > max_kmh].tolist():
         if jump > row:
-            row = jump
-            while row < len(micros) and not is_first[row] and speed(jump - 1, row) > max_kmh:
-                pairs.append((row, jump - 1))
-                row += 1
-    rejected, trusted = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-    return rejected, trusted, speed(trusted, rejected)
+            row = next_trusted(jump - 1)
+            compared_with[jump:row] = jump - 1
+    rejected = np.flatnonzero(compared_with >= 0)
+    return rejected, compared_with[rejected], speed(compared_with[rejected], rejected)
