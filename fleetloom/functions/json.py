@@ -1,45 +1,68 @@
-"""Strict JSON parsing and typed access, built on Spark's VARIANT type."""
+"""Strict JSON parsing: quickly for lines that fit a schema, and as VARIANT for lines of any shape.
+
+Spark's parsers stop after the first value and ignore whatever follows. To see trailing text, a line
+is parsed as the first item of a list whose second item is a seal that no line can know. The seal
+only comes back in that place if the line was one complete value.
+"""
+
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fleetloom.functions.evaluation import once
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the VARIANT column `name`: the parsed `text` if it is exactly one JSON object, else null.
+# The JSON type for the first letters of each type name that Spark gives a parsed value.
+_JSON_TYPES = {
+    "OBJ": "object",
+    "ARR": "array",
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+}
 
-    Spark's parsers stop after the first value and ignore whatever follows. To see trailing text,
-    the line is parsed as the first item of a list whose second item is the line's own hash: the
-    hash only comes back in that place if the line was one complete value.
+
+def with_json_struct(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
+    """Add the struct column `name`: the parsed `text` if it is exactly one JSON object that fits `schema`, else null.
+
+    Absent and unknown keys fit, and so does any value in a text field, which takes its JSON text.
+    """
+    envelope = StructType().add(_SEAL, ArrayType(StructType([*schema]).add(_SEAL, "boolean"))).add("misfit", "string")
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = rows.withColumn("sealed", once(F.from_json(wrapped, envelope, _STRICT)))
+    items = F.col("sealed")[_SEAL]
+    fits = F.isnull("sealed.misfit") & F.get(items, 1)[_SEAL]
+    return parsed.withColumn(name, once(F.when(fits, items[0]))).drop("sealed")
+
+
+def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the VARIANT column `name`: the parsed `text` if it is exactly one JSON object, else null.
 
     Of repeated keys the last counts. Spark offers that only as a session setting, which this
     function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal, F.lit("]")))
-    parsed = rows.withColumn("sealed", once(sealed))
-    value = F.variant_get("sealed", "$[0]", "variant")
-    complete = F.try_variant_get("sealed", "$[1]", "string") == seal
-    is_object = complete & F.col(text).rlike(r"^\s*\{")
-    return parsed.withColumn(name, once(F.when(is_object, value))).drop("sealed")
+    parsed = rows.withColumn("sealed", once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))))
+    is_object = (F.try_variant_get("sealed", "$[1]", "string") == _SEAL) & text.rlike(r"^\s*\{")
+    return parsed.withColumn(name, once(F.when(is_object, F.variant_get("sealed", "$[0]", "variant")))).drop("sealed")
 
 
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; null for an absent value."""
-    names = {
-        "OBJ": "object",
-        "ARR": "array",
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "VOI": "null",
-    }
-    by_type_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return by_type_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+    by_prefix = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+
+
+def resembles_json(text: Column) -> Column:
+    """Whether a text field may have been an object, a list, a number or a boolean before it was parsed."""
+    return text.rlike(r'^(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)')
 
 
 def is_blank(text: str) -> Column:

@@ -4,45 +4,30 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetloom.functions.json import json_type, with_json_object
-from fleetloom.ingest.flatten import declared_leaves
+from fleetloom.ingest.flatten import EVENT_JSON, column_name, declared_leaves
 from fleetloom.sources.scratch import materialize
 
+MAX_FIELDS = 500
+
 # One pass opens this many levels of objects. Only lines that nest deeper need another.
 _LEVELS_PER_PASS = 4
-_PLACE = ("object_key", "line_block", "line_bits")
+# The column type for a field whose values all have one JSON type. Any other field is kept as JSON text.
+_COLUMN_TYPES = {("number",): "double", ("boolean",): "boolean"}
 
 
 def discover_fields(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Each path and JSON type in the listed objects: in how many lines and objects, and since when.
 
-    Lists are leaves. Two keys of a line can spell one path ("a.b", and "b" inside "a"), so lines
-    are counted in bitmaps, which are exact and still shrink the data before it is shuffled.
+    Lists are leaves. Two keys of a line can spell one path ("a.b", and "b" inside "a"); the line counts once.
     """
-    objects = with_json_object(lines, "line_text", "value").where("value IS NOT NULL")
-    objects = objects.selectExpr(
-        "object_key",
-        "shiftright(line_no, 6) AS line_block",
-        "shiftleft(1L, int(line_no & 63)) AS line_bits",
-        "string(NULL) AS path",
-        "'object' AS json_type",
-        "value",
-    )
-    passes = []
-    while True:
-        passes.append(materialize(_open_levels(objects)))
-        deeper = passes[-1].where("json_type = 'object'")
-        if deeper.isEmpty():
-            break
-        objects = deeper.withColumn("value", F.parse_json("nested"))
-
+    shapes = materialize(_shapes(lines, "object_key"))
+    paths = _leaves(shapes).select("shape", F.array_join("keys", ".").alias("path"), "json_type").distinct()
     return (
-        reduce(DataFrame.union, passes)
-        .where("json_type != 'object'")
-        .groupBy("path", "json_type", "object_key", "line_block")
-        .agg(F.bit_count(F.bit_or("line_bits")).alias("lines"))
-        .join(listing, "object_key")
+        shapes.join(listing, "object_key")
+        .join(paths, "shape")
         .groupBy("path", "json_type")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -53,22 +38,70 @@ def discover_fields(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def _open_levels(values: DataFrame) -> DataFrame:
-    for _ in range(_LEVELS_PER_PASS):
-        values = _open_one_level(values)
-    nested = F.when(F.col("json_type") == "object", F.to_json("value")).alias("nested")
-    return values.groupBy("object_key", "line_block", "path", "json_type", nested).agg(
-        F.bit_or("line_bits").alias("line_bits")
+def widened_schema(lines: DataFrame, schema: StructType = EVENT_JSON, max_fields: int = MAX_FIELDS) -> StructType:
+    """`schema` and every other field that has a value in any of `lines`, so that flattening keeps it.
+
+    Declared fields keep their types. A field is left out if its keys aren't plain names, if it lies
+    inside a field that also occurs as a plain value, or if its column's name is taken. More than
+    `max_fields` fields mean that data is being sent as keys, which raises.
+    """
+    found = (
+        _leaves(_shapes(lines))
+        .where(r"json_type != 'null' AND forall(keys, key -> key RLIKE r'^[A-Za-z]\w*\z')")
+        .groupBy("keys")
+        .agg(F.collect_set("json_type").alias("json_types"))
+        .take(max_fields + 1)
     )
+    if len(found) > max_fields:
+        raise ValueError(f"the lines hold more than {max_fields} different fields")
+
+    widened = StructType.fromJson(schema.jsonValue())
+    taken = {name.lower() for name in (*lines.columns, "is_event", *map(column_name, declared_leaves(schema)))}
+    for keys, json_types in sorted(found):
+        name = column_name(".".join(keys)).lower()
+        if name not in taken and _add_field(widened, keys, _COLUMN_TYPES.get(tuple(json_types), "string")):
+            taken.add(name)
+    return widened
+
+
+def _add_field(parent: StructType, keys: list[str], kind: str) -> bool:
+    key, *inner = keys
+    if key.lower() not in map(str.lower, parent.names):
+        parent.add(key, StructType() if inner else kind)
+    elif not (inner and key in parent.names and isinstance(parent[key].dataType, StructType)):
+        return False
+    return not inner or _add_field(parent[key].dataType, inner, kind)
+
+
+def _shapes(lines: DataFrame, *group: str) -> DataFrame:
+    """The number of `lines` with the same keys and types, and an `example` that stands for them all."""
+    documents = with_json_object(lines, F.col("line_text"), "document").where("document IS NOT NULL")
+    shape = F.md5(F.schema_of_variant("document")).alias("shape")
+    return documents.groupBy(shape, *group).agg(F.count("*").alias("lines"), F.any_value("line_text").alias("example"))
+
+
+def _leaves(shapes: DataFrame) -> DataFrame:
+    """The `keys` and `json_type` of every value in each `shape` that isn't an object."""
+    objects = shapes.groupBy("shape").agg(F.any_value("example").alias("nested"))
+    objects = objects.selectExpr("*", "cast(array() AS array<string>) AS keys", "'object' AS json_type")
+    passes = []
+    while not passes or not objects.isEmpty():
+        values = objects.withColumn("value", F.parse_json("nested"))
+        for _ in range(_LEVELS_PER_PASS):
+            values = _open_one_level(values)
+        nested = F.when(F.col("json_type") == "object", F.to_json("value"))
+        passes.append(materialize(values.select("shape", "keys", "json_type", nested.alias("nested"))))
+        objects = passes[-1].where("json_type = 'object'")
+    return reduce(DataFrame.union, passes).where("json_type != 'object'").drop("nested")
 
 
 def _open_one_level(values: DataFrame) -> DataFrame:
     """Replace each object by its members, and pass the leaves through."""
-    parents = values.selectExpr(*_PLACE, "path", "json_type", "if(json_type = 'object', value, NULL) AS parent")
+    parents = values.selectExpr("shape", "keys", "json_type", "if(json_type = 'object', value, NULL) AS parent")
     members = parents.lateralJoin(values.sparkSession.tvf.variant_explode_outer(F.col("parent").outer()))
     return members.where("parent IS NULL OR key IS NOT NULL").select(
-        *_PLACE,
-        F.concat_ws(".", "path", "key").alias("path"),
+        "shape",
+        F.expr("nvl2(key, array_append(keys, key), keys) AS keys"),
         F.coalesce(json_type(F.col("value")), "json_type").alias("json_type"),
         "value",
     )

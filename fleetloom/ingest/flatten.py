@@ -1,12 +1,17 @@
-"""From nested JSON event lines to the flat columns of the raw table."""
+"""From nested JSON event lines to the flat columns of the raw table.
 
-from collections.abc import Iterator, Mapping
+Nearly all lines fit the declared schema and are parsed straight into it. Only the others are parsed
+again as VARIANT, which is several times slower but lets each field be judged by itself.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from fleetloom.functions.json import is_blank, json_type, with_json_object
+from fleetloom.functions.evaluation import where_present
+from fleetloom.functions.json import is_blank, json_type, resembles_json, with_json_object, with_json_struct
 
 _LOCATION = StructType().add("lat", DoubleType()).add("lng", DoubleType()).add("at", StringType())
 _DATA = (
@@ -25,14 +30,11 @@ EVENT_JSON = (
     .add("data", _DATA)
 )
 
-# The raw table's column for each JSON path. A path that isn't listed is named by its keys.
+# The raw table's column for each JSON path. A path that isn't listed is named by its keys below `data`.
 COLUMN_NAMES = {
     "event": "event_name",
     "on": "on_entity",
     "at": "created_at",
-    "data.id": "id",
-    "data.location.lat": "location_lat",
-    "data.location.lng": "location_lng",
     "data.location.at": "location_created_at",
     "data.start": "start_at",
     "data.finish": "finish_at",
@@ -53,18 +55,24 @@ def declared_leaves(schema: StructType = EVENT_JSON) -> dict[str, DataType]:
     return {path: kind for path, kind in declared_fields(schema) if not isinstance(kind, StructType)}
 
 
-def parse_lines(lines: DataFrame, schema: StructType = EVENT_JSON, names: Mapping[str, str] = COLUMN_NAMES) -> DataFrame:
+def column_name(path: str) -> str:
+    return COLUMN_NAMES.get(path, path.removeprefix("data.").replace(".", "_"))
+
+
+def parse_lines(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFrame:
     """Add `is_event`, true if `line_text` is one JSON object, and a column for each leaf of `schema`.
 
     An absent key gives null, and so does a value of the wrong type, except that a text column takes
     any value's JSON text. One odd field never costs a line its other fields.
     """
+    fits = F.isnotnull("fitted")
+    parsed = with_json_struct(lines, F.col("line_text"), schema, "fitted")
+    parsed = with_json_object(parsed, F.when(~fits, F.col("line_text")), "document")
     fields = [
-        _read(path, kind).alias(names.get(path, path.replace(".", "_")))
+        F.when(fits, F.col(f"fitted.{path}")).otherwise(_read(path, kind)).alias(column_name(path))
         for path, kind in declared_leaves(schema).items()
     ]
-    parsed = with_json_object(lines, "line_text", "document")
-    return parsed.select(*lines.columns, F.isnotnull("document").alias("is_event"), *fields)
+    return parsed.select(*lines.columns, (fits | F.isnotnull("document")).alias("is_event"), *fields)
 
 
 def flatten_events(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFrame:
@@ -74,10 +82,18 @@ def flatten_events(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFra
 
 def faulty_lines(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFrame:
     """The non-blank lines with a `reason`: 'corrupt' if no JSON object, 'wrong_type' if against `schema`."""
+    texts = [F.col(f"fitted.{path}") for path, kind in declared_leaves(schema).items() if kind == StringType()]
+    fitted = with_json_struct(lines.where(~is_blank("line_text")), F.col("line_text"), schema, "fitted")
+    suspects = fitted.where(F.isnull("fitted") | _any_of([resembles_json(text) for text in texts]))
+
     mistyped = [~json_type(_value(path)).isin("null", _json_type_of(kind)) for path, kind in declared_fields(schema)]
-    reason = F.when(F.isnull("document"), "corrupt").when(F.array_contains(F.array(*mistyped), True), "wrong_type")
-    parsed = with_json_object(lines.where(~is_blank("line_text")), "line_text", "document")
-    return parsed.select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    reason = F.when(F.isnull("document"), "corrupt").when(_any_of(mistyped), "wrong_type")
+    parsed = with_json_object(suspects, F.col("line_text"), "document")
+    return where_present(parsed.select(*lines.columns, reason.alias("reason")), "reason")
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    return F.array_contains(F.array(*conditions), True)
 
 
 def _value(path: str) -> Column:

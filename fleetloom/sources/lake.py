@@ -1,6 +1,7 @@
 """The lake: a folder that keeps a copy of each event file under `raw/` and the file's key."""
 
 import hashlib
+import posixpath
 from collections.abc import Iterator
 from functools import partial
 
@@ -51,7 +52,8 @@ class Lake:
         """
         look_up = partial(_existing, folder=self.raw_folder)
         present = materialize(files.mapInPandas(look_up, "file_name string, modified_millis long"))
-        count, oldest = present.selectExpr("count(*)", "min(modified_millis)").first()
+        extent = present.selectExpr("count(*)", "min(modified_millis)", "min(file_name)", "max(file_name)")
+        count, oldest, *outermost = extent.first()
         if count == 0:
             return no_rows(self.spark, f"object_key string, {LINE_SCHEMA}")
 
@@ -62,7 +64,8 @@ class Lake:
         else:
             # Older files are left out when the scan is planned. Some stores keep whole seconds only.
             recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest - 1000))
-            scanned = reader.text(self.raw_folder).where(recent).withColumn("file_name", name)
+            shared_folder = posixpath.dirname(posixpath.commonprefix(outermost))
+            scanned = reader.text(f"{self.raw_folder}/{shared_folder}").where(recent).withColumn("file_name", name)
             lines = scanned.join(present, "file_name", "left_semi")
         return lines.select(key_of_file(F.col("file_name")).alias("object_key"), "line_text")
 

@@ -40,9 +40,11 @@ def scanned_file_name(folder: str) -> Column:
     return _unescape(F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{depth}}}", ""))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to every core. Each is tiny but stands for slow work, so they must not be coalesced."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def spread(rows: DataFrame, *file_key: str) -> DataFrame:
+    """Deal files out to every core. Each is slow work however small it is, so tasks must not be coalesced."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *file_key)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
