@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stored tables depend on this number: changing it means rebuilding them.
-SHARDS = 16
-
 
 def surrogate_key(*parts: Column) -> Column:
     """An MD5 over `parts` that is never null.
@@ -26,8 +23,3 @@ def event_key(entity_id: str, at: str) -> Column:
 def location_key(lat: Column, lng: Column) -> Column:
     """Key of an unrounded pair of coordinates. Adding zero gives -0.0 the key of 0.0."""
     return surrogate_key(lat + 0.0, lng + 0.0)
-
-
-def shard_of(*columns: str) -> Column:
-    """The partition of a row in a table that has no day to be stored by."""
-    return F.pmod(F.hash(*columns), F.lit(SHARDS))

@@ -52,6 +52,11 @@ def utc_day(at: str) -> Column:
     return F.date_from_unix_date(time_bucket(at, DAY).cast("int"))
 
 
+def utc_week(at: str) -> Column:
+    """The Monday of a timestamp column's UTC week."""
+    return F.trunc(utc_day(at), "week")
+
+
 def utc_hour_of_day(at: str) -> Column:
     """The UTC hour of a timestamp column, 0 to 23."""
     return F.pmod(time_bucket(at, HOUR), F.lit(24))

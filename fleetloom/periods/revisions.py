@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.keys import shard_of
 from fleetloom.operators.intervals import Span
 from fleetloom.operators.timeline import Timeline
 from fleetloom.operators.versions import versions
-from fleetloom.sources.tables import BatchTable, PartitionedTable
+from fleetloom.sources.tables import BatchTable, KeyedTable
 
 PERIOD = Span("period_start", "period_finish")
 REVISION_SCHEMA = (
@@ -19,7 +18,7 @@ _PRECEDENCE = ("period_start", "period_finish", "organization_id")
 _ATTRIBUTES = ("organization_id", "period_start", "period_finish")
 _HISTORY_SCHEMA = (
     "period_id string, version_no bigint, organization_id string, period_start timestamp, period_finish timestamp, "
-    "valid_from timestamp, valid_to timestamp, shard int"
+    "valid_from timestamp, valid_to timestamp"
 )
 
 
@@ -51,7 +50,7 @@ def period_versions(period_revisions: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
         .select("period_id", "updated_at", "winner.*")
     )
-    return versions(by_instant, Timeline(("period_id",), "updated_at"), _ATTRIBUTES)
+    return versions(by_instant, Timeline(("period_id",), "updated_at").fitted_to(period_revisions), _ATTRIBUTES)
 
 
 class PeriodHistory:
@@ -63,16 +62,16 @@ class PeriodHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._revisions = BatchTable(spark, f"{path}/revisions", REVISION_SCHEMA)
-        self._versions = PartitionedTable(spark, f"{path}/versions", _HISTORY_SCHEMA, "shard")
+        self._versions = KeyedTable(spark, f"{path}/versions", _HISTORY_SCHEMA, ["period_id", "version_no"])
 
-    def merge(self, staged: DataFrame, load: str | int) -> None:
-        """Take in one load and redo the versions of the periods it names. A replay changes nothing."""
+    def merge(self, staged: DataFrame, load: int) -> None:
+        """Take in the next numbered load and redo the versions of the periods it names. A replay changes nothing."""
+        if self._versions.has(load):
+            return
         self._revisions.append(revisions(staged).distinct(), load)
-        if self._versions.awaits(load):
-            shard = shard_of("period_id").alias("shard")
-            named = self._revisions.read([load]).select("period_id", shard).distinct()
-            redone = period_versions(self._revisions.read().join(named, "period_id", "left_semi"))
-            self._versions.revise(self._versions.matching(named, ["period_id"]), redone.select("*", shard), load)
+        named = self._revisions.read([load]).select("period_id").distinct()
+        redone = period_versions(self._revisions.read().join(named, "period_id", "left_semi"))
+        self._versions.revise(self.read().join(named, "period_id", "left_semi"), redone, load)
 
     def read(self) -> DataFrame:
-        return self._versions.read().drop("shard")
+        return self._versions.read()

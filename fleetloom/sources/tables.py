@@ -1,15 +1,19 @@
 """Parquet folders used as tables, with writes that are safe to repeat after a failure.
 
-All three kinds are ordinary Parquet folders that any Spark job can read.
+* A `Table` is replaced as a whole, like a dimension.
+* A `BatchTable` grows by whole batches, like the raw table.
+* A `KeyedTable` takes inserts, corrections and removals batch by batch, like the result of a stream.
+* A `DayTable` has one folder per day that can be rewritten by itself, like the keyed fact.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from fleetloom.operators.joins import join_null_safe
+from fleetloom.session import run_together
 from fleetloom.sources.folders import Folder
 from fleetloom.sources.scratch import materialize
 
@@ -40,25 +44,41 @@ def require_same_types(rows: DataFrame, stored: StructType) -> None:
     conform(rows.select(*shared.names), shared)
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+def partition_values(rows: DataFrame, column: str) -> list[str | None]:
+    """The values of a partition column such as a day, as text: one for each folder that `rows` would fill."""
+    return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
+
+
+def in_partitions(column: str, values: Sequence[str | None]) -> Column:
+    """A filter that keeps a scan from opening the files of any other partition."""
+    text = F.col(column).cast("string")
+    return text.isin(list(values)) | (text.isNull() & F.lit(None in values))
+
+
+def same_partitions(rows: DataFrame, column: str) -> Column:
+    """`in_partitions` for the partitions that `rows` belong to."""
+    return in_partitions(column, partition_values(rows, column))
+
+
+def _writer(rows: DataFrame, mode: str, partition_column: str | None = None) -> DataFrameWriter:
+    if partition_column:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        return _writer(rows.hint("rebalance", partition_column), mode).partitionBy(partition_column)
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 class Table:
     """A table that is replaced as a whole, or extended by rows known to be missing from it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark, self.schema = spark, schema
         self.folder = Folder(spark, path)
 
-    def exists(self) -> bool:
-        return self.folder.exists(_COMMITTED)
-
     def read(self) -> DataFrame:
         """The stored rows. With a declared schema, a table that was never written reads as empty."""
         if self.schema is None:
@@ -77,7 +97,7 @@ class Table:
 
 
 class BatchTable:
-    """An append-only table with one partition per named batch.
+    """An append-only table with one folder per named batch, divided by `partition_column` if given.
 
     A batch is visible once Spark has committed all of it. Appending a committed batch again does
     nothing, and appending an unfinished one starts it over, so a job can be repeated after any
@@ -86,9 +106,15 @@ class BatchTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, batch_column: str = "batch"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_column: str | None = None,
+        batch_column: str = "batch",
     ):
-        self.spark, self.schema, self.batch_column = spark, schema, batch_column
+        self.spark, self.schema = spark, schema
+        self.partition_column, self.batch_column = partition_column, batch_column
         self.folder = Folder(spark, path)
 
     def batches(self) -> list[str]:
@@ -107,100 +133,111 @@ class BatchTable:
         return self.read_with_batch(batches).drop(self.batch_column)
 
     def read_with_batch(self, batches: Sequence[str | int] | None = None) -> DataFrame:
-        """Like `read`, with the batch of each row as a last column."""
+        """Like `read`, with a column that names the batch of each row."""
         paths = [self.path_of(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            if self.schema is None:
-                raise FileNotFoundError(f"no batch is stored in {self.folder.path}")
-            return no_rows(self.spark, self.schema).withColumn(self.batch_column, F.lit(None).cast("string"))
         reader = self.spark.read.option("basePath", self.folder.path)
-        return (reader.schema(self.schema) if self.schema else reader.option("mergeSchema", "true")).parquet(*paths)
+        if self.schema is not None:
+            schema = f"{self.schema}, {self.batch_column} string"
+            return reader.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if not paths:
+            raise FileNotFoundError(f"no batch is stored in {self.folder.path}")
+        return reader.option("mergeSchema", "true").parquet(*paths)
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         if not self.has(batch):
-            _writer(rows, "overwrite").parquet(self.path_of(batch))
+            writer = _writer(rows, "overwrite", self.partition_column)
+            writer.option("partitionOverwriteMode", "static").parquet(self.path_of(batch))
+
 
+class KeyedTable:
+    """A table with one row per combination of non-null `keys`, changed by numbered batches.
 
-class PartitionedTable:
-    """A table stored by one column with few values, such as a day, and changed partition by partition.
+    A batch stores the rows it adds and the keys whose earlier rows it retires, and reading leaves
+    the retired rows out. So a batch writes what it changes and no more: one late event doesn't
+    cost a rewrite of its day. Like any batch, it takes effect as a whole and only once.
 
-    Replacing partitions is not atomic, so their new content goes to a journal beside the table
-    first. `recover` finishes a replacement that was cut short, and the journal remembers which
-    changes were made, so none is made twice.
+    Where the same keys change all the time, retired rows would come to outnumber the others. With
+    `fold_every`, each batch whose number is a multiple of it stores the whole table instead, and
+    earlier batches are no longer read. That number must stay the same for the life of a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_column: str):
-        self.spark, self.schema, self.partition_column = spark, schema, partition_column
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_column: str | None = None,
+        fold_every: int | None = None,
+    ):
+        self.spark, self.fold_every = spark, fold_every
+        self._keys = [*keys, partition_column] if partition_column else list(keys)
+        self._added = BatchTable(spark, f"{path}/added", schema, partition_column)
+        self._retired = BatchTable(spark, f"{path}/retired", schema)
+
+    def has(self, batch: int) -> bool:
+        return self._added.has(batch) and self._retired.has(batch)
+
+    def read(self) -> DataFrame:
+        """The current rows. A filter on them reaches the scan."""
+        committed = sorted(map(int, set(self._added.batches()) & set(self._retired.batches())))
+        first = max(filter(self._folds, committed), default=0)
+        batches = [batch for batch in committed if batch >= first]
+        added = self._added.read_with_batch(batches).alias("added")
+        retired = self._retired.read_with_batch(batches[1:]).alias("retired")
+        hides = [F.col(f"added.{key}") == F.col(f"retired.{key}") for key in self._keys]
+        hides.append(F.expr("bigint(added.batch) < bigint(retired.batch)"))
+        return added.join(retired, hides, "left_anti").drop("batch")
+
+    def commit(self, added: DataFrame, retired: DataFrame, batch: int) -> None:
+        """Remove the stored rows that have the keys of `retired`, then insert `added`."""
+        if self._folds(batch):
+            added = self.read().join(retired, self._keys, "left_anti").unionByName(added)
+        run_together(
+            self.spark,
+            lambda: self._added.append(added, batch),
+            lambda: self._retired.append(retired.select(*self._keys), batch),
+        )
+
+    def revise(self, before: DataFrame, after: DataFrame, batch: int) -> None:
+        """Put `after` in place of the stored rows `before`, storing only what differs between the two."""
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        differences = materialize(signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+        self.commit(differences.where("sign > 0").drop("sign"), differences.where("sign < 0"), batch)
+
+    def _folds(self, batch: int) -> bool:
+        return self.fold_every is not None and batch % self.fold_every == 0
+
+
+class DayTable:
+    """A table stored by `day_column`, in which single days can be replaced.
+
+    Replacing folders is not atomic, so their new content goes to a journal beside the table first,
+    from where `recover` finishes a replacement that was cut short.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str):
+        self.day_column = day_column
         self._table = Table(spark, path, schema)
         self.folder = self._table.folder
         self._journal = Folder(spark, f"{self.folder.path}.journal")
-        self._pending = Table(spark, f"{self._journal.path}/rows")
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partition values of `rows`, as text: one for each folder that they would be written to."""
-        return [row[0] for row in rows.select(F.col(self.partition_column).cast("string")).distinct().collect()]
+        self._pending = Table(spark, f"{self._journal.path}/rows", schema)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all rows. No other partition's files are opened."""
-        rows = self._table.read()
-        if partitions is None:
-            return rows
-        column = F.col(self.partition_column).cast("string")
-        return rows.where(column.isin(list(partitions)) | (column.isNull() & F.lit(None in partitions)))
-
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share their `keys` with one of `rows`, looked for in those rows' partitions."""
-        return self.read(self.partitions_of(rows)).join(rows, list(keys), "left_semi")
+    def read(self) -> DataFrame:
+        return self._table.read()
 
     def append(self, rows: DataFrame) -> None:
-        self._partition_writer(rows, "append").parquet(self.folder.path)
+        _writer(rows, "append", self.day_column).parquet(self.folder.path)
 
-    def awaits(self, change: str | int) -> bool:
-        """Recover from any interruption, then tell whether `change` has yet to be made."""
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the days they belong to. No other day's files are touched."""
+        self._pending.replace(rows)
+        self._journal.mark(f"{uuid.uuid4().hex}.pending")
         self.recover()
-        return not self._journal.exists(f"{change}.applied")
 
     def recover(self) -> None:
         """Finish an interrupted replacement. Call this before reading rows to base a change on."""
         for marker in self._journal.glob("*.pending"):
-            self._apply(marker.removesuffix(".pending"))
-
-    def revise(self, before: DataFrame, after: DataFrame, change: str | int) -> None:
-        """Put the distinct rows `after` in place of the stored rows `before`.
-
-        Only the partitions in which the two differ are rewritten.
-        """
-        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-        differences = materialize(signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
-        removed, added = (differences.where(side).drop("sign") for side in ("sign < 0", "sign > 0"))
-        partitions = self.partitions_of(differences)
-        kept = join_null_safe(self.read(partitions), removed, before.columns, "left_anti")
-        self.replace_partitions(kept.unionByName(added), partitions, change)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], change: str | int) -> None:
-        """Make `rows` the content of `partitions`, which may leave some of them empty."""
-        if not partitions:
-            return
-        listed = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(partitions)).cast(ArrayType(rows.schema[self.partition_column].dataType)))
-        )
-        entries = rows.withColumn("is_row", F.lit(True)).unionByName(
-            listed.toDF(self.partition_column), allowMissingColumns=True
-        )
-        self._pending.replace(entries)
-        self._journal.mark(f"{change}.pending")
-        self._apply(change)
-
-    def _apply(self, change: str | int) -> None:
-        entries = self._pending.read()
-        rows = entries.where("is_row").drop("is_row")
-        self._partition_writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
-        emptied = entries.groupBy(self.partition_column).agg(F.count("is_row").alias("rows")).where("rows = 0")
-        for value in self.partitions_of(emptied):
-            nothing = rows.drop(self.partition_column).limit(0)
-            _writer(nothing, "overwrite").parquet(f"{self.folder.path}/{self.partition_column}={value}")
-        self._journal.rename(f"{change}.pending", f"{change}.applied")
-
-    def _partition_writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return _writer(rows.hint("rebalance", self.partition_column), mode).partitionBy(self.partition_column)
+            writer = _writer(self._pending.read(), "overwrite", self.day_column)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+            self._journal.rename(marker, marker.replace(".pending", ".applied"))

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.time import DAY, SECOND, micros_between, time_bucket, utc_day
+from fleetloom.functions.time import DAY, SECOND, micros_between, time_bucket, utc_week
 from fleetloom.operators.timeline import Timeline
+from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import BatchTable, PartitionedTable
+from fleetloom.sources.tables import BatchTable, KeyedTable
 from fleetloom.streaming.job import StreamJob
-from fleetloom.tracks.positions import VEHICLE, vehicle_events
+from fleetloom.tracks.positions import VEHICLE, vehicle_events, vehicle_rows
 from fleetloom.warehouse.staging import stage
 
-_BY_START = Timeline(VEHICLE, "first_at")
+# However many events a vehicle sends, this timeline sees at most one row of it per gap of a few minutes.
+_BY_START = Timeline(VEHICLE, "first_at", spread=False)
 _SESSION_SCHEMA = (
     "organization_id string, vehicle_id string, first_at timestamp, last_at timestamp, event_count bigint, "
-    "registration bigint, last_day date"
+    "registration bigint, week date"
 )
-_ALERT_SCHEMA = "organization_id string, vehicle_id string, silent_from timestamp, resumed_at timestamp, day date"
+_ALERT_SCHEMA = "organization_id string, vehicle_id string, silent_from timestamp, resumed_at timestamp, week date"
 
 # A register or deregister event as one number that is odd for a register. The greatest is the latest,
 # and at one instant it is the register.
@@ -26,17 +28,18 @@ _REGISTRATION = "2 * unix_micros(updated_at) + CASE event_type WHEN 'register' T
 class ReportingSessions(StreamJob):
     """Each vehicle's sessions of events that follow each other within `gap_seconds`.
 
-    New events are merged with the stored sessions around them, so a late event can extend a
-    session or join two. Earlier events are never read again.
+    A batch's own sessions are merged with the stored ones around them, so a late event can extend
+    a session or join two. Earlier events are never read again. Sessions are stored by the week
+    they end in.
     """
 
     def __init__(self, spark: SparkSession, home: str, gap_seconds: int = 300):
         super().__init__(spark, home)
         self.gap = gap_seconds * SECOND
-        self.table = PartitionedTable(spark, f"{home}/sessions", _SESSION_SCHEMA, "last_day")
+        self.table = KeyedTable(spark, f"{home}/sessions", _SESSION_SCHEMA, [*VEHICLE, "first_at"], "week")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.awaits(batch_id):
+        if self.table.has(batch_id):
             return
         events = vehicle_events(stage(batch)).selectExpr(
             *VEHICLE,
@@ -45,19 +48,23 @@ class ReportingSessions(StreamJob):
             "1L AS event_count",
             f"{_REGISTRATION} AS registration",
         )
-        nearby = self._stored_near(events)
-        measures = {"event_count": (F.sum, "event_count"), "registration": (F.max, "registration")}
-        merged = _BY_START.merge_intervals(events.unionByName(nearby.drop("last_day")), "last_at", self.gap, measures)
-        self.table.revise(nearby, merged.withColumn("last_day", utc_day("last_at")), batch_id)
+        arrived = materialize(self._merge(events))
+        nearby = self._stored_near(arrived)
+        self.table.revise(nearby, self._merge(arrived.unionByName(nearby)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("registration", "last_day")
+        return self.table.read().drop("registration", "week")
 
-    def _stored_near(self, events: DataFrame) -> DataFrame:
-        """The stored sessions within a gap of the time that each vehicle's new events span."""
-        spans = materialize(events.groupBy(*VEHICLE).agg(F.min("first_at").alias("low"), F.max("last_at").alias("high")))
-        first_day = spans.agg(F.min(time_bucket("low", DAY, shift=-self.gap))).first()[0]
-        stored = self.table.read().where(F.unix_date("last_day") >= first_day)
+    def _merge(self, sessions: DataFrame) -> DataFrame:
+        measures = {"event_count": (F.sum, "event_count"), "registration": (F.max, "registration")}
+        merged = _BY_START.merge_intervals(sessions, "last_at", self.gap, measures)
+        return merged.withColumn("week", utc_week("last_at"))
+
+    def _stored_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored sessions within a gap of the time that each vehicle's new sessions span."""
+        spans = arrived.groupBy(*VEHICLE).agg(F.min("first_at").alias("low"), F.max("last_at").alias("high"))
+        first_day = arrived.agg(F.min(time_bucket("first_at", DAY, shift=-self.gap))).first()[0]
+        stored = self.table.read().where(F.unix_date("week") + 7 > first_day)
         is_near = (micros_between("last_at", "low") <= self.gap) & (micros_between("high", "first_at") <= self.gap)
         return stored.join(spans, list(VEHICLE)).where(is_near).select(*stored.columns)
 
@@ -73,34 +80,35 @@ class SilenceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, home: str, silence_seconds: int = 600):
         super().__init__(spark, home)
         self._sessions = ReportingSessions(spark, home, silence_seconds)
-        self._clock = BatchTable(spark, f"{home}/clock", "micros bigint")
-        self.table = PartitionedTable(spark, f"{home}/alerts", _ALERT_SCHEMA, "day")
+        self._clock = BatchTable(spark, f"{home}/clock", "before bigint, now bigint")
+        self.table = KeyedTable(spark, f"{home}/alerts", _ALERT_SCHEMA, [*VEHICLE, "silent_from"], "week")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.awaits(batch_id):
+        if self.table.has(batch_id):
             return
-        self._sessions.apply(batch, batch_id)
-        before, now = self._advance_clock(batch, batch_id)
+        _, (before, now) = run_together(
+            self.spark, lambda: self._sessions.apply(batch, batch_id), lambda: self._advance_clock(batch, batch_id)
+        )
         sessions = self._sessions.table.read()
         not_yet_due = sessions.where(F.unix_micros("last_at") + self._sessions.gap >= before).select(*VEHICLE)
-        vehicles = materialize(vehicle_events(stage(batch)).select(*VEHICLE).union(not_yet_due).distinct())
+        vehicles = materialize(vehicle_rows(stage(batch)).select(*VEHICLE).union(not_yet_due).distinct())
         alerts = self._alerts(sessions.join(vehicles, list(VEHICLE), "left_semi"), now)
         self.table.revise(self.table.read().join(vehicles, list(VEHICLE), "left_semi"), alerts, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("week")
 
     def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
-        """The newest load time before this batch and after it."""
-        earlier = self._clock.read([batch_id - 1] if batch_id else [])
-        newest = F.max("micros").alias("micros")
-        self._clock.append(earlier.union(batch.select(F.unix_micros("loaded_at"))).agg(newest), batch_id)
-        return earlier.agg(newest).first()[0], self._clock.read([batch_id]).first()[0]
+        """The newest load time before this batch and after it, in microseconds since the epoch."""
+        earlier = self._clock.read([batch_id - 1] if batch_id else []).selectExpr("now AS before", "now")
+        times = earlier.union(batch.selectExpr("NULL", "unix_micros(loaded_at)"))
+        self._clock.append(times.selectExpr("max(before) AS before", "max(now) AS now"), batch_id)
+        return tuple(self._clock.read([batch_id]).first())
 
     def _alerts(self, sessions: DataFrame, now: int | None) -> DataFrame:
         in_context = _BY_START.earlier_max(_BY_START.lead(sessions, resumed_at="first_at"), "earlier", "registration")
         is_registered = F.expr("(greatest(registration, earlier) & 1) = 1")
         is_silent = F.isnotnull("resumed_at") | (F.unix_micros("last_at") + self._sessions.gap < now)
         return in_context.where(is_registered & is_silent).select(
-            *VEHICLE, F.col("last_at").alias("silent_from"), "resumed_at", F.col("last_day").alias("day")
+            *VEHICLE, F.col("last_at").alias("silent_from"), "resumed_at", "week"
         )

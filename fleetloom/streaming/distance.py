@@ -9,66 +9,66 @@ one that has been open for months costs little.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import where_present
 from fleetloom.functions.geo import great_circle_km
-from fleetloom.functions.keys import shard_of
 from fleetloom.functions.time import HOUR, time_bucket
 from fleetloom.operators.intervals import join_hours
 from fleetloom.periods.distance import period_shares, total_km
 from fleetloom.periods.revisions import PERIOD, REVISION_SCHEMA, current_periods, revisions
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import PartitionedTable, Table
-from fleetloom.streaming.job import StreamJob
-from fleetloom.tracks.positions import POSITION_SCHEMA, VEHICLE, position_reports, positions, with_legs
+from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
+from fleetloom.streaming.job import FOLD_EVERY, StreamJob
+from fleetloom.tracks.positions import POSITION_SCHEMA, TRACK, VEHICLE, position_reports, positions, with_legs
 from fleetloom.warehouse.staging import stage
 
 _PLACE = "struct<updated_at: timestamp, lat: double, lng: double>"
 _SUMMARY_SCHEMA = (
     f"organization_id string, vehicle_id string, hour bigint, opening {_PLACE}, closing {_PLACE}, "
-    "positions bigint, inner_km double, batch_id bigint, day date"
+    "positions bigint, inner_km double, week date"
 )
 _REPORT_SCHEMA = (
-    "period_id string, organization_id string, vehicle_count bigint, position_count bigint, "
-    "avg_distance_km double, shard int"
+    "period_id string, organization_id string, vehicle_count bigint, position_count bigint, avg_distance_km double"
 )
 _OWNER_HOUR = ["organization_id", "hour"]
 
 
 class PeriodDistances(StreamJob):
-    """Maintains the report. Its inputs are only appended to and are read without repeats, so retries are harmless."""
+    """Maintains the report, and the revisions, positions and hourly summaries that it is made from."""
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self._revisions = Table(spark, f"{home}/revisions", REVISION_SCHEMA)
-        self._positions = PartitionedTable(spark, f"{home}/positions", f"{POSITION_SCHEMA}, hour long, day date", "day")
-        self._summaries = PartitionedTable(spark, f"{home}/vehicle_hours", _SUMMARY_SCHEMA, "day")
-        self.table = PartitionedTable(spark, f"{home}/report", _REPORT_SCHEMA, "shard")
+        self._revisions = BatchTable(spark, f"{home}/revisions", REVISION_SCHEMA)
+        self._positions = BatchTable(spark, f"{home}/positions", f"{POSITION_SCHEMA}, hour long, day date", "day")
+        self._summaries = BatchTable(spark, f"{home}/vehicle_hours", _SUMMARY_SCHEMA, "week")
+        self.table = KeyedTable(spark, f"{home}/report", _REPORT_SCHEMA, ["period_id"], fold_every=FOLD_EVERY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.awaits(batch_id):
+        if self.table.has(batch_id):
             return
         staged = stage(batch)
-        arrived, revised = _with_day(_with_hour(positions(position_reports(staged)))), revisions(staged).distinct()
-        touched, _, _ = run_together(
+        arrived = _with_dates(_with_hour(where_present(position_reports(staged), "updated_at"))).drop("week")
+        run_together(
             self.spark,
-            lambda: materialize(arrived.select(*VEHICLE, "hour", "day").distinct()),
-            lambda: self._positions.append(arrived),
-            lambda: self._revisions.append(revised),
+            lambda: self._positions.append(arrived, batch_id),
+            lambda: self._revisions.append(revisions(staged).distinct(), batch_id),
         )
+        touched = materialize(self._positions.read([batch_id]).select(*VEHICLE, "hour", "day").distinct())
         affected, _ = run_together(
             self.spark,
-            lambda: materialize(self._affected_periods(touched, revised)),
-            lambda: self._summaries.append(self._summarize(touched, batch_id)),
+            lambda: materialize(self._affected_periods(touched, self._revisions.read([batch_id]))),
+            lambda: self._summaries.append(self._summarize(touched), batch_id),
         )
-        self.table.revise(self.table.matching(affected, ["period_id"]), self._report(affected), batch_id)
+        self.table.commit(self._report(affected), affected, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("shard")
+        return self.table.read()
 
     def _positions_in(self, hours: DataFrame) -> DataFrame:
-        return positions(self._positions.matching(hours, hours.columns))
+        stored = self._positions.read().where(same_partitions(hours, "day"))
+        return positions(stored.join(hours, [name for name in hours.columns if name in stored.columns], "left_semi"))
 
-    def _summarize(self, vehicle_hours: DataFrame, batch_id: int) -> DataFrame:
+    def _summarize(self, vehicle_hours: DataFrame) -> DataFrame:
         place = F.struct("updated_at", "lat", "lng")
         before = F.lag(place).over(Window.partitionBy(*VEHICLE, "hour").orderBy("updated_at"))
         summaries = (
@@ -82,18 +82,19 @@ class PeriodDistances(StreamJob):
                 F.sum(great_circle_km("before.lat", "before.lng", "lat", "lng")).alias("inner_km"),
             )
         )
-        return _with_day(summaries.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        return _with_dates(summaries).drop("day")
 
     def _affected_periods(self, touched: DataFrame, revised: DataFrame) -> DataFrame:
         periods = current_periods(self._revisions.read())
         reached = join_hours(touched.select(*_OWNER_HOUR).distinct(), periods, PERIOD, ["organization_id"])
         ids = reached.select("period_id").union(revised.select("period_id")).distinct()
-        return periods.join(ids, "period_id", "left_semi").withColumn("shard", shard_of("period_id"))
+        return periods.join(ids, "period_id", "left_semi")
 
     def _report(self, periods: DataFrame) -> DataFrame:
-        track = with_legs(materialize(self._condensed_track(periods)))
-        shares = period_shares(track, periods, {"km": F.coalesce("inner_km", "distance_km")}, {"seen": F.col("weight")})
-        return shares.groupBy("period_id", "organization_id", "shard").agg(
+        track = materialize(self._condensed_track(periods))
+        steps = with_legs(track, TRACK.fitted_to(track))
+        shares = period_shares(steps, periods, {"km": F.coalesce("inner_km", "distance_km")}, {"seen": F.col("weight")})
+        return shares.groupBy("period_id", "organization_id").agg(
             F.sum("entries").alias("vehicle_count"),
             F.sum("seen").alias("position_count"),
             (total_km("km") / F.sum("entries")).alias("avg_distance_km"),
@@ -105,20 +106,21 @@ class PeriodDistances(StreamJob):
         The last one carries the `weight` of all positions after the first, and their `inner_km`.
         """
         bounds = F.array(time_bucket("period_start", HOUR), time_bucket("period_finish", HOUR))
-        cut_hours = periods.select("organization_id", F.explode(bounds).alias("hour")).dropna().distinct()
-        single = self._positions_in(_with_day(cut_hours)).selectExpr("*", "1L AS weight", "double(NULL) AS inner_km")
+        cut_hours = _with_dates(periods.select("organization_id", F.explode(bounds).alias("hour")).dropna().distinct())
+        single = self._positions_in(cut_hours).selectExpr("*", "1L AS weight", "double(NULL) AS inner_km")
 
         first_hours = cut_hours.groupBy("organization_id").agg(F.min("hour").alias("first_hour"))
-        first_day = _with_day(cut_hours).agg(F.min(F.unix_date("day"))).first()[0]
+        first_week = cut_hours.agg(F.min(F.unix_date("week"))).first()[0]
+        newest = F.max_by(F.struct("opening", "closing", "positions", "inner_km"), F.col("batch").cast("long"))
         ends = "stack(2, opening, 1L, double(NULL), closing, positions - 1, inner_km) AS (place, weight, inner_km)"
         condensed = (
-            self._summaries.read()
-            .where(F.unix_date("day") >= first_day)
+            self._summaries.read_with_batch()
+            .where(F.unix_date("week") >= first_week)
             .join(first_hours, "organization_id")
             .where("hour > first_hour")
             .join(cut_hours, _OWNER_HOUR, "left_anti")
             .groupBy(*VEHICLE, "hour")
-            .agg(F.max_by(F.struct("opening", "closing", "positions", "inner_km"), "batch_id").alias("newest"))
+            .agg(newest.alias("newest"))
             .select(*VEHICLE, "newest.*")
             .selectExpr(*VEHICLE, ends)
             .where("weight > 0")
@@ -131,5 +133,6 @@ def _with_hour(track: DataFrame) -> DataFrame:
     return track.withColumn("hour", time_bucket("updated_at", HOUR))
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.expr("date_from_unix_date(int(floor(hour / 24)))"))
+def _with_dates(rows: DataFrame) -> DataFrame:
+    day = F.expr("date_from_unix_date(int(floor(hour / 24)))")
+    return rows.withColumns({"day": day, "week": F.trunc(day, "week")})

@@ -1,16 +1,16 @@
 """Streams of events into tables of events: without repeats, and as a fact that takes corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetloom.functions.time import utc_day
-from fleetloom.operators.joins import join_null_safe
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import PartitionedTable
+from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
 from fleetloom.streaming.job import StreamJob
-from fleetloom.warehouse.dimensions import LOCATION, extend_dimensions
-from fleetloom.warehouse.fact import FACT_COLUMNS, FACT_SCHEMA, as_fact, with_coordinates
-from fleetloom.warehouse.merge import EVENT_KEY, IS_KEYED, one_row_per_event, set_aside_unkeyed
+from fleetloom.warehouse.dimensions import extend_dimensions
+from fleetloom.warehouse.fact import FACT_COLUMNS, FACT_SCHEMA, as_fact
+from fleetloom.warehouse.merge import EVENT_KEY, keyed_rows, one_row_per_event, precedence, set_aside_unkeyed
 from fleetloom.warehouse.staging import STAGED_SCHEMA, stage
 
 
@@ -19,12 +19,17 @@ class DistinctEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.table = PartitionedTable(spark, f"{home}/events", f"{STAGED_SCHEMA}, event_day date", "event_day")
+        self.table = BatchTable(spark, f"{home}/events", f"{STAGED_SCHEMA}, event_day date", "event_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            return
         events = stage(batch).withColumn("event_day", utc_day("updated_at"))
-        stored = self.table.read(self.table.partitions_of(events))
-        self.table.append(join_null_safe(events.distinct(), stored, events.columns, "left_anti"))
+        stored = self.table.read().where(same_partitions(events, "event_day"))
+        # One aggregate drops the repeats within the batch, before the shuffle, and those of stored events.
+        both = events.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        distinct = both.groupBy(*events.columns).agg(F.every("is_new").alias("is_new"))
+        self.table.append(distinct.where("is_new").drop("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("event_day")
@@ -39,22 +44,38 @@ class CorrectedFact(StreamJob):
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
         schema = ", ".join([FACT_SCHEMA, *(f"{name} {kind}" for name, kind in self._EXTRA.items()), "event_day date"])
-        self.table = PartitionedTable(spark, f"{home}/fct_event", schema, "event_day")
+        self.table = KeyedTable(spark, f"{home}/fct_event", schema, EVENT_KEY, "event_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.awaits(batch_id):
+        if self.table.has(batch_id):
             return
         staged = stage(batch, "loaded_at")
-        arrived, _, _ = run_together(
+        keyed = keyed_rows(staged)
+        winners, _, _ = run_together(
             self.spark,
-            lambda: materialize(one_row_per_event(staged, latest="loaded_at")),
-            lambda: extend_dimensions(staged.where(IS_KEYED), self.home),
+            lambda: materialize(self._winners(keyed)),
+            lambda: extend_dimensions(keyed, self.home),
             lambda: set_aside_unkeyed(staged, self.home, batch_id),
         )
-        rivals = self.table.matching(arrived, EVENT_KEY)
-        winners = one_row_per_event(arrived.union(rivals.select(*arrived.columns)), latest="loaded_at")
-        self.table.revise(rivals, as_fact(winners, *self._EXTRA, "event_day"), batch_id)
+        self.table.commit(as_fact(winners, *self._EXTRA, "event_day"), winners.where("is_correction"), batch_id)
 
     def read(self) -> DataFrame:
-        fact = self.table.read().select(*FACT_COLUMNS, "loaded_at")
-        return with_coordinates(fact, LOCATION.table(self.spark, self.home).read())
+        return self.table.read().selectExpr(
+            *FACT_COLUMNS,
+            "location_id IS NOT NULL AS has_location_id",
+            "nvl2(location_id, entity_location_lat, NULL) AS location_lat",
+            "nvl2(location_id, entity_location_lng, NULL) AS location_lng",
+            "loaded_at",
+        )
+
+    def _winners(self, keyed: DataFrame) -> DataFrame:
+        """The batch's best row for each event that is new, or whose stored row it outranks."""
+        rank = precedence(latest="loaded_at")
+        stored = self.table.read().where(same_partitions(keyed, "event_day"))
+        return (
+            one_row_per_event(keyed, latest="loaded_at")
+            .join(stored.select(*EVENT_KEY, rank.alias("rival")), EVENT_KEY, "left")
+            .where(F.isnull("rival") | (rank < F.col("rival")))
+            .withColumn("is_correction", F.isnotnull("rival"))
+            .drop("rival")
+        )

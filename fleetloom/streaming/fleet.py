@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetloom.functions.geo import on_globe
-from fleetloom.functions.keys import shard_of
-from fleetloom.functions.time import utc_day
+from fleetloom.functions.time import utc_week
+from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import PartitionedTable
-from fleetloom.streaming.job import StreamJob
+from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
+from fleetloom.streaming.job import FOLD_EVERY, StreamJob
 from fleetloom.tracks.positions import VEHICLE, vehicle_events
 from fleetloom.warehouse.staging import stage
 
 _STATE_SCHEMA = (
     "organization_id string, vehicle_id string, last_event_at timestamp, position_at timestamp, "
-    "lat double, lng double, is_registered boolean, shard int"
+    "lat double, lng double, is_registered boolean"
 )
-_WINDOW = ["organization_id", "window_start", "window_end", "day"]
+_WINDOW = ["organization_id", "window_start", "window_end", "week"]
 _COUNTS = ["event_count", "register_count", "deregister_count", "vehicle_count"]
 _WINDOW_SCHEMA = "organization_id string, window_start timestamp, window_end timestamp"
 
@@ -33,7 +33,7 @@ class LiveFleetState(StreamJob):
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(spark, home)
-        self.table = PartitionedTable(spark, f"{home}/fleet_state", _STATE_SCHEMA, "shard")
+        self.table = KeyedTable(spark, f"{home}/fleet_state", _STATE_SCHEMA, VEHICLE, fold_every=FOLD_EVERY)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         # Negated coordinates make the greatest value the smallest position of the latest instant.
@@ -59,52 +59,62 @@ class LiveFleetState(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful batch must be computed exactly once and in full, even if it was applied before.
-        changed = materialize(batch.withColumn("shard", shard_of(*VEHICLE)))
-        if self.table.awaits(batch_id):
-            self.table.revise(self.table.matching(changed, VEHICLE), changed, batch_id)
+        changed = materialize(batch)
+        self.table.commit(changed, changed, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("shard")
+        return self.table.read()
 
 
 class FleetWindows(StreamJob):
     """Events, registrations and exact distinct vehicles per organization and sliding window.
 
     Counts are added to the stored ones. A second table remembers which vehicles each window has
-    seen, so that a vehicle only raises the count the first time.
+    seen, so that a vehicle only raises the count the first time. A window lasts a whole number of slides.
     """
 
-    def __init__(self, spark: SparkSession, home: str, length: str = "15 minutes", slide: str = "5 minutes"):
+    def __init__(self, spark: SparkSession, home: str, slide_minutes: int = 5, slides_per_window: int = 3):
         super().__init__(spark, home)
-        self.length, self.slide = length, slide
+        self.slide, self.length = f"{slide_minutes} minutes", f"{slide_minutes * slides_per_window} minutes"
         counts = ", ".join(f"{count} bigint" for count in _COUNTS)
-        self.table = PartitionedTable(spark, f"{home}/windows", f"{_WINDOW_SCHEMA}, {counts}, day date", "day")
-        self._seen = PartitionedTable(spark, f"{home}/seen", f"{_WINDOW_SCHEMA}, vehicle_id string, day date", "day")
+        self.table = KeyedTable(spark, f"{home}/windows", f"{_WINDOW_SCHEMA}, {counts}, week date", _WINDOW[:2], "week")
+        self._seen = BatchTable(spark, f"{home}/seen", f"{_WINDOW_SCHEMA}, vehicle_id string, week date", "week")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         visits = materialize(self._visits(batch))
-        seen = self._seen.read(self._seen.partitions_of(visits))
+        in_weeks = same_partitions(visits, "week")
+        seen = self._seen.read(range(batch_id)).where(in_weeks)
         first_visits = visits.join(seen, seen.columns, "left_anti").select(*seen.columns)
-        # The counts go first: until they are applied, `first_visits` must come out the same on a retry.
-        if self.table.awaits(batch_id):
-            stored = self.table.matching(visits.select(*_WINDOW).distinct(), _WINDOW)
-            parts = visits.unionByName(first_visits.withColumn("vehicle_count", F.lit(1)), allowMissingColumns=True)
-            totals = parts.unionByName(stored, allowMissingColumns=True).groupBy(*_WINDOW)
-            self.table.revise(stored, totals.agg(*(F.sum(count).alias(count) for count in _COUNTS)), batch_id)
-        self._seen.append(first_visits)
+        stored = self.table.read().where(in_weeks).join(visits.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
+        totals = (
+            stored.unionByName(visits, allowMissingColumns=True)
+            .unionByName(first_visits.withColumn("vehicle_count", F.lit(1)), allowMissingColumns=True)
+            .groupBy(*_WINDOW)
+            .agg(*(F.sum(count).alias(count) for count in _COUNTS))
+        )
+        run_together(
+            self.spark,
+            lambda: self.table.commit(totals, stored, batch_id),
+            lambda: self._seen.append(first_visits, batch_id),
+        )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("week")
 
     def _visits(self, batch: DataFrame) -> DataFrame:
-        return (
+        """Each vehicle's counts per window. Events are counted per slide first, so none is copied."""
+        slides = (
             vehicle_events(stage(batch))
-            .withColumn("span", F.window("updated_at", self.length, self.slide))
-            .groupBy(*VEHICLE, F.col("span.start").alias("window_start"), F.col("span.end").alias("window_end"))
+            .groupBy(*VEHICLE, F.window("updated_at", self.slide)["start"].alias("slide_start"))
             .agg(
                 F.count("*").alias("event_count"),
                 F.expr("count_if(event_type = 'register') AS register_count"),
                 F.expr("count_if(event_type = 'deregister') AS deregister_count"),
             )
-            .withColumn("day", utc_day("window_start"))
+        )
+        return (
+            slides.withColumn("span", F.window("slide_start", self.length, self.slide))
+            .groupBy(*VEHICLE, F.col("span.start").alias("window_start"), F.col("span.end").alias("window_end"))
+            .agg(*(F.sum(count).alias(count) for count in _COUNTS if count in slides.columns))
+            .withColumn("week", utc_week("window_start"))
         )

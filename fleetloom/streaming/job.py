@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fleetloom.sources.inputs import RAW_SCHEMA
 
+# A table in which the same rows change with every batch is stored whole after this many batches.
+FOLD_EVERY = 24
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables below `home`."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.functions.time import utc_day
+from fleetloom.functions.time import utc_day, utc_week
 from fleetloom.sources.scratch import materialize
 from fleetloom.tracks.positions import IS_OBSERVED, VEHICLE
 
@@ -29,7 +29,7 @@ def weekly_leaders(steps: DataFrame, places: int = 3) -> DataFrame:
     Distances are ranked in whole metres, so that the order of additions cannot decide a tie.
     """
     week = ["organization_id", "week_start"]
-    monday = F.trunc(utc_day("updated_at"), "week").alias("week_start")
+    monday = utc_week("updated_at").alias("week_start")
     driven = materialize(
         steps.where(IS_OBSERVED).groupBy(*VEHICLE, monday).agg(F.sum("distance_km").alias("distance_km"))
     )

@@ -2,18 +2,19 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import where_present
 from fleetloom.functions.time import utc_day
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import BatchTable, PartitionedTable
+from fleetloom.sources.tables import BatchTable, DayTable, in_partitions, partition_values, same_partitions
 from fleetloom.warehouse.dimensions import extend_dimensions
 from fleetloom.warehouse.fact import FACT_SCHEMA, HAS_OWNER, as_fact
 
-EVENT_KEY = ["entity_id", "updated_at"]
-IS_KEYED = f"{HAS_OWNER} AND updated_at IS NOT NULL"
+# Times differ in their first bytes and ids don't, so sorting by this key is quicker with the time first.
+EVENT_KEY = ["updated_at", "entity_id"]
 
 # Of several rows for one event, the smallest by these columns stands for it. Nulls come last.
 TIE_BREAKERS = (
@@ -26,44 +27,57 @@ TIE_BREAKERS = (
 )
 
 
-def one_row_per_event(staged: DataFrame, latest: str | None = None) -> DataFrame:
-    """Pick each event's row, preferring the greatest value of the timestamp column `latest` if given.
+def keyed_rows(staged: DataFrame) -> DataFrame:
+    """The rows that have an entity, an organization and a time, with their `event_day`."""
+    return where_present(staged.where(HAS_OWNER), "updated_at").withColumn("event_day", utc_day("updated_at"))
 
-    This is an aggregate and not a window, so that copies of a row collapse before the shuffle.
+
+def set_aside_unkeyed(staged: DataFrame, warehouse_dir: str, batch: str | int) -> None:
+    """Quarantine the rows that `keyed_rows` leaves out."""
+    unkeyed = staged.where(f"NOT ({HAS_OWNER} AND updated_at IS NOT NULL)")
+    BatchTable(staged.sparkSession, f"{warehouse_dir}/unkeyed_events").append(unkeyed, batch)
+
+
+def precedence(latest: str | None = None) -> Column:
+    """A struct that is smallest for the row that stands for an event.
+
+    If the timestamp column `latest` is given, its greatest value comes before any tie-breaker.
     """
     order = [(-F.unix_micros(latest)).alias("age"), F.col(latest)] if latest else []
     for column in TIE_BREAKERS:
         order += [F.isnull(column).alias(f"no_{column}"), F.col(column)]
+    return F.struct(*order)
+
+
+def one_row_per_event(keyed: DataFrame, latest: str | None = None) -> DataFrame:
+    """Pick each event's row by `precedence`.
+
+    This is an aggregate and not a window, so that copies of a row collapse before the shuffle.
+    """
     kept = [*TIE_BREAKERS, latest] if latest else TIE_BREAKERS
     return (
-        staged.where(IS_KEYED)
-        .groupBy("updated_at", "entity_id")
-        .agg(F.min(F.struct(*order)).alias("best"))
+        keyed.groupBy(*EVENT_KEY)
+        .agg(F.min(precedence(latest)).alias("best"))
         .select(*EVENT_KEY, *(f"best.{column}" for column in kept), utc_day("updated_at").alias("event_day"))
     )
 
 
-def set_aside_unkeyed(staged: DataFrame, warehouse_dir: str, batch: str | int) -> None:
-    """Quarantine the rows that lack an entity, an organization or a time."""
-    BatchTable(staged.sparkSession, f"{warehouse_dir}/unkeyed_events").append(staged.where(f"NOT ({IS_KEYED})"), batch)
-
-
 class KeyedFact:
     """A fact in which an event's first delivery stays. A batch only reads the days it has events for."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         self.spark, self.warehouse_dir = spark, warehouse_dir
-        path = f"{warehouse_dir}/fct_event_by_day"
-        self.table = PartitionedTable(spark, path, f"{FACT_SCHEMA}, event_day date", "event_day")
+        self.table = DayTable(spark, f"{warehouse_dir}/fct_event_by_day", f"{FACT_SCHEMA}, event_day date", "event_day")
 
     def merge(self, staged: DataFrame, batch: str | int) -> None:
-        """Insert the batch's new events and dimension members. Repeat it after a failure."""
-        run_together(
+        """Insert the batch's new dimension members, then its new events. Repeat it after a failure."""
+        missing, _, _ = run_together(
             self.spark,
-            lambda: extend_dimensions(staged.where(IS_KEYED), self.warehouse_dir),
+            lambda: self._missing(staged),
+            lambda: extend_dimensions(keyed_rows(staged), self.warehouse_dir),
             lambda: set_aside_unkeyed(staged, self.warehouse_dir, batch),
         )
-        self.insert(staged)
+        self.table.append(missing)
 
     def insert(self, staged: DataFrame) -> None:
         """Append the events that aren't stored yet as new files."""
@@ -72,12 +86,13 @@ class KeyedFact:
     def backfill(self, staged: DataFrame) -> list[str]:
         """Rewrite the days that gain an event, so each stays in few files; return those days."""
         missing = materialize(self._missing(staged))
-        days = self.table.partitions_of(missing)
-        self.table.replace_partitions(self.table.read(days).unionByName(missing), days, uuid.uuid4().hex)
+        days = partition_values(missing, "event_day")
+        if days:
+            self.table.replace_days(self.table.read().where(in_partitions("event_day", days)).unionByName(missing))
         return days
 
     def _missing(self, staged: DataFrame) -> DataFrame:
         self.table.recover()
-        events = one_row_per_event(staged)
-        stored = self.table.read(self.table.partitions_of(events))
-        return as_fact(events.join(stored, EVENT_KEY, "left_anti"), "event_day")
+        keyed = keyed_rows(staged)
+        stored = self.table.read().where(same_partitions(keyed, "event_day"))
+        return as_fact(one_row_per_event(keyed).join(stored, EVENT_KEY, "left_anti"), "event_day")
