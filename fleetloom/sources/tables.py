@@ -9,8 +9,10 @@
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetloom.session import run_together
@@ -44,9 +46,15 @@ def require_same_types(rows: DataFrame, stored: StructType) -> None:
     conform(rows.select(*shared.names), shared)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as part of the plan, so that the optimizer knows their number and no Python task is needed."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return literal_rows(spark, [], schema)
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:

@@ -1,13 +1,14 @@
 """Reject positions that a vehicle couldn't have reached from its last trusted one.
 
-Each verdict depends on all earlier ones, yet a very long track is not walked by one task. Its days
-are walked in parallel, each on the guess that the day before ended on a trusted position. Where
-that guess proves wrong, the day is walked again from the right position, until no guess is wrong.
-The outcome is exactly that of one walk over the whole track.
+Each verdict depends on all earlier ones, yet a very long track is not walked by one task. The
+tracks are cut into slices of equal size, which are walked in parallel, each on the guess that the
+slice before it ended on a trusted position. Where that guess proves wrong, the slice is walked
+again from the right position, until no guess is wrong. The outcome is exactly that of one walk.
 """
 
+import itertools
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.geo import great_circle_km_of_arrays
-from fleetloom.functions.time import DAY, SECOND, time_bucket
+from fleetloom.functions.time import SECOND
 from fleetloom.sources.scratch import materialize
+from fleetloom.sources.tables import literal_rows, no_rows
 from fleetloom.tracks.positions import MAX_PLAUSIBLE_KMH, TRACK, VEHICLE, positions
 
 _SLICE = [*VEHICLE, "slice"]
 _POSITION = ["micros", "lat", "lng"]
-_REJECTED_SCHEMA = (
-    "organization_id string, vehicle_id string, slice long, micros long, lat double, lng double, "
-    "trusted_micros long, trusted_lat double, trusted_lng double, speed_kmh double"
-)
+_POINT_SCHEMA = "organization_id string, vehicle_id string, slice int, micros long, lat double, lng double"
+_REJECTED_SCHEMA = f"{_POINT_SCHEMA}, trusted_micros long, trusted_lat double, trusted_lng double, speed_kmh double"
 
 
 def trusted_reports(reports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
@@ -32,14 +32,22 @@ def trusted_reports(reports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> D
     return reports.join(materialize(unreachable_positions(reports, max_kmh)), [*VEHICLE, "updated_at"], "left_anti")
 
 
-def unreachable_positions(reports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH, slice_width: int = DAY) -> DataFrame:
-    """The rejected positions, each with the time of the trusted one it was compared with and the speed."""
-    timeline = TRACK.fitted_to(reports)
-    slice_no = time_bucket("updated_at", slice_width) if timeline.spread else F.lit(0).cast("long")
-    points = positions(reports, timeline).select(
-        *VEHICLE, slice_no.alias("slice"), F.unix_micros("updated_at").alias("micros"), "lat", "lng"
+def unreachable_positions(
+    reports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH, slices: int | None = None
+) -> DataFrame:
+    """The rejected positions, each with the time of the trusted one it was compared with and the speed.
+
+    Unless a number of `slices` is given, tracks are only cut if one vehicle has too many reports for a task.
+    """
+    timeline = TRACK if slices else TRACK.fitted_to(reports)
+    points = positions(reports, timeline).selectExpr(
+        *VEHICLE, "0 AS slice", "unix_micros(updated_at) AS micros", "lat", "lng"
     )
-    rejected = _walk_until_settled(materialize(points), max_kmh) if timeline.spread else _walk_each(points, max_kmh)
+    if timeline.spread:
+        ranges = points.repartitionByRange(*([slices] if slices else []), *VEHICLE, "micros")
+        rejected = _walk_until_settled(materialize(ranges.withColumn("slice", F.spark_partition_id())), max_kmh)
+    else:
+        rejected = _walk_each(points, max_kmh)
     return rejected.selectExpr(
         *VEHICLE,
         "timestamp_micros(micros) AS updated_at",
@@ -51,33 +59,28 @@ def unreachable_positions(reports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH
 
 
 def _walk_until_settled(points: DataFrame, max_kmh: float) -> DataFrame:
-    ends = points.groupBy(*_SLICE).agg(*(F.max_by(column, "micros").alias(column) for column in _POSITION))
-    previous_end = F.lag(F.struct(*_POSITION)).over(Window.partitionBy(*VEHICLE).orderBy("slice"))
-    slices = materialize(ends.select(*_SLICE, previous_end.alias("previous_end"), previous_end.alias("start")))
-
-    rejected = materialize(_walk_from_starts(points, slices, max_kmh))
-    while True:
-        slices = materialize(_correct_starts(slices, rejected))
-        stale = slices.where("corrected")
-        if stale.isEmpty():
-            return rejected
-        walked_again = _walk_from_starts(points.join(stale, _SLICE, "left_semi"), stale, max_kmh)
-        rejected = materialize(rejected.join(stale, _SLICE, "left_anti").unionByName(walked_again))
-
-
-def _correct_starts(slices: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Start each slice from the previous one's end or, if that was rejected, from what it was compared with."""
-    trusted = F.struct(*(F.col(f"trusted_{column}").alias(column) for column in _POSITION))
-    start = F.coalesce("trusted", "previous_end")
-    return (
-        slices.withColumn("micros", F.col("previous_end.micros"))
-        .join(rejected.select(*VEHICLE, "micros", trusted.alias("trusted")), [*VEHICLE, "micros"], "left")
-        .select(*_SLICE, "previous_end", start.alias("start"), (start != F.col("start")).alias("corrected"))
-    )
-
-
-def _walk_from_starts(points: DataFrame, slices: DataFrame, max_kmh: float) -> DataFrame:
-    return _walk_each(points.unionByName(slices.where("start IS NOT NULL").select(*_SLICE, "start.*")), max_kmh)
+    """Walk all slices, then those whose start proved wrong. Only the ends of each slice are collected."""
+    spark = points.sparkSession
+    point = F.struct(F.struct(*VEHICLE).alias("vehicle"), F.struct(*_POSITION).alias("position"))
+    trusted = F.struct(*(f"trusted_{column}" for column in _POSITION))
+    ends = sorted(points.groupBy("slice").agg(F.min(point).alias("first"), F.max(point).alias("last")).collect())
+    seams = [(a, b) for a, b in itertools.pairwise(ends) if a.last.vehicle == b.first.vehicle]
+
+    starts = {later.slice: earlier.last.position for earlier, later in seams}
+    stale, walks = {each.slice for each in ends}, []
+    while stale:
+        openings = [(*b.first.vehicle, b.slice, *starts[b.slice]) for _, b in seams if b.slice in stale]
+        route = points.where(F.col("slice").isin(stale)).union(literal_rows(spark, openings, _POINT_SCHEMA))
+        rejected = materialize(_walk_each(route, max_kmh))
+        walks = [*((earlier, valid - stale) for earlier, valid in walks), (rejected, stale)]
+
+        last_rejections = rejected.groupBy("slice").agg(F.max(point), F.max_by(trusted, point))
+        compared_with = dict(last_rejections.drop("slice").collect())
+        proven = {b.slice: compared_with.get(a.last, a.last.position) for a, b in seams if a.slice in stale}
+        stale = {number for number, start in proven.items() if start != starts[number]}
+        starts |= proven
+    parts = [rejected.where(F.col("slice").isin(valid)) for rejected, valid in walks]
+    return reduce(DataFrame.union, parts, no_rows(spark, _REJECTED_SCHEMA))
 
 
 def _walk_each(points: DataFrame, max_kmh: float) -> DataFrame:
