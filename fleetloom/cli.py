@@ -22,7 +22,7 @@ from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streaming.events import CorrectedFact, DistinctEvents
 from fleetloom.streaming.fleet import FleetWindows, LiveFleetState
 from fleetloom.streaming.ingest import RawIngest
-from fleetloom.warehouse.dimensions import CALENDAR_END, CALENDAR_START, calendar
+from fleetloom.warehouse.dates import CALENDAR_END, CALENDAR_START, calendar
 
 _QUERY_PACKAGES = ("ingest", "warehouse", "tracks", "periods", "places", "models", "streets", "streaming")
 _STREAM_JOBS = {
@@ -65,7 +65,7 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring event files through the lake into the raw table."""
-    places = FolderBucket(spark, args.bucket), _lake(spark, args), _zone(spark, args)
+    places = FolderBucket(spark, args.bucket), _lake(spark, args), _zone(spark, args, args.all_fields)
     if args.keys:
         account = load.load_listed(spark.read.text(args.keys).toDF("object_key"), *places, args.now)
         account.groupBy("found").agg(F.count("*").alias("files"), F.sum("loaded_rows").alias("rows")).show()
@@ -120,8 +120,8 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake(spark, f"{args.home}/lake")
 
 
-def _zone(spark: SparkSession, args: argparse.Namespace) -> load.RawZone:
-    return load.RawZone(spark, f"{args.home}/raw")
+def _zone(spark: SparkSession, args: argparse.Namespace, all_fields: bool = False) -> load.RawZone:
+    return load.RawZone(spark, f"{args.home}/raw", all_fields)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -149,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--suffix", default=".json", help="ending of the keys to copy")
     copy.add_argument("--last-hour", action="store_true", help="copy only the files modified in the last hour")
 
-    selection = add(_load, "bucket", "home", "now").add_mutually_exclusive_group()
+    loading = add(_load, "bucket", "home", "now")
+    loading.add_argument("--all-fields", action="store_true", help="add a column for each undeclared JSON field")
+    selection = loading.add_mutually_exclusive_group()
     selection.add_argument("--unseen", action="store_true", help="take every file not loaded yet, not the last hour's")
     selection.add_argument("--keys", help="text file that lists the object keys to load")
 

@@ -9,6 +9,7 @@ from fleetloom.functions.time import DAY, HOUR, as_utc, micros_between, seconds_
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.quantiles import percentile_rank, values_at_ranks
 from fleetloom.sources.buckets import is_event_file
+from fleetloom.sources.inputs import EVENT_COLUMNS
 from fleetloom.sources.lake import current_versions
 from fleetloom.sources.scratch import materialize
 from fleetloom.warehouse.staging import stage
@@ -42,6 +43,24 @@ def audit_hourly_windows(listing: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each logged run with the raw rows stamped with its start, and how many of those repeat another row.
+
+    A successful run is 'loaded' or 'empty'. Any other is 'idle', or 'partial' if it left rows all
+    the same. Rows whose stamp is the start of no run get a line of their own, as 'unlogged'.
+    """
+    loads = raw.groupBy(F.col("loaded_at").alias("started_at")).agg(F.count("*").alias("appended"))
+    first_loads = raw.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("started_at"))
+    novelties = first_loads.groupBy("started_at").agg(F.count("*").alias("new"))
+    return runs.join(loads.join(novelties, "started_at", "left"), "started_at", "full").selectExpr(
+        *runs.columns,
+        "coalesce(appended, 0) AS row_count",
+        "coalesce(appended, 0) - coalesce(new, 0) AS repeated_rows",
+        "CASE WHEN run_id IS NULL THEN 'unlogged' WHEN outcome = 'success' THEN nvl2(appended, 'loaded', 'empty')"
+        " ELSE nvl2(appended, 'partial', 'idle') END AS status",
+    )
+
+
 def plan_sync(listing: DataFrame, inventory: DataFrame) -> DataFrame:
     """What it takes to bring the lake in line with the bucket, judged by content tags and not by time."""
     stored = current_versions(inventory).where(is_event_file()).withColumnRenamed("etag", "lake_etag")

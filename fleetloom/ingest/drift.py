@@ -1,10 +1,11 @@
 """Discover the fields that the event files really hold, to notice drift before it hurts."""
 
+import copy
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructType
 
 from fleetloom.functions.json import json_type, with_json_object
 from fleetloom.ingest.flatten import EVENT_JSON, column_name, declared_leaves
@@ -15,7 +16,9 @@ MAX_FIELDS = 500
 # One pass opens this many levels of objects. Only lines that nest deeper need another.
 _LEVELS_PER_PASS = 4
 # The column type for a field whose values all have one JSON type. Any other field is kept as JSON text.
-_COLUMN_TYPES = {("number",): "double", ("boolean",): "boolean"}
+_COLUMN_TYPES = {("number",): DoubleType(), ("boolean",): BooleanType()}
+# The columns that loading adds by itself.
+_RESERVED = ("object_key", "line_no", "line_text", "is_event", "loaded_at", "batch")
 
 
 def discover_fields(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -38,12 +41,13 @@ def discover_fields(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def widened_schema(lines: DataFrame, schema: StructType = EVENT_JSON, max_fields: int = MAX_FIELDS) -> StructType:
-    """`schema` and every other field that has a value in any of `lines`, so that flattening keeps it.
+def widened_schema(lines: DataFrame, stored: StructType, max_fields: int = MAX_FIELDS) -> StructType:
+    """The declared event schema, and every other field that has a value in any of `lines`.
 
-    Declared fields keep their types. A field is left out if its keys aren't plain names, if it lies
-    inside a field that also occurs as a plain value, or if its column's name is taken. More than
-    `max_fields` fields mean that data is being sent as keys, which raises.
+    A field whose column is among the `stored` ones keeps that column's type. A field is left out if
+    its keys aren't plain names, if it lies inside a field that also occurs as a plain value, or if
+    its column's name is taken. More than `max_fields` fields mean that data is being sent as keys,
+    which raises.
     """
     found = (
         _leaves(_shapes(lines))
@@ -55,16 +59,18 @@ def widened_schema(lines: DataFrame, schema: StructType = EVENT_JSON, max_fields
     if len(found) > max_fields:
         raise ValueError(f"the lines hold more than {max_fields} different fields")
 
-    widened = StructType.fromJson(schema.jsonValue())
-    taken = {name.lower() for name in (*lines.columns, "is_event", *map(column_name, declared_leaves(schema)))}
+    widened, stored_types = copy.deepcopy(EVENT_JSON), {field.name.lower(): field.dataType for field in stored}
+    taken = {*_RESERVED, *map(column_name, declared_leaves())}
     for keys, json_types in sorted(found):
         name = column_name(".".join(keys)).lower()
-        if name not in taken and _add_field(widened, keys, _COLUMN_TYPES.get(tuple(json_types), "string")):
+        kind = stored_types.get(name, _COLUMN_TYPES.get(tuple(json_types), StringType()))
+        if name not in taken and _add_field(widened, keys, kind):
             taken.add(name)
     return widened
 
 
-def _add_field(parent: StructType, keys: list[str], kind: str) -> bool:
+def _add_field(parent: StructType, keys: list[str], kind: DataType) -> bool:
+    """Add the field that `keys` lead to, unless another field is in its way."""
     key, *inner = keys
     if key.lower() not in map(str.lower, parent.names):
         parent.add(key, StructType() if inner else kind)

@@ -47,6 +47,13 @@ def lake_hourly_copy(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
     return lake.describe(bucket.copy(bucket.listing().where(is_event_file() & modified_in_last_interval(now)), lake))
 
 
+def lake_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the event files that the lake lacks or holds an old version of, and describe the copies."""
+    bucket, lake = _source_bucket(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
+    due = lake_sync_plan(spark, data_dir).where("action IN ('copy', 'refresh')")
+    return lake.describe(bucket.copy(due, lake))
+
+
 def raw_first_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The events in the raw table after the hourly job has run on an empty lake."""
     lake, zone = _new_lake_and_zone(spark)
@@ -54,6 +61,14 @@ def raw_first_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME
     return zone.read().select(*EVENT_COLUMNS)
 
 
+def raw_widening_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
+    """The raw table after a first load that keeps every JSON field, declared or not, as a column."""
+    folder = scratch_folder(spark, "load")
+    zone = RawZone(spark, f"{folder}/raw", all_fields=True)
+    load_hourly(_source_bucket(spark, data_dir), Lake(spark, f"{folder}/lake"), zone, now)
+    return zone.read(all_columns=True)
+
+
 def raw_hourly_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """A copy of the raw table after one more run of the hourly job."""
     lake, zone = _new_lake_and_zone(spark, read_input(spark, data_dir, "lake_objects"))
@@ -116,6 +131,11 @@ def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.profile_load_lag(read_raw(spark, data_dir))
 
 
+def load_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scheduled run with the rows it really appended, to find runs that the log misreports."""
+    return audits.reconcile_runs(read_input(spark, data_dir, "load_runs"), read_raw(spark, data_dir))
+
+
 def _source_bucket(spark: SparkSession, data_dir: str) -> SnapshotBucket:
     return SnapshotBucket(read_input(spark, data_dir, "source_objects"), read_input(spark, data_dir, "source_lines"))
 

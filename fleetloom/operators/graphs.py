@@ -5,8 +5,6 @@ first. A graph within `MAX_TASK_EDGES` is solved in one task with NumPy, which s
 ones a Spark job per iteration. A larger one is solved with joins and never gathered in one place.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,8 +34,9 @@ def pagerank(
     its graph if it has none. A graph's scores add up to 1.
     """
     small, large = _split_by_size(edges.select("graph", "src", "dst", "weight"), max_task_edges)
-    in_task = partial(_pagerank_in_task, iterations=iterations, damping=damping)
-    scores = small.groupBy("graph").applyInPandas(in_task, _schema(edges, "node long, score double"))
+    scores = small.groupBy("graph").applyInPandas(
+        lambda graph: _pagerank_in_task(graph, iterations, damping), _schema(edges, "node long, score double")
+    )
     return scores if large is None else scores.unionByName(_pagerank_by_joins(large, iterations, damping))
 
 

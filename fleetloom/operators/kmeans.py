@@ -6,7 +6,7 @@ at rest after the first step.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,8 @@ def assign_centres(
     keys = list(keys)
     spots = materialize(points.groupBy(*keys, "lat", "lng").agg(F.count("*").alias("weight")))
     schema = f"{spots.select(*keys).schema.toDDL()}, centres array<struct<lat: double, lng: double>>"
-    moving = _summarize(spots, keys, summary_grid).groupBy(*keys).applyInPandas(partial(_seed, k=k), schema)
+    summaries = _summarize(spots, keys, summary_grid).groupBy(*keys)
+    moving = summaries.applyInPandas(lambda key, summary: _seed(key, summary, k), schema)
 
     resting = []
     while True:
@@ -62,7 +63,7 @@ def _summarize(spots: DataFrame, keys: list[str], grid: int) -> DataFrame:
     return (
         spots.join(materialize(extents), keys)
         .groupBy(*keys, *cell)
-        .agg(F.expr(f"{_mean('lat')} AS mean_lat"), F.expr(f"{_mean('lng')} AS mean_lng"), F.sum("weight").alias("mass"))
+        .agg(*(F.expr(f"{_mean(axis)} AS mean_{axis}") for axis in ("lat", "lng")), F.sum("weight").alias("mass"))
         .select(*keys, "mean_lat", "mean_lng", "mass")
     )
 

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.defaults import RUN_CUTS
-from fleetloom.periods import distance, duty, schedule
+from fleetloom.periods import coverage, distance, duty, schedule
 from fleetloom.periods.revisions import PeriodHistory, current_periods, revisions
+from fleetloom.plans.warehouse import Warehouse
 from fleetloom.sources.inputs import read_raw, split_by_load_time
-from fleetloom.sources.scratch import scratch_folder
-from fleetloom.tracks.positions import read_reports, read_steps
+from fleetloom.sources.scratch import materialize, scratch_folder
+from fleetloom.tracks.positions import position_reports, read_reports, read_steps, track_steps
 from fleetloom.tracks.queries import vehicle_positions
 from fleetloom.warehouse.staging import stage
 
@@ -33,6 +34,15 @@ def avg_distance_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance.average_distances(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 
+def star_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average distance per operating period as an analyst gets it, from the stored star alone."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.build(read_raw(spark, data_dir))
+    events = warehouse.events()
+    steps = track_steps(materialize(position_reports(events)))
+    return distance.average_distances(steps, current_periods(revisions(events)))
+
+
 def avg_distance_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a vehicle travels on average during an operating period, over the whole fleet."""
     return distance.overall_average_distance(read_steps(spark, data_dir), operating_periods(spark, data_dir))
@@ -55,7 +65,12 @@ def despiked_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def off_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vehicle drove outside any operating period."""
-    return distance.distance_outside_periods(read_steps(spark, data_dir), operating_periods(spark, data_dir))
+    return coverage.distance_outside_periods(read_steps(spark, data_dir), operating_periods(spark, data_dir))
+
+
+def unannounced_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which an organization drove without a period, as candidates for the missing ones."""
+    return coverage.service_outside_periods(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 
 def period_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

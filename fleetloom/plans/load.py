@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.json import is_blank
 from fleetloom.functions.time import as_utc
-from fleetloom.ingest.flatten import flatten_events, parse_lines
+from fleetloom.ingest.drift import widened_schema
+from fleetloom.ingest.flatten import EVENT_JSON, flatten_events, parse_lines
 from fleetloom.sources.buckets import LOAD_INTERVAL, Bucket, is_event_file, modified_in_last_interval
 from fleetloom.sources.folders import Folder
-from fleetloom.sources.inputs import EVENT_COLUMNS, RAW_SCHEMA
+from fleetloom.sources.inputs import RAW_SCHEMA
 from fleetloom.sources.lake import EVENTS_PREFIX, Lake, current_versions
 from fleetloom.sources.tables import BatchTable, Table, no_rows, require_same_types
 
@@ -23,10 +24,14 @@ _QUARANTINE_SCHEMA = "object_key string, line_text string"
 
 
 class RawZone:
-    """The folder that holds the raw table and the records of how it was loaded."""
+    """The folder that holds the raw table and the records of how it was loaded.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    Loads keep the declared JSON fields. With `all_fields`, each first looks for undeclared ones,
+    which costs a second pass over its lines, and widens the table by a column for each.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, all_fields: bool = False):
+        self.spark, self.path, self.all_fields = spark, path, all_fields
         self.table = BatchTable(spark, f"{path}/raw_data")
         self.quarantine = BatchTable(spark, f"{path}/corrupt_lines", _QUARANTINE_SCHEMA)
         self.manifests = BatchTable(spark, f"{path}/manifests", _MANIFEST_SCHEMA)
@@ -46,13 +51,14 @@ class RawZone:
         """
         if self.table.has(batch):
             return
-        parsed = parse_lines(lines).withColumn("line_text", F.when(~F.col("is_event"), F.col("line_text")))
+        schema = widened_schema(lines, self.read(all_columns=True).schema) if self.all_fields else EVENT_JSON
+        parsed = parse_lines(lines, schema).withColumn("line_text", F.when(~F.col("is_event"), F.col("line_text")))
         self.flattened.append(parsed, batch)
         stored = self.flattened.read([batch])
         corrupt = stored.where(~F.col("is_event") & ~is_blank("line_text"))
         self.quarantine.append(corrupt.select("object_key", "line_text"), batch)
-        events = stored.where("is_event").select(*EVENT_COLUMNS, F.lit(as_utc(loaded_at)).alias("loaded_at"))
-        self.table.append(events, batch)
+        events = stored.where("is_event").drop(*lines.columns, "is_event")
+        self.table.append(events.withColumn("loaded_at", F.lit(as_utc(loaded_at))), batch)
 
     def append_parquet(self, path: str, batch: str) -> None:
         """Append flat rows from elsewhere, matching columns by name and adding new ones.

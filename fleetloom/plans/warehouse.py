@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fleetloom.session import run_together
 from fleetloom.sources.tables import BatchTable, Table
 from fleetloom.warehouse.data_tests import run_tests
-from fleetloom.warehouse.dimensions import ENTITY, EVENT_DIMENSIONS, calendar, rebuild_dimensions
+from fleetloom.warehouse.dates import calendar
+from fleetloom.warehouse.dimensions import ENTITY, EVENT_DIMENSIONS, LOCATION, rebuild_dimensions
+from fleetloom.warehouse.fact import with_coordinates
 from fleetloom.warehouse.high_water import load_fact
 from fleetloom.warehouse.staging import STAGING_VIEW, register_staging
 
@@ -49,6 +51,15 @@ class Warehouse:
         """The staging view over `raw` and the stored models, by name."""
         return {STAGING_VIEW: register_staging(raw), **{name: table.read() for name, table in self.tables.items()}}
 
+    def events(self) -> DataFrame:
+        """The stored fact joined to its dimensions, under staging's names, for any track or period job to run on.
+
+        The fact doesn't keep a row's own entity type, so each row gets every type known for its id.
+        """
+        located = with_coordinates(self.fact.read(), self.dimensions[LOCATION.name].read())
+        typed = located.join(self.dimensions[ENTITY.name].read(), "entity_id")
+        return typed.withColumnsRenamed({"location_lat": "entity_location_lat", "location_lng": "entity_location_lng"})
+
     def row_counts(self, raw: DataFrame) -> DataFrame:
         """Each model with the way it is materialized and its number of rows."""
         kinds = {STAGING_VIEW: "view", "fct_event": "incremental"}

@@ -37,7 +37,7 @@ def vehicle_events(staged: DataFrame) -> DataFrame:
     return where_present(vehicle_rows(staged), "updated_at")
 
 
-def vehicle_rows(staged: DataFrame) -> DataFrame:
+def vehicle_rows(staged: DataFrame, *carry: str) -> DataFrame:
     """The staged rows that name a vehicle and its organization. Reading just their keys parses no times."""
     return staged.where("entity_type = 'vehicle' AND organization_id IS NOT NULL AND entity_id IS NOT NULL").selectExpr(
         "organization_id",
@@ -46,6 +46,7 @@ def vehicle_rows(staged: DataFrame) -> DataFrame:
         "event_type",
         "entity_location_lat AS lat",
         "entity_location_lng AS lng",
+        *carry,
     )
 
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetloom.sources.inputs import read_raw
 from fleetloom.sources.scratch import scratch_folder
 from fleetloom.sources.tables import Table
 from fleetloom.tracks.episodes import stops, trips
+from fleetloom.tracks.health import count_faults
 from fleetloom.tracks.mileage import daily_distance, weekly_leaders
 from fleetloom.tracks.positions import legs, positions, read_reports, read_steps
 from fleetloom.tracks.resample import resample_by_minute
@@ -52,6 +54,11 @@ def track_speed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreachable_positions(read_reports(spark, data_dir))
 
 
+def tracker_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vehicle's clock and GPS sensor are wrong, to decide which trackers to service."""
+    return count_faults(read_raw(spark, data_dir))
+
+
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily tracks thinned for maps and long-term storage, as written to a table."""
     table = Table(spark, f"{scratch_folder(spark, 'tracks')}/simplified_tracks")

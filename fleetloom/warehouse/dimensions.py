@@ -1,8 +1,7 @@
-"""The four dimensions: entities, organizations and locations seen in the events, and a calendar."""
+"""The dimensions whose members come from the events: entities, organizations and locations."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,6 @@ from fleetloom.operators.joins import join_null_safe
 from fleetloom.session import run_together
 from fleetloom.sources.tables import Table
 
-# The warehouse's calendar runs from the first of these days up to, but not including, the second.
-CALENDAR_START = date(2019, 1, 1)
-CALENDAR_END = date(2023, 12, 31)
-
 
 def entities(staged: DataFrame) -> DataFrame:
     """Each pair of id and type. An id seen with two types has two rows, and null is a value."""
@@ -33,23 +28,6 @@ def locations(staged: DataFrame) -> DataFrame:
     return pairs.select(location_key(F.col("location_lat"), F.col("location_lng")).alias("location_id"), "*")
 
 
-def calendar(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """One row per day from `start` up to but not including `end`, in date order."""
-    offsets = spark.range((end - start).days, numPartitions=1)
-    day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return offsets.select(
-        F.date_format(day, "yyyyMMdd").alias("date_id"),
-        day.cast("string").alias("date_day"),
-        F.year(day).cast("long").alias("year"),
-        F.date_format(day, "yyyy-MM").alias("year_month"),
-        F.date_format(day, "MM").alias("month"),
-        F.day(day).cast("long").alias("day"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.date_format(day, "EEEE").alias("day_of_week"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
-    )
-
-
 @dataclass(frozen=True)
 class Dimension:
     """A dimension whose members come from the staged events and are identified by `key`."""

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.sources.tables import BatchTable, SchemaDriftError, conform
+from fleetloom.sources.tables import BatchTable, SchemaDriftError, conform, literal_rows
 from fleetloom.warehouse.fact import HAS_OWNER, fact_rows
 from fleetloom.warehouse.staging import stage
 
@@ -51,7 +51,7 @@ def offer_runs(spark: SparkSession, fact: BatchTable, offers: Mapping[str, DataF
             offending_column = drift.column
         verdicts.append((attempt, offending_column is None, offending_column, fact.read().count()))
     schema = "attempt string, accepted boolean, offending_column string, table_rows bigint"
-    return spark.createDataFrame(verdicts, schema)
+    return literal_rows(spark, verdicts, schema)
 
 
 def load_fact(fact: BatchTable, staged: DataFrame, dim_entity: DataFrame, run_no: int | None = None) -> None:

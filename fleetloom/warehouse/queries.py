@@ -12,9 +12,10 @@ from fleetloom.plans.warehouse import Warehouse
 from fleetloom.session import run_together
 from fleetloom.sources.inputs import read_raw, split_by_load_time, states_at
 from fleetloom.sources.scratch import materialize, scratch_folder
-from fleetloom.sources.tables import Table
+from fleetloom.sources.tables import Table, literal_rows
 from fleetloom.warehouse import diagnostics, marts
-from fleetloom.warehouse.dimensions import ENTITY, EVENT_DIMENSIONS, LOCATION, ORGANIZATION, Dimension, calendar
+from fleetloom.warehouse.dates import calendar, complete_calendar
+from fleetloom.warehouse.dimensions import ENTITY, EVENT_DIMENSIONS, LOCATION, ORGANIZATION, Dimension
 from fleetloom.warehouse.fact import fact_rows, star_join, with_coordinates
 from fleetloom.warehouse.high_water import left_out_rows
 from fleetloom.warehouse.history import organization_history
@@ -49,6 +50,12 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return LOCATION.rebuild(stage(read_raw(spark, data_dir)), scratch_folder(spark, "warehouse"))
 
 
+def dim_date_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with every day that has an event added, so that no fact row falls outside it."""
+    table = Table(spark, f"{scratch_folder(spark, 'warehouse')}/dim_date")
+    return table.replace(complete_calendar(stage(read_raw(spark, data_dir))))
+
+
 def dimension_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RUN_CUTS) -> DataFrame:
     """Grow the dimensions batch by batch, and report how many members each batch brought."""
     folder = scratch_folder(spark, "warehouse")
@@ -65,7 +72,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[datetime
 
     reports = run_together(spark, *(partial(grow, dimension) for dimension in EVENT_DIMENSIONS))
     schema = "dimension string, batch_no bigint, batch_members bigint, inserted bigint, table_rows bigint"
-    return spark.createDataFrame([line for report in reports for line in report], schema)
+    return literal_rows(spark, [line for report in reports for line in report], schema)
 
 
 def fct_event(spark: SparkSession, data_dir: str) -> DataFrame:
