@@ -1,22 +1,55 @@
-"""Telling whether one key holds too many rows to leave them to one task."""
+"""Finding the keys that hold too many rows to leave them to one task, and joining in spite of them.
+
+Key sizes are estimated from a sample of the key columns. They only choose between plans with the
+same result, so an estimate is enough.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetloom.session import shuffle_partitions
 
-# A key is hot if it fills half a shuffle partition, but never below the first size and always above the second.
+# A key is hot if it fills half a shuffle partition, but never below this size.
 MIN_HOT_ROWS = 20_000
-MAX_TASK_ROWS = 2_000_000
+# Above this size, a key is too large for a window however large the other keys are.
+MAX_WINDOW_ROWS = 2_000_000
 
 _ROWS_PER_PROBE = 500
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimate the size of the largest key from a sample of the key columns.
+    """Whether a window partitioned by `keys` would make one task much larger than the others."""
+    largest, total = (size or 0 for size in _key_sizes(rows, keys).selectExpr("max(size)", "sum(size)").first())
+    half_partition = total / shuffle_partitions(rows.sparkSession) / 2
+    return largest > min(max(half_partition, MIN_HOT_ROWS), MAX_WINDOW_ROWS)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys. By their definition there are at most two per shuffle partition."""
+    sizes = _key_sizes(rows, keys)
+    half_partition = sizes.agg(F.sum("size")).scalar() / shuffle_partitions(rows.sparkSession) / 2
+    return [row.key for row in sizes.where(F.col("size") > F.greatest(half_partition, F.lit(MIN_HOT_ROWS))).collect()]
 
-    The answer only chooses between two plans with the same result, so an estimate is enough.
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+) -> DataFrame:
+    """An inner or left join in which the rows of a hot key stay spread over as many tasks as they came from.
+
+    Adaptive execution splits partitions by their compressed size, so it overlooks a flood of equal
+    rows. Here, `lookup` gets one copy of a hot key's rows per lane, and each input partition takes
+    one lane. Pass the `hot_keys` if they can be had from something cheaper to read than `rows`.
     """
-    sizes = rows.select(*keys).sample(1 / _ROWS_PER_PROBE, seed=0).groupBy(*keys).count()
-    largest, total = ((size or 0) * _ROWS_PER_PROBE for size in sizes.selectExpr("max(count)", "sum(count)").first())
-    half_partition = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2
-    return largest > min(max(half_partition, MIN_HOT_ROWS), MAX_TASK_ROWS)
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    lanes = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return rows.withColumn("lane", F.spark_partition_id() % lanes).join(copies, [*keys, "lane"], how).drop("lane")
+
+
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    probes = rows.select(*keys).sample(1 / _ROWS_PER_PROBE, seed=0)
+    return probes.groupBy(F.xxhash64(*keys).alias("key")).agg((F.count("*") * _ROWS_PER_PROBE).alias("size"))

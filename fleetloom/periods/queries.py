@@ -38,9 +38,8 @@ def star_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average distance per operating period as an analyst gets it, from the stored star alone."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.build(read_raw(spark, data_dir))
-    events = warehouse.events()
-    steps = track_steps(materialize(position_reports(events)))
-    return distance.average_distances(steps, current_periods(revisions(events)))
+    events = materialize(warehouse.events().drop("event_id", "location_id"))
+    return distance.average_distances(track_steps(position_reports(events)), current_periods(revisions(events)))
 
 
 def avg_distance_overall(spark: SparkSession, data_dir: str) -> DataFrame:

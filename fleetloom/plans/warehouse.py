@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.operators.skew import hot_keys, join_salted
 from fleetloom.session import run_together
 from fleetloom.sources.tables import BatchTable, Table
 from fleetloom.warehouse.data_tests import run_tests
@@ -56,8 +57,10 @@ class Warehouse:
 
         The fact doesn't keep a row's own entity type, so each row gets every type known for its id.
         """
-        located = with_coordinates(self.fact.read(), self.dimensions[LOCATION.name].read())
-        typed = located.join(self.dimensions[ENTITY.name].read(), "entity_id")
+        fact = self.fact.read()
+        located = with_coordinates(fact, self.dimensions[LOCATION.name].read())
+        hot = hot_keys(fact, ["entity_id"])
+        typed = join_salted(located, self.dimensions[ENTITY.name].read(), ["entity_id"], hot=hot)
         return typed.withColumnsRenamed({"location_lat": "entity_location_lat", "location_lng": "entity_location_lng"})
 
     def row_counts(self, raw: DataFrame) -> DataFrame:

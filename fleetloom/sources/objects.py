@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.session import shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
 _CHUNK_BYTES = 8 << 20
@@ -43,8 +44,7 @@ def scanned_file_name(folder: str) -> Column:
 def spread(rows: DataFrame, *file_key: str) -> DataFrame:
     """Deal files out to every core. Each is slow work however small it is, so tasks must not be coalesced."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *file_key)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *file_key)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

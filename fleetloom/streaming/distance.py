@@ -47,7 +47,7 @@ class PeriodDistances(StreamJob):
         if self.table.has(batch_id):
             return
         staged = stage(batch)
-        arrived = _with_dates(_with_hour(where_present(position_reports(staged), "updated_at"))).drop("week")
+        arrived = _with_dates(_with_hour(where_present(position_reports(staged), "updated_at").distinct())).drop("week")
         run_together(
             self.spark,
             lambda: self._positions.append(arrived, batch_id),

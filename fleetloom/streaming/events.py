@@ -9,8 +9,8 @@ from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
 from fleetloom.streaming.job import StreamJob
 from fleetloom.warehouse.dimensions import extend_dimensions
-from fleetloom.warehouse.fact import FACT_COLUMNS, FACT_SCHEMA, as_fact
-from fleetloom.warehouse.merge import EVENT_KEY, keyed_rows, one_row_per_event, precedence, set_aside_unkeyed
+from fleetloom.warehouse.fact import EVENT_KEY, FACT_COLUMNS, FACT_SCHEMA, as_fact
+from fleetloom.warehouse.merge import keyed_rows, one_row_per_event, precedence, set_aside_unkeyed
 from fleetloom.warehouse.staging import STAGED_SCHEMA, stage
 
 

@@ -6,11 +6,15 @@ from the same events, so the organization join is a null check, the location key
 in place, and the entity join only matters for the rare ids that have several types.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.keys import event_key, location_key
 from fleetloom.functions.time import utc_day
+from fleetloom.operators.skew import hot_keys, join_salted
+from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 
 FACT_SCHEMA = (
@@ -19,6 +23,8 @@ FACT_SCHEMA = (
 )
 FACT_COLUMNS = [field.split()[0] for field in FACT_SCHEMA.split(", ")]
 
+# Times differ in their first bytes and ids don't, so sorting by this key is quicker with the time first.
+EVENT_KEY = ["updated_at", "entity_id"]
 HAS_OWNER = "entity_id IS NOT NULL AND organization_id IS NOT NULL"
 
 
@@ -66,22 +72,25 @@ def star_join(
 ) -> DataFrame:
     """The fact as a join to all four dimensions, with `entity_type` and `date_id` added.
 
-    Use this when the dimensions are kept elsewhere and may lack members. Events without
-    coordinates would all share one join key, so they are dealt over several copies of its row.
+    Use this when the dimensions are kept elsewhere and may lack members. Coordinates are joined as
+    a struct, in which null equals null, so the match of two missing ones is a plain equi-join.
     """
-    spread = 64
-    nowhere = "{0}location_lat IS NULL AND {0}location_lng IS NULL"
-    lane = f"if({nowhere.format('entity_')}, pmod(hash(entity_id, updated_at), {spread}), 0)"
-    lanes = f"explode(sequence(0, if({nowhere.format('')}, {spread - 1}, 0)))"
-    places = dim_location.where("(location_lat IS NULL) = (location_lng IS NULL)").withColumn("lane", F.expr(lanes))
-    same_place = f"entity_location_lat <=> location_lat AND entity_location_lng <=> location_lng AND {lane} = lane"
-    joined = (
-        staged.join(dim_entity.withColumnRenamed("entity_type", "known_type"), "entity_id")
-        .join(dim_organization, "organization_id")
-        .join(places, F.expr(same_place), "left")
-        .withColumn("event_id", event_key("entity_id", "updated_at"))
+    events = staged.withColumn("place", F.expr("struct(entity_location_lat AS lat, entity_location_lng AS lng)"))
+    places = dim_location.where("(location_lat IS NULL) = (location_lng IS NULL)").selectExpr(
+        "struct(location_lat AS lat, location_lng AS lng) AS place", "location_id"
     )
-    return with_calendar(joined.select(*FACT_COLUMNS, F.col("known_type").alias("entity_type")), dim_date, "date_id")
+    joins = {
+        "entity_id": (dim_entity, "inner"),
+        "organization_id": (dim_organization, "inner"),
+        "place": (places, "left"),
+    }
+    hot_by_join = run_together(staged.sparkSession, *(partial(hot_keys, events, [key]) for key in joins))
+
+    joined = events.drop("entity_type")
+    for (key, (dimension, how)), hot in zip(joins.items(), hot_by_join):
+        joined = join_salted(joined, dimension, [key], how, hot)
+    fact = joined.withColumn("event_id", event_key("entity_id", "updated_at")).select(*FACT_COLUMNS, "entity_type")
+    return with_calendar(fact, dim_date, "date_id")
 
 
 def with_calendar(fact: DataFrame, dim_date: DataFrame, *columns: str) -> DataFrame:
@@ -91,21 +100,11 @@ def with_calendar(fact: DataFrame, dim_date: DataFrame, *columns: str) -> DataFr
 
 
 def with_coordinates(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """The fact's eight columns, `has_location_id`, the location's coordinates, then any other columns.
-
-    Rows without coordinates have nothing to look up. They join on their event key instead, which
-    matches nothing and keeps them from piling up in one task.
-    """
-    unknown = F.lit(None).cast("double")
-    has_coordinates = F.col("location_id") != location_key(unknown, unknown)
-    return (
-        fact.withColumn("lookup", F.when(has_coordinates, F.col("location_id")).otherwise(F.col("event_id")))
-        .join(dim_location.withColumnRenamed("location_id", "lookup"), "lookup", "left")
-        .select(
-            *FACT_COLUMNS,
-            F.isnotnull("location_id").alias("has_location_id"),
-            "location_lat",
-            "location_lng",
-            *(column for column in fact.columns if column not in FACT_COLUMNS),
-        )
+    """The stored fact's eight columns, `has_location_id`, the location's coordinates, then any other columns."""
+    return join_salted(fact, dim_location, ["location_id"], "left").select(
+        *FACT_COLUMNS,
+        F.isnotnull("location_id").alias("has_location_id"),
+        "location_lat",
+        "location_lng",
+        *(column for column in fact.columns if column not in FACT_COLUMNS),
     )

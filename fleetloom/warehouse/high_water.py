@@ -10,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import once, where_present
+from fleetloom.operators.skew import hot_keys, join_salted
 from fleetloom.sources.tables import BatchTable, SchemaDriftError, conform, literal_rows
-from fleetloom.warehouse.fact import HAS_OWNER, fact_rows
+from fleetloom.warehouse.fact import EVENT_KEY, HAS_OWNER, fact_rows
 from fleetloom.warehouse.staging import stage
 
 
@@ -57,8 +59,9 @@ def offer_runs(spark: SparkSession, fact: BatchTable, offers: Mapping[str, DataF
 def load_fact(fact: BatchTable, staged: DataFrame, dim_entity: DataFrame, run_no: int | None = None) -> None:
     """Build the fact in full if it is absent, else append the rows after its high-water mark."""
     if stored_runs(fact):
-        mark = high_water_mark(fact)
-        staged = staged.where(F.isnotnull("updated_at") if mark is None else F.unix_micros("updated_at") > mark)
+        staged, mark = where_present(staged, "updated_at"), high_water_mark(fact)
+        if mark is not None:
+            staged = staged.where(F.unix_micros("updated_at") > mark)
     append_run(fact, fact_rows(staged, dim_entity, in_time_order=True), run_no)
 
 
@@ -81,20 +84,17 @@ def left_out_rows(raw: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
         "CASE WHEN run_no = 1 THEN NULL WHEN updated_at IS NULL THEN 'no_time'"
         " WHEN updated_at = mark THEN 'tie' WHEN updated_at < mark THEN 'late' END"
     )
-    judged = events.withColumn("mark", mark).withColumn("reason", reason)
-
-    stored = judged.where("reason IS NULL").groupBy("entity_id", "updated_at").agg(F.min("run_no").alias("stored_by"))
-    return (
-        judged.where("reason IS NOT NULL")
-        .join(stored, ["entity_id", "updated_at"], "left")
-        .selectExpr(
-            "run_no",
-            "entity_id",
-            "organization_id",
-            "event_type",
-            "updated_at",
-            "mark",
-            "reason",
-            "coalesce(stored_by < run_no, false) AS already_stored",
-        )
+    judged = events.withColumn("updated_at", once("updated_at")).withColumn("mark", mark).withColumn("reason", reason)
+
+    stored = judged.where("reason IS NULL").groupBy(*EVENT_KEY).agg(F.min("run_no").alias("stored_by"))
+    left_out = judged.where("reason IS NOT NULL")
+    return join_salted(left_out, stored, EVENT_KEY, "left", hot_keys(events, EVENT_KEY)).selectExpr(
+        "run_no",
+        "entity_id",
+        "organization_id",
+        "event_type",
+        "updated_at",
+        "mark",
+        "reason",
+        "coalesce(stored_by < run_no, false) AS already_stored",
     )

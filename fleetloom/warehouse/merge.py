@@ -11,10 +11,7 @@ from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, DayTable, in_partitions, partition_values, same_partitions
 from fleetloom.warehouse.dimensions import extend_dimensions
-from fleetloom.warehouse.fact import FACT_SCHEMA, HAS_OWNER, as_fact
-
-# Times differ in their first bytes and ids don't, so sorting by this key is quicker with the time first.
-EVENT_KEY = ["updated_at", "entity_id"]
+from fleetloom.warehouse.fact import EVENT_KEY, FACT_SCHEMA, HAS_OWNER, as_fact
 
 # Of several rows for one event, the smallest by these columns stands for it. Nulls come last.
 TIE_BREAKERS = (

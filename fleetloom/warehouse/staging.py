@@ -47,8 +47,9 @@ def stage(raw: DataFrame, *carry: str) -> DataFrame:
 
 def register_staging(raw: DataFrame) -> DataFrame:
     """Make the staged rows available to SQL as the view `stg_events`."""
-    stage(raw).createOrReplaceTempView(STAGING_VIEW)
-    return raw.sparkSession.table(STAGING_VIEW)
+    staged = stage(raw)
+    staged.createOrReplaceTempView(STAGING_VIEW)
+    return staged
 
 
 def rejection_reasons() -> Column:
