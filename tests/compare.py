@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -17,6 +18,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def files_below(folder: Path) -> dict[Path, int]:
+    """Each file with the time it was written, to show that something was left untouched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def defined_rows(name: str, data_dir, columns: str = "*") -> list[tuple]:
+    """The rows of a plain SQL definition."""
+    return open_tables(data_dir).sql(f"SELECT {columns} FROM ({definition(name)})").fetchall()
+
+
 def open_tables(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in INPUT_TABLES:

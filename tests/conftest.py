@@ -3,21 +3,27 @@ from pathlib import Path
 
 import pytest
 
+from fleetloom.operators import skew
 from fleetloom.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "6g",
+        # The inputs are so small that compiling takes longer than running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and daylight saving, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         # Small batches, so that steps in Python have to carry their state from one to the next.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,3 +48,24 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, odd_dir) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder, like=Path(odd_dir))
+    return str(folder)
+
+
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def data_dir(request) -> str:
+    """In turn, the odd rows and a month of fleet data."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def hot_keys_everywhere(monkeypatch):
+    """Make the operators choose their plans for hot keys, however few rows there are."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(skew, "_ROWS_PER_PROBE", 1)

@@ -94,6 +94,11 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         pq.write_table(table, folder / f"{name}.parquet")
 
 
+def write_empty_tables(folder: Path, like: Path) -> None:
+    for path in like.glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+
+
 def odd_events(chance: random.Random) -> list[dict]:
     rows = [row for _ in range(45) for row in _shift(chance)]
     instants = [row["created_at"] for row in rows]

@@ -4,12 +4,10 @@ import json
 import math
 from datetime import UTC, datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from fleetloom.sources.inputs import EVENT_COLUMNS, RAW_SCHEMA
+from fleetloom.sources.tables import literal_rows
 from fleetloom.tracks.positions import POSITION_SCHEMA
 
 ORIGIN = datetime(2023, 12, 10)
@@ -21,19 +19,12 @@ def at(seconds: float) -> datetime:
     return ORIGIN + timedelta(seconds=seconds)
 
 
-def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
-    """A DataFrame of tuples in which zone-less times mean UTC."""
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
-    return spark.createDataFrame(table, schema)
-
-
 def track_of(spark: SparkSession, positions) -> DataFrame:
-    return frame(spark, positions, POSITION_SCHEMA)
+    return literal_rows(spark, positions, POSITION_SCHEMA)
 
 
 def raw_of(spark: SparkSession, events) -> DataFrame:
-    return frame(spark, [tuple(row.values()) for row in events], RAW_SCHEMA)
+    return literal_rows(spark, [tuple(row.values()) for row in events], RAW_SCHEMA)
 
 
 def event(entity_id, seconds, lat=None, lng=None, **overrides) -> dict:

@@ -1,5 +1,7 @@
 """Every query that has a plain SQL definition returns the same rows as that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetloom.cli import ready_made_queries
@@ -7,16 +9,61 @@ from fleetloom.plain_sql import defined_names
 from tests.compare import assert_matches_definition
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if name in defined_names()}
+ON_FLEET_DATA = [
+    "raw_hourly_load",
+    "fct_event",
+    "warehouse_tests",
+    "avg_distance_per_period",
+    "vehicle_trips",
+    "similar_routes",
+]
+ON_EMPTY_TABLES = [
+    "raw_first_load",
+    "json_schema_drift",
+    "fct_event_incremental",
+    "warehouse_tests",
+    "avg_distance_overall",
+    "stream_period_distance",
+    "stream_silence_alerts",
+]
+WITH_A_PLAN_FOR_HOT_KEYS = [
+    "fact_star_join",
+    "fct_event",
+    "vehicle_stops",
+    "distance_per_vehicle_period",
+    "despiked_period_distance",
+    "registration_sessions",
+    "unregistered_positions",
+    "operating_period_history",
+]
+CASES = [
+    *((name, "odd_dir") for name in QUERIES),
+    *((name, "medium_dir") for name in ON_FLEET_DATA),
+    *((name, "empty_dir") for name in ON_EMPTY_TABLES),
+]
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """The selected cases, started a few at a time because each of them leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+            for name, tables in ((case["name"], case["tables"]) for case in selected)
+        }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
+class TestAgainstDefinition:
+    @pytest.mark.parametrize(("name", "tables"), CASES)
+    def test_same_rows(self, checks, name, tables):
+        checks[name, tables].result()
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["raw_hourly_load", "fct_event", "warehouse_tests", "avg_distance_per_period", "vehicle_trips", "similar_routes"],
-)
-def test_on_a_month_of_fleet_data(spark, medium_dir, name):
-    assert_matches_definition(QUERIES[name](spark, medium_dir), name, medium_dir)
+@pytest.mark.parametrize("name", WITH_A_PLAN_FOR_HOT_KEYS)
+def test_plan_for_hot_keys_gives_the_same_rows(spark, odd_dir, hot_keys_everywhere, name):
+    check(spark, name, odd_dir)
