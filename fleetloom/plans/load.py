@@ -86,9 +86,10 @@ def load_hourly(bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> Non
 
 
 def load_unseen(bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:
-    """Load the event files whose content no finished run has loaded, however old they are."""
-    loaded = zone.manifests.read(sorted(set(zone.manifests.batches()) & set(zone.table.batches())))
-    unseen = bucket.listing().where(is_event_file()).join(loaded, ["object_key", "etag"], "left_anti")
+    """Finish any run that stopped, then load the event files whose content no run has taken, however old."""
+    for stopped in sorted(set(zone.manifests.batches()) - set(zone.table.batches())):
+        _finish(bucket, lake, zone, utc(stopped))
+    unseen = bucket.listing().where(is_event_file()).join(zone.manifests.read(), ["object_key", "etag"], "left_anti")
     _load(unseen, bucket, lake, zone, now)
 
 
@@ -128,5 +129,9 @@ def _load(selected: DataFrame, bucket: Bucket, lake: Lake, zone: RawZone, now: d
         return
     # The selection is stored first: copying changes the lake, so a restart would select differently.
     zone.manifests.append(selected.select("object_key", "etag"), run)
-    files = bucket.land(zone.manifests.read([run]), lake)
-    zone.append_lines(lake.read_lines(files), run, now)
+    _finish(bucket, lake, zone, now)
+
+
+def _finish(bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:
+    files = bucket.land(zone.manifests.read([run_name(now)]), lake)
+    zone.append_lines(lake.read_lines(files), run_name(now), now)
