@@ -103,8 +103,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on the files that have arrived in a folder."""
-    _STREAM_JOBS[args.job](spark, args.home).start(args.inbox, args.files_per_batch, args.every).awaitTermination()
+    """Run a streaming job: 'ingest' feeds the raw table from event files, and the others follow that table."""
+    zone = _zone(spark, args)
+    if args.job == "ingest" and not args.inbox:
+        raise SystemExit("ingest needs --inbox, the folder that the event files arrive in")
+    job = _STREAM_JOBS[args.job](spark, zone.path if args.job == "ingest" else f"{args.home}/streams/{args.job}")
+    job.start(args.inbox or zone.table.folder.path, args.files_per_batch, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add(_stream, "home")
     stream.add_argument("job", choices=_STREAM_JOBS)
-    stream.add_argument("--inbox", required=True, help="watched folder: JSON lines for ingest, else raw Parquet")
+    stream.add_argument("--inbox", help="folder to watch: event files for ingest, else Parquet files of raw rows")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 

@@ -8,7 +8,7 @@ def once(value: Column | str) -> Column:
     """`value` as a column that is computed once per row, however it is used later.
 
     The optimizer copies an ordinary column's expression into every filter on it. It doesn't look
-    through a generator.
+    through a generator. Nor does it keep a sort order across one, so don't use this between windows.
     """
     return F.explode(F.array(value))
 

@@ -13,10 +13,10 @@ from fleetloom.ingest.flatten import faulty_lines, flatten_events
 from fleetloom.plans.load import RawZone, load_hourly, load_listed, recently_changed, replace_with_recent
 from fleetloom.plans.report import run_distance_report
 from fleetloom.sources.buckets import SnapshotBucket, is_event_file, modified_in_last_interval
-from fleetloom.sources.inputs import EVENT_COLUMNS, EVENT_SCHEMA, input_path, read_input, read_raw
+from fleetloom.sources.inputs import BATCH_ADDITIONS, EVENT_COLUMNS, EVENT_SCHEMA, input_path, read_input, read_raw
 from fleetloom.sources.lake import Lake, current_versions
 from fleetloom.sources.scratch import scratch_folder
-from fleetloom.sources.tables import Table
+from fleetloom.sources.tables import Table, no_rows
 
 
 def json_flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,8 @@ def raw_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = RawZone(spark, scratch_folder(spark, "load"))
     zone.table.append(read_raw(spark, data_dir), "history")
     zone.append_parquet(input_path(data_dir, "merged_batch"), "merged")
-    return zone.read(all_columns=True)
+    # An empty batch doesn't widen the table, but callers can still rely on the columns.
+    return zone.read(all_columns=True).unionByName(no_rows(spark, BATCH_ADDITIONS), allowMissingColumns=True)
 
 
 def path_list_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:

@@ -2,10 +2,12 @@
 
 The forecast is the organization's mean activity, times a factor for the hour of the day, times a
 factor for the day of the week. Each factor compares the activity seen in those hours with what the
-mean would give, and is pulled towards 1 where little was seen.
+mean would give. Where little was seen, the hour's factor is pulled towards 1, since time zones
+differ, and the weekday's towards that of all organizations, since weekends mostly don't.
 """
 
 from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +16,50 @@ from pyspark.sql import functions as F
 from fleetloom.functions.time import HOUR, as_utc, time_bucket
 from fleetloom.sources.scratch import materialize
 
-# Each season as the length of one of its slots in hours, and its number of slots.
-_SEASONS = {"hour_of_day": (1, 24), "day_of_week": (24, 7)}
-# Vehicle hours added to both sides of a factor.
-_PRIOR_VEHICLE_HOURS = 2
 
+@dataclass(frozen=True)
+class _Season:
+    """A cycle of `slots` that last `slot_hours` each. A prior factor counts as `prior_weight` vehicle hours."""
 
-def forecast_activity(track: DataFrame, training_start: datetime, training_end: datetime, hours: int = 168) -> DataFrame:
+    name: str
+    slot_hours: int
+    slots: int
+    prior_weight: float
+    is_shared: bool
+
+    def slot(self) -> Column:
+        return F.pmod(F.floor(F.col("hour") / self.slot_hours), F.lit(self.slots)).cast("int")
+
+    def factors(self, training: DataFrame, means: DataFrame, hours: range) -> DataFrame:
+        """Each organization's factor for every `slot`."""
+        counts = Counter(hour // self.slot_hours % self.slots for hour in hours)
+        lengths = F.posexplode(F.lit([counts[slot] for slot in range(self.slots)])).alias("slot", "length")
+        seen = training.groupBy("organization_id", self.slot().alias("slot")).agg(F.sum("vehicles").alias("seen"))
+        slots = (
+            means.select("*", lengths)
+            .join(seen, ["organization_id", "slot"], "left")
+            .selectExpr("organization_id", "slot", "coalesce(seen, 0) AS seen", "mean * length AS expected")
+        )
+        prior = F.lit(1)
+        if self.is_shared:
+            pooled = self._ratio(F.sum("seen"), F.round(F.sum("expected"), 6), prior).alias("pooled")
+            slots, prior = slots.join(materialize(slots.groupBy("slot").agg(pooled)), "slot"), F.col("pooled")
+        factor = self._ratio(F.col("seen"), F.col("expected"), prior)
+        return slots.select("organization_id", "slot", factor.alias(self.name))
+
+    def _ratio(self, seen: Column, expected: Column, prior: Column) -> Column:
+        return (seen + self.prior_weight * prior) / (expected + self.prior_weight)
+
+
+_SEASONS = (
+    _Season("hour_of_day", slot_hours=1, slots=24, prior_weight=1, is_shared=False),
+    _Season("day_of_week", slot_hours=24, slots=7, prior_weight=100, is_shared=True),
+)
+
+
+def forecast_activity(
+    track: DataFrame, training_start: datetime, training_end: datetime, hours: int = 168
+) -> DataFrame:
     """Forecast and actual active vehicles for the `hours` after training, per organization seen in training."""
     first, end = (int(as_utc(moment).timestamp() // 3600) for moment in (training_start, training_end))
     activity = materialize(
@@ -34,12 +73,10 @@ def forecast_activity(track: DataFrame, training_start: datetime, training_end:
     ahead = means.withColumn("hour", F.explode(F.sequence(F.lit(end), F.lit(end + hours - 1)).cast("array<long>")))
 
     forecast = F.col("mean")
-    for season, (length, slots) in _SEASONS.items():
-        slot = F.pmod(F.floor(F.col("hour") / length), F.lit(slots)).cast("int")
-        seen = training.groupBy("organization_id", slot.alias("slot")).agg(F.sum("vehicles").alias(season))
-        ahead = ahead.withColumn("slot", slot).join(seen, ["organization_id", "slot"], "left")
-        expected = F.col("mean") * _training_hours_per_slot(range(first, end), length, slots)[slot]
-        forecast *= (F.zeroifnull(season) + _PRIOR_VEHICLE_HOURS) / (expected + _PRIOR_VEHICLE_HOURS)
+    for season in _SEASONS:
+        factors = season.factors(training, means, range(first, end))
+        ahead = ahead.withColumn("slot", season.slot()).join(factors, ["organization_id", "slot"])
+        forecast *= F.col(season.name)
 
     return ahead.join(activity, ["organization_id", "hour"], "left").select(
         "organization_id",
@@ -47,8 +84,3 @@ def forecast_activity(track: DataFrame, training_start: datetime, training_end:
         F.zeroifnull("vehicles").alias("actual_vehicles"),
         forecast.alias("forecast_vehicles"),
     )
-
-
-def _training_hours_per_slot(training_hours: range, length: int, slots: int) -> Column:
-    counts = Counter(hour // length % slots for hour in training_hours)
-    return F.lit([counts[slot] for slot in range(slots)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.time import utc_day, utc_hour_of_day
 from fleetloom.operators.quantiles import medians
 from fleetloom.sources.scratch import materialize
-from fleetloom.tracks.positions import IS_DRIVING, VEHICLE
+from fleetloom.tracks.positions import VEHICLE, driving_steps
 
 # An estimated quantile's rank is off by at most the group's size divided by this.
 RANK_ACCURACY = 5_000
@@ -19,7 +19,7 @@ MIN_VEHICLE_DAYS = 5
 def hourly_speed_quantiles(steps: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of driving speed per organization and UTC hour."""
     return (
-        steps.where(IS_DRIVING)
+        driving_steps(steps)
         .groupBy("organization_id", utc_hour_of_day("updated_at").alias("hour_of_day"))
         .agg(
             F.count("*").alias("leg_count"),
@@ -33,7 +33,7 @@ def judge_vehicle_days(steps: DataFrame) -> DataFrame:
     """Each vehicle day's driving speed against its organization's median and a robust margin around it."""
     owner = ["organization_id"]
     days = materialize(
-        steps.where(IS_DRIVING)
+        driving_steps(steps)
         .groupBy(*VEHICLE, utc_day("updated_at").alias("drive_day"))
         .agg(F.expr("3600 * sum(distance_km) / sum(seconds) AS day_kmh"))
     )

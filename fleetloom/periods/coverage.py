@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.time import MINUTE, end_of_time
 from fleetloom.operators.timeline import Timeline
 from fleetloom.sources.scratch import materialize
-from fleetloom.tracks.positions import IS_DRIVING, IS_OBSERVED, VEHICLE
+from fleetloom.tracks.positions import IS_OBSERVED, VEHICLE, driving_steps
 
 _OWNER = ("organization_id",)
 
@@ -27,7 +27,7 @@ def distance_outside_periods(steps: DataFrame, periods: DataFrame) -> DataFrame:
 
 def service_outside_periods(steps: DataFrame, periods: DataFrame, max_break_minutes: int = 30) -> DataFrame:
     """Each organization's off driving legs, merged into stretches without a break above `max_break_minutes`."""
-    off = _judge(steps.where(IS_DRIVING), periods).where("is_off")
+    off = _judge(driving_steps(steps), periods).where("is_off")
     legs = off.withColumnsRenamed({"from_at": "started_at", "updated_at": "ended_at"})
     measures = {"leg_count": (F.sum, F.lit(1)), "distance_km": (F.sum, "distance_km")}
     # However large a fleet is, this timeline sees at most one row of it per length of a break.

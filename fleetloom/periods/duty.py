@@ -1,10 +1,12 @@
 """Duty sessions, from a vehicle's register event to its deregister event."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.time import HOUR, time_bucket
-from fleetloom.operators.intervals import Span, join_hours, shares_of_intervals
+from fleetloom.functions.time import HOUR, MINUTE, SECOND, time_bucket
+from fleetloom.operators.intervals import Span, join_instants, shares_of_intervals
 from fleetloom.operators.timeline import Timeline
 from fleetloom.periods.distance import total_km
 from fleetloom.periods.revisions import PERIOD
@@ -64,24 +66,25 @@ def positions_off_duty(reports: DataFrame, events: DataFrame) -> DataFrame:
 def peak_on_duty(sessions: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period, the open sessions at its start, their peak, and when the peak was first reached.
 
-    A period reads single changes of the head count only in its first and last hour. For the hours
-    in between it reads one peak each.
+    A period reads single changes of the head count only in its first and last second. It reads one
+    peak per second in its first and last minute, one per minute in its first and last hour, and one
+    for each hour in between. So its cost doesn't grow with the fleet.
     """
-    periods = materialize(periods.where(PERIOD.has_length()))
-    counts = materialize(_head_counts(sessions, periods))
-    best = F.max(F.struct("on_duty", (-F.unix_micros("at")).alias("earliness"), "at"))
-    edges = F.array_distinct(F.array(time_bucket("period_start", HOUR), time_bucket("period_finish", HOUR, shift=-1)))
-
-    in_edge_hours = periods.withColumn("hour", F.explode(edges)).join(counts, ["organization_id", "hour"])
-    hourly_peaks = counts.groupBy("organization_id", "hour").agg(best.alias("best"))
-    in_any_hour = join_hours(
-        hourly_peaks.select("organization_id", "hour", "best.at", "best.on_duty"), periods, PERIOD, ["organization_id"]
-    )
+    owner, periods = ["organization_id"], materialize(periods.where(PERIOD.has_length()))
+    best = F.max(F.struct("on_duty", (-F.unix_micros("at")).alias("earliness"), "at")).alias("best")
+
+    peaks, candidates = materialize(_head_counts(sessions, periods)), []
+    for width in (SECOND, MINUTE, HOUR):
+        edges = F.array(time_bucket("period_start", width), time_bucket("period_finish", width, shift=-1))
+        blocks = peaks.withColumn("block", time_bucket("at", width))
+        candidates.append(periods.withColumn("block", F.explode(edges)).join(blocks, [*owner, "block"]).drop("block"))
+        peaks = blocks.groupBy(*owner, "block").agg(best).select(*owner, "best.at", "best.on_duty")
+    candidates.append(join_instants(peaks, "at", periods, PERIOD, owner))
     return (
-        in_edge_hours.unionByName(in_any_hour)
+        reduce(DataFrame.unionByName, candidates)
         .where(PERIOD.holds("at"))
-        .groupBy("period_id", "organization_id")
-        .agg(F.min_by("on_duty", "at").alias("vehicles_at_start"), best.alias("best"))
+        .groupBy("period_id", *owner)
+        .agg(F.min_by("on_duty", "at").alias("vehicles_at_start"), best)
         .selectExpr("* EXCEPT (best)", "best.on_duty AS peak_vehicles", "best.at AS peak_at")
     )
 
@@ -97,4 +100,4 @@ def _head_counts(sessions: DataFrame, periods: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
     )
     counted = Timeline(("organization_id",), "at").running_sum(materialize(changes), "on_duty", "change")
-    return counted.select("organization_id", time_bucket("at", HOUR).alias("hour"), "at", "on_duty")
+    return counted.select("organization_id", "at", "on_duty")

@@ -19,9 +19,9 @@ def moves(steps: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     ends = dict(zip((*CELL, *NEXT_CELL), ("from_lat", "from_lng", "lat", "lng")))
     cells = [grid_index(degrees, cells_per_degree).alias(name) for name, degrees in ends.items()]
     return (
-        steps.where(f"{IS_OBSERVED} AND speed_kmh <= {MAX_PLAUSIBLE_KMH}")
-        .select("organization_id", *cells, F.col("updated_at").alias("to_at"), "seconds")
-        .where("cell_y != next_y OR cell_x != next_x")
+        steps.select("organization_id", *cells, F.col("updated_at").alias("to_at"), "seconds", "speed_kmh")
+        .where(f"(cell_y != next_y OR cell_x != next_x) AND {IS_OBSERVED} AND speed_kmh <= {MAX_PLAUSIBLE_KMH}")
+        .drop("speed_kmh")
     )
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Results don't depend on any of these; they only make the jobs faster or their output easier to read.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Each adaptive re-plan is rendered as text even though no page shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -85,7 +85,7 @@ class SnapshotBucket:
         )
         # Every object gets one row without content, so that an empty one is written too.
         openings = keys.selectExpr("object_key", "0L", "0L", "X''")
-        ordered = spread(lines.union(openings), "object_key", "part")
+        ordered = spread(lines.union(openings), "object_key", "part", min_tasks=self._lines.rdd.getNumPartitions())
         ordered = ordered.sortWithinPartitions("object_key", "part", "line_no").drop("line_no")
         schema = "object_key string, part long, file_name string"
         return materialize(ordered.mapInArrow(partial(_write_lines, folder=folder), schema))

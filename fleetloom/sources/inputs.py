@@ -1,4 +1,11 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""The input tables of a data folder, each stored as `<name>.parquet`.
+
+* `raw_data`: the raw table, with one flat row per loaded event.
+* `merged_batch`: flat rows that wait to be appended to it, with some columns of their own.
+* `source_objects` and `source_lines`: the listing of the source bucket, and its files line by line.
+* `lake_objects`: the listing of the lake, with one row per stored version of a file.
+* `load_runs`: the scheduler's log of the hourly job.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,6 +19,7 @@ EVENT_SCHEMA = (
 )
 EVENT_COLUMNS = [field.split()[0] for field in EVENT_SCHEMA.split(", ")]
 RAW_SCHEMA = f"{EVENT_SCHEMA}, loaded_at timestamp"
+BATCH_ADDITIONS = "location_accuracy double, tags array<string>"
 
 _SCHEMAS = {
     "raw_data": RAW_SCHEMA,

@@ -8,11 +8,11 @@ from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.session import shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
 _CHUNK_BYTES = 8 << 20
@@ -22,17 +22,22 @@ _CHUNK_BYTES = 8 << 20
 # folder name, and a slash that makes a folder of what may also be an event file.
 _UNSAFE = re.compile(r"[%:*?\[\]{}\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z|(?<=json)/")
 _PART_PREFIX = "%part-{}%"
+# File systems allow shorter names than buckets do, so a longer one continues in a subfolder.
+_MAX_NAME_BYTES = 220
+_CONTINUATION = "%/%-"
 
 
 def file_name(key: str, part: int = 0) -> str:
     """Where an object is stored below its folder: the key itself, with unsafe characters escaped."""
-    folder, name = posixpath.split(_UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", key))
+    escaped = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", key)
+    folder, name = posixpath.split("/".join(map(_wrap, escaped.split("/"))))
     return posixpath.join(folder, _PART_PREFIX.format(part) + name if part else name)
 
 
 def key_of_file(name: Column) -> Column:
     """The inverse of `file_name`."""
-    return _unescape(F.regexp_replace(name, _PART_PREFIX.format(r"-?\d+"), ""))
+    whole = F.regexp_replace(name, _PART_PREFIX.format(r"-?\d+"), "")
+    return _unescape(F.replace(whole, F.lit(_CONTINUATION)))
 
 
 def scanned_file_name(folder: str) -> Column:
@@ -41,24 +46,25 @@ def scanned_file_name(folder: str) -> Column:
     return _unescape(F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{depth}}}", ""))
 
 
-def spread(rows: DataFrame, *file_key: str) -> DataFrame:
+def spread(rows: DataFrame, *file_key: str, min_tasks: int = 1) -> DataFrame:
     """Deal files out to every core. Each is slow work however small it is, so tasks must not be coalesced."""
-    spark = rows.sparkSession
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *file_key)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks), *file_key)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, folders_per_task: int = 100) -> DataFrame:
     """`file_name`, `last_modified`, `size_bytes` and `etag` of each file below `folder`.
 
-    The executors list one level of subfolders at a time. Unlike Spark's own listing, this includes
-    empty and hidden files, and the result stays distributed.
+    A task descends into a limited number of subfolders, and the next pass deals the others out to
+    all executors. Unlike Spark's own listing, this includes empty and hidden files, and the result
+    stays distributed.
     """
     schema = "name string, is_file boolean, modified_micros long, size_bytes long"
-    subfolders, levels = spark.range(1).selectExpr("'' AS name"), []
-    while not subfolders.isEmpty():
-        levels.append(materialize(spread(subfolders, "name").mapInArrow(partial(_list, folder=folder), schema)))
-        subfolders = levels[-1].where("NOT is_file").select("name")
-    files = reduce(DataFrame.union, levels).where("is_file")
+    subfolders, passes = spark.range(1, numPartitions=1).selectExpr("'' AS name"), []
+    descend = partial(_list, folder=folder, budget=folders_per_task)
+    while not passes or not passes[-1].where("NOT is_file").isEmpty():
+        passes.append(materialize(subfolders.mapInArrow(descend, schema)))
+        subfolders = spread(passes[-1].where("NOT is_file").select("name"), "name")
+    files = reduce(DataFrame.union, passes).where("is_file")
     return files.selectExpr(
         "name AS file_name",
         "timestamp_micros(modified_micros) AS last_modified",
@@ -67,10 +73,26 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _list(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _list(batches: Iterator[pa.RecordBatch], folder: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """The files in the given subfolders and in up to `budget` deeper ones, and the subfolders left unopened."""
     store = ObjectStore(folder)
     for batch in batches:
-        yield from map(store.entries, batch["name"].to_pylist())
+        waiting = batch["name"].to_pylist()
+        while waiting:
+            entries = store.entries(waiting.pop())
+            deeper = entries.filter(pc.invert(entries["is_file"]))["name"].to_pylist()
+            if len(deeper) <= budget:
+                budget -= len(deeper)
+                waiting += deeper
+                entries = entries.filter(entries["is_file"])
+            yield entries
+
+
+def _wrap(name: str) -> str:
+    if len(name.encode()) <= _MAX_NAME_BYTES:
+        return name
+    characters = _MAX_NAME_BYTES // 4
+    return _CONTINUATION.join(name[start : start + characters] for start in range(0, len(name), characters))
 
 
 def _unescape(text: Column) -> Column:

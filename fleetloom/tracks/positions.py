@@ -51,6 +51,7 @@ def vehicle_rows(staged: DataFrame, *carry: str) -> DataFrame:
 
 
 def position_reports(staged: DataFrame) -> DataFrame:
+    """The vehicles' rows with both coordinates in range."""
     return vehicle_rows(staged).where(on_globe("lat", "lng")).select(*POSITION_COLUMNS)
 
 
@@ -82,12 +83,17 @@ def with_legs(track: DataFrame, timeline: Timeline = TRACK) -> DataFrame:
     """
     paired = timeline.lag(track, from_at="updated_at", from_lat="lat", from_lng="lng")
     return (
-        paired.withColumn("distance_km", once(great_circle_km("from_lat", "from_lng", "lat", "lng")))
+        paired.withColumn("distance_km", great_circle_km("from_lat", "from_lng", "lat", "lng"))
         .withColumn("seconds", seconds_between("from_at", "updated_at"))
         .withColumn("speed_kmh", F.expr("3600 * distance_km / seconds"))
     )
 
 
+def driving_steps(steps: DataFrame) -> DataFrame:
+    """The steps whose leg was observed, moving and not too fast to be true."""
+    return steps.withColumn("speed_kmh", once("speed_kmh")).where(IS_DRIVING)
+
+
 def legs(steps: DataFrame) -> DataFrame:
     """One row per two consecutive positions of a vehicle, however far apart."""
     return steps.where("from_at IS NOT NULL").selectExpr(

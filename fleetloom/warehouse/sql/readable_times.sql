@@ -1,5 +1,6 @@
 -- Each readable time text in the raw table, with the instant it names.
-SELECT text, try_cast(regexp_replace(text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) - to_minutes(offset_minutes) AS instant
+SELECT text,
+       try_cast(regexp_replace(text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) - to_minutes(offset_minutes) AS instant
 FROM (
     SELECT text,
            CASE text[-6] WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END
