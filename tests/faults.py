@@ -30,22 +30,33 @@ def interrupting(should_stop: Callable[[str], bool]):
         yield
 
 
-def run_with_every_write_interrupted(job: Callable[[], object], home: Path):
-    """Start `job` until it gets through, with the first write to each path below `home` cut short."""
+def first_write_to(part: str) -> Callable[[str], bool]:
+    """Choose each path that contains `part`, the first time it is written to."""
     tried = set()
 
-    def is_first_write(path: str) -> bool:
-        is_first = str(home) in path and path not in tried
+    def is_chosen(path: str) -> bool:
+        is_first = part in path and path not in tried
         tried.add(path)
         return is_first
 
-    with interrupting(is_first_write):
-        for restarts in itertools.count():
-            try:
-                result = job()
-            except (Interrupted, StreamingQueryException) as error:
-                if not isinstance(error, Interrupted) and Interrupted.__name__ not in str(error):
-                    raise
-            else:
-                assert restarts > 0
-                return result
+    return is_chosen
+
+
+def restart_until_done(job: Callable[[], object]):
+    """Start `job` again after each injected failure, of which there must be at least one."""
+    for restarts in itertools.count():
+        try:
+            result = job()
+        except Interrupted:
+            continue
+        except StreamingQueryException as error:
+            if Interrupted.__name__ not in str(error):
+                raise
+        else:
+            assert restarts > 0
+            return result
+
+
+def run_with_every_write_interrupted(job: Callable[[], object], home: Path):
+    with interrupting(first_write_to(str(home))):
+        return restart_until_done(job)

@@ -21,6 +21,7 @@ _HOMES = [(52.5, 13.4), (52.5, 13.4), (0.0005, -0.0005), (-33.9, 179.9995), (89.
 _PAUSES = [0, 0.000001, 0.5, 10, 30, 30, 30, 30, 60, 60, 120, 300, 300.000001, 600, 600.5, HOUR, 26 * HOUR]
 _LENGTHS = [None, -60, 0, 0.000001, 30, 90, 600, HOUR, 2 * HOUR, 63 * HOUR, 65 * HOUR, 200 * DAY, 9000 * DAY]
 _UNREADABLE = ["", "n/a", " 2023-12-10T00:00:00Z", "2023-02-30T08:00:00Z", "2023-12-10T24:00:00", "2023-12-10", None]
+_FAR_TIMES = ["0001-01-02T00:00:00Z", "1582-10-10 12:00:00", "9999-12-30T23:59:59.999999Z"]
 _STRAY_PLACES = [
     (None, None),
     (None, 13.4),
@@ -45,6 +46,7 @@ _OBJECT_KEYS = [
     "data/both.json",
     "data/both.json/inner.json",
     "data/%2F.json",
+    f"data/{'very long é%.' * 30}json",
     "/rooted.json",
     "replay/outside.json",
     "data/upper.JSON",
@@ -115,6 +117,9 @@ def odd_events(chance: random.Random) -> list[dict]:
         if chance.random() < 0.08:
             row |= _damage(chance)
     rows += [dict(row) for row in chance.choices(rows, k=100)]
+    for text in _FAR_TIMES:
+        rows += [event("bus", 0, 1.0, 1.0, created_at=text), event("bus", 0, event_name="register", created_at=text)]
+    rows.append(period("ages", 0, 0, start_at=_FAR_TIMES[0], finish_at=_FAR_TIMES[-1]))
     chance.shuffle(rows)
     return rows
 

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,12 @@ def json_line(row: dict) -> str:
     return json.dumps({**top, "organization_id": row["organization_id"], "data": data})
 
 
+def write_events(path: Path, lines) -> None:
+    """Write a JSON-lines file from raw rows, and from texts that are written as they are."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line if isinstance(line, str) else json_line(line)}\n" for line in lines).encode())
+
+
 def haversine_km(lat_a: float, lng_a: float, lat_b: float, lng_b: float) -> float:
     north, east = math.radians(lat_b - lat_a), math.radians(lng_b - lng_a)
     shrink = math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b))

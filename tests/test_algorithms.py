@@ -105,7 +105,8 @@ def test_similar_sets(spark, chance):
     bases = [chance.sample(range(-150, 150), 20) for _ in range(3)]
     sets = {name: set(chance.sample(chance.choice(bases), chance.randint(12, 20))) for name in range(60)}
     rows = [("g", name, item) for name in sets for item in [*sets[name], min(sets[name])]]
-    members = literal_rows(spark, rows + [("other", *row[1:]) for row in rows[:9]], "group string, name long, item long")
+    rows += [("other", *row[1:]) for row in rows[:9]]
+    members = literal_rows(spark, rows, "group string, name long, item long")
     shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a in sets for b in sets if a < b}
     assert Fraction(7, 10) in shares.values() and 1 in shares.values()
     expected = [("g", *pair, float(share)) for pair, share in shares.items() if share >= Fraction(7, 10)]

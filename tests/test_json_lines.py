@@ -60,8 +60,8 @@ def test_events_survive_a_round_trip_through_json(spark):
 
 
 def test_an_odd_field_costs_a_line_no_other_field(spark):
-    flat = flatten_events(lines_of(spark, ["", " ", *CORRUPT, *WRONG_TYPE, *SOUND]))
-    filled = {row.source: {name: row[name] for name in EVENT_COLUMNS if row[name] is not None} for row in flat.collect()}
+    flat = flatten_events(lines_of(spark, ["", " ", *CORRUPT, *WRONG_TYPE, *SOUND])).collect()
+    filled = {row.source: {name: row[name] for name in EVENT_COLUMNS if row[name] is not None} for row in flat}
     assert filled == WRONG_TYPE | SOUND
 
 
