@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,5 +38,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

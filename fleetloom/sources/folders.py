@@ -1,5 +1,7 @@
 """Small file-system chores, on any storage that the session's Hadoop configuration can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,15 +29,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        child = self._child(name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
-
     def mark(self, name: str) -> None:
         """Create an empty file, whose presence records that something happened."""
         self._fs.create(self._child(name)).close()
@@ -46,3 +39,16 @@ class Folder:
 
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside `parent`, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -2,15 +2,32 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.sources.folders import Folder
+from fleetloom.sources.folders import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder below `spark.checkpoint.dir` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).create_temporary(f"{label}-{uuid.uuid4().hex}")
+    return TemporaryFolder(spark, _shared_root(spark), label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized inside this block when it ends, so that an endless job fills no disk."""
+    folder = TemporaryFolder(spark, _shared_root(spark), "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,8 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells the planner the true size of the result: Spark broadcasts
     it in a join if the files are under the broadcast threshold, and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    spark, scope = rows.sparkSession, _scope.get()
+    path = f"{scope.path if scope else scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

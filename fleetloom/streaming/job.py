@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fleetloom.sources.inputs import RAW_SCHEMA
+from fleetloom.sources.scratch import scratch_scope
 
 # A table in which the same rows change with every batch is stored whole after this many batches.
 FOLD_EVERY = 24
@@ -43,7 +44,7 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.source(reader, inbox).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.source(reader, inbox).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         return writer.option("checkpointLocation", f"{self.home}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
@@ -57,3 +58,7 @@ class StreamJob(ABC):
             rows.write.mode("append").parquet(inbox)
             self.catch_up(inbox)
         return self.read()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from fleetloom.sources.scratch import materialize
+from fleetloom.session import run_together
+from fleetloom.sources.scratch import materialize, scratch_scope
 from fleetloom.sources.tables import (
     BatchTable,
     DayTable,
@@ -95,3 +96,13 @@ def test_drift_is_refused_by_column_name(rows, columns, offending):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, rows):
     files = materialize(rows(("a", 1, MONDAY))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_scope_discards_its_own_results_and_no_others(spark, rows):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(rows(("a", 1, MONDAY)))
+    before = files_below(shared)
+    with scratch_scope(spark):
+        (copy,) = run_together(spark, lambda: materialize(earlier))
+        assert_same_rows(copy, earlier)
+    assert files_below(shared) == before
