@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.time import HOUR, micros_between, time_bucket
 from fleetloom.operators.skew import has_hot_key
+from fleetloom.sources.scratch import materialize
 
 SLICE = "time_slice"
 
@@ -46,6 +47,14 @@ class Timeline:
             return rows
         return self._with_slice(rows).repartition(*self.keys, *([SLICE] if self.spread else []))
 
+    def settle(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Keep the ordering columns and `columns` at a point between two operators of a longer chain.
+
+        A spread operator reads its input twice, so in that case the rows are stored here.
+        """
+        kept = rows.select(*self.keys, self.at, *self.ties, *columns, SLICE)
+        return materialize(kept.drop(SLICE)) if self.spread else kept
+
     def within_slice(self) -> WindowSpec:
         """The window over one slice of split rows."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(self.at, *self.ties)

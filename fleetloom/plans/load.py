@@ -32,7 +32,7 @@ class RawZone:
 
     def __init__(self, spark: SparkSession, path: str, all_fields: bool = False):
         self.spark, self.path, self.all_fields = spark, path, all_fields
-        self.table = BatchTable(spark, f"{path}/raw_data")
+        self.table = BatchTable(spark, f"{path}/raw_data", widens=True)
         self.quarantine = BatchTable(spark, f"{path}/corrupt_lines", _QUARANTINE_SCHEMA)
         self.manifests = BatchTable(spark, f"{path}/manifests", _MANIFEST_SCHEMA)
         self.flattened = BatchTable(spark, f"{path}/flattened")

@@ -109,8 +109,8 @@ class BatchTable:
 
     A batch is visible once Spark has committed all of it. Appending a committed batch again does
     nothing, and appending an unfinished one starts it over, so a job can be repeated after any
-    failure without losing or doubling rows. Without a declared schema, the table has the columns
-    of all its batches, matched by name.
+    failure without losing or doubling rows. If it `widens`, the table has the columns of all its
+    batches, matched by name.
     """
 
     def __init__(
@@ -120,8 +120,9 @@ class BatchTable:
         schema: str | None = None,
         partition_column: str | None = None,
         batch_column: str = "batch",
+        widens: bool = False,
     ):
-        self.spark, self.schema = spark, schema
+        self.spark, self.schema, self.widens = spark, schema, widens
         self.partition_column, self.batch_column = partition_column, batch_column
         self.folder = Folder(spark, path)
 
@@ -149,7 +150,7 @@ class BatchTable:
             return reader.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
         if not paths:
             raise FileNotFoundError(f"no batch is stored in {self.folder.path}")
-        return reader.option("mergeSchema", "true").parquet(*paths)
+        return reader.option("mergeSchema", self.widens).parquet(*paths)
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         if not self.has(batch):

@@ -8,22 +8,21 @@ from fleetloom.sources.scratch import materialize, scratch_folder
 from fleetloom.sources.tables import Table
 from fleetloom.streets.matching import street_distances
 from fleetloom.streets.network import infer_streets
-from fleetloom.tracks.positions import positions, read_reports
-from fleetloom.tracks.queries import vehicle_positions
+from fleetloom.tracks.positions import read_reports
 from fleetloom.tracks.speed_filter import trusted_reports
 
 
 def street_network_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of the streets that the fleet drives on, with their junctions, as written to a table."""
     table = Table(spark, f"{scratch_folder(spark, 'streets')}/street_segments")
-    return table.replace(infer_streets(vehicle_positions(spark, data_dir)))
+    return table.replace(infer_streets(read_reports(spark, data_dir)))
 
 
 def street_matched_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance really driven per operating period: without stray fixes, and along the inferred streets."""
-    track, segments = run_together(
+    reports, segments = run_together(
         spark,
-        lambda: materialize(positions(trusted_reports(read_reports(spark, data_dir)))),
+        lambda: materialize(trusted_reports(read_reports(spark, data_dir))),
         lambda: street_network_inference(spark, data_dir),
     )
-    return street_distances(track, segments, operating_periods(spark, data_dir))
+    return street_distances(reports, segments, operating_periods(spark, data_dir))
