@@ -120,7 +120,7 @@ def replace_with_recent(lake: Lake, target: Table, now: datetime) -> None:
     """Replace `target` by the events of the `recently_changed` files; without any, leave it as it is."""
     recent = recently_changed(lake.inventory(), now)
     if not recent.isEmpty():
-        target.replace(flatten_events(lake.read_lines(recent)).drop("object_key"))
+        target.replace(flatten_events(lake.read_lines(lake.files_of(recent))).drop("object_key"))
 
 
 def _load(selected: DataFrame, bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:

@@ -29,7 +29,7 @@ from fleetloom.sources.objects import ObjectStore, file_name, list_files, spread
 from fleetloom.sources.scratch import materialize, scratch_folder
 
 LOAD_INTERVAL = timedelta(hours=1)
-LINES_PER_PART = 500_000
+LINES_PER_PART = 100_000
 
 
 def is_event_file() -> Column:

@@ -45,10 +45,17 @@ class Lake:
             return self.folder.has_files(EVENTS_PREFIX)
         return not self._inventory.where(F.col("lake_key").startswith(EVENTS_PREFIX)).isEmpty()
 
+    def files_of(self, keys: DataFrame) -> DataFrame:
+        """The files that hold each `object_key`, for `read_lines`. An inventory promises one file per key."""
+        if self._inventory is not None:
+            return keys
+        files = list_files(self.spark, self.raw_folder).withColumn("object_key", key_of_file(F.col("file_name")))
+        return files.join(keys, "object_key", "left_semi").select("file_name")
+
     def read_lines(self, files: DataFrame, max_named: int = MAX_NAMED_FILES) -> DataFrame:
         """`object_key` and `line_text` of each line in `files`, skipping those that have vanished.
 
-        A file is named by its `object_key`, and by its `part` if it was landed in parts.
+        A file is named by its `file_name` below `raw/`, or by its `object_key` if it holds a whole object.
         """
         look_up = partial(_existing, folder=self.raw_folder)
         present = materialize(files.mapInPandas(look_up, "file_name string, modified_millis long"))
@@ -88,7 +95,7 @@ def current_versions(inventory: DataFrame) -> DataFrame:
 def _existing(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
     store = ObjectStore(folder)
     for batch in batches:
-        names = list(map(file_name, batch.object_key, batch.get("part", [0] * len(batch))))
+        names = list(batch.file_name if "file_name" in batch else map(file_name, batch.object_key))
         yield pd.DataFrame({"file_name": names, "modified_millis": store.modified_millis(names)}, dtype=object).dropna()
 
 

@@ -17,20 +17,27 @@ from fleetloom.sources.scratch import materialize
 
 _CHUNK_BYTES = 8 << 20
 
-# What an object key may hold but a file name may not: characters that Hadoop reads as patterns or
-# schemes, a first character that hides a file or leaves the folder, a slash that makes an empty
-# folder name, and a slash that makes a folder of what may also be an event file.
-_UNSAFE = re.compile(r"[%:*?\[\]{}\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z|(?<=json)/")
+# What an object key may hold but a file name may not.
+_UNSAFE = re.compile(
+    r"""
+    [%:*?\[\]{}\\]          # Hadoop reads these as patterns or schemes
+    | [^\x20-\x7e]          # a JVM in the POSIX locale can only open local files with ASCII names
+    | (?:^|(?<=/))[._/]     # a first character that hides a file or leaves the folder
+    | /\Z                   # a slash that makes an empty name
+    | (?<=json)/            # a slash that makes a folder of what may also be an event file
+    """,
+    re.VERBOSE,
+)
 _PART_PREFIX = "%part-{}%"
-# File systems allow shorter names than buckets do, so a longer one continues in a subfolder.
-_MAX_NAME_BYTES = 220
+# A name that is too long for a file system continues in a subfolder, with its extension left whole.
+_OVERLONG = re.compile(r"[^/]{220}(?=[^/]{8})")
 _CONTINUATION = "%/%-"
 
 
 def file_name(key: str, part: int = 0) -> str:
     """Where an object is stored below its folder: the key itself, with unsafe characters escaped."""
-    escaped = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", key)
-    folder, name = posixpath.split("/".join(map(_wrap, escaped.split("/"))))
+    escaped = _UNSAFE.sub(lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), key)
+    folder, name = posixpath.split(_OVERLONG.sub(lambda found: found[0] + _CONTINUATION, escaped))
     return posixpath.join(folder, _PART_PREFIX.format(part) + name if part else name)
 
 
@@ -88,13 +95,6 @@ def _list(batches: Iterator[pa.RecordBatch], folder: str, budget: int) -> Iterat
             yield entries
 
 
-def _wrap(name: str) -> str:
-    if len(name.encode()) <= _MAX_NAME_BYTES:
-        return name
-    characters = _MAX_NAME_BYTES // 4
-    return _CONTINUATION.join(name[start : start + characters] for start in range(0, len(name), characters))
-
-
 def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.keys import event_key, location_key
 from fleetloom.functions.time import utc_day
-from fleetloom.operators.skew import hot_keys, join_salted
-from fleetloom.session import run_together
+from fleetloom.operators.skew import has_hot_key, hot_keys, join_salted
+from fleetloom.session import run_together, shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
 FACT_SCHEMA = (
@@ -57,13 +57,15 @@ def fact_rows(staged: DataFrame, dim_entity: DataFrame, in_time_order: bool = Fa
     """Each staged row with an entity and an organization, once per dimension row of its entity.
 
     With `in_time_order`, the rows are laid out by time, so that the files written from them can be
-    skipped by time. The input partition is part of the range key, which spreads any number of rows
-    with one time over several tasks.
+    skipped by time.
     """
     events = with_copies(staged.where(HAS_OWNER), dim_entity).withColumn("copy", F.expr("explode(sequence(1, copies))"))
     if in_time_order:
+        # The input partition in the range key spreads the rows of a hot instant. A fixed number of
+        # ranges then keeps adaptive execution from joining them again because they compress so well.
+        ranges = [shuffle_partitions(staged.sparkSession)] if has_hot_key(staged, ["updated_at"]) else []
         events = events.withColumn("origin", F.spark_partition_id())
-        events = events.repartitionByRange("updated_at", "origin").sortWithinPartitions("updated_at")
+        events = events.repartitionByRange(*ranges, "updated_at", "origin").sortWithinPartitions("updated_at")
     return as_fact(events)
 
 

@@ -18,7 +18,7 @@ from fleetloom.plans.warehouse import Warehouse
 from fleetloom.sources.buckets import FolderBucket, SnapshotBucket
 from fleetloom.sources.inputs import EVENT_COLUMNS, EVENT_SCHEMA
 from fleetloom.sources.lake import Lake
-from fleetloom.sources.objects import list_files
+from fleetloom.sources.objects import file_name, list_files
 from fleetloom.sources.tables import Table, literal_rows
 from tests.compare import assert_matches_definition, assert_matches_sql, assert_same_rows, files_below, open_tables
 from tests.faults import Interrupted, interrupting, run_with_every_write_interrupted
@@ -77,6 +77,7 @@ def test_corrupt_lines_are_set_aside_with_their_file(site):
     load_hourly(*site.places, NOW)
     assert site.loaded() == ["bus", "bus"]
     assert_same_rows(site.zone.quarantine.read(), [(key, '{"cut')])
+    assert all(file.name.isascii() for file in files_below(site.home / "lake"))
 
 
 def test_an_interrupted_first_load_is_still_a_first_load(site):
@@ -136,9 +137,10 @@ def test_a_large_object_lands_in_parts_and_is_copied_whole(spark, site, tmp_path
 
 def test_recent_events_replace_the_table_unless_there_are_none(spark, site):
     target = Table(spark, site.home / "recent", EVENT_SCHEMA)
-    for name, written in {"earlier": NOW, "later": NOW + 2 * HOUR}.items():
-        write_events(site.home / f"lake/raw/data/{name}.txt", [event(name, 0)])
-        os.utime(site.home / f"lake/raw/data/{name}.txt", (0, written.timestamp()))
+    for name, part, written in [("earlier", 0, NOW), ("later", 1, NOW + 2 * HOUR)]:
+        path = site.home / "lake/raw" / file_name(f"data/{name}.txt", part)
+        write_events(path, [event(name, 0)])
+        os.utime(path, (0, written.timestamp()))
     for now, expected in {NOW: ["earlier", "later"], NOW + 3 * HOUR: ["later"], NOW + 9 * HOUR: ["later"]}.items():
         replace_with_recent(site.lake, target, now)
         assert sorted(row.id for row in target.read().collect()) == expected
