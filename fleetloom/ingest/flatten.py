@@ -52,10 +52,12 @@ def declared_fields(schema: StructType = EVENT_JSON, prefix: str = "") -> Iterat
 
 
 def declared_leaves(schema: StructType = EVENT_JSON) -> dict[str, DataType]:
+    """The path and type of each field that becomes a column."""
     return {path: kind for path, kind in declared_fields(schema) if not isinstance(kind, StructType)}
 
 
 def column_name(path: str) -> str:
+    """The raw table's column for a dotted JSON path."""
     return COLUMN_NAMES.get(path, path.removeprefix("data.").replace(".", "_"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.json import is_blank
-from fleetloom.functions.time import as_utc
+from fleetloom.functions.time import as_utc, utc
 from fleetloom.ingest.drift import widened_schema
 from fleetloom.ingest.flatten import EVENT_JSON, flatten_events, parse_lines
 from fleetloom.sources.buckets import LOAD_INTERVAL, Bucket, is_event_file, modified_in_last_interval
@@ -74,6 +74,7 @@ class RawZone:
 
 
 def run_name(now: datetime) -> str:
+    """The name of a run's batches: its time to the second, in a form that `utc` reads back."""
     return as_utc(now).strftime("%Y%m%dT%H%M%SZ")
 
 

@@ -31,6 +31,7 @@ _SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table called `name`."""
     return f"{data_dir}/{name}.parquet"
 
 

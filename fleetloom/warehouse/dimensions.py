@@ -19,6 +19,7 @@ def entities(staged: DataFrame) -> DataFrame:
 
 
 def organizations(staged: DataFrame) -> DataFrame:
+    """Each organization id, with one row for null."""
     return staged.select("organization_id").distinct()
 
 
@@ -59,8 +60,10 @@ EVENT_DIMENSIONS = (ENTITY, ORGANIZATION, LOCATION)
 
 
 def rebuild_dimensions(staged: DataFrame, warehouse_dir: str) -> None:
+    """Replace all three dimensions by the members of `staged`."""
     run_together(staged.sparkSession, *(partial(each.rebuild, staged, warehouse_dir) for each in EVENT_DIMENSIONS))
 
 
 def extend_dimensions(staged: DataFrame, warehouse_dir: str) -> None:
+    """Add the new members of `staged` to all three dimensions."""
     run_together(staged.sparkSession, *(partial(each.add_members, staged, warehouse_dir) for each in EVENT_DIMENSIONS))

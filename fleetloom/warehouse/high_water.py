@@ -18,6 +18,7 @@ from fleetloom.warehouse.staging import stage
 
 
 def stored_runs(fact: BatchTable) -> list[int]:
+    """The numbers of the runs that have finished, oldest first."""
     return sorted(map(int, fact.batches()))
 
 

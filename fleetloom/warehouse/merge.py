@@ -1,7 +1,5 @@
 """The keyed fact: one row per entity and instant, stored by day, open to events of any age."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
