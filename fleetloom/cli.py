@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.time import utc
 from fleetloom.plans import load
+from fleetloom.plans.merge import merge_new_batches
 from fleetloom.plans.report import run_distance_report
 from fleetloom.plans.warehouse import Warehouse
 from fleetloom.session import build_session
@@ -23,6 +24,7 @@ from fleetloom.streaming.events import CorrectedFact, DistinctEvents
 from fleetloom.streaming.fleet import FleetWindows, LiveFleetState
 from fleetloom.streaming.ingest import RawIngest
 from fleetloom.warehouse.dates import CALENDAR_END, CALENDAR_START, calendar
+from fleetloom.warehouse.merge import KeyedFact
 
 _QUERY_PACKAGES = ("ingest", "warehouse", "tracks", "periods", "places", "models", "streets", "streaming")
 _STREAM_JOBS = {
@@ -88,6 +90,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         warehouse.publish(args.database)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the new raw batches into the keyed fact, which takes late events and stores none twice."""
+    batches = merge_new_batches(_zone(spark, args), KeyedFact(spark, f"{args.home}/keyed_warehouse"))
+    print(f"merged {len(batches)} batches")
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data tests. The exit status is 1 if any fails."""
     warehouse = _warehouse(spark, args)
@@ -166,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START, help="first day")
     build.add_argument("--calendar-end", type=date.fromisoformat, default=CALENDAR_END, help="day after the last")
 
+    add(_merge, "home")
     add(_test, "home")
     add(_report, "bucket", "home", "now")
 

@@ -1 +1 @@
-"""End-to-end jobs that a scheduler calls: load, build and report."""
+"""End-to-end jobs that a scheduler calls: load, build, merge and report."""

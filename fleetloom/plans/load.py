@@ -33,6 +33,7 @@ class RawZone:
     def __init__(self, spark: SparkSession, path: str, all_fields: bool = False):
         self.spark, self.path, self.all_fields = spark, path, all_fields
         self.table = BatchTable(spark, f"{path}/raw_data", widens=True)
+        self._declared = BatchTable(spark, self.table.folder.path, RAW_SCHEMA)
         self.quarantine = BatchTable(spark, f"{path}/corrupt_lines", _QUARANTINE_SCHEMA)
         self.manifests = BatchTable(spark, f"{path}/manifests", _MANIFEST_SCHEMA)
         self.flattened = BatchTable(spark, f"{path}/flattened")
@@ -40,10 +41,14 @@ class RawZone:
     def read(self, all_columns: bool = False) -> DataFrame:
         """The raw table. With `all_columns`, it includes the columns that batches have added."""
         if not all_columns:
-            return BatchTable(self.spark, self.table.folder.path, RAW_SCHEMA).read()
+            return self._declared.read()
         declared = no_rows(self.spark, RAW_SCHEMA)
         return declared.unionByName(self.table.read(), allowMissingColumns=True) if self.table.batches() else declared
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows of one batch, under the declared columns."""
+        return self._declared.read([batch])
+
     def append_lines(self, lines: DataFrame, batch: str, loaded_at: datetime) -> None:
         """Flatten `lines` into a stored batch, then file its corrupt lines and its events.
 

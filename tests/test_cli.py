@@ -1,10 +1,14 @@
 """The commands, in the order in which a scheduler would call them."""
 
+import json
+
 from fleetloom.cli import main
+from fleetloom.plans.load import RawZone
 from fleetloom.plans.warehouse import Warehouse
 from fleetloom.streaming.fleet import LiveFleetState
+from fleetloom.warehouse.merge import KeyedFact
 from tests.compare import assert_matches_definition, assert_same_rows
-from tests.rows import event, period, write_events
+from tests.rows import at, event, json_line, period, write_events
 
 
 def test_load_build_and_test(spark, tmp_path, capsys):
@@ -18,6 +22,22 @@ def test_load_build_and_test(spark, tmp_path, capsys):
     assert main(["test", *home]) == 1
 
 
+def test_widening_loads_are_merged_batch_by_batch(spark, tmp_path, capsys):
+    home = f"{tmp_path}/home"
+    load = ["load", "--unseen", "--all-fields", "--bucket", f"{tmp_path}/bucket", "--home", home, "--now"]
+    late = json.dumps(json.loads(json_line(event("bus", 1))) | {"seats": 8})
+    for day, lines in {"2024-01-01": [event("bus", 9)], "2024-01-02": [event("bus", 9), late]}.items():
+        write_events(tmp_path / f"bucket/{day}.json", lines)
+        main([*load, day])
+        main(["merge", "--home", home])
+    main(["merge", "--home", home])
+    assert capsys.readouterr().out.splitlines() == ["merged 1 batches", "merged 1 batches", "merged 0 batches"]
+
+    assert_same_rows(RawZone(spark, f"{home}/raw").read(all_columns=True).select("seats"), [(None,), (None,), (8.0,)])
+    fact = KeyedFact(spark, f"{home}/keyed_warehouse").table.read()
+    assert_same_rows(fact.select("updated_at"), [(at(1),), (at(9),)])
+
+
 def test_copy_then_read_the_recent_files(spark, tmp_path):
     write_events(tmp_path / "bucket/data/a.json", [event("bus", 1)])
     main(["copy", "--bucket", f"{tmp_path}/bucket", "--home", f"{tmp_path}/home", "--last-hour"])
