@@ -1,4 +1,4 @@
-"""Joins in which null is a key value like any other."""
+"""Joins in which null is a key value like any other, and broadcasts behind a check of their size."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,6 +7,16 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`rows`, marked for broadcast if there are at most `max_rows`; a larger side is shuffled as usual.
+
+    The rows are counted, so they should be narrow and cheap to read.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join where null matches null, keeping the left's key columns."""

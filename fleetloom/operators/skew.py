@@ -6,7 +6,7 @@ same result, so an estimate is enough.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.session import shuffle_partitions
@@ -17,6 +17,8 @@ MIN_HOT_ROWS = 20_000
 MAX_WINDOW_ROWS = 2_000_000
 
 _ROWS_PER_PROBE = 500
+# Lanes are hashed to tasks, so it takes several per task to fill them evenly.
+_LANES_PER_PARTITION = 4
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -33,21 +35,47 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key for row in sizes.where(F.col("size") > F.greatest(half_partition, F.lit(MIN_HOT_ROWS))).collect()]
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """A number that differs between rows and stays the same when a task is run again.
+
+    Rows that come straight from Parquet files are told apart by their place there, even if they are
+    copies of each other. Other rows are told apart by their values and their partition.
+    """
+    if _has_file_metadata(rows):
+        return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
+    salt: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join in which the rows of a hot key stay spread over as many tasks as they came from.
+    """An inner or left join in which the rows of a hot key are spread over all tasks.
 
     Adaptive execution splits partitions by their compressed size, so it overlooks a flood of equal
-    rows. Here, `lookup` gets one copy of a hot key's rows per lane, and each input partition takes
-    one lane. Pass the `hot_keys` if they can be had from something cheaper to read than `rows`.
+    rows. Here, `lookup` gets one copy of a hot key's rows per lane, and each of `rows` takes the
+    lane that its `salt` names, by default its `row_salt`. Pass the `hot_keys` if they can be had
+    from something cheaper to read than `rows`.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    lanes = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    spread = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    lanes = F.when(F.xxhash64(*keys).isin(hot), spread).otherwise(1)
     copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return rows.withColumn("lane", F.spark_partition_id() % lanes).join(copies, [*keys, "lane"], how).drop("lane")
+    salted = rows.withColumn("lane", F.pmod(row_salt(rows) if salt is None else salt, lanes).cast("int"))
+    return salted.join(copies, [*keys, "lane"], how).drop("lane")
+
+
+def _has_file_metadata(rows: DataFrame) -> bool:
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    kinds = [hidden.apply(index).dataType().simpleString() for index in range(hidden.size())]
+    return sum("row_index" in kind for kind in kinds) == 1
 
 
 def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

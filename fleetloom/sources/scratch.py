@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,24 +29,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, store them as Parquet and read them back.
+def materialize(rows: DataFrame, compression: str | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, store them as Parquet and read them back, in another `session` if given.
 
     This cuts the lineage, and it tells the planner the true size of the result: Spark broadcasts
     it in a join if the files are under the broadcast threshold, and shuffles it otherwise.
     """
-    spark, scope = rows.sparkSession, _scope.get()
+    spark, scope = session or rows.sparkSession, _scope.get()
     path = f"{scope.path if scope else scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetloom-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, without one, a folder in its warehouse, which executors share as well."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/fleetloom-scratch"

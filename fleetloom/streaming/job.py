@@ -6,11 +6,12 @@ in the state store. Spark delivers a batch again after a failure, so every `appl
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from fleetloom.session import with_settings
 from fleetloom.sources.inputs import RAW_SCHEMA
 from fleetloom.sources.scratch import scratch_scope
 
@@ -22,6 +23,7 @@ class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables below `home`."""
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, home: str):
         self.spark, self.home = spark, home
@@ -45,7 +47,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.source(reader, inbox).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        return writer.option("checkpointLocation", f"{self.home}/checkpoint").trigger(**trigger).start()
+        with with_settings(self.spark, self.settings):
+            return writer.option("checkpointLocation", f"{self.home}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that have arrived since the last run, then stop."""
