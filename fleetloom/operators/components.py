@@ -24,9 +24,8 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     The smallest node of a component gets no row, like a node without edges.
     """
     links = edges.where("src != dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS component")
-    links = links.mapInArrow(_merge_batches, STAR_SCHEMA)
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
+        by_node = links.mapInArrow(_merge_batches, STAR_SCHEMA).repartition("node").sortWithinPartitions("node")
         links = materialize(by_node.mapInArrow(lambda rows: _merge_batches(whole_groups(rows, "node")), STAR_SCHEMA))
         if _are_stars(links):
             return links

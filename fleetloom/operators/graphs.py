@@ -10,13 +10,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.operators.components import union_find
+from fleetloom.operators.skew import join_salted
 from fleetloom.sources.scratch import materialize
 
 MAX_TASK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """`graph`, `node` and `component` of each node on an edge. A component is named by one of its nodes.
+    """`graph`, `node` and `component` of each node on an edge. A component is named by its smallest node.
 
     A large graph is contracted until it is small: every node merges into whichever of itself and
     its neighbours hashes lowest. That removes a steady share of the nodes each time, so even a long
@@ -69,7 +71,9 @@ def _components(edges: DataFrame, max_task_edges: int, depth: int) -> DataFrame:
         contracted = contracted.drop(end).withColumnRenamed("leader", end)
     of_leaders = _components(contracted.where("src != dst").distinct(), max_task_edges, depth + 1)
     expanded = leaders.join(of_leaders.withColumnRenamed("node", "leader"), ["graph", "leader"], "left")
-    return materialize(solved.union(expanded.select("graph", "node", F.coalesce("component", "leader"))))
+    members = materialize(expanded.select("graph", "node", F.coalesce("component", "leader").alias("leader")))
+    names = materialize(members.groupBy("graph", "leader").agg(F.min("node").alias("component")))
+    return materialize(solved.union(join_salted(members, names, ["graph", "leader"]).drop("leader")))
 
 
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,13 +83,8 @@ def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _components_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, src, dst = _numbered(edges)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"graph": edges.graph.iloc[0], "node": nodes, "component": nodes[root]})
+    nodes, roots = union_find(edges.src.to_numpy(), edges.dst.to_numpy())
+    return pd.DataFrame({"graph": edges.graph.iloc[0], "node": nodes, "component": roots})
 
 
 def _pagerank_in_task(edges: pd.DataFrame, iterations: int, damping: float) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""Joins in which null is a key value like any other, and broadcasts behind a check of their size."""
+"""Joins in which null is a key value like any other, and ways to keep a large side out of a shuffle."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+_SIEVE_WORDS = 1 << 20
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -18,6 +19,20 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` occur in `wanted`, and a few others, picked without shuffling `rows`.
+
+    What is broadcast is a bitmap of the keys' hashes, of a million words at most however many keys
+    there are. Null matches null, and the keys must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join where null matches null, keeping the left's key columns."""
     renamed = {key: f"right_{key}" for key in keys}

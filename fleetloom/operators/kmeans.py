@@ -1,8 +1,7 @@
 """k-means in the plane for many groups at once, exact even when one group is huge.
 
-A task finds good centres from a summary of bounded size. Lloyd's steps over all points, done as
-joins and aggregates, then move them until they rest. A small group is its own summary, so it is
-at rest after the first step.
+A task finds good centres from a summary of bounded size, made by one rule for groups of every size.
+Lloyd's steps over all points, done as joins and aggregates, then move them until they rest.
 """
 
 from collections.abc import Sequence
@@ -17,7 +16,6 @@ from fleetloom.sources.scratch import materialize
 
 SUMMARY_GRID = 128
 _RESTARTS = 6
-_MAX_LOCAL_STEPS = 300
 
 
 def assign_centres(
@@ -55,10 +53,9 @@ def _mean(column: str) -> str:
 
 
 def _summarize(spots: DataFrame, keys: list[str], grid: int) -> DataFrame:
-    """The spots of a small group as they are; those of a large one merged on a grid over its extent."""
-    extents = spots.groupBy(*keys).agg(
-        F.expr(f"if(count(*) > {grid**2}, greatest(max(lat) - min(lat), max(lng) - min(lng)) / {grid}, NULL) AS side")
-    )
+    """Each group's spots, merged on a grid over its extent."""
+    side = f"nullif(greatest(max(lat) - min(lat), max(lng) - min(lng)) / {grid}, 0) AS side"
+    extents = spots.groupBy(*keys).agg(F.expr(side))
     cell = [F.expr(f"coalesce(rint({axis} / side), {axis})") for axis in ("lat", "lng")]
     return (
         spots.join(materialize(extents), keys)
@@ -118,10 +115,13 @@ def _scatter(points: np.ndarray, weights: np.ndarray, k: int, generator: np.rand
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_LOCAL_STEPS):
-        _, cluster = np.unique(_distances(points, centres).argmin(axis=1), return_inverse=True)
+    """Lloyd's steps, for as long as they lower the squared distances."""
+    cost = np.inf
+    while True:
+        distances = _distances(points, centres)
+        cost, before = weights @ distances.min(axis=1) ** 2, cost
+        if cost >= before:
+            return centres
+        _, cluster = np.unique(distances.argmin(axis=1), return_inverse=True)
         totals = np.bincount(cluster, weights * points.real) + 1j * np.bincount(cluster, weights * points.imag)
-        centres, before = totals / np.bincount(cluster, weights), centres
-        if np.array_equal(centres, before):
-            break
-    return centres
+        centres = totals / np.bincount(cluster, weights)

@@ -65,14 +65,14 @@ def _linked_cubes(spots: DataFrame, side: float, reach: float, witnesses: int) -
         links.append(judged.where("is_linked").select(*edge))
         undecided = judged.where("has_more AND NOT is_linked").join(links[-1], edge, "left_anti")
         if undecided.isEmpty():
-            break
+            return reduce(DataFrame.union, links)
         involved = undecided.selectExpr("graph", "stack(2, src, dst) AS cube")
         halves = materialize(_boxes(spots.join(involved, ["graph", "cube"], "left_semi"), side / 2**depth, witnesses))
         pairs = undecided
         for end in "ab":
             parent = F.transform("box.index", lambda index: F.shiftright(index, 1)).alias(f"{end}_parent")
             pairs = pairs.join(halves.select("graph", parent, F.col("box").alias(end)), ["graph", f"{end}_parent"])
-    return reduce(DataFrame.union, links)
+    raise RuntimeError("some points lie too close together for their links to be decided")
 
 
 def _boxes(spots: DataFrame, side: float, witnesses: int) -> DataFrame:

@@ -1,14 +1,16 @@
 """An exact Jaccard similarity self-join, by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008)."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetloom.session import shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
-# The candidates that share one item are compared in this many tasks.
-_LANES = 8
+# The names of equal sets are paired in blocks of about this many, so that a crowd of them spreads over all tasks.
+_NAMES_PER_BLOCK = 24
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -34,10 +36,21 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     different = _verify(_candidates(contents, threshold), contents, threshold)
     equal = sets.groupBy("content").count().where("count > 1").selectExpr("content", "content", "1.0d")
+    return _named_pairs(different.union(equal), sets)
+
+
+def _named_pairs(similar: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each two named sets behind a pair of contents."""
+    counts = sets.groupBy("content").agg(F.ceil(F.count("*") / _NAMES_PER_BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("name"), F.col("blocks")).alias("block")
+    dealt = sets.join(materialize(counts), "content").groupBy("group", "content", block)
+    blocks = materialize(dealt.agg(F.collect_list("name").alias("names")))
     return (
-        different.union(equal)
-        .join(sets.selectExpr("group", "content AS content_a", "name AS a"), "content_a")
-        .join(sets.selectExpr("content AS content_b", "name AS b"), "content_b")
+        similar.join(blocks.toDF("group", "content_a", "block_a", "names_a"), "content_a")
+        .join(blocks.drop("group").toDF("content_b", "block_b", "names_b"), "content_b")
+        .repartition(shuffle_partitions(sets.sparkSession), "content_a", "block_a", "content_b", "block_b")
+        .withColumn("a", F.explode("names_a"))
+        .withColumn("b", F.explode("names_b"))
         .where("content_a != content_b OR a < b")
         .select("group", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
     )
@@ -60,9 +73,11 @@ def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
     def side(end: str) -> list[str]:
         return ["group", "item", *(f"{column} AS {column}_{end}" for column in ("content", "size", "rest"))]
 
+    # The candidates that share one item are compared in this many tasks, each of which needs a copy of one side.
+    lanes = 2 * math.isqrt(shuffle_partitions(contents.sparkSession))
     smaller = prefixes.where(_enough("rest", "size", "size", threshold))
-    smaller = smaller.selectExpr(*side("a"), f"explode(sequence(0, {_LANES - 1})) AS lane")
-    larger = prefixes.selectExpr(*side("b"), f"int(pmod(content.low, {_LANES})) AS lane")
+    smaller = smaller.selectExpr(*side("a"), f"explode(sequence(0, {lanes - 1})) AS lane")
+    larger = prefixes.selectExpr(*side("b"), f"int(pmod(content.low, {lanes})) AS lane")
     return (
         smaller.join(larger, ["group", "item", "lane"])
         .where("size_a < size_b OR (size_a = size_b AND content_a < content_b)")

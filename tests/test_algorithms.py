@@ -10,6 +10,7 @@ from operator import itemgetter
 
 import pytest
 
+from fleetloom.operators.components import smallest_reachable
 from fleetloom.operators.graphs import MAX_TASK_EDGES, connected_components, pagerank
 from fleetloom.operators.kmeans import SUMMARY_GRID, assign_centres
 from fleetloom.operators.linkage import WITNESSES_PER_BOX, link_within
@@ -36,6 +37,14 @@ def test_connected_components(spark, chance, max_task_edges):
     pairs = [((graph, src), (graph, dst)) for graph, src, dst in edges]
     expected = brute_force.components(itertools.chain(*pairs), pairs)
     assert sorted(sorted(row[:2] for row in rows) for rows in members) == sorted(map(sorted, expected))
+    assert all(rows[0][2] == min(row[1] for row in rows) for rows in members)
+
+
+def test_components_of_one_graph_are_stitched_together_from_many_batches(spark, chance):
+    edges = [*itertools.pairwise(chance.sample(range(-500, 500), 400)), *((1000 + n, 2000) for n in range(300)), (7, 7)]
+    found = smallest_reachable(literal_rows(spark, chance.sample(edges, len(edges)), "src bigint, dst bigint"))
+    expected = brute_force.components(itertools.chain(*edges), edges)
+    assert_same_rows(found, [(node, min(nodes)) for nodes in expected for node in nodes if node != min(nodes)])
 
 
 @pytest.mark.parametrize("max_task_edges", [MAX_TASK_EDGES, 10])
