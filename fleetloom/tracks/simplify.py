@@ -1,19 +1,28 @@
-"""Thin out daily tracks with the Douglas-Peucker algorithm."""
+"""Thin out daily tracks with the Douglas-Peucker algorithm.
+
+A task thins pieces of bounded size. A day that is larger is first split with Spark aggregates, at just the
+points where the algorithm splits it and by the same arithmetic, so the result is the same at every size.
+"""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.functions.time import micros_between, utc_day
+from fleetloom.functions.time import utc_day
 from fleetloom.sources.scratch import materialize
 from fleetloom.tracks.positions import POSITION_COLUMNS, POSITION_SCHEMA, TRACK, VEHICLE, positions
 
 TOLERANCE_DEGREES = 0.0005
-MAX_PIECE_POSITIONS = 20_000
+MAX_PIECE_POSITIONS = 200_000
+
+_DAY = [*VEHICLE, "day"]
+# A piece is named by the time of the split point that opens it, and a day's first piece by a time before all others.
+_PIECE = [*_DAY, "piece"]
+_FIRST_PIECE = -(1 << 62)
 
 
 def simplify(
@@ -21,33 +30,70 @@ def simplify(
 ) -> DataFrame:
     """The positions to keep of each vehicle's UTC day, always including its first and last.
 
-    Every dropped position lies within `tolerance`, in plain degrees, of the segment between the
-    kept ones around it. A day with more than `max_piece` reports is spread over tasks by time
-    and thinned in pieces of at most that size, at the price of keeping each piece's two ends.
+    Every dropped position lies within `tolerance`, in plain degrees, of the segment between the kept
+    ones around it. Of equally far positions, the one nearest to the middle in time splits a segment,
+    then the earlier.
     """
-    day = [*VEHICLE, "day"]
-    dated = positions(reports, TRACK.fitted_to(reports)).withColumn("day", utc_day("updated_at"))
-    extents = reports.groupBy(*VEHICLE, utc_day("updated_at").alias("day")).agg(
-        F.count("*").alias("size"), F.min("updated_at").alias("first_at"), F.max("updated_at").alias("last_at")
+    dated = positions(reports, TRACK.fitted_to(reports)).select(
+        *POSITION_COLUMNS,
+        utc_day("updated_at").alias("day"),
+        F.unix_micros("updated_at").alias("micros"),
+        F.lit(_FIRST_PIECE).alias("piece"),
     )
-    crowded = materialize(extents.where(F.col("size") > max_piece))
-    progress = micros_between("first_at", "updated_at") / (micros_between("first_at", "last_at") + 1)
-    sliced = dated.join(crowded, day, "left").withColumn("slice", F.floor(progress * F.ceil(F.col("size") / max_piece)))
+    sizes = reports.groupBy(*VEHICLE, utc_day("updated_at").alias("day")).count()
+    crowded = materialize(sizes.where(F.col("count") > max_piece))
+    if not crowded.isEmpty():
+        pieces = _split(dated.join(crowded, _DAY, "left_semi"), tolerance, max(max_piece, 2))
+        dated = reduce(DataFrame.unionByName, pieces, dated.join(crowded, _DAY, "left_anti"))
 
-    number = F.row_number().over(Window.partitionBy(*day, "slice").orderBy("updated_at"))
     return (
-        sliced.withColumn("opens_piece", (number - 1) % max_piece == 0)
-        .sortWithinPartitions(*day, "slice", "updated_at")
-        .select(*POSITION_COLUMNS, "opens_piece")
+        dated.withColumn("opens_piece", F.row_number().over(Window.partitionBy(*_PIECE).orderBy("micros")) == 1)
+        .sortWithinPartitions(*_PIECE, "micros")
         .mapInArrow(partial(_thin, tolerance=tolerance), POSITION_SCHEMA)
     )
 
 
+def _split(rows: DataFrame, tolerance: float, max_piece: int) -> Iterator[DataFrame]:
+    """Split all pieces at their farthest positions until they are small. A split point belongs to both halves."""
+    columns, place = rows.columns, F.struct("micros", "lng", "lat")
+    while True:
+        rows = materialize(rows)
+        extents = rows.groupBy(*_PIECE).agg(F.count("*").alias("size"), F.min(place).alias("a"), F.max(place).alias("b"))
+        large = materialize(extents.where(F.col("size") > max_piece))
+        yield rows.join(large, _PIECE, "left_anti")
+        if large.isEmpty():
+            return
+        rows = rows.join(large, _PIECE)
+        rank = F.struct(_error().alias("error"), F.expr("-abs(2 * micros - a.micros - b.micros)"), F.expr("-micros AS early"))
+        farthest = rows.groupBy(*_PIECE).agg(F.max(rank).alias("farthest"))
+        split = F.when(F.col("farthest.error") > tolerance, -F.col("farthest.early")).alias("split")
+        halves = """CASE WHEN split IS NULL THEN if(micros IN (a.micros, b.micros), array(piece), NULL)
+            WHEN micros < split THEN array(piece) WHEN micros > split THEN array(split) ELSE array(piece, split) END"""
+        rows = rows.join(materialize(farthest.select(*_PIECE, split)), _PIECE)
+        rows = rows.withColumn("piece", F.explode(F.expr(halves))).select(*columns)
+
+
+def _error() -> Column:
+    def clip(share: Column) -> Column:
+        return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+    offset, course = ([F.col(f"{end}{axis}") - F.col(f"a.{axis}") for axis in ("lng", "lat")] for end in ("", "b."))
+    return F.sqrt(_squared_error(offset, course, lambda part, whole: clip(F.try_divide(part, whole))))
+
+
+def _squared_error(offset, course, clipped_share):
+    """The squared distance from a segment, for columns and for arrays alike. Both vectors start at its first end."""
+    (x, y), (dx, dy) = offset, course
+    along = clipped_share(x * dx + y * dy, dx * dx + dy * dy)
+    return (x - along * dx) * (x - along * dx) + (y - along * dy) * (y - along * dy)
+
+
 def _thin(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     for batch in _whole_pieces(batches):
-        points = batch["lng"].to_numpy() + 1j * batch["lat"].to_numpy()
-        kept = _douglas_peucker(points, batch["opens_piece"].to_numpy(zero_copy_only=False), tolerance)
-        yield batch.select(POSITION_COLUMNS).filter(kept)
+        points, opens = np.stack([batch["lng"], batch["lat"]]), batch["opens_piece"].to_numpy(zero_copy_only=False)
+        kept = _douglas_peucker(points, batch["micros"].to_numpy(), opens, tolerance)
+        ends_another = opens & (batch["piece"].to_numpy() != _FIRST_PIECE)
+        yield batch.select(POSITION_COLUMNS).filter(kept & ~ends_another)
 
 
 def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,24 +107,24 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from unfinished
 
 
-def _douglas_peucker(points: np.ndarray, opens_piece: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which of the points, given as complex numbers, to keep. Each pass splits all open segments at once."""
-    kept = opens_piece | np.roll(opens_piece, -1)
+def _douglas_peucker(points: np.ndarray, micros: np.ndarray, opens_piece: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which of the points to keep. Each pass splits all open segments at once."""
+
+    def clipped_share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return np.clip(np.divide(part, whole, out=np.zeros(len(part)), where=whole > 0), 0, 1)
+
+    kept, never = opens_piece | np.roll(opens_piece, -1), np.iinfo(np.int64).max
     undecided = np.flatnonzero(~kept)
     while undecided.size:
         corners = np.flatnonzero(kept)
         following = np.searchsorted(corners, undecided)
-        error = _distance_to_segment(points[undecided], points[corners[following - 1]], points[corners[following]])
+        a, b = corners[following - 1], corners[following]
+        error = np.sqrt(_squared_error(points[:, undecided] - points[:, a], points[:, b] - points[:, a], clipped_share))
         _, firsts, segment = np.unique(following, return_index=True, return_inverse=True)
         worst = np.maximum.reduceat(error, firsts)[segment]
-        farthest = np.minimum.reduceat(np.where(error == worst, undecided, len(points)), firsts)
+        off_middle = np.where(error == worst, np.abs(2 * micros[undecided] - micros[a] - micros[b]), never)
+        is_best = off_middle == np.minimum.reduceat(off_middle, firsts)[segment]
+        farthest = np.minimum.reduceat(np.where(is_best, undecided, never), firsts)
         kept[farthest[worst[firsts] > tolerance]] = True
         undecided = undecided[(worst > tolerance) & ~kept[undecided]]
     return kept
-
-
-def _distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    offset, course = point - start, end - start
-    length_squared = np.abs(course) ** 2
-    along = (offset * course.conj()).real / np.where(length_squared > 0, length_squared, 1)
-    return np.abs(offset - course * np.clip(along, 0, 1))

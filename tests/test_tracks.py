@@ -60,8 +60,12 @@ def test_simplified_tracks_keep_their_shape_with_few_positions(spark, data_dir):
     assert len(kept) == pytest.approx(needed, rel=0.01)
 
 
-def test_a_crowded_day_is_simplified_in_pieces(spark):
-    circling = [("org", "bus", at(n**2 / 100), math.sin(n / 99) / 50, math.cos(n / 99) / 50) for n in range(2000)]
-    kept = rows_of(simplify(track_of(spark, circling), max_piece=300))
-    assert_keeps_the_shape(kept, circling)
-    assert len(kept) < 120
+def test_the_same_positions_are_kept_for_any_piece_size_and_any_number_of_repeats(spark):
+    circling = [("org", "bus", at(n**2 / 100), math.sin(n / 299) / 50, math.cos(n / 299) / 50) for n in range(2000)]
+    straight = [("org", "van", at(n), n / 1e4, 0.0) for n in range(1000)]
+    zigzag = [("org", "cab", at(n), n % 2 / 100, 0.0) for n in range(1001)]
+    track = circling + straight + zigzag
+    kept = rows_of(simplify(track_of(spark, track)))
+    assert_keeps_the_shape(kept, track)
+    assert sum(row[1] == "van" for row in kept) == 2 and sum(row[1] == "bus" for row in kept) < 120
+    assert_same_rows(simplify(track_of(spark, track + straight[5:6] * 2000), max_piece=600), kept)
