@@ -9,7 +9,7 @@ from fleetloom.sources.tables import Table
 from fleetloom.streets.matching import street_distances
 from fleetloom.streets.network import infer_streets
 from fleetloom.tracks.positions import read_reports
-from fleetloom.tracks.speed_filter import trusted_reports
+from fleetloom.tracks.strays import without_strays
 
 
 def street_network_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def street_matched_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance really driven per operating period: without stray fixes, and along the inferred streets."""
     reports, segments = run_together(
         spark,
-        lambda: materialize(trusted_reports(read_reports(spark, data_dir))),
+        lambda: materialize(without_strays(read_reports(spark, data_dir))),
         lambda: street_network_inference(spark, data_dir),
     )
     return street_distances(reports, segments, operating_periods(spark, data_dir))
