@@ -1,14 +1,17 @@
-"""Driving that no operating period accounts for. A leg is off unless one single period holds both its ends."""
+"""Which period accounts for which driving, if any. A leg is off unless one single period holds both its ends."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import MINUTE, end_of_time
+from fleetloom.operators.intervals import join_dense_instants
 from fleetloom.operators.timeline import Timeline
+from fleetloom.periods.revisions import PERIOD
 from fleetloom.sources.scratch import materialize
 from fleetloom.tracks.positions import IS_OBSERVED, VEHICLE, driving_steps
 
 _OWNER = ("organization_id",)
+_BY_START = Timeline(_OWNER, "from_at", slice_width=10 * MINUTE)
 
 
 def distance_outside_periods(steps: DataFrame, periods: DataFrame) -> DataFrame:
@@ -35,18 +38,44 @@ def service_outside_periods(steps: DataFrame, periods: DataFrame, max_break_minu
     return timeline.merge_intervals(legs, "ended_at", max_break_minutes * MINUTE, measures)
 
 
+def exclusive_distances(steps: DataFrame, periods: DataFrame) -> DataFrame:
+    """Vehicles, legs and distance per period when each leg counts only once; off legs go to a null `period_id`.
+
+    Of the periods that hold a leg, it goes to the one that started last, then that finishes first, then
+    that has the smallest id. Where periods overlap much, that is nearly always the last to have started at
+    all, which one as-of lookup finds. Only the legs that outlast it are paired with their other periods.
+    """
+    leg = [*VEHICLE, "from_at", "updated_at", "distance_km"]
+    finish = F.coalesce("period_finish", end_of_time()).alias("finish")
+    rank = F.struct((-F.unix_micros("period_start")).alias("age"), finish, F.col("period_id").alias("id"))
+    ranked = materialize(periods.where(PERIOD.has_length()).withColumn("rank", rank))
+    starts = ranked.groupBy(*_OWNER, F.col("period_start").alias("from_at")).agg(F.min("rank").alias("rank"))
+    legs = materialize(steps.where("from_at IS NOT NULL").select(*leg))
+    looked_up = materialize(_BY_START.as_of(legs, starts, "rank"))
+
+    is_settled = F.expr("rank IS NULL OR updated_at < rank.finish")
+    open_legs = looked_up.where(~is_settled).select(*leg)
+    holding = join_dense_instants(open_legs, "from_at", ranked, PERIOD, _OWNER).where("updated_at < rank.finish")
+    decided = holding.select(*leg, "rank").unionByName(open_legs, allowMissingColumns=True)
+    credited = looked_up.where(is_settled).unionByName(decided.groupBy(*leg).agg(F.min("rank").alias("rank")))
+    return credited.groupBy(*_OWNER, F.col("rank.id").alias("period_id")).agg(
+        F.count_distinct("vehicle_id").alias("vehicle_count"),
+        F.count("*").alias("leg_count"),
+        F.sum("distance_km").alias("distance_km"),
+    )
+
+
 def _judge(steps: DataFrame, periods: DataFrame) -> DataFrame:
     """The legs with `is_off`.
 
     Of the periods that have started when a leg begins, the one that finishes last decides. So one
     as-of lookup per leg is enough, however many periods overlap.
     """
-    by_start = Timeline(_OWNER, "from_at", slice_width=10 * MINUTE)
     starts = periods.groupBy(*_OWNER, F.col("period_start").alias("from_at")).agg(
         F.max(F.coalesce("period_finish", end_of_time())).alias("covered_until")
     )
-    in_order = by_start.earlier_max(starts, "before", "covered_until")
+    in_order = _BY_START.earlier_max(starts, "before", "covered_until")
     extensions = in_order.where("before IS NULL OR covered_until > before")
     legs = materialize(steps.select(*VEHICLE, "from_at", "updated_at", "distance_km"))
-    covered = by_start.as_of(legs, extensions, "covered_until")
+    covered = _BY_START.as_of(legs, extensions, "covered_until")
     return covered.withColumn("is_off", F.expr("covered_until IS NULL OR updated_at >= covered_until"))

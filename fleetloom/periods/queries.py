@@ -35,7 +35,11 @@ def avg_distance_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average distance per operating period as an analyst gets it, from the stored star alone."""
+    """The average distance per operating period as an analyst gets it, from the stored star alone.
+
+    It equals `avg_distance_per_period` where every id has one type. The fact doesn't keep a row's own
+    type, so all rows of an id that was ever a vehicle count as its positions, also the mistyped ones.
+    """
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.build(read_raw(spark, data_dir))
     events = materialize(warehouse.events().drop("event_id", "location_id"))
@@ -62,6 +66,11 @@ def despiked_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance.despiked_distances(read_reports(spark, data_dir), operating_periods(spark, data_dir))
 
 
+def exclusive_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's distance when a leg counts in only one, so that with the rest they add up to the fleet's mileage."""
+    return coverage.exclusive_distances(read_steps(spark, data_dir), operating_periods(spark, data_dir))
+
+
 def off_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vehicle drove outside any operating period."""
     return coverage.distance_outside_periods(read_steps(spark, data_dir), operating_periods(spark, data_dir))
