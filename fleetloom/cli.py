@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import utc
-from fleetloom.plans import load
+from fleetloom.plans import load, upkeep
+from fleetloom.plans.cycle import HourlyCycle
 from fleetloom.plans.merge import merge_new_batches
 from fleetloom.plans.report import run_distance_report
 from fleetloom.plans.warehouse import Warehouse
@@ -65,9 +66,15 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"copied {bucket.copy(selected, lake).count()} files")
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the event files that the lake lacks or holds other content for. This reads both sides in full."""
+    print(f"copied {load.sync_lake(FolderBucket(spark, args.bucket), _lake(spark, args)).count()} files")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring event files through the lake into the raw table."""
-    places = FolderBucket(spark, args.bucket), _lake(spark, args), _zone(spark, args, args.all_fields)
+    zone = load.RawZone(spark, f"{args.home}/raw", args.all_fields, dict(args.column or []))
+    places = FolderBucket(spark, args.bucket), _lake(spark, args), zone
     if args.keys:
         account = load.load_listed(spark.read.text(args.keys).toDF("object_key"), *places, args.now)
         account.groupBy("found").agg(F.count("*").alias("files"), F.sum("loaded_rows").alias("rows")).show()
@@ -84,10 +91,26 @@ def _recent(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the dimensions and extend the fact."""
-    warehouse = _warehouse(spark, args)
-    warehouse.build(_zone(spark, args).read(), dim_date=calendar(spark, args.calendar_start, args.calendar_end))
+    warehouse, zone = _warehouse(spark, args), _zone(spark, args)
+    build = warehouse.refresh if args.full_refresh else warehouse.build
+    build(zone.read(), dim_date=calendar(spark, args.calendar_start, args.calendar_end))
     if args.database:
-        warehouse.publish(args.database)
+        warehouse.publish(args.database, zone.table if zone.table.batches() else zone.declared)
+
+
+def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the last hour's files, build and test, and add the run to the ledger."""
+    HourlyCycle(spark, args.home).run(FolderBucket(spark, args.bucket), args.now).show(truncate=False)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the raw table's small files within each load day but the latest."""
+    print(f"merged {upkeep.merge_small_files(_zone(spark, args))} days")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the listed vehicles or periods from the raw table and the star."""
+    upkeep.erase_entities(spark.read.text(args.ids).toDF("id"), _zone(spark, args), _warehouse(spark, args))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,8 +155,8 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake(spark, f"{args.home}/lake")
 
 
-def _zone(spark: SparkSession, args: argparse.Namespace, all_fields: bool = False) -> load.RawZone:
-    return load.RawZone(spark, f"{args.home}/raw", all_fields)
+def _zone(spark: SparkSession, args: argparse.Namespace) -> load.RawZone:
+    return load.RawZone(spark, f"{args.home}/raw")
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -162,18 +185,24 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--last-hour", action="store_true", help="copy only the files modified in the last hour")
 
     loading = add(_load, "bucket", "home", "now")
-    loading.add_argument("--all-fields", action="store_true", help="add a column for each undeclared JSON field")
+    loading.add_argument("--all-fields", action="store_true", help="keep every undeclared JSON field in a map column")
+    loading.add_argument("--column", nargs=2, action="append", metavar=("PATH", "TYPE"), help="give one a column too")
     selection = loading.add_mutually_exclusive_group()
     selection.add_argument("--unseen", action="store_true", help="take every file not loaded yet, not the last hour's")
     selection.add_argument("--keys", help="text file that lists the object keys to load")
 
+    add(_sync, "bucket", "home")
     add(_recent, "home", "now")
 
     build = add(_build, "home")
+    build.add_argument("--full-refresh", action="store_true", help="build the fact anew, with its late events")
     build.add_argument("--database", help="also register the tables in this catalog database")
     build.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START, help="first day")
     build.add_argument("--calendar-end", type=date.fromisoformat, default=CALENDAR_END, help="day after the last")
 
+    add(_cycle, "bucket", "home", "now")
+    add(_compact, "home")
+    add(_erase, "home").add_argument("--ids", required=True, help="text file that lists the ids to erase")
     add(_merge, "home")
     add(_test, "home")
     add(_report, "bucket", "home", "now")

@@ -5,6 +5,16 @@ from fleetloom.functions.time import utc
 # When the hourly load runs, and when the lake's retention rule is applied.
 LOAD_TIME = utc("2024-01-07 18:00")
 RETENTION_TIME = utc("2024-01-08 12:00")
+CYCLE_TIMES = (utc("2024-01-07 17:00"), utc("2024-01-07 18:00"), utc("2024-01-07 19:00"))
+
+# The undeclared JSON fields that a widening load gives columns of their own.
+TYPED_FIELDS = {
+    "data.location.accuracy": "double",
+    "data.battery.level": "double",
+    "data.battery.charging": "boolean",
+    "data.tags": "array<string>",
+    "data.note": "string",
+}
 
 # When earlier warehouse runs took place. The incremental jobs replay the raw table cut at these times.
 RUN_CUTS = (utc("2023-12-14 12:00"), utc("2023-12-27 12:00"))

@@ -26,14 +26,19 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def parse_instant(text: str) -> Column:
-    """The text column as a timestamp, or null unless it is readable and names a real time.
+    """The text column as a timestamp, or null unless it is readable and names a real time."""
+    return F.expr(instant_sql(text))
+
+
+def instant_sql(text: str) -> str:
+    """`parse_instant` as SQL, for use in a view.
 
     Spark's cast alone would accept padding and partial dates, and would read zone-less text in
     the session's zone instead of UTC.
     """
     has_zone = f"endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-')"
     zoned = f"if({has_zone}, {text}, concat({text}, 'Z'))"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{READABLE_TIME}' THEN try_cast({zoned} AS timestamp_ltz) END")
+    return f"CASE WHEN {text} RLIKE r'{READABLE_TIME}' THEN try_cast({zoned} AS timestamp_ltz) END"
 
 
 def end_of_time() -> Column:

@@ -46,18 +46,25 @@ def audit_hourly_windows(listing: DataFrame, runs: DataFrame) -> DataFrame:
 def reconcile_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
     """Each logged run with the raw rows stamped with its start, and how many of those repeat another row.
 
-    A successful run is 'loaded' or 'empty'. Any other is 'idle', or 'partial' if it left rows all
-    the same. Rows whose stamp is the start of no run get a line of their own, as 'unlogged'.
+    A successful run is 'loaded' or 'empty'. Any other is 'idle', or 'partial' if it left rows all the
+    same. Of runs with one start, the rows go to the first successful one, else to the first, and the
+    others have 'shared_start'. The table cannot know of runs that started after its last load, which are
+    'unknown'. Rows whose stamp is the start of no run get a line of their own, as 'unlogged'.
     """
-    loads = raw.groupBy(F.col("loaded_at").alias("started_at")).agg(F.count("*").alias("appended"))
+    loads = materialize(raw.groupBy(F.col("loaded_at").alias("started_at")).agg(F.count("*").alias("appended")))
     first_loads = raw.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("started_at"))
     novelties = first_loads.groupBy("started_at").agg(F.count("*").alias("new"))
-    return runs.join(loads.join(novelties, "started_at", "left"), "started_at", "full").selectExpr(
+    claims = runs.groupBy("started_at").agg(F.expr("min(struct(NOT outcome <=> 'success', run_id)).run_id AS claimant"))
+    matched = runs.join(claims, "started_at", "left").join(loads.join(novelties, "started_at", "left"), "started_at", "full")
+    return matched.withColumn("last_load", loads.agg(F.max("started_at")).scalar()).selectExpr(
         *runs.columns,
-        "coalesce(appended, 0) AS row_count",
-        "coalesce(appended, 0) - coalesce(new, 0) AS repeated_rows",
-        "CASE WHEN run_id IS NULL THEN 'unlogged' WHEN outcome = 'success' THEN nvl2(appended, 'loaded', 'empty')"
-        " ELSE nvl2(appended, 'partial', 'idle') END AS status",
+        "if(run_id <=> claimant, coalesce(appended, 0), 0) AS row_count",
+        "if(run_id <=> claimant, coalesce(appended, 0) - coalesce(new, 0), 0) AS repeated_rows",
+        """CASE WHEN run_id IS NULL THEN 'unlogged'
+                WHEN coalesce(started_at > last_load, started_at IS NOT NULL) THEN 'unknown'
+                WHEN appended IS NOT NULL AND run_id != claimant THEN 'shared_start'
+                WHEN outcome = 'success' THEN nvl2(appended, 'loaded', 'empty')
+                ELSE nvl2(appended, 'partial', 'idle') END AS status""",
     )
 
 

@@ -1,24 +1,21 @@
-"""Discover the fields that the event files really hold, to notice drift before it hurts."""
+"""The fields that the event files really hold: discovering them before drift hurts, and keeping them all."""
 
-import copy
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import StringType
 
+from fleetloom.functions.evaluation import once
 from fleetloom.functions.json import json_type, with_json_object
-from fleetloom.ingest.flatten import EVENT_JSON, column_name, declared_leaves
+from fleetloom.ingest.flatten import column_name, declared_fields, declared_leaves
 from fleetloom.sources.scratch import materialize
 
-MAX_FIELDS = 500
-
 # One pass opens this many levels of objects. Only lines that nest deeper need another.
 _LEVELS_PER_PASS = 4
-# The column type for a field whose values all have one JSON type. Any other field is kept as JSON text.
-_COLUMN_TYPES = {("number",): DoubleType(), ("boolean",): BooleanType()}
-# The columns that loading adds by itself.
-_RESERVED = ("object_key", "line_no", "line_text", "is_event", "loaded_at", "batch")
+# In `extra_fields`, an object that lies deeper than this is kept whole, as the value of its path.
+_PATH_KEYS = 6
 
 
 def discover_fields(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -41,42 +38,51 @@ def discover_fields(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def widened_schema(lines: DataFrame, stored: StructType, max_fields: int = MAX_FIELDS) -> StructType:
-    """The declared event schema, and every other field that has a value in any of `lines`.
+def with_undeclared_fields(lines: DataFrame, typed_fields: Mapping[str, str] | None = None) -> DataFrame:
+    """Add `extra_fields`, a map from path to JSON text of every value in `line_text` that no declared column holds.
 
-    A field whose column is among the `stored` ones keeps that column's type. A field is left out if
-    its keys aren't plain names, if it lies inside a field that also occurs as a plain value, or if
-    its column's name is taken. More than `max_fields` fields mean that data is being sent as keys,
-    which raises.
+    So no field is lost, however many there are, whatever they are called and however their types change.
+    A path joins its keys with dots, and a key that holds a dot or a backtick is put in backticks. Each path
+    in `typed_fields` also gets a column of that type, which is null where the value doesn't convert.
     """
-    found = (
-        _leaves(_shapes(lines))
-        .where(r"json_type != 'null' AND forall(keys, key -> key RLIKE r'^[A-Za-z]\w*\z')")
-        .groupBy("keys")
-        .agg(F.collect_set("json_type").alias("json_types"))
-        .take(max_fields + 1)
-    )
-    if len(found) > max_fields:
-        raise ValueError(f"the lines hold more than {max_fields} different fields")
-
-    widened, stored_types = copy.deepcopy(EVENT_JSON), {field.name.lower(): field.dataType for field in stored}
-    taken = {*_RESERVED, *map(column_name, declared_leaves())}
-    for keys, json_types in sorted(found):
-        name = column_name(".".join(keys)).lower()
-        kind = stored_types.get(name, _COLUMN_TYPES.get(tuple(json_types), StringType()))
-        if name not in taken and _add_field(widened, keys, kind):
-            taken.add(name)
-    return widened
-
-
-def _add_field(parent: StructType, keys: list[str], kind: DataType) -> bool:
-    """Add the field that `keys` lead to, unless another field is in its way."""
-    key, *inner = keys
-    if key.lower() not in map(str.lower, parent.names):
-        parent.add(key, StructType() if inner else kind)
-    elif not (inner and key in parent.names and isinstance(parent[key].dataType, StructType)):
-        return False
-    return not inner or _add_field(parent[key].dataType, inner, kind)
+    texts = [path for path, kind in declared_leaves().items() if kind == StringType()]
+
+    def is_extra(leaf: Column) -> Column:
+        path, kind = leaf["path"], json_type(leaf["value"])
+        is_declared = path.isin(*dict(declared_fields())) & F.coalesce(kind.isin("null", "object"), F.lit(True))
+        return ~(is_declared | path.isin(texts) | (path.isin(*declared_leaves()) & (kind == "number")))
+
+    def as_text(leaf: Column) -> Column:
+        return F.struct(leaf["path"], F.coalesce(F.to_json(leaf["value"]), F.lit("null")))
+
+    leaves = F.filter(_members(F.lit(None), F.col("document"), _PATH_KEYS), is_extra)
+    extras = F.map_from_entries(F.transform(leaves, as_text))
+    kept = with_json_object(lines, F.col("line_text"), "document").withColumn("extra_fields", once(extras))
+    typed = [
+        F.try_variant_get(F.parse_json(F.col("extra_fields")[path]), "$", kind).alias(column_name(path))
+        for path, kind in (typed_fields or {}).items()
+    ]
+    return kept.select(*lines.columns, *typed, "extra_fields")
+
+
+def _members(path: Column, parent: Column, depth: int) -> Column:
+    """The `path` and `value` of each leaf in an object, down to `depth` levels; null if `parent` is no object."""
+
+    def leaves(member: Column) -> Column:
+        key = member["key"]
+        quoted = F.concat(F.lit("`"), F.replace(key, F.lit("`"), F.lit("``")), F.lit("`"))
+        own_path = F.concat_ws(".", path, F.when(key.rlike("[.`]"), quoted).otherwise(key))
+        whole = F.array(F.struct(own_path.alias("path"), member["value"].alias("value")))
+        if depth == 1:
+            return whole
+        has_members = F.size(_as_map(member["value"])) > 0
+        return F.when(has_members, _members(own_path, member["value"], depth - 1)).otherwise(whole)
+
+    return F.flatten(F.transform(F.map_entries(_as_map(parent)), leaves))
+
+
+def _as_map(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
 
 
 def _shapes(lines: DataFrame, *group: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from fleetloom.functions.evaluation import where_present
+from fleetloom.functions.evaluation import once, where_present
 from fleetloom.functions.json import is_blank, json_type, resembles_json, with_json_object, with_json_struct
 
 _LOCATION = StructType().add("lat", DoubleType()).add("lng", DoubleType()).add("at", StringType())
@@ -67,8 +67,10 @@ def parse_lines(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFrame:
     An absent key gives null, and so does a value of the wrong type, except that a text column takes
     any value's JSON text. One odd field never costs a line its other fields.
     """
-    fits = F.isnotnull("fitted")
+    # The two parsers spell numbers and objects differently, so only the second one ever makes text of them.
     parsed = with_json_struct(lines, F.col("line_text"), schema, "fitted")
+    parsed = parsed.withColumn("fitted", once(F.when(~_is_suspect(schema), F.col("fitted"))))
+    fits = F.isnotnull("fitted")
     parsed = with_json_object(parsed, F.when(~fits, F.col("line_text")), "document")
     fields = [
         F.when(fits, F.col(f"fitted.{path}")).otherwise(_read(path, kind)).alias(column_name(path))
@@ -84,9 +86,8 @@ def flatten_events(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFra
 
 def faulty_lines(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFrame:
     """The non-blank lines with a `reason`: 'corrupt' if no JSON object, 'wrong_type' if against `schema`."""
-    texts = [F.col(f"fitted.{path}") for path, kind in declared_leaves(schema).items() if kind == StringType()]
     fitted = with_json_struct(lines.where(~is_blank("line_text")), F.col("line_text"), schema, "fitted")
-    suspects = fitted.where(F.isnull("fitted") | _any_of([resembles_json(text) for text in texts]))
+    suspects = fitted.where(_is_suspect(schema))
 
     mistyped = [~json_type(_value(path)).isin("null", _json_type_of(kind)) for path, kind in declared_fields(schema)]
     reason = F.when(F.isnull("document"), "corrupt").when(_any_of(mistyped), "wrong_type")
@@ -94,6 +95,12 @@ def faulty_lines(lines: DataFrame, schema: StructType = EVENT_JSON) -> DataFrame
     return where_present(parsed.select(*lines.columns, reason.alias("reason")), "reason")
 
 
+def _is_suspect(schema: StructType) -> Column:
+    """Whether a line didn't fit `schema`, or may have had something other than a string in a text field."""
+    texts = [F.col(f"fitted.{path}") for path, kind in declared_leaves(schema).items() if kind == StringType()]
+    return F.isnull("fitted") | _any_of([resembles_json(text) for text in texts]).eqNullSafe(True)
+
+
 def _any_of(conditions: list[Column]) -> Column:
     return F.array_contains(F.array(*conditions), True)
 

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.defaults import LOAD_TIME, RETENTION_TIME
+from fleetloom.defaults import LOAD_TIME, RETENTION_TIME, TYPED_FIELDS
 from fleetloom.ingest import audits
 from fleetloom.ingest.compaction import compact
 from fleetloom.ingest.drift import discover_fields
 from fleetloom.ingest.flatten import faulty_lines, flatten_events
-from fleetloom.plans.load import RawZone, load_hourly, load_listed, recently_changed, replace_with_recent
+from fleetloom.plans.load import RawZone, load_hourly, load_listed, recently_changed, replace_with_recent, sync_lake
 from fleetloom.plans.report import run_distance_report
+from fleetloom.plans.upkeep import files_by_load_day, merge_small_files
 from fleetloom.sources.buckets import SnapshotBucket, is_event_file, modified_in_last_interval
 from fleetloom.sources.inputs import BATCH_ADDITIONS, EVENT_COLUMNS, EVENT_SCHEMA, input_path, read_input, read_raw
 from fleetloom.sources.lake import Lake, current_versions
@@ -47,11 +48,13 @@ def lake_hourly_copy(spark: SparkSession, data_dir: str, now: datetime = LOAD_TI
     return lake.describe(bucket.copy(bucket.listing().where(is_event_file() & modified_in_last_interval(now)), lake))
 
 
-def lake_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the event files that the lake lacks or holds an old version of, and describe the copies."""
-    bucket, lake = _source_bucket(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
-    due = lake_sync_plan(spark, data_dir).where("action IN ('copy', 'refresh')")
-    return lake.describe(bucket.copy(due, lake))
+def lake_catch_up(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Copy the event files that the lake lacks or holds an old version of, and describe the copies.
+
+    They replace the old ones in `lake_dir`, the folder that the lake's listing describes, if that is given.
+    """
+    lake = Lake(spark, lake_dir or scratch_folder(spark, "lake"), read_input(spark, data_dir, "lake_objects"))
+    return lake.describe(sync_lake(_source_bucket(spark, data_dir), lake))
 
 
 def raw_first_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
@@ -62,9 +65,9 @@ def raw_first_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME
 
 
 def raw_widening_load(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
-    """The raw table after a first load that keeps every JSON field, declared or not, as a column."""
+    """The raw table after a first load that keeps every undeclared JSON field in a map, and some as columns too."""
     folder = scratch_folder(spark, "load")
-    zone = RawZone(spark, f"{folder}/raw", all_fields=True)
+    zone = RawZone(spark, f"{folder}/raw", all_fields=True, typed_fields=TYPED_FIELDS)
     load_hourly(_source_bucket(spark, data_dir), Lake(spark, f"{folder}/lake"), zone, now)
     return zone.read(all_columns=True)
 
@@ -111,6 +114,23 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(read_raw(spark, data_dir), Table(spark, f"{scratch_folder(spark, 'load')}/raw_compacted"))
 
 
+def raw_small_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table load by load, merge the files of all load days but the latest, and show each day's files."""
+    zone = RawZone(spark, scratch_folder(spark, "load"))
+    zone.table.create_from(read_raw(spark, data_dir).withColumn("batch", F.expr("'load_' || unix_micros(loaded_at)")))
+    before = files_by_load_day(zone).selectExpr("load_day", "files AS files_before")
+    merge_small_files(zone)
+    return before.join(files_by_load_day(zone), "load_day").select(
+        "load_day",
+        "load_count",
+        "row_count",
+        (F.col("load_day") < before.agg(F.max("load_day")).scalar()).alias("merged"),
+        "files_before",
+        F.col("files").alias("files_after"),
+        F.col("bytes").alias("bytes_after"),
+    )
+
+
 def hourly_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which event files the hourly runs took once, twice or never."""
     listing, runs = read_input(spark, data_dir, "source_objects"), read_input(spark, data_dir, "load_runs")

@@ -4,6 +4,7 @@ A run is named by its time. Each of its steps is stored under that name, so a ru
 any point is finished by starting it again with the same time, and a finished one does nothing.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,59 +12,73 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.json import is_blank
 from fleetloom.functions.time import as_utc, utc
-from fleetloom.ingest.drift import widened_schema
-from fleetloom.ingest.flatten import EVENT_JSON, flatten_events, parse_lines
+from fleetloom.ingest.audits import plan_sync
+from fleetloom.ingest.drift import with_undeclared_fields
+from fleetloom.ingest.flatten import flatten_events, parse_lines
+from fleetloom.session import run_together
 from fleetloom.sources.buckets import LOAD_INTERVAL, Bucket, is_event_file, modified_in_last_interval
 from fleetloom.sources.folders import Folder
 from fleetloom.sources.inputs import RAW_SCHEMA
 from fleetloom.sources.lake import EVENTS_PREFIX, Lake, current_versions
+from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, Table, no_rows, require_same_types
 
-_MANIFEST_SCHEMA = "object_key string, etag string"
+_MANIFEST_SCHEMA = "object_key string, etag string, stamp string"
 _QUARANTINE_SCHEMA = "object_key string, line_text string"
 
 
 class RawZone:
     """The folder that holds the raw table and the records of how it was loaded.
 
-    Loads keep the declared JSON fields. With `all_fields`, each first looks for undeclared ones,
-    which costs a second pass over its lines, and widens the table by a column for each.
+    Loads keep the declared JSON fields. With `all_fields` they keep all others too, in the map column
+    `extra_fields`, and give each path in `typed_fields` a column of that type as well.
     """
 
-    def __init__(self, spark: SparkSession, path: str, all_fields: bool = False):
-        self.spark, self.path, self.all_fields = spark, path, all_fields
-        self.table = BatchTable(spark, f"{path}/raw_data", widens=True)
-        self._declared = BatchTable(spark, self.table.folder.path, RAW_SCHEMA)
+    def __init__(
+        self, spark: SparkSession, path: str, all_fields: bool = False, typed_fields: Mapping[str, str] | None = None
+    ):
+        self.spark, self.path = spark, path
+        self.all_fields, self.typed_fields = all_fields or bool(typed_fields), typed_fields or {}
+        self.table = BatchTable(spark, f"{path}/raw_data", widens=True, merge_every=None)
+        self.declared = BatchTable(spark, self.table.folder.path, RAW_SCHEMA)
         self.quarantine = BatchTable(spark, f"{path}/corrupt_lines", _QUARANTINE_SCHEMA)
         self.manifests = BatchTable(spark, f"{path}/manifests", _MANIFEST_SCHEMA)
-        self.flattened = BatchTable(spark, f"{path}/flattened")
+        self.flattened = BatchTable(spark, f"{path}/flattened", merge_every=None)
 
     def read(self, all_columns: bool = False) -> DataFrame:
         """The raw table. With `all_columns`, it includes the columns that batches have added."""
         if not all_columns:
-            return self._declared.read()
+            return self.declared.read()
         declared = no_rows(self.spark, RAW_SCHEMA)
         return declared.unionByName(self.table.read(), allowMissingColumns=True) if self.table.batches() else declared
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch, under the declared columns."""
-        return self._declared.read([batch])
+        return self.declared.read([batch])
 
     def append_lines(self, lines: DataFrame, batch: str, loaded_at: datetime) -> None:
         """Flatten `lines` into a stored batch, then file its corrupt lines and its events.
 
-        The JSON is parsed once. The raw table is written last, so its batch marks the whole as done.
+        The JSON is parsed once, and both tables are written from the result side by side.
         """
-        if self.table.has(batch):
+        if self.is_loaded(batch):
             return
-        schema = widened_schema(lines, self.read(all_columns=True).schema) if self.all_fields else EVENT_JSON
-        parsed = parse_lines(lines, schema).withColumn("line_text", F.when(~F.col("is_event"), F.col("line_text")))
-        self.flattened.append(parsed, batch)
+        parsed = parse_lines(lines)
+        if self.all_fields:
+            parsed = with_undeclared_fields(parsed, self.typed_fields)
+            require_same_types(parsed, self.read(all_columns=True).schema)
+        self.flattened.append(parsed.withColumn("line_text", F.when(~F.col("is_event"), F.col("line_text"))), batch)
         stored = self.flattened.read([batch])
-        corrupt = stored.where(~F.col("is_event") & ~is_blank("line_text"))
-        self.quarantine.append(corrupt.select("object_key", "line_text"), batch)
+        corrupt = stored.where(~F.col("is_event") & ~is_blank("line_text")).select("object_key", "line_text")
         events = stored.where("is_event").drop(*lines.columns, "is_event")
-        self.table.append(events.withColumn("loaded_at", F.lit(as_utc(loaded_at))), batch)
+        run_together(
+            self.spark,
+            lambda: self.quarantine.append(corrupt, batch),
+            lambda: self.table.append(events.withColumn("loaded_at", F.lit(as_utc(loaded_at))), batch),
+        )
+
+    def is_loaded(self, batch: str) -> bool:
+        return self.table.has(batch) and self.quarantine.has(batch)
 
     def append_parquet(self, path: str, batch: str) -> None:
         """Append flat rows from elsewhere, matching columns by name and adding new ones.
@@ -85,18 +100,31 @@ def run_name(now: datetime) -> str:
 
 def load_hourly(bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:
     """Load all event files if the lake has none yet, else those modified in the hour up to `now`."""
-    selected = bucket.listing().where(is_event_file())
     if lake.has_events():
-        selected = selected.where(modified_in_last_interval(now))
-    _load(selected, bucket, lake, zone, now)
+        load_last_hour(bucket, lake, zone, now)
+    else:
+        _load(bucket.listing().where(is_event_file()), bucket, lake, zone, now)
+
+
+def load_last_hour(bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:
+    """Load the event files modified in the hour up to `now`, whatever the lake holds."""
+    _load(bucket.listing().where(is_event_file() & modified_in_last_interval(now)), bucket, lake, zone, now)
 
 
 def load_unseen(bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:
     """Finish any run that stopped, then load the event files whose content no run has taken, however old."""
-    for stopped in sorted(set(zone.manifests.batches()) - set(zone.table.batches())):
+    finished = set(zone.table.batches()) & set(zone.quarantine.batches())
+    for stopped in sorted(set(zone.manifests.batches()) - finished):
         _finish(bucket, lake, zone, utc(stopped))
-    unseen = bucket.listing().where(is_event_file()).join(zone.manifests.read(), ["object_key", "etag"], "left_anti")
-    _load(unseen, bucket, lake, zone, now)
+    taken = zone.manifests.read()
+    touched = materialize(bucket.listing().where(is_event_file()).join(taken, ["object_key", "stamp"], "left_anti"))
+    _load(touched.join(taken, ["object_key", "etag"], "left_anti"), bucket, lake, zone, now)
+
+
+def sync_lake(bucket: Bucket, lake: Lake) -> DataFrame:
+    """Copy the event files that the lake lacks or holds other content for, and return their keys."""
+    due = materialize(plan_sync(bucket.listing(), lake.inventory()).where("action IN ('copy', 'refresh')"))
+    return bucket.copy(due, lake)
 
 
 def load_listed(keys: DataFrame, bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> DataFrame:
@@ -126,18 +154,18 @@ def replace_with_recent(lake: Lake, target: Table, now: datetime) -> None:
     """Replace `target` by the events of the `recently_changed` files; without any, leave it as it is."""
     recent = recently_changed(lake.inventory(), now)
     if not recent.isEmpty():
-        target.replace(flatten_events(lake.read_lines(lake.files_of(recent))).drop("object_key"))
+        target.replace(flatten_events(lake.read_lines(recent)).drop("object_key"))
 
 
 def _load(selected: DataFrame, bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:
     run = run_name(now)
-    if zone.table.has(run) or (not zone.manifests.has(run) and selected.isEmpty()):
+    if zone.is_loaded(run) or (not zone.manifests.has(run) and selected.isEmpty()):
         return
     # The selection is stored first: copying changes the lake, so a restart would select differently.
-    zone.manifests.append(selected.select("object_key", "etag"), run)
+    zone.manifests.append(selected.select("object_key", "etag", "stamp"), run)
     _finish(bucket, lake, zone, now)
 
 
 def _finish(bucket: Bucket, lake: Lake, zone: RawZone, now: datetime) -> None:
-    files = bucket.land(zone.manifests.read([run_name(now)]), lake)
+    files = bucket.copy(zone.manifests.read([run_name(now)]), lake)
     zone.append_lines(lake.read_lines(files), run_name(now), now)

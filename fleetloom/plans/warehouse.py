@@ -1,19 +1,20 @@
 """The warehouse job: build all models in dependency order, publish them by name and test them."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.operators.skew import hot_keys, join_salted
+from fleetloom.operators.skew import hot_keys, join_salted, row_salt
 from fleetloom.session import run_together
+from fleetloom.sources.catalog import create_database
 from fleetloom.sources.tables import BatchTable, Table
 from fleetloom.warehouse.data_tests import run_tests
 from fleetloom.warehouse.dates import calendar
 from fleetloom.warehouse.dimensions import ENTITY, EVENT_DIMENSIONS, LOCATION, rebuild_dimensions
-from fleetloom.warehouse.fact import with_coordinates
-from fleetloom.warehouse.high_water import load_fact
-from fleetloom.warehouse.staging import STAGING_VIEW, register_staging
+from fleetloom.warehouse.fact import fact_rows, with_coordinates
+from fleetloom.warehouse.high_water import load_fact, stored_runs
+from fleetloom.warehouse.staging import STAGING_VIEW, publish_staging, register_staging
 
 
 class Warehouse:
@@ -37,16 +38,32 @@ class Warehouse:
         )
         load_fact(self.fact, staged, self.dimensions[ENTITY.name].read(), run_no)
 
-    def publish(self, database: str) -> None:
-        """Register the stored models in the catalog as external tables of `database`."""
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": self.path}
+    def refresh(self, raw: DataFrame, dim_date: DataFrame | None = None) -> None:
+        """Replace the dimensions and the fact by a full build, whatever the fact's mark or columns were.
+
+        This takes in the events that came too late for `build`. No table changes until all new ones are stored.
+        """
+        staged = register_staging(raw)
+        members = {each.name: each.members(staged) for each in EVENT_DIMENSIONS}
+        members["dim_date"] = calendar(self.spark) if dim_date is None else dim_date
+        commits = run_together(
+            self.spark,
+            *(partial(self.dimensions[name].prepare, rows) for name, rows in members.items()),
+            lambda: self.fact.prepare(fact_rows(staged, members[ENTITY.name], in_time_order=True), self.next_run_no()),
         )
+        run_together(self.spark, *commits)
+
+    def next_run_no(self) -> int:
+        return max(stored_runs(self.fact), default=0) + 1
+
+    def publish(self, database: str, raw: BatchTable | None = None) -> None:
+        """Name the stored models in the catalog's `database`, and with `raw` also that table and staging over it."""
+        create_database(self.spark, database)
         for name, table in self.tables.items():
-            if not self.spark.catalog.tableExists(f"{database}.{name}"):
-                self.spark.catalog.createTable(f"{database}.{name}", table.folder.path, "parquet")
-            self.spark.catalog.refreshTable(f"{database}.{name}")
-        self.spark.catalog.recoverPartitions(f"{database}.fct_event")
+            table.publish(f"{database}.{name}")
+        if raw is not None:
+            raw.publish(f"{database}.raw_data")
+            publish_staging(self.spark, database)
 
     def models(self, raw: DataFrame) -> dict[str, DataFrame]:
         """The staging view over `raw` and the stored models, by name."""
@@ -58,9 +75,9 @@ class Warehouse:
         The fact doesn't keep a row's own entity type, so each row gets every type known for its id.
         """
         fact = self.fact.read()
-        located = with_coordinates(fact, self.dimensions[LOCATION.name].read())
-        hot = hot_keys(fact, ["entity_id"])
-        typed = join_salted(located, self.dimensions[ENTITY.name].read(), ["entity_id"], hot=hot)
+        located = with_coordinates(fact.withColumn("salt", row_salt(fact)), self.dimensions[LOCATION.name].read())
+        hot, types = hot_keys(fact, ["entity_id"]), self.dimensions[ENTITY.name].read()
+        typed = join_salted(located, types, ["entity_id"], hot=hot, salt=F.col("salt")).drop("salt")
         return typed.withColumnsRenamed({"location_lat": "entity_location_lat", "location_lng": "entity_location_lng"})
 
     def row_counts(self, raw: DataFrame) -> DataFrame:
@@ -75,3 +92,24 @@ class Warehouse:
     def test(self, raw: DataFrame) -> bool:
         """Run all declared data tests, store their verdicts, and tell whether all passed."""
         return run_tests({"raw_data": raw, **self.models(raw)}, self.test_results)
+
+
+def describe_database(spark: SparkSession, database: str) -> DataFrame:
+    """Each column of a database's tables and views with its type and counts, found by their names alone."""
+    profiles = []
+    for relation in spark.catalog.listTables(database):
+        if not relation.isTemporary:
+            rows = spark.table(f"{database}.{relation.name}").drop("batch", "run_no")
+            columns = [
+                F.struct(
+                    F.lit(relation.name).alias("relation"),
+                    F.lit(name).alias("column_name"),
+                    F.lit("view" if relation.tableType == "VIEW" else "table").alias("kind"),
+                    F.lit(data_type).alias("data_type"),
+                    F.count("*").alias("row_count"),
+                    F.count_if(F.isnull(name)).alias("null_count"),
+                )
+                for name, data_type in rows.dtypes
+            ]
+            profiles.append(rows.agg(F.array(*columns).alias("columns")))
+    return reduce(DataFrame.union, profiles).select(F.inline("columns"))

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Of a JSON object's repeated keys the last counts. The JSON parser turns this on in other sessions too.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

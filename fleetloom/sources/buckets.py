@@ -2,16 +2,14 @@
 
 A bucket is either a folder of files or a snapshot held in two tables. Both offer:
 
-* `listing()`: `object_key`, `last_modified`, `size_bytes` and `etag` of each object;
-* `copy(selected, lake)`: store each selected row of the listing as one file, byte for byte;
-* `land(selected, lake)`: store them for loading, where a large object may become several files.
-
-The last two replace any earlier copy, skip objects that have vanished since they were listed, and
-return the files written in the form that `Lake.read_lines` takes.
+* `listing()`: `object_key`, `last_modified`, `size_bytes`, `etag` and `stamp` of each object. The tag
+  changes only with the content, and the stamp, which is cheaper to get, at least then;
+* `copy(selected, lake)`: store each selected row of the listing as one file, byte for byte. This replaces
+  any earlier copy, skips objects that have vanished since they were listed, and returns the keys copied.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
 from operator import itemgetter
@@ -55,8 +53,6 @@ class FolderBucket:
     def copy(self, selected: DataFrame, lake: Lake) -> DataFrame:
         return _concatenate(selected.selectExpr("object_key", "0 AS part", "object_key AS file_name"), self.path, lake)
 
-    land = copy
-
 
 class SnapshotBucket:
     """A bucket given as its listing and its lines (`object_key`, `line_no`, `line_text`)."""
@@ -65,17 +61,10 @@ class SnapshotBucket:
         self._objects, self._lines, self._lines_per_part = objects, lines, lines_per_part
 
     def listing(self) -> DataFrame:
-        return self._objects
+        return self._objects.withColumn("stamp", F.col("etag"))
 
     def copy(self, selected: DataFrame, lake: Lake) -> DataFrame:
-        """Sort and encode an object's parts in parallel, so that joining them is a plain byte copy."""
-        parts_folder = scratch_folder(lake.spark, "parts")
-        return _concatenate(self._write_parts(selected, parts_folder), parts_folder, lake)
-
-    def land(self, selected: DataFrame, lake: Lake) -> DataFrame:
-        return self._write_parts(selected, lake.raw_folder)
-
-    def _write_parts(self, selected: DataFrame, folder: str) -> DataFrame:
+        """A large object's parts are sorted and encoded in parallel, so that joining them is a plain byte copy."""
         keys = selected.select("object_key")
         lines = self._lines.join(keys, "object_key", "left_semi").select(
             "object_key",
@@ -83,12 +72,18 @@ class SnapshotBucket:
             "line_no",
             F.concat("line_text", F.lit("\n")).cast("binary").alias("content"),
         )
+        large = materialize(lines.where("part != 0").selectExpr("object_key", "true AS has_parts").distinct())
         # Every object gets one row without content, so that an empty one is written too.
-        openings = keys.selectExpr("object_key", "0L", "0L", "X''")
-        ordered = spread(lines.union(openings), "object_key", "part", min_tasks=self._lines.rdd.getNumPartitions())
+        contents = lines.union(keys.selectExpr("object_key", "0L", "0L", "X''")).join(large, "object_key", "left")
+        ordered = spread(contents, "object_key", "part", min_tasks=self._lines.rdd.getNumPartitions())
         ordered = ordered.sortWithinPartitions("object_key", "part", "line_no").drop("line_no")
-        schema = "object_key string, part long, file_name string"
-        return materialize(ordered.mapInArrow(partial(_write_lines, folder=folder), schema))
+
+        parts_folder = scratch_folder(lake.spark, "parts")
+        write = partial(_write_lines, folder=lake.raw_folder, name_of=lake.file_name, parts_folder=parts_folder)
+        written = materialize(ordered.mapInArrow(write, "object_key string, part long, file_name string"))
+        if not large.isEmpty():
+            _concatenate(written.join(large, "object_key", "left_semi"), parts_folder, lake)
+        return written.where("part = 0").select("object_key")
 
 
 Bucket = FolderBucket | SnapshotBucket
@@ -96,31 +91,37 @@ Bucket = FolderBucket | SnapshotBucket
 
 def _concatenate(parts: DataFrame, source_folder: str, lake: Lake) -> DataFrame:
     ordered = spread(parts, "object_key").sortWithinPartitions("object_key", "part")
-    transfer = partial(_transfer, source_folder=source_folder, target_folder=lake.raw_folder)
+    transfer = partial(_transfer, source_folder=source_folder, folder=lake.raw_folder, name_of=lake.file_name)
     return materialize(ordered.mapInArrow(transfer, "object_key string"))
 
 
-def _transfer(batches: Iterator[pa.RecordBatch], source_folder: str, target_folder: str) -> Iterator[pa.RecordBatch]:
-    source, target = ObjectStore(source_folder), ObjectStore(target_folder)
+def _transfer(
+    batches: Iterator[pa.RecordBatch], source_folder: str, folder: str, name_of: Callable[[str], str]
+) -> Iterator[pa.RecordBatch]:
+    source, target = ObjectStore(source_folder), ObjectStore(folder)
     rows = (row for batch in batches for row in batch.to_pylist())
     for key, parts in itertools.groupby(rows, itemgetter("object_key")):
         names = [part["file_name"] for part in parts]
-        if None not in source.modified_millis(names):
-            target.write(file_name(key), (chunk for name in names for chunk in source.chunks(name)))
+        if None not in source.sizes(names):
+            target.write(name_of(key), (chunk for name in names for chunk in source.chunks(name)))
             yield pa.record_batch({"object_key": [key]})
 
 
-def _write_lines(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    store = ObjectStore(folder)
-    for (key, part), chunks in itertools.groupby(_chunks_by_part(batches), itemgetter(0, 1)):
-        store.write(file_name(key, part), (content for _, _, content in chunks))
-        yield pa.record_batch({"object_key": [key], "part": [part], "file_name": [file_name(key, part)]})
+def _write_lines(
+    batches: Iterator[pa.RecordBatch], folder: str, name_of: Callable[[str], str], parts_folder: str
+) -> Iterator[pa.RecordBatch]:
+    wholes, parts = ObjectStore(folder), ObjectStore(parts_folder)
+    for (key, part, has_parts), chunks in itertools.groupby(_chunks_by_part(batches), itemgetter(0, 1, 2)):
+        store, name = (parts, f"{part}/{file_name(key)}") if has_parts else (wholes, name_of(key))
+        store.write(name, (content for *_, content in chunks))
+        yield pa.record_batch({"object_key": [key], "part": [part], "file_name": [name]})
 
 
-def _chunks_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+def _chunks_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bool | None, bytes]]:
     """Each stretch of a batch that belongs to one part of one object, with its bytes."""
     for batch in batches:
         keys, parts = batch["object_key"], batch["part"]
         ends = np.union1d(pc.run_end_encode(keys).run_ends, pc.run_end_encode(parts).run_ends)
         for start, end in itertools.pairwise([0, *ends.tolist()]):
-            yield keys[start].as_py(), parts[start].as_py(), b"".join(batch["content"][start:end].to_pylist())
+            content = b"".join(batch["content"][start:end].to_pylist())
+            yield keys[start].as_py(), parts[start].as_py(), batch["has_parts"][start].as_py(), content

@@ -1,6 +1,7 @@
 """Small file-system chores, on any storage that the session's Hadoop configuration can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,22 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
 
+    def names(self, name: str = ".") -> list[str]:
+        """What lies directly in a folder, in order."""
+        found = self._fs.listStatus(self._child(name)) if self.exists(name) else []
+        return sorted(status.getPath().getName() for status in found)
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that no reader sees half of."""
+        unfinished = f"{name}.{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._child(unfinished))) as stream:
+            stream.write(text.encode())
+        self.rename(unfinished, name)
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -41,14 +58,26 @@ class Folder:
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder that this run has created, and so may remove. If the path is already taken, it is left alone."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._is_own = not self.exists()
+        self.create()
+
+    def remove(self) -> None:
+        if self._is_own:
+            self._fs.delete(self._root, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder with a random name inside `parent`, which is removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-        self.create()
         self._fs.deleteOnExit(self._root)
 
     def remove(self) -> None:
-        self._fs.delete(self._root, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._root)

@@ -1,8 +1,7 @@
 """The lake: a folder that keeps a copy of each event file under `raw/` and the file's key."""
 
 import hashlib
-import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pandas as pd
@@ -10,34 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.sources.folders import Folder
-from fleetloom.sources.objects import ObjectStore, file_name, key_of_file, list_files, scanned_file_name, spread
-from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import no_rows
+from fleetloom.sources.objects import RANGE_BYTES, ObjectStore, file_name, key_of_file, list_files, read_lines, spread
 
 RAW_PREFIX = "raw/"
 EVENTS_PREFIX = "raw/data/"
 
-# Up to this many files are named to the reader one by one. More are picked out of a folder scan.
-MAX_NAMED_FILES = 1_000
-
-LINE_SCHEMA = "line_text string"
-# Only a line feed ends a line. By default a carriage return inside one would split it as well.
-LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
 
 class Lake:
-    """The lake at `path`. If its storage keeps an `inventory` of versions, that saves listing the folder."""
+    """The lake at `path`. If its storage keeps an `inventory` of versions, that saves listing the folder.
+
+    In a lake that is `watched` by a stream, names that Spark's listing would overlook are escaped.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, inventory: DataFrame | None = None):
-        self.spark, self._inventory = spark, inventory
+    def __init__(self, spark: SparkSession, path: str, inventory: DataFrame | None = None, watched: bool = False):
+        self.spark, self._inventory, self._watched = spark, inventory, watched
         self.folder = Folder(spark, path)
         self.raw_folder = Folder(spark, f"{self.folder.path}/{RAW_PREFIX}").path
+        self.file_name = partial(file_name, listable=watched)
 
     def inventory(self) -> DataFrame:
         """`lake_key`, `version_id`, `updated_at`, `size_bytes` and `etag` of each stored version."""
         if self._inventory is not None:
             return self._inventory
-        files = list_files(self.spark, self.folder.path).withColumn("lake_key", key_of_file(F.col("file_name")))
+        Folder(self.spark, self.raw_folder).create()
+        lake_key = F.concat(F.lit(RAW_PREFIX), key_of_file(F.col("file_name"), self._watched))
+        files = list_files(self.spark, self.raw_folder).withColumn("lake_key", lake_key)
         return files.selectExpr("lake_key", "1L AS version_id", "last_modified AS updated_at", "size_bytes", "etag")
 
     def has_events(self) -> bool:
@@ -45,41 +41,21 @@ class Lake:
             return self.folder.has_files(EVENTS_PREFIX)
         return not self._inventory.where(F.col("lake_key").startswith(EVENTS_PREFIX)).isEmpty()
 
-    def files_of(self, keys: DataFrame) -> DataFrame:
-        """The files that hold each `object_key`, for `read_lines`. An inventory promises one file per key."""
-        if self._inventory is not None:
-            return keys
-        files = list_files(self.spark, self.raw_folder).withColumn("object_key", key_of_file(F.col("file_name")))
-        return files.join(keys, "object_key", "left_semi").select("file_name")
-
-    def read_lines(self, files: DataFrame, max_named: int = MAX_NAMED_FILES) -> DataFrame:
-        """`object_key` and `line_text` of each line in `files`, skipping those that have vanished.
-
-        A file is named by its `file_name` below `raw/`, or by its `object_key` if it holds a whole object.
-        """
-        look_up = partial(_existing, folder=self.raw_folder)
-        present = materialize(files.mapInPandas(look_up, "file_name string, modified_millis long"))
-        extent = present.selectExpr("count(*)", "min(modified_millis)", "min(file_name)", "max(file_name)")
-        count, oldest, *outermost = extent.first()
-        if count == 0:
-            return no_rows(self.spark, f"object_key string, {LINE_SCHEMA}")
-
-        reader, name = self.spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS), scanned_file_name(self.raw_folder)
-        if count <= max_named:
-            paths = [f"{self.raw_folder}/{row.file_name}" for row in present.collect()]
-            lines = reader.text(paths).withColumn("file_name", name)
-        else:
-            # Older files are left out when the scan is planned. Some stores keep whole seconds only.
-            recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest - 1000))
-            shared_folder = posixpath.dirname(posixpath.commonprefix(outermost))
-            scanned = reader.text(f"{self.raw_folder}/{shared_folder}").where(recent).withColumn("file_name", name)
-            lines = scanned.join(present, "file_name", "left_semi")
-        return lines.select(key_of_file(F.col("file_name")).alias("object_key"), "line_text")
+    def read_lines(self, keys: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+        """`object_key` and `line_text` of each line in the copy of each `object_key`. No other file is listed."""
+        name_of = self.file_name
+
+        @F.pandas_udf("string")
+        def names(object_keys: pd.Series) -> pd.Series:
+            return object_keys.map(name_of)
+
+        files = keys.select(names("object_key").alias("file_name"))
+        return read_lines(files, self.raw_folder, self._watched, range_bytes)
 
     def describe(self, files: DataFrame) -> DataFrame:
         """Read back the copy of each `object_key`, and give its `lake_key`, line count and MD5."""
-        schema = "lake_key string, line_count long, content_md5 string"
-        return spread(files, "object_key").mapInPandas(partial(_describe, folder=self.raw_folder), schema)
+        describe = partial(_describe, folder=self.raw_folder, name_of=self.file_name)
+        return spread(files, "object_key").mapInPandas(describe, "lake_key string, line_count long, content_md5 string")
 
 
 def current_versions(inventory: DataFrame) -> DataFrame:
@@ -92,19 +68,12 @@ def current_versions(inventory: DataFrame) -> DataFrame:
     )
 
 
-def _existing(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
-    store = ObjectStore(folder)
-    for batch in batches:
-        names = list(batch.file_name if "file_name" in batch else map(file_name, batch.object_key))
-        yield pd.DataFrame({"file_name": names, "modified_millis": store.modified_millis(names)}, dtype=object).dropna()
-
-
-def _describe(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
+def _describe(batches: Iterator[pd.DataFrame], folder: str, name_of: Callable[[str], str]) -> Iterator[pd.DataFrame]:
     store = ObjectStore(folder)
 
     def measure(key: str) -> tuple[str, int, str]:
         digest, line_count = hashlib.md5(usedforsecurity=False), 0
-        for chunk in store.chunks(file_name(key)):
+        for chunk in store.chunks(name_of(key)):
             digest.update(chunk)
             line_count += chunk.count(b"\n")
         return RAW_PREFIX + key, line_count, digest.hexdigest()

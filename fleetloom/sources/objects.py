@@ -1,5 +1,7 @@
 """Stored objects: their file names, their listing, and streaming access to their bytes from a task."""
 
+import hashlib
+import io
 import posixpath
 import re
 import uuid
@@ -7,44 +9,55 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from urllib.parse import quote
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.session import shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
+RANGE_BYTES = 64 << 20
 _CHUNK_BYTES = 8 << 20
-
-# What an object key may hold but a file name may not.
-_UNSAFE = re.compile(
-    r"""
-    [%:*?\[\]{}\\]          # Hadoop reads these as patterns or schemes
-    | [^\x20-\x7e]          # a JVM in the POSIX locale can only open local files with ASCII names
-    | (?:^|(?<=/))[._/]     # a first character that hides a file or leaves the folder
-    | /\Z                   # a slash that makes an empty name
-    | (?<=json)/            # a slash that makes a folder of what may also be an event file
-    """,
-    re.VERBOSE,
-)
-_PART_PREFIX = "%part-{}%"
+_LINE_BUFFER_BYTES = 64 << 10
+
+# What an object key may hold but the name of a file may not.
+_UNSTORABLE = r"""
+    (?:^|(?<=/))(?:/|\.(?=\.?(?:/|\Z)))  # an empty name, or "." or ".."
+    | /\Z                                # a slash that makes an empty name
+    | (?<=json)/                         # a slash that makes a folder of what may also be an event file
+    | \x00
+    | %(?=2E|2F|00|25|/%-)               # what would be taken for one of these escapes
+"""
+# What a file may be called, but not if Spark's own listing is to find it.
+_UNLISTABLE = r"""
+    | [%:*?\[\]{}\\]                     # Hadoop reads these as patterns or schemes
+    | [^\x20-\x7e]                       # a JVM in the POSIX locale only sees local files with ASCII names
+    | (?:^|(?<=/))[._]                   # a first character that hides a file
+"""
 # A name that is too long for a file system continues in a subfolder, with its extension left whole.
-_OVERLONG = re.compile(r"[^/]{220}(?=[^/]{8})")
+_OVERLONG = re.compile(rb"[^/]{256,}")
+_NAME_PIECE = re.compile(rb"[^/]{220}[\x80-\xbf]*+(?=[^/]{8})")
 _CONTINUATION = "%/%-"
 
 
-def file_name(key: str, part: int = 0) -> str:
-    """Where an object is stored below its folder: the key itself, with unsafe characters escaped."""
-    escaped = _UNSAFE.sub(lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), key)
-    folder, name = posixpath.split(_OVERLONG.sub(lambda found: found[0] + _CONTINUATION, escaped))
-    return posixpath.join(folder, _PART_PREFIX.format(part) + name if part else name)
+def file_name(key: str, listable: bool = False) -> str:
+    """Where an object is stored below its folder: the key itself, unless no file can have that name.
+
+    If it has to be `listable` by a stream, everything that Spark would overlook is escaped as well.
+    """
+    unsafe = re.compile(_UNSTORABLE + _UNLISTABLE * listable, re.VERBOSE)
+    escaped = unsafe.sub(lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), key)
+    continued = rb"\g<0>" + _CONTINUATION.encode()
+    return _OVERLONG.sub(lambda name: _NAME_PIECE.sub(continued, name[0]), escaped.encode()).decode()
 
 
-def key_of_file(name: Column) -> Column:
+def key_of_file(name: Column, listable: bool = False) -> Column:
     """The inverse of `file_name`."""
-    whole = F.regexp_replace(name, _PART_PREFIX.format(r"-?\d+"), "")
-    return _unescape(F.replace(whole, F.lit(_CONTINUATION)))
+    whole = F.replace(name, F.lit(_CONTINUATION))
+    return _unescape(whole if listable else F.regexp_replace(whole, "%(?!2E|2F|00|25)", "%25"))
 
 
 def scanned_file_name(folder: str) -> Column:
@@ -59,11 +72,14 @@ def spread(rows: DataFrame, *file_key: str, min_tasks: int = 1) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str, folders_per_task: int = 100) -> DataFrame:
-    """`file_name`, `last_modified`, `size_bytes` and `etag` of each file below `folder`.
+    """`file_name`, `last_modified`, `size_bytes`, `stamp` and `etag` of each file below `folder`.
 
     A task descends into a limited number of subfolders, and the next pass deals the others out to
     all executors. Unlike Spark's own listing, this includes empty and hidden files, and the result
     stays distributed.
+
+    The `etag` is the MD5 of the content, which is read only for the rows whose tag is used. The `stamp`
+    costs nothing and changes whenever the file is written or touched, so it tells which tags to look at.
     """
     schema = "name string, is_file boolean, modified_micros long, size_bytes long"
     subfolders, passes = spark.range(1, numPartitions=1).selectExpr("'' AS name"), []
@@ -71,15 +87,51 @@ def list_files(spark: SparkSession, folder: str, folders_per_task: int = 100) ->
     while not passes or not passes[-1].where("NOT is_file").isEmpty():
         passes.append(materialize(subfolders.mapInArrow(descend, schema)))
         subfolders = spread(passes[-1].where("NOT is_file").select("name"), "name")
-    files = reduce(DataFrame.union, passes).where("is_file")
-    return files.selectExpr(
-        "name AS file_name",
-        "timestamp_micros(modified_micros) AS last_modified",
+
+    @F.pandas_udf("string")
+    def content_tag(names: pd.Series) -> pd.Series:
+        return names.map(ObjectStore(folder).md5)
+
+    return spread(reduce(DataFrame.union, passes).where("is_file"), "name").select(
+        F.col("name").alias("file_name"),
+        F.timestamp_micros("modified_micros").alias("last_modified"),
         "size_bytes",
-        "concat(size_bytes, '@', modified_micros) AS etag",
+        F.concat_ws("@", "size_bytes", "modified_micros").alias("stamp"),
+        content_tag("name").alias("etag"),
     )
 
 
+def read_lines(files: DataFrame, folder: str, listable: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """`object_key` and `line_text` of each line of each `file_name` below `folder`, skipping files that have vanished.
+
+    The executors read just these files, large ones in ranges. Only a line feed ends a line. Unlike Spark's
+    text reader, this takes every byte as it is, wherever a line stands and whatever its file is called.
+    """
+    schema = "file_name string, start long"
+    ranges = files.select("file_name").mapInArrow(partial(_ranges, folder=folder, size=range_bytes), schema)
+    dealt = spread(ranges, "file_name", "start", min_tasks=shuffle_partitions(files.sparkSession))
+    lines = dealt.mapInArrow(partial(_lines, folder=folder, size=range_bytes), "file_name string, lines array<binary>")
+    keyed = lines.withColumn("object_key", key_of_file(F.col("file_name"), listable))
+    return keyed.select("object_key", F.explode(F.col("lines").cast("array<string>")).alias("line_text"))
+
+
+def _ranges(batches: Iterator[pa.RecordBatch], folder: str, size: int) -> Iterator[pa.RecordBatch]:
+    store = ObjectStore(folder)
+    for batch in batches:
+        names = batch["file_name"].to_pylist()
+        starts = [range(0, length or 0, size) for length in store.sizes(names)]
+        if ranges := [{"file_name": name, "start": start} for name, own in zip(names, starts) for start in own]:
+            yield pa.RecordBatch.from_pylist(ranges)
+
+
+def _lines(batches: Iterator[pa.RecordBatch], folder: str, size: int) -> Iterator[pa.RecordBatch]:
+    store = ObjectStore(folder)
+    for batch in batches:
+        for name, start in zip(batch["file_name"].to_pylist(), batch["start"].to_pylist()):
+            for lines in store.lines(name, start, start + size):
+                yield pa.record_batch({"file_name": [name], "lines": pa.array([lines], pa.list_(pa.binary()))})
+
+
 def _list(batches: Iterator[pa.RecordBatch], folder: str, budget: int) -> Iterator[pa.RecordBatch]:
     """The files in the given subfolders and in up to `budget` deeper ones, and the subfolders left unopened."""
     store = ObjectStore(folder)
@@ -121,10 +173,31 @@ class ObjectStore:
         }
         return pa.record_batch(columns)
 
-    def modified_millis(self, names: list[str]) -> list[int | None]:
-        """When each file was last written, or None for one that doesn't exist."""
+    def sizes(self, names: list[str]) -> list[int | None]:
+        """The length of each file, or None for one that doesn't exist."""
         infos = self._fs.get_file_info([f"{self._root}/{name}" for name in names])
-        return [info.mtime_ns // 1_000_000 if info.is_file else None for info in infos]
+        return [info.size if info.is_file else None for info in infos]
+
+    def md5(self, name: str) -> str | None:
+        """The digest of a file's content, or None if it has vanished."""
+        digest = hashlib.md5(usedforsecurity=False)
+        try:
+            for chunk in self.chunks(name):
+                digest.update(chunk)
+        except FileNotFoundError:
+            return None
+        return digest.hexdigest()
+
+    def lines(self, name: str, start: int, end: int) -> Iterator[list[bytes]]:
+        """The lines that begin from byte `start` up to `end`, some megabytes at a time and without their line feeds."""
+        with io.BufferedReader(self._fs.open_input_file(f"{self._root}/{name}"), _LINE_BUFFER_BYTES) as source:
+            if start:
+                source.seek(start - 1)
+                start += len(source.readline()) - 1
+            while start < end and (chunk := source.read(min(_CHUNK_BYTES, end - start))):
+                chunk += b"" if chunk.endswith(b"\n") else source.readline()
+                start += len(chunk)
+                yield chunk.removesuffix(b"\n").split(b"\n")
 
     def chunks(self, name: str) -> Iterator[bytes]:
         with self._fs.open_input_stream(f"{self._root}/{name}", compression=None) as source:

@@ -37,7 +37,7 @@ def materialize(rows: DataFrame, compression: str | None = None, session: SparkS
     """
     spark, scope = session or rows.sparkSession, _scope.get()
     path = f"{scope.path if scope else scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression=compression)
+    (rows.write.option("compression", compression) if compression else rows.write).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,8 +6,11 @@
 * A `DayTable` has one folder per day that can be rewritten by itself, like the keyed fact.
 """
 
+import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,10 +19,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetloom.session import run_together
-from fleetloom.sources.folders import Folder
+from fleetloom.sources import catalog
+from fleetloom.sources.folders import Folder, OwnFolder
 from fleetloom.sources.scratch import materialize
 
+# A table that merges its batches by itself does so when it has this many folders of about one size.
+MERGE_EVERY = 32
+MERGED_FILE_BYTES = 256 << 20
+
 _COMMITTED = "_SUCCESS"
+_MARK_COMMITTED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Spark's listings skip these names, so a stream that follows a table doesn't get its merged rows again.
+_MERGED = "_merged"
+_CATALOG_NAMES = "_catalog_names"
 
 
 class SchemaDriftError(ValueError):
@@ -78,7 +90,43 @@ def _writer(rows: DataFrame, mode: str, partition_column: str | None = None) ->
     if partition_column:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         return _writer(rows.hint("rebalance", partition_column), mode).partitionBy(partition_column)
-    return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.mode(mode).option(_MARK_COMMITTED, "true")
+
+
+class _Journal:
+    """Makes overwriting a table's folder safe: the new rows are written beside the table in full first.
+
+    Until a note says that they are complete, readers get the old rows. From then until the folder has
+    been overwritten they get the journal's, and the next writer finishes what a stopped one began.
+    """
+
+    def __init__(self, spark: SparkSession, table: Folder, overwrite: Callable[[DataFrame, dict], None]):
+        self._spark, self._overwrite = spark, overwrite
+        self._folder = Folder(spark, f"{table.path}.journal")
+
+    def note(self) -> dict | None:
+        """What the journal's rows are about to replace, if anything."""
+        return json.loads(self._folder.read_text("pending")) if self._folder.exists("pending") else None
+
+    def rows(self) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder.path}/rows")
+
+    def prepare(self, rows: DataFrame, **note: str | int | None) -> Callable[[], None]:
+        """Store the new rows, and return the function that makes them take effect. Call `recover` before."""
+        folder = OwnFolder(self._spark, self._folder.path)
+        _writer(rows, "overwrite").parquet(f"{folder.path}/rows")
+
+        def commit() -> None:
+            folder.write_text("pending", json.dumps(note))
+            self.recover()
+            folder.remove()
+
+        return commit
+
+    def recover(self) -> None:
+        if (note := self.note()) is not None:
+            self._overwrite(self.rows(), note)
+            self._folder.rename("pending", f"applied-{uuid.uuid4().hex}")
 
 
 class Table:
@@ -87,9 +135,12 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark, self.schema = spark, schema
         self.folder = Folder(spark, path)
+        self._journal = _Journal(spark, self.folder, lambda rows, _: self._overwrite(rows))
 
     def read(self) -> DataFrame:
         """The stored rows. With a declared schema, a table that was never written reads as empty."""
+        if self._journal.note() is not None:
+            return self._journal.rows()
         if self.schema is None:
             return self.spark.read.parquet(self.folder.path)
         if not self.folder.exists():
@@ -97,13 +148,30 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's content, and return them as stored."""
-        _writer(rows, "overwrite").parquet(self.folder.path)
+        """Make `rows` the table's content, and return them as stored. A failure leaves all old rows or all new ones."""
+        self._journal.recover()
+        if self.folder.exists():
+            self.prepare(rows)()
+        else:
+            self._overwrite(rows)
         return self.spark.read.schema(rows.schema).parquet(self.folder.path)
 
+    def prepare(self, rows: DataFrame) -> Callable[[], None]:
+        """Store `rows` beside the table, and return the function that makes them its content."""
+        self._journal.recover()
+        return self._journal.prepare(rows)
+
     def append(self, rows: DataFrame) -> None:
+        self._journal.recover()
         _writer(rows, "append").parquet(self.folder.path)
 
+    def publish(self, name: str) -> None:
+        """Make the table known to the catalog by `name`."""
+        catalog.register_table(self.spark, name, self.folder.path, self.read().schema)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        _writer(rows, "overwrite").parquet(self.folder.path)
+
 
 class BatchTable:
     """An append-only table with one folder per named batch, divided by `partition_column` if given.
@@ -112,6 +180,11 @@ class BatchTable:
     nothing, and appending an unfinished one starts it over, so a job can be repeated after any
     failure without losing or doubling rows. If it `widens`, the table has the columns of all its
     batches, matched by name.
+
+    Batches can be merged into larger files, in which each row keeps the name of its batch. With
+    `merge_every`, appends see to that, and the number of folders that a read opens grows only with the
+    logarithm of the number of batches. The folders of merged batches are left in place for streams that
+    follow the table, but are no longer read, so the storage's retention rule may expire them.
     """
 
     def __init__(
@@ -122,41 +195,199 @@ class BatchTable:
         partition_column: str | None = None,
         batch_column: str = "batch",
         widens: bool = False,
+        merge_every: int | None = MERGE_EVERY,
     ):
-        self.spark, self.schema, self.widens = spark, schema, widens
+        self.spark, self.schema, self.widens, self.merge_every = spark, schema, widens, merge_every
         self.partition_column, self.batch_column = partition_column, batch_column
         self.folder = Folder(spark, path)
+        self._journal = _Journal(spark, self.folder, self._overwrite)
 
     def batches(self) -> list[str]:
         """Names of the committed batches."""
-        markers = self.folder.glob(f"{self.batch_column}=*/{_COMMITTED}")
-        return [marker.split("/")[0].split("=", 1)[1] for marker in markers]
+        return sorted(batch for held in self.folders().values() for batch in held)
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that a read opens, each with the batches it holds."""
+        note = self._journal.note() or {}
+        if note.get("is_everything"):
+            return {note["folder"]: [str(note["batch"])]}
+        folders = self._merged()
+        covered = {batch for held in folders.values() for batch in held}
+        for name in {*self.folder.names(), note.get("folder", "")}:
+            column, _, batch = name.partition("=")
+            if column == self.batch_column and batch not in covered:
+                if note["is_committed"] if name == note.get("folder") else self.folder.exists(f"{name}/{_COMMITTED}"):
+                    folders[name] = [batch]
+        return folders
+
+    def unmerged(self) -> list[str]:
+        """The committed batches that are still read from their own folders."""
+        return sorted(held[0] for folder, held in self.folders().items() if not folder.startswith(_MERGED))
 
     def has(self, batch: str | int) -> bool:
-        return self.folder.exists(f"{self.batch_column}={batch}/{_COMMITTED}")
-
-    def path_of(self, batch: str | int) -> str:
-        return f"{self.folder.path}/{self.batch_column}={batch}"
+        return str(batch) in self.batches()
 
     def read(self, batches: Sequence[str | int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all committed ones."""
         return self.read_with_batch(batches).drop(self.batch_column)
 
-    def read_with_batch(self, batches: Sequence[str | int] | None = None) -> DataFrame:
-        """Like `read`, with a column that names the batch of each row."""
-        paths = [self.path_of(batch) for batch in (self.batches() if batches is None else batches)]
-        reader = self.spark.read.option("basePath", self.folder.path)
-        if self.schema is not None:
-            schema = f"{self.schema}, {self.batch_column} string"
-            return reader.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-        if not paths:
+    def read_with_batch(self, batches: Sequence[str | int] | None = None, *of_file: Column) -> DataFrame:
+        """Like `read`, with a column that names the batch of each row, and any columns `of_file` from `_metadata`."""
+        folders, note = self.folders(), self._journal.note() or {}
+        wanted = {batch for held in folders.values() for batch in held} if batches is None else set(map(str, batches))
+        folders = {folder: held for folder, held in folders.items() if not wanted.isdisjoint(held)}
+        in_place = sorted(folder for folder in folders if folder != note.get("folder"))
+        scans = [
+            self._scan([folder for folder in in_place if not folder.startswith(_MERGED)], ".", self.batch_column),
+            self._scan([folder for folder in in_place if folder.startswith(_MERGED)], _MERGED, "origin_batch"),
+        ]
+        if note.get("folder") in folders:
+            named = {} if note["batch"] is None else {self.batch_column: F.lit(note["batch"])}
+            scans.append(self._journal.rows().withColumns(named))
+        parts = [scan.select("*", *of_file).withColumnRenamed("origin_batch", self.batch_column) for scan in scans if scan]
+        if not parts and self.schema is None:
             raise FileNotFoundError(f"no batch is stored in {self.folder.path}")
-        return reader.option("mergeSchema", self.widens).parquet(*paths)
+        if not parts:
+            return no_rows(self.spark, f"{self.schema}, {self.batch_column} string")
+        rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=self.widens), parts)
+        unwanted = [batch for held in folders.values() for batch in held if batch not in wanted]
+        return rows.where(~F.col(self.batch_column).cast("string").isin(unwanted)) if unwanted else rows
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
+        self._journal.recover()
         if not self.has(batch):
             writer = _writer(rows, "overwrite", self.partition_column)
-            writer.option("partitionOverwriteMode", "static").parquet(self.path_of(batch))
+            writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder.path}/{self._name(batch)}")
+        if self.merge_every:
+            self._merge_equals()
+        self._update_catalog()
+
+    def create_from(self, rows: DataFrame) -> None:
+        """Fill a new, undivided table in one job from rows that name their batch."""
+        rows.hint("rebalance", self.batch_column).write.partitionBy(self.batch_column).parquet(self.folder.path)
+        for name in self.folder.names():
+            if name.startswith(self._name("")):
+                self.folder.mark(f"{name}/{_COMMITTED}")
+
+    def prepare(self, rows: DataFrame, batch: str | int) -> Callable[[], None]:
+        """Store `rows` beside an undivided table, and return the function that makes them its only batch."""
+        self._journal.recover()
+        return self._journal.prepare(rows, folder=self._name(batch), batch=batch, is_everything=True)
+
+    def merge(self, groups: Sequence[Sequence[str]], file_bytes: int = MERGED_FILE_BYTES) -> None:
+        """Copy each group of batches into one folder of few files. A group must hold whole merged folders.
+
+        All groups take effect at once, when the new list of merged folders is stored.
+        """
+        self._journal.recover()
+        generation = max(self._generations(), default=0) + 1
+        group_of = {batch: number for number, group in enumerate(groups) for batch in group}
+        of_file = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+        group = _look_up(group_of, F.col(self.batch_column)).alias("merged_group")
+        files = self.read_with_batch(list(group_of), *of_file).select(group, "file_path", "file_size").distinct()
+        sizes = dict(files.groupBy("merged_group").sum("file_size").collect())
+
+        rows = self.read_with_batch(list(group_of)).select("*", group)
+        file_count = _look_up({number: max(size // file_bytes, 1) for number, size in sizes.items()}, rows.merged_group)
+        file_no = F.pmod(F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind)), file_count)
+        divisions = ["merged_group", *filter(None, [self.partition_column])]
+        dealt = rows.repartition(*divisions, file_no).withColumnRenamed(self.batch_column, "origin_batch")
+        target = f"{_MERGED}/generation={generation}"
+        writer = _writer(dealt, "overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*divisions).parquet(f"{self.folder.path}/{target}")
+
+        merged = {folder: held for folder, held in self._merged().items() if held[0] not in group_of}
+        for number, batches in enumerate(groups):
+            self.folder.mark(f"{target}/merged_group={number}/{_COMMITTED}")
+            merged[f"{target}/merged_group={number}"] = list(batches)
+        self.folder.write_text(f"{_MERGED}/{generation}.json", json.dumps(merged))
+        self._update_catalog()
+
+    def erase(self, ids: DataFrame) -> None:
+        """Rewrite each folder of an undivided table that holds one of `ids`, a column of the table, without those rows.
+
+        That includes the folders that are no longer read, or not yet.
+        """
+        self._journal.recover()
+        if not self.folder.exists():
+            return
+        hidden = [f"{self.folder.path}/{_MERGED}/{name}" for name in self.folder.names(_MERGED) if "=" in name]
+        files = self.spark.read.schema(ids.schema).option("recursiveFileLookup", "true").parquet(self.folder.path, *hidden)
+        parent = F.regexp_extract("_metadata.file_path", f"((?:{_MERGED}/[^/]+/)?[^/]+)/[^/]+$", 1).alias("folder")
+        for (folder,) in files.select("*", parent).join(ids, ids.columns, "left_semi").select("folder").distinct().collect():
+            self._journal.prepare(
+                self.spark.read.parquet(f"{self.folder.path}/{folder}").transform(_without, ids),
+                folder=folder,
+                batch=None if folder.startswith(_MERGED) else folder.partition("=")[2],
+                is_committed=self.folder.exists(f"{folder}/{_COMMITTED}"),
+            )()
+        self._update_catalog()
+
+    def publish(self, name: str) -> None:
+        """Make an undivided table known to the catalog by `name`. Later changes show there too."""
+        self.folder.mark(f"{_CATALOG_NAMES}/{name}")
+        self._register(name)
+
+    def _name(self, batch: str | int) -> str:
+        return f"{self.batch_column}={batch}"
+
+    def _generations(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self.folder.names(_MERGED) if name.endswith(".json")]
+
+    def _merged(self) -> dict[str, list[str]]:
+        generations = self._generations()
+        return json.loads(self.folder.read_text(f"{_MERGED}/{max(generations)}.json")) if generations else {}
+
+    def _scan(self, folders: list[str], base: str, batch_column: str) -> DataFrame | None:
+        if not folders:
+            return None
+        reader = self.spark.read.options(basePath=f"{self.folder.path}/{base}", mergeSchema=self.widens)
+        if self.schema is not None:
+            reader = reader.schema(f"{self.schema}, {batch_column} string")
+        return reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders)).drop("generation", "merged_group")
+
+    def _merge_equals(self) -> None:
+        """Merge the folders that hold a like number of batches, once there are `merge_every` of them."""
+        tiers: dict[int, list[list[str]]] = {}
+        for held in self.folders().values():
+            tiers.setdefault(int(math.log(len(held) + 0.5, self.merge_every)), []).append(held)
+        if full := [sorted(sum(tier, [])) for tier in tiers.values() if len(tier) >= self.merge_every]:
+            self.merge(full)
+
+    def _overwrite(self, rows: DataFrame, note: dict) -> None:
+        if note.get("is_everything"):
+            writer = _writer(rows.withColumn(self.batch_column, F.lit(note["batch"])), "overwrite")
+            writer.option("partitionOverwriteMode", "static").partitionBy(self.batch_column).parquet(self.folder.path)
+            if self.folder.exists(note["folder"]):
+                self.folder.mark(f"{note['folder']}/{_COMMITTED}")
+            else:
+                _writer(rows, "overwrite").parquet(f"{self.folder.path}/{note['folder']}")
+        else:
+            writer = _writer(rows, "overwrite").option(_MARK_COMMITTED, note["is_committed"])
+            writer.parquet(f"{self.folder.path}/{note['folder']}")
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        for name in filter(self.spark.catalog.tableExists, self.folder.names(_CATALOG_NAMES)):
+            self._register(name)
+
+    def _register(self, name: str) -> None:
+        catalog.register_table(self.spark, name, self.folder.path, self.read().schema, self.batch_column)
+        partitions = {_partition_name(folder): f"{self.folder.path}/{folder}" for folder in self.folders()}
+        catalog.set_partitions(self.spark, name, self.batch_column, partitions)
+
+
+def _look_up(table: Mapping, key: Column) -> Column:
+    return F.from_json(F.lit(json.dumps(table)), "map<string, long>")[key.cast("string")]
+
+
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(ids, ids.columns, "left_anti").select(*rows.columns)
+
+
+def _partition_name(folder: str) -> str:
+    """A batch's own name, or one such as "merged-3-0" for a merged folder."""
+    return "-".join(part.rpartition("=")[2].lstrip("_") for part in folder.split("/"))
 
 
 class KeyedTable:
@@ -182,19 +413,20 @@ class KeyedTable:
     ):
         self.spark, self.fold_every = spark, fold_every
         self._keys = [*keys, partition_column] if partition_column else list(keys)
-        self._added = BatchTable(spark, f"{path}/added", schema, partition_column)
-        self._retired = BatchTable(spark, f"{path}/retired", schema)
+        merge_every = None if fold_every else MERGE_EVERY
+        self._added = BatchTable(spark, f"{path}/added", schema, partition_column, merge_every=merge_every)
+        self._retired = BatchTable(spark, f"{path}/retired", schema, merge_every=merge_every)
 
     def has(self, batch: int) -> bool:
         return self._added.has(batch) and self._retired.has(batch)
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on them reaches the scan."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. A filter on them reaches the scan, and `narrow` picks rows by key before any shuffle."""
         committed = sorted(map(int, set(self._added.batches()) & set(self._retired.batches())))
         first = max(filter(self._folds, committed), default=0)
         batches = [batch for batch in committed if batch >= first]
-        added = self._added.read_with_batch(batches).alias("added")
-        retired = self._retired.read_with_batch(batches[1:]).alias("retired")
+        added = narrow(self._added.read_with_batch(batches)).alias("added")
+        retired = narrow(self._retired.read_with_batch(batches[1:])).alias("retired")
         hides = [F.col(f"added.{key}") == F.col(f"retired.{key}") for key in self._keys]
         hides.append(F.expr("bigint(added.batch) < bigint(retired.batch)"))
         return added.join(retired, hides, "left_anti").drop("batch")
@@ -241,7 +473,7 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the content of the days they belong to. No other day's files are touched."""
-        self._pending.replace(rows)
+        _writer(rows, "overwrite").parquet(self._pending.folder.path)
         self._journal.mark(f"{uuid.uuid4().hex}.pending")
         self.recover()
 

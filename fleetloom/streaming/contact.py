@@ -1,15 +1,18 @@
 """When vehicles were in contact, and alerts for the registered ones that fell silent."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import DAY, SECOND, micros_between, time_bucket, utc_week
+from fleetloom.operators.joins import broadcast_if_small, sieve
 from fleetloom.operators.timeline import Timeline
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import BatchTable, KeyedTable
+from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
 from fleetloom.streaming.job import StreamJob
-from fleetloom.tracks.positions import VEHICLE, vehicle_events, vehicle_rows
+from fleetloom.tracks.positions import VEHICLE, vehicle_events
 from fleetloom.warehouse.staging import stage
 
 # However many events a vehicle sends, this timeline sees at most one row of it per gap of a few minutes.
@@ -20,6 +23,10 @@ _SESSION_SCHEMA = (
 )
 _ALERT_SCHEMA = "organization_id string, vehicle_id string, silent_from timestamp, resumed_at timestamp, week date"
 
+_WEEK = 7 * DAY
+# The few sessions that last over a week are stored under this week, which every batch reads.
+_ALWAYS_READ = date(9999, 12, 27)
+
 # A register or deregister event as one number that is odd for a register. The greatest is the latest,
 # and at one instant it is the register.
 _REGISTRATION = "2 * unix_micros(updated_at) + CASE event_type WHEN 'register' THEN 1 WHEN 'deregister' THEN 0 END"
@@ -30,7 +37,7 @@ class ReportingSessions(StreamJob):
 
     A batch's own sessions are merged with the stored ones around them, so a late event can extend
     a session or join two. Earlier events are never read again. Sessions are stored by the week
-    they end in.
+    they end in, so a batch opens only the weeks that it has events in and those next to them.
     """
 
     def __init__(self, spark: SparkSession, home: str, gap_seconds: int = 300):
@@ -58,15 +65,19 @@ class ReportingSessions(StreamJob):
     def _merge(self, sessions: DataFrame) -> DataFrame:
         measures = {"event_count": (F.sum, "event_count"), "registration": (F.max, "registration")}
         merged = _BY_START.merge_intervals(sessions, "last_at", self.gap, measures)
-        return merged.withColumn("week", utc_week("last_at"))
+        is_long = micros_between("first_at", "last_at") > _WEEK
+        return merged.withColumn("week", F.when(is_long, _ALWAYS_READ).otherwise(utc_week("last_at")))
 
     def _stored_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored sessions within a gap of the time that each vehicle's new sessions span."""
-        spans = arrived.groupBy(*VEHICLE).agg(F.min("first_at").alias("low"), F.max("last_at").alias("high"))
-        first_day = arrived.agg(F.min(time_bucket("first_at", DAY, shift=-self.gap))).first()[0]
-        stored = self.table.read().where(F.unix_date("week") + 7 > first_day)
-        is_near = (micros_between("last_at", "low") <= self.gap) & (micros_between("high", "first_at") <= self.gap)
-        return stored.join(spans, list(VEHICLE)).where(is_near).select(*stored.columns)
+        """The stored sessions of the arrived ones' vehicles, in the weeks where one within a gap of those may end."""
+        first, last = (
+            F.trunc(F.date_from_unix_date(time_bucket(at, DAY, shift).cast("int")), "week")
+            for at, shift in (("first_at", -self.gap), ("last_at", self.gap + _WEEK))
+        )
+        weeks = F.array_append(F.sequence(first, last, F.expr("INTERVAL 7 DAYS")), _ALWAYS_READ)
+        near = arrived.select(*VEHICLE, F.explode(weeks).alias("week"))
+        stored = self.table.read(lambda rows: sieve(rows, near, near.columns))
+        return materialize(stored.where(same_partitions(near, "week")))
 
 
 class SilenceAlerts(StreamJob):
@@ -89,15 +100,35 @@ class SilenceAlerts(StreamJob):
         _, (before, now) = run_together(
             self.spark, lambda: self._sessions.apply(batch, batch_id), lambda: self._advance_clock(batch, batch_id)
         )
-        sessions = self._sessions.table.read()
-        not_yet_due = sessions.where(F.unix_micros("last_at") + self._sessions.gap >= before).select(*VEHICLE)
-        vehicles = materialize(vehicle_rows(stage(batch)).select(*VEHICLE).union(not_yet_due).distinct())
-        alerts = self._alerts(sessions.join(vehicles, list(VEHICLE), "left_semi"), now)
-        self.table.revise(self.table.read().join(vehicles, list(VEHICLE), "left_semi"), alerts, batch_id)
+        changes = materialize(self._changes(batch, before))
+        sessions = materialize(self._sessions_since(changes))
+        since = sessions.groupBy(*VEHICLE).agg(F.expr("max(if(is_earlier, last_at, NULL)) AS since"))
+        stored = self.table.read(lambda rows: sieve(rows, changes, VEHICLE))
+        revised = stored.join(broadcast_if_small(since), list(VEHICLE)).where("since IS NULL OR silent_from >= since")
+        self.table.revise(revised.drop("since"), self._alerts(sessions, now), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("week")
 
+    def _changes(self, batch: DataFrame, before: int | None) -> DataFrame:
+        """From when on each vehicle's alerts may change: it has new events, or a silence that was not yet due."""
+        changed = vehicle_events(stage(batch)).select(*VEHICLE, "updated_at")
+        if before is not None:
+            not_due_from = before - self._sessions.gap
+            recent = self._sessions.table.read().where(F.unix_date("week") + 7 > not_due_from // DAY)
+            changed = changed.union(recent.where(F.unix_micros("last_at") >= not_due_from).select(*VEHICLE, "last_at"))
+        return changed.groupBy(*VEHICLE).agg(F.min("updated_at").alias("changed_from"))
+
+    def _sessions_since(self, changes: DataFrame) -> DataFrame:
+        """The sessions from each vehicle's first change on. All earlier ones fold into one before they are shuffled."""
+        stored = self._sessions.table.read(lambda rows: sieve(rows, changes, VEHICLE))
+        return (
+            stored.join(broadcast_if_small(changes), list(VEHICLE))
+            .withColumn("is_earlier", F.expr("last_at < changed_from"))
+            .groupBy(*VEHICLE, "is_earlier", F.expr("if(is_earlier, NULL, first_at) AS session"))
+            .agg(*(F.max(column).alias(column) for column in ("first_at", "last_at", "registration")))
+        )
+
     def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
         """The newest load time before this batch and after it, in microseconds since the epoch."""
         earlier = self._clock.read([batch_id - 1] if batch_id else []).selectExpr("now AS before", "now")
@@ -110,5 +141,5 @@ class SilenceAlerts(StreamJob):
         is_registered = F.expr("(greatest(registration, earlier) & 1) = 1")
         is_silent = F.isnotnull("resumed_at") | (F.unix_micros("last_at") + self._sessions.gap < now)
         return in_context.where(is_registered & is_silent).select(
-            *VEHICLE, F.col("last_at").alias("silent_from"), "resumed_at", "week"
+            *VEHICLE, F.col("last_at").alias("silent_from"), "resumed_at", utc_week("last_at").alias("week")
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import utc_day
+from fleetloom.operators.joins import sieve
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
@@ -25,7 +26,7 @@ class DistinctEvents(StreamJob):
         if self.table.has(batch_id):
             return
         events = stage(batch).withColumn("event_day", utc_day("updated_at"))
-        stored = self.table.read().where(same_partitions(events, "event_day"))
+        stored = sieve(self.table.read().where(same_partitions(events, "event_day")), events, EVENT_KEY)
         # One aggregate drops the repeats within the batch, before the shuffle, and those of stored events.
         both = events.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         distinct = both.groupBy(*events.columns).agg(F.every("is_new").alias("is_new"))
@@ -71,10 +72,10 @@ class CorrectedFact(StreamJob):
     def _winners(self, keyed: DataFrame) -> DataFrame:
         """The batch's best row for each event that is new, or whose stored row it outranks."""
         rank = precedence(latest="loaded_at")
-        stored = self.table.read().where(same_partitions(keyed, "event_day"))
+        events = materialize(one_row_per_event(keyed, latest="loaded_at"))
+        stored = self.table.read(lambda rows: sieve(rows, events, EVENT_KEY)).where(same_partitions(events, "event_day"))
         return (
-            one_row_per_event(keyed, latest="loaded_at")
-            .join(stored.select(*EVENT_KEY, rank.alias("rival")), EVENT_KEY, "left")
+            events.join(stored.select(*EVENT_KEY, rank.alias("rival")), EVENT_KEY, "left")
             .where(F.isnull("rival") | (rank < F.col("rival")))
             .withColumn("is_correction", F.isnotnull("rival"))
             .drop("rival")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetloom.functions.geo import on_globe
 from fleetloom.functions.time import utc_week
+from fleetloom.operators.joins import sieve
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
@@ -83,9 +84,10 @@ class FleetWindows(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         visits = materialize(self._visits(batch))
         in_weeks = same_partitions(visits, "week")
-        seen = self._seen.read(range(batch_id)).where(in_weeks)
+        seen = sieve(self._seen.read(range(batch_id)).where(in_weeks), visits, [*VEHICLE, "window_start"])
         first_visits = visits.join(seen, seen.columns, "left_anti").select(*seen.columns)
-        stored = self.table.read().where(in_weeks).join(visits.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
+        nearby = self.table.read(lambda rows: sieve(rows, visits, _WINDOW[:2])).where(in_weeks)
+        stored = nearby.join(visits.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
         totals = (
             stored.unionByName(visits, allowMissingColumns=True)
             .unionByName(first_visits.withColumn("vehicle_count", F.lit(1)), allowMissingColumns=True)

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetloom.plans.load import RawZone
 from fleetloom.sources.folders import Folder
-from fleetloom.sources.lake import LINE_OPTIONS, LINE_SCHEMA
-from fleetloom.sources.objects import key_of_file, scanned_file_name
+from fleetloom.sources.objects import read_lines, scanned_file_name
 from fleetloom.streaming.job import StreamJob
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class RawIngest(StreamJob):
     """Appends the `.json` files of a watched folder to the raw table, and quarantines corrupt lines.
@@ -23,12 +24,14 @@ class RawIngest(StreamJob):
         self.zone = RawZone(spark, home)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        lines = reader.schema(LINE_SCHEMA).options(**LINE_OPTIONS, pathGlobFilter="*.json").text(inbox)
-        object_key = key_of_file(scanned_file_name(Folder(self.spark, inbox).path))
-        return lines.select(object_key.alias("object_key"), "line_text")
+        """The names of the new files. Their lines are read as in any other load, so that they are judged alike."""
+        self._inbox = Folder(self.spark, inbox).path
+        reader = reader.schema(_FILE_SCHEMA).options(recursiveFileLookup="true", pathGlobFilter="*.json")
+        return reader.format("binaryFile").load(inbox).select(scanned_file_name(self._inbox).alias("file_name"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.zone.append_lines(batch, f"stream-{batch_id:08d}", datetime.now(UTC))
+        lines = read_lines(batch, self._inbox, listable=True)
+        self.zone.append_lines(lines, f"stream-{batch_id:08d}", datetime.now(UTC))
 
     def read(self) -> DataFrame:
         return self.zone.read()

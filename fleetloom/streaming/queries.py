@@ -21,9 +21,9 @@ from fleetloom.streaming.job import StreamJob
 def stream_raw_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The events in the raw table after all source files have arrived in a watched folder."""
     home, lines = scratch_folder(spark, "stream"), read_input(spark, data_dir, "source_lines")
-    lake, objects = Lake(spark, f"{home}/lake"), lines.select("object_key").distinct()
+    lake, objects = Lake(spark, f"{home}/lake", watched=True), lines.select("object_key").distinct()
     Folder(spark, lake.raw_folder).create()
-    files = SnapshotBucket(objects, lines).land(objects, lake)
+    files = SnapshotBucket(objects, lines).copy(objects, lake)
     job = RawIngest(spark, home)
     job.catch_up(lake.raw_folder, math.ceil(files.count() / batches))
     return job.read().select(*EVENT_COLUMNS)

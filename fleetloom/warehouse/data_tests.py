@@ -23,6 +23,9 @@ class NotNull:
     model: str
     column: str
 
+    def failures(self) -> Column:
+        return F.count_if(F.isnull(self.column))
+
 
 @dataclass(frozen=True)
 class Unique:
@@ -45,6 +48,9 @@ class AcceptedValues:
     column: str
     values: tuple[str, ...]
 
+    def failures(self) -> Column:
+        return F.count_distinct(F.when(~F.col(self.column).isin(*self.values), F.col(self.column)))
+
     def violations(self, models: Models) -> DataFrame:
         return _value_counts(models[self.model], self.column).where(~F.col("value").isin(*self.values))
 
@@ -91,20 +97,28 @@ WAREHOUSE_TESTS: tuple[DataTest, ...] = (
 
 
 def verdicts(models: Models, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> DataFrame:
-    """One row per test with its number of failures. A model's not-null tests share one scan."""
-    parts, null_counts = [], defaultdict(list)
+    """One row per test with its number of failures. All tests of a model but those of uniqueness share one scan."""
+    parts, shared, compared = [], defaultdict(list), []
     for test in tests:
-        if isinstance(test, NotNull):
-            null_counts[test.model].append(_verdict(test, F.count_if(F.isnull(test.column))))
-        else:
+        if isinstance(test, Unique):
             parts.append(test.violations(models).agg(F.array(_verdict(test, F.count("*"))).alias("verdicts")))
-    parts += [models[model].agg(F.array(*counts).alias("verdicts")) for model, counts in null_counts.items()]
-    return reduce(DataFrame.union, parts).select(F.inline("verdicts")).withColumn("passed", F.col("failures") == 0)
+        elif isinstance(test, RowCountEqual):
+            own, other = (F.max(F.when(F.col("model") == name, F.col("rows"))) for name in (test.model, test.other))
+            compared.append(_verdict(test, (own != other).cast("long")))
+            shared.update({name: shared[name] for name in (test.model, test.other)})
+        else:
+            shared[test.model].append(_verdict(test, test.failures()))
+    for model, counts in shared.items():
+        summary = F.array(*counts).alias("verdicts"), F.lit(model).alias("model"), F.count("*").alias("rows")
+        parts.append(models[model].agg(*summary))
+    summaries = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    gathered = summaries.agg(F.concat(F.flatten(F.collect_list("verdicts")), F.array(*compared)).alias("verdicts"))
+    return gathered.select(F.inline("verdicts")).withColumn("passed", F.col("failures") == 0)
 
 
 def run_tests(models: Models, results: Table, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> bool:
     """Run every test, store the verdicts, and tell whether all of them passed."""
-    return results.replace(verdicts(models, tests).hint("rebalance")).where("NOT passed").isEmpty()
+    return results.replace(verdicts(models, tests)).where("NOT passed").isEmpty()
 
 
 def _verdict(test: DataTest, failures: Column) -> Column:

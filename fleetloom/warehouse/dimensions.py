@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.keys import location_key
-from fleetloom.operators.joins import join_null_safe
+from fleetloom.operators.joins import join_null_safe, sieve
 from fleetloom.session import run_together
+from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import Table
 
 
@@ -48,7 +49,9 @@ class Dimension:
     def add_members(self, staged: DataFrame, warehouse_dir: str) -> None:
         """Append the members of `staged` that the stored dimension lacks. Safe to repeat."""
         table = self.table(staged.sparkSession, warehouse_dir)
-        table.append(join_null_safe(self.members(staged), table.read().select(*self.key), self.key, "left_anti"))
+        members = materialize(self.members(staged))
+        known = sieve(table.read().select(*self.key), members, self.key)
+        table.append(join_null_safe(members, known, self.key, "left_anti"))
 
 
 ENTITY = Dimension("dim_entity", "entity_id string, entity_type string", ("entity_id", "entity_type"), entities)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.keys import event_key, location_key
 from fleetloom.functions.time import utc_day
-from fleetloom.operators.skew import has_hot_key, hot_keys, join_salted
+from fleetloom.operators.skew import has_hot_key, hot_keys, join_salted, row_salt
 from fleetloom.session import run_together, shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
@@ -57,15 +57,18 @@ def fact_rows(staged: DataFrame, dim_entity: DataFrame, in_time_order: bool = Fa
     """Each staged row with an entity and an organization, once per dimension row of its entity.
 
     With `in_time_order`, the rows are laid out by time, so that the files written from them can be
-    skipped by time.
+    skipped by time. That takes several passes, so the staged rows are stored first and parsed only once.
     """
-    events = with_copies(staged.where(HAS_OWNER), dim_entity).withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    owned = staged.where(HAS_OWNER)
     if in_time_order:
-        # The input partition in the range key spreads the rows of a hot instant. A fixed number of
-        # ranges then keeps adaptive execution from joining them again because they compress so well.
-        ranges = [shuffle_partitions(staged.sparkSession)] if has_hot_key(staged, ["updated_at"]) else []
-        events = events.withColumn("origin", F.spark_partition_id())
-        events = events.repartitionByRange(*ranges, "updated_at", "origin").sortWithinPartitions("updated_at")
+        owned = materialize(owned.drop("entity_type", "entity_location_updated_at"))
+        owned = owned.withColumn("salt", row_salt(owned))
+    events = with_copies(owned, dim_entity).withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    if in_time_order:
+        # The salt in the range key spreads the rows of a hot instant. A fixed number of ranges then
+        # keeps adaptive execution from joining them again because they compress so well.
+        ranges = [shuffle_partitions(staged.sparkSession)] if has_hot_key(owned, ["updated_at"]) else []
+        events = events.repartitionByRange(*ranges, "updated_at", "salt").sortWithinPartitions("updated_at")
     return as_fact(events)
 
 
@@ -88,9 +91,9 @@ def star_join(
     }
     hot_by_join = run_together(staged.sparkSession, *(partial(hot_keys, events, [key]) for key in joins))
 
-    joined = events.drop("entity_type")
+    joined = events.withColumn("salt", row_salt(events)).drop("entity_type")
     for (key, (dimension, how)), hot in zip(joins.items(), hot_by_join):
-        joined = join_salted(joined, dimension, [key], how, hot)
+        joined = join_salted(joined, dimension, [key], how, hot, F.col("salt"))
     fact = joined.withColumn("event_id", event_key("entity_id", "updated_at")).select(*FACT_COLUMNS, "entity_type")
     return with_calendar(fact, dim_date, "date_id")
 

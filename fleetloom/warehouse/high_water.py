@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.evaluation import once, where_present
+from fleetloom.functions.time import utc_day
 from fleetloom.operators.skew import hot_keys, join_salted
 from fleetloom.sources.tables import BatchTable, SchemaDriftError, conform, literal_rows
 from fleetloom.warehouse.fact import EVENT_KEY, HAS_OWNER, fact_rows
@@ -66,6 +67,16 @@ def load_fact(fact: BatchTable, staged: DataFrame, dim_entity: DataFrame, run_no
     append_run(fact, fact_rows(staged, dim_entity, in_time_order=True), run_no)
 
 
+def regained_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per `event_day` of a refreshed fact: its rows before and after, and the distinct events that are new in it."""
+    both = before.selectExpr(*EVENT_KEY, "true AS is_old").union(after.selectExpr(*EVENT_KEY, "false"))
+    events = both.groupBy(*EVENT_KEY).agg(F.expr("count_if(is_old) AS old"), F.expr("count_if(NOT is_old) AS new"))
+    days = events.groupBy(utc_day("updated_at").alias("event_day")).agg(
+        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"), F.expr("count_if(old = 0) AS recovered_events")
+    )
+    return days.where("rows_after > 0")
+
+
 def left_out_rows(raw: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
     """The rows that runs at the times `cuts`, and one run after them, see but never append.
 

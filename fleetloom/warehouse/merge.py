@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.evaluation import where_present
 from fleetloom.functions.time import utc_day
+from fleetloom.operators.joins import sieve
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, DayTable, in_partitions, partition_values, same_partitions
@@ -30,7 +31,7 @@ def keyed_rows(staged: DataFrame) -> DataFrame:
 def set_aside_unkeyed(staged: DataFrame, warehouse_dir: str, batch: str | int) -> None:
     """Quarantine the rows that `keyed_rows` leaves out."""
     unkeyed = staged.where(f"NOT ({HAS_OWNER} AND updated_at IS NOT NULL)")
-    BatchTable(staged.sparkSession, f"{warehouse_dir}/unkeyed_events").append(unkeyed, batch)
+    BatchTable(staged.sparkSession, f"{warehouse_dir}/unkeyed_events", merge_every=None).append(unkeyed, batch)
 
 
 def precedence(latest: str | None = None) -> Column:
@@ -88,6 +89,6 @@ class KeyedFact:
 
     def _missing(self, staged: DataFrame) -> DataFrame:
         self.table.recover()
-        keyed = keyed_rows(staged)
-        stored = self.table.read().where(same_partitions(keyed, "event_day"))
-        return as_fact(one_row_per_event(keyed).join(stored, EVENT_KEY, "left_anti"), "event_day")
+        events = materialize(one_row_per_event(keyed_rows(staged)))
+        stored = sieve(self.table.read().where(same_partitions(events, "event_day")), events, EVENT_KEY)
+        return as_fact(events.join(stored, EVENT_KEY, "left_anti"), "event_day")

@@ -1,5 +1,6 @@
 """Warehouse jobs run on a data folder. Those that store tables do so in a new scratch folder."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -7,17 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.defaults import RUN_CUTS
-from fleetloom.plans.warehouse import Warehouse
+from fleetloom.defaults import CYCLE_TIMES, RUN_CUTS
+from fleetloom.plans.cycle import HourlyCycle
+from fleetloom.plans.upkeep import erase_entities, retired_vehicles
+from fleetloom.plans.warehouse import Warehouse, describe_database
 from fleetloom.session import run_together
-from fleetloom.sources.inputs import read_raw, split_by_load_time, states_at
+from fleetloom.sources.buckets import SnapshotBucket
+from fleetloom.sources.inputs import read_input, read_raw, split_by_load_time, states_at
 from fleetloom.sources.scratch import materialize, scratch_folder
 from fleetloom.sources.tables import Table, literal_rows
 from fleetloom.warehouse import diagnostics, marts
 from fleetloom.warehouse.dates import calendar, complete_calendar
 from fleetloom.warehouse.dimensions import ENTITY, EVENT_DIMENSIONS, LOCATION, ORGANIZATION, Dimension
-from fleetloom.warehouse.fact import fact_rows, star_join, with_coordinates
-from fleetloom.warehouse.high_water import left_out_rows
+from fleetloom.warehouse.fact import EVENT_KEY, fact_rows, star_join, with_coordinates
+from fleetloom.warehouse.high_water import left_out_rows, regained_rows
 from fleetloom.warehouse.history import organization_history
 from fleetloom.warehouse.merge import KeyedFact
 from fleetloom.warehouse.staging import register_staging, stage, stage_with_quarantine
@@ -89,13 +93,19 @@ def fact_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_event_incremental(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RUN_CUTS) -> DataFrame:
     """The append-only fact after a run at each cut and a final one, with the run that stored each row."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    for run_no, raw in enumerate(states_at(read_raw(spark, data_dir), cuts), 1):
-        warehouse.build(raw, run_no)
+    warehouse = _built_warehouse(spark, data_dir, cuts)
     fact = warehouse.fact.read_with_batch().withColumn("run_no", F.col("run_no").cast("long"))
     return with_coordinates(fact, warehouse.dimensions[LOCATION.name].read())
 
 
+def fct_event_full_refresh(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RUN_CUTS) -> DataFrame:
+    """Refresh in full a fact that runs at the `cuts` have appended to, and show what each day regains."""
+    warehouse = _built_warehouse(spark, data_dir, cuts)
+    before = materialize(warehouse.fact.read().select(*EVENT_KEY))
+    warehouse.refresh(read_raw(spark, data_dir))
+    return regained_rows(before, warehouse.fact.read())
+
+
 def fct_event_lost_rows(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = RUN_CUTS) -> DataFrame:
     """The events that the high-water mark keeps out of the append-only fact, and why."""
     return left_out_rows(read_raw(spark, data_dir), cuts)
@@ -124,12 +134,45 @@ def fact_day_backfill(spark: SparkSession, data_dir: str, cut: datetime = RUN_CU
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole star, publish it as a database named after its folder, and count each model."""
+    """Build the whole star, publish it as a new database, and count each model."""
     warehouse = _built_warehouse(spark, data_dir)
-    warehouse.publish(warehouse.path.rsplit("/", 1)[-1].replace("-", "_"))
+    warehouse.publish(_new_database_name())
     return warehouse.row_counts(read_raw(spark, data_dir))
 
 
+def warehouse_publish(spark: SparkSession, data_dir: str, cut: datetime = RUN_CUTS[-1]) -> DataFrame:
+    """Publish the raw table as of `cut` with its star, append the rest, and list the columns as a new session finds them."""
+    early, late = split_by_load_time(read_raw(spark, data_dir), [cut])
+    site, database = _live_warehouse(early), _new_database_name()
+    site.warehouse.publish(database, site.zone.table)
+    site.zone.table.append(late, "late")
+    return materialize(describe_database(spark.newSession(), database), session=spark)
+
+
+def hourly_warehouse_cycle(spark: SparkSession, data_dir: str, times: Sequence[datetime] = CYCLE_TIMES) -> DataFrame:
+    """Run the whole cycle on a built warehouse at each of the `times`, and account for every run."""
+    bucket = SnapshotBucket(read_input(spark, data_dir, "source_objects"), read_input(spark, data_dir, "source_lines"))
+    site = _live_warehouse(read_raw(spark, data_dir))
+    for now in times:
+        site.run(bucket, now)
+    return site.ledger.read()
+
+
+def retired_vehicle_erasure(spark: SparkSession, data_dir: str, since: datetime = RUN_CUTS[-1]) -> DataFrame:
+    """Erase the vehicles of which nothing was loaded from `since` on, and count what each table loses."""
+    site = _live_warehouse(read_raw(spark, data_dir))
+    tables = {"raw_data": site.zone, "fct_event": site.warehouse.fact}
+    tables |= {dimension.name: site.warehouse.dimensions[dimension.name] for dimension in EVENT_DIMENSIONS}
+
+    def sizes() -> list[int]:
+        return run_together(spark, *(table.read().count for table in tables.values()))
+
+    before = sizes()
+    erase_entities(retired_vehicles(site.zone.read(), since), site.zone, site.warehouse)
+    lines = [(name, old, old - new, new) for name, old, new in zip(tables, before, sizes())]
+    return literal_rows(spark, lines, "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint")
+
+
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and give the verdict of every declared data test."""
     warehouse = _built_warehouse(spark, data_dir)
@@ -180,12 +223,26 @@ def vehicle_organization_history(spark: SparkSession, data_dir: str) -> DataFram
     return table.replace(organization_history(stage(read_raw(spark, data_dir))))
 
 
-def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _built_warehouse(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = ()) -> Warehouse:
+    """The star after a run at each cut and a final one."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.build(read_raw(spark, data_dir))
+    for run_no, raw in enumerate(states_at(read_raw(spark, data_dir), cuts), 1):
+        warehouse.build(raw, run_no)
     return warehouse
 
 
+def _live_warehouse(raw: DataFrame) -> HourlyCycle:
+    """A new home whose raw table holds `raw`, with the star built from it."""
+    site = HourlyCycle(raw.sparkSession, scratch_folder(raw.sparkSession, "home"))
+    site.zone.table.append(raw, "history")
+    site.warehouse.build(site.zone.read())
+    return site
+
+
+def _new_database_name() -> str:
+    return f"warehouse_{uuid.uuid4().hex}"
+
+
 def _unstored_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The models as plans over the raw table, so that a query only computes the columns it reads."""
     raw = read_raw(spark, data_dir)

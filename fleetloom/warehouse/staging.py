@@ -1,9 +1,10 @@
 """Staging: the raw table under its warehouse names and types."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.time import parse_instant
+from fleetloom.functions.time import instant_sql, parse_instant
+from fleetloom.sources.catalog import identifier
 from fleetloom.sources.tables import Table
 
 STAGING_VIEW = "stg_events"
@@ -18,6 +19,18 @@ STAGED_SCHEMA = (
     "operating_period_start timestamp, operating_period_finish timestamp"
 )
 
+_STAGED_COLUMNS = (
+    "event_name AS event_type",
+    "on_entity AS entity_type",
+    f"{instant_sql('created_at')} AS updated_at",
+    "organization_id",
+    "id AS entity_id",
+    "nanvl(location_lat, NULL) AS entity_location_lat",
+    "nanvl(location_lng, NULL) AS entity_location_lng",
+    f"{instant_sql('location_created_at')} AS entity_location_updated_at",
+    f"{instant_sql('start_at')} AS operating_period_start",
+    f"{instant_sql('finish_at')} AS operating_period_finish",
+)
 _TIME_TEXTS = ("created_at", "location_created_at", "start_at", "finish_at")
 
 
@@ -30,19 +43,7 @@ def stage(raw: DataFrame, *carry: str) -> DataFrame:
 
     Unreadable time text and NaN become null. Nothing else is cleaned: text keeps its case and padding.
     """
-    return raw.select(
-        F.col("event_name").alias("event_type"),
-        F.col("on_entity").alias("entity_type"),
-        parse_instant("created_at").alias("updated_at"),
-        "organization_id",
-        F.col("id").alias("entity_id"),
-        _number("location_lat").alias("entity_location_lat"),
-        _number("location_lng").alias("entity_location_lng"),
-        parse_instant("location_created_at").alias("entity_location_updated_at"),
-        parse_instant("start_at").alias("operating_period_start"),
-        parse_instant("finish_at").alias("operating_period_finish"),
-        *carry,
-    )
+    return raw.selectExpr(*_STAGED_COLUMNS, *carry)
 
 
 def register_staging(raw: DataFrame) -> DataFrame:
@@ -52,6 +53,12 @@ def register_staging(raw: DataFrame) -> DataFrame:
     return staged
 
 
+def publish_staging(spark: SparkSession, database: str) -> None:
+    """Define `stg_events` in a database as a lasting view over its `raw_data`."""
+    view, raw = identifier(f"{database}.{STAGING_VIEW}"), identifier(f"{database}.raw_data")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(_STAGED_COLUMNS)} FROM {raw}")
+
+
 def rejection_reasons() -> Column:
     """Why a raw row is unfit for the warehouse, joined by commas; empty text for a fit row."""
     lat, lng = _number("location_lat"), _number("location_lng")

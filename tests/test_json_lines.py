@@ -2,10 +2,7 @@
 
 import json
 
-import pytest
-from pyspark.sql.types import StructType
-
-from fleetloom.ingest.drift import widened_schema
+from fleetloom.ingest.drift import with_undeclared_fields
 from fleetloom.ingest.flatten import faulty_lines, flatten_events
 from fleetloom.sources.inputs import EVENT_COLUMNS
 from fleetloom.sources.tables import literal_rows
@@ -71,22 +68,30 @@ def test_faulty_lines_get_their_reason(spark):
     assert dict(rows_of(faulty.select("line_text", "reason"))) == expected
 
 
-def test_a_widened_schema_keeps_undeclared_fields(spark):
-    documents = [
-        {"data": {"id": 7, "battery": {"level": 80, "charging": True}, "tags": ["ramp"], "note": 1, "seats": 8}},
-        {"data": {"location": {"accuracy": 4.5}, "note": "late", "never": None, "odd key": 1}},
-        {"data": {"location": "unknown", "start": {"inner": 1}}, "id": "taken", "Event": "taken", "loaded_at": 1},
+def test_the_text_of_a_value_depends_on_that_value_alone(spark):
+    texts = {"12345678.5": "12345678.5", "100.0": "100", '{"b":1,"a":2}': '{"a":2,"b":1}', '{"a":2, "b":1}': '{"a":2,"b":1}'}
+    lines = {
+        f'{{"data":{{"id":{value},"location":{{"lat":{latitude}}}}}}}': text
+        for value, text in texts.items()
+        for latitude in ("52.5", '"52.5"')
+    }
+    assert dict(rows_of(flatten_events(lines_of(spark, lines)).select("source", "id"))) == lines
+
+
+def test_no_undeclared_field_is_lost(spark):
+    many = {f"key{number}": number for number in range(501)}
+    cases = [
+        ({"data": {"id": 7, "location": {"lat": 1, "lng": None}, "start": {"inner": 1}}}, {"data.start.inner": "1"}),
+        ({"data": {"battery": {"level": 80}, "tags": ["ramp"]}}, {"data.battery.level": "80", "data.tags": '["ramp"]'}),
+        ({"data": {"battery": {"level": "low"}, "never": None}}, {"data.battery.level": '"low"', "data.never": "null"}),
+        ({"data": {"fuel-level": 1, "größe": {}, "a.b": 3}}, {"data.fuel-level": "1", "data.größe": "{}", "data.`a.b`": "3"}),
+        ({"_seq": 1, "id": "top", "Event": True, "": 0}, {"_seq": "1", "id": '"top"', "Event": "true", "": "0"}),
+        ({"data": {"location": "unknown"}}, {"data.location": '"unknown"'}),
+        ({"data": {"location": {"lat": "52.5"}}}, {"data.location.lat": '"52.5"'}),
+        ({"a": {"b": {"c": {"d": {"e": {"f": {"g": 1}}}}}}}, {"a.b.c.d.e.f": '{"g":1}'}),
+        (many, {key: str(value) for key, value in many.items()}),
     ]
-    lines = lines_of(spark, map(json.dumps, documents))
-    flat = flatten_events(lines, widened_schema(lines, StructType.fromDDL("seats string")))
-    added = flat.drop("source", *EVENT_COLUMNS)
-    assert added.columns == ["location_accuracy", "battery_charging", "battery_level", "note", "seats", "tags"]
-    expected = [(None, True, 80.0, "1", "8", '["ramp"]'), (4.5, None, None, "late", None, None), (None,) * 6]
-    assert_same_rows(added, expected)
-    assert_same_rows(flat.select("source", *EVENT_COLUMNS), flatten_events(lines))
-
-
-def test_data_sent_as_keys_is_refused(spark):
-    lines = lines_of(spark, [json.dumps({f"key{number}": 1}) for number in range(6)])
-    with pytest.raises(ValueError, match="more than 5"):
-        widened_schema(lines, StructType(), max_fields=5)
+    typed = {"data.battery.level": "double", "data.tags": "array<string>"}
+    kept = with_undeclared_fields(lines_of(spark, [json.dumps(document) for document, _ in cases]), typed).collect()
+    assert [row.extra_fields for row in kept] == [extras for _, extras in cases]
+    assert [(row.battery_level, row.tags) for row in kept[1:3]] == [(80.0, ["ramp"]), (None, None)]

@@ -10,19 +10,19 @@ from pathlib import Path
 import pytest
 
 from fleetloom.functions.time import utc
-from fleetloom.ingest.queries import bucket_to_distance_report, raw_widening_load
+from fleetloom.ingest.queries import bucket_to_distance_report, lake_catch_up, lake_sync_plan, raw_widening_load
 from fleetloom.plain_sql import definition
-from fleetloom.plans.load import RawZone, load_hourly, load_listed, load_unseen, replace_with_recent
+from fleetloom.plans.load import RawZone, load_hourly, load_listed, load_unseen, replace_with_recent, sync_lake
 from fleetloom.plans.report import run_distance_report
 from fleetloom.plans.warehouse import Warehouse
 from fleetloom.sources.buckets import FolderBucket, SnapshotBucket
 from fleetloom.sources.inputs import EVENT_COLUMNS, EVENT_SCHEMA
 from fleetloom.sources.lake import Lake
-from fleetloom.sources.objects import file_name, list_files
+from fleetloom.sources.objects import file_name, key_of_file, list_files
 from fleetloom.sources.tables import Table, literal_rows
 from tests.compare import assert_matches_definition, assert_matches_sql, assert_same_rows, files_below, open_tables
 from tests.faults import Interrupted, interrupting, run_with_every_write_interrupted
-from tests.rows import KM_PER_DEGREE, event, period, write_events
+from tests.rows import KM_PER_DEGREE, event, json_line, period, write_events
 
 NOW = utc("2024-01-07 18:00")
 HOUR = timedelta(hours=1)
@@ -77,7 +77,25 @@ def test_corrupt_lines_are_set_aside_with_their_file(site):
     load_hourly(*site.places, NOW)
     assert site.loaded() == ["bus", "bus"]
     assert_same_rows(site.zone.quarantine.read(), [(key, '{"cut')])
-    assert all(file.name.isascii() for file in files_below(site.home / "lake"))
+    assert (site.home / "lake/raw" / key).read_bytes() == (site.source / key).read_bytes()
+
+
+def test_a_line_is_judged_alike_wherever_it_stands(site):
+    marked = "\ufeff" + json_line(event("bus", 0))
+    site.put("data/a.json", lines=[marked, event("van", 0), marked])
+    load_hourly(*site.places, NOW)
+    assert site.loaded() == ["van"]
+    assert_same_rows(site.zone.quarantine.read(), [("data/a.json", marked)] * 2)
+
+
+@pytest.mark.parametrize("listable", [False, True])
+def test_every_key_comes_back_from_its_file_name(spark, listable):
+    plain = ["data/évents (2) [a].json", "_a/.b", "50% 10:15+1 %20.json", "..."]
+    keys = [*plain, "/a//../b/./", "%2F%25%/%-", "a.json/b.json", "é" * 400 + ".json"]
+    assert listable or [file_name(key) for key in plain] == plain
+    assert all(0 < len(name.encode()) < 256 for key in keys for name in file_name(key, listable).split("/"))
+    names = literal_rows(spark, [(file_name(key, listable),) for key in keys], "name string")
+    assert_same_rows(names.select(key_of_file(names.name, listable)), list(zip(keys)))
 
 
 def test_an_interrupted_first_load_is_still_a_first_load(site):
@@ -94,7 +112,26 @@ def test_loading_unseen_files_makes_up_for_a_failed_run(site):
         load_unseen(*site.places, NOW + HOUR)
     load_unseen(*site.places, NOW + 2 * HOUR)
     load_unseen(*site.places, NOW + HOUR)
-    assert site.loaded() == ["data/a.json", "data/b.json"]
+    site.put("data/a.json", -HOUR)
+    load_unseen(*site.places, NOW + 3 * HOUR)
+    assert site.loaded() == ["data/a.json", "data/b.json"], "a file that was only touched is not loaded again"
+
+
+def test_a_sync_copies_only_what_differs_in_content(site):
+    site.put("data/a.json")
+    site.put("data/b.json")
+    assert sync_lake(site.bucket, site.lake).count() == 2
+    site.put("data/a.json", -HOUR)
+    site.put("data/b.json", lines=[event("data/B.json", 0)])
+    assert_same_rows(sync_lake(site.bucket, site.lake), [("data/b.json",)])
+
+
+def test_catching_up_replaces_an_old_copy(spark, medium_dir, tmp_path):
+    key = "raw/" + lake_sync_plan(spark, medium_dir).where("action = 'refresh'").first().object_key
+    write_events(tmp_path / key, ["an old version"])
+    described = {row.lake_key: row.content_md5 for row in lake_catch_up(spark, medium_dir, str(tmp_path)).collect()}
+    assert b"an old version" not in (tmp_path / key).read_bytes()
+    assert described == {name: hashlib.md5((tmp_path / name).read_bytes()).hexdigest() for name in {*described, key}}
 
 
 @pytest.mark.parametrize("folders_per_task", [1, 100])
@@ -122,23 +159,20 @@ def test_copies_are_byte_for_byte_and_vanished_objects_are_skipped(spark, site):
     assert (site.home / "lake/raw/a.json").read_bytes() == content
 
 
-@pytest.mark.parametrize("max_named", [0, 100])
-def test_a_large_object_lands_in_parts_and_is_copied_whole(spark, site, tmp_path, max_named):
-    rows = [(key, number, f"line {number}") for key in ("data/x/big.json", "data/x/other.json") for number in range(25)]
-    lines = literal_rows(spark, rows, "object_key string, line_no bigint, line_text string")
-    bucket = SnapshotBucket(lines.select("object_key").distinct(), lines, lines_per_part=2)
-    parts = bucket.land(bucket.listing(), site.lake).where("object_key = 'data/x/big.json'")
-    assert parts.count() == 13
-    assert_same_rows(site.lake.read_lines(parts, max_named), [(key, text) for key, _, text in rows[:25]])
-
-    bucket.copy(bucket.listing(), Lake(spark, tmp_path / "whole"))
-    assert (tmp_path / "whole/raw/data/x/big.json").read_text() == "".join(f"{text}\n" for *_, text in rows[:25])
+def test_a_large_object_is_written_and_read_in_parts_and_may_shrink(spark, site):
+    for length in (25, 1):
+        rows = [(key, number, "é" * number) for key in ("data/big.json", "data/other.json") for number in range(length)]
+        lines = literal_rows(spark, rows, "object_key string, line_no bigint, line_text string")
+        copied = SnapshotBucket(lines, lines, lines_per_part=2).copy(lines.select("object_key").distinct(), site.lake)
+        assert (site.home / "lake/raw/data/big.json").read_bytes() == "".join(f"{row[2]}\n" for row in rows[:length]).encode()
+        read = site.lake.read_lines(copied.where("object_key = 'data/big.json'"), range_bytes=4)
+        assert_same_rows(read, [(key, text) for key, _, text in rows[:length]])
 
 
 def test_recent_events_replace_the_table_unless_there_are_none(spark, site):
     target = Table(spark, site.home / "recent", EVENT_SCHEMA)
-    for name, part, written in [("earlier", 0, NOW), ("later", 1, NOW + 2 * HOUR)]:
-        path = site.home / "lake/raw" / file_name(f"data/{name}.txt", part)
+    for name, ending, written in [("earlier", ".json.gz", NOW), ("later", "._COPYING_", NOW + 2 * HOUR)]:
+        path = site.home / f"lake/raw/data/{name}{ending}"
         write_events(path, [event(name, 0)])
         os.utime(path, (0, written.timestamp()))
     for now, expected in {NOW: ["earlier", "later"], NOW + 3 * HOUR: ["later"], NOW + 9 * HOUR: ["later"]}.items():

@@ -13,6 +13,7 @@ from fleetloom.sources.tables import (
     DayTable,
     KeyedTable,
     SchemaDriftError,
+    Table,
     conform,
     in_partitions,
     literal_rows,
@@ -42,6 +43,29 @@ def test_a_batch_counts_once_and_only_when_it_is_whole(spark, rows, tmp_path):
     assert_same_rows(table.read().where(in_partitions("day", [None, "2024-01-02"])), [("b", 2, None)])
 
 
+def test_a_stopped_replacement_leaves_all_old_rows_or_all_new_ones(spark, rows, tmp_path):
+    table = Table(spark, tmp_path / "table", SCHEMA)
+    table.replace(rows(("old", 1, MONDAY)))
+    for stopped_at, expected in (("journal/rows", "old"), ("/table", "new")):
+        with interrupting(lambda path, ending=stopped_at: path.endswith(ending)), pytest.raises(Interrupted):
+            table.replace(rows(("new", 1, MONDAY)))
+        assert_same_rows(table.read(), [(expected, 1, MONDAY)])
+    table.append(rows(("more", 2, None)))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), [("new", 1, MONDAY), ("more", 2, None)])
+
+
+def test_a_read_opens_few_folders_however_many_batches_there_are(spark, rows, tmp_path):
+    table = BatchTable(spark, tmp_path / "table", SCHEMA, "day", merge_every=2)
+    batches = [[], [], [("a", 2, MONDAY), ("b", 2, None)], [("c", 3, MONDAY)], [("d", 4, TUESDAY)]]
+    for number, batch in enumerate(batches):
+        table.append(rows(*batch), number)
+    assert sorted(table.folders().values()) == [["0", "1", "2", "3"], ["4"]]
+    (tmp_path / "table/batch=2").rename(tmp_path / "expired")
+    table.append(rows(("again", 0, MONDAY)), 2)
+    assert_same_rows(table.read(), sum(batches, []))
+    assert_same_rows(table.read_with_batch([3, 4]).select("key", "batch"), [("c", "3"), ("d", "4")])
+
+
 @pytest.mark.parametrize(("partition_column", "fold_every"), [("day", None), (None, 4)])
 def test_a_keyed_table_behaves_like_a_dictionary(spark, rows, tmp_path, partition_column, fold_every):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], partition_column, fold_every)
