@@ -91,11 +91,11 @@ def fit_centroids(
 
     idf = (np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1).astype(np.float32)
     sample = materialize(_sample_vectors(labelled, sizes, sample_per_language, idf))
-    centroids = None
+    sums = None
     for _ in range(iterations):
-        centroids = _move_centroids(sample, centroids, (len(sizes), _FEATURES, centroids_per_language))
+        sums = _cluster_sums(sample, sums, (len(sizes), _FEATURES, centroids_per_language))
     owners = np.repeat(np.arange(len(sizes)), centroids_per_language)
-    return _calibrate(sample, list(sizes), idf, centroids.transpose(1, 0, 2).reshape(_FEATURES, -1), owners)
+    return _calibrate(sample, list(sizes), idf, sums.transpose(1, 0, 2).reshape(_FEATURES, -1), owners)
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -145,38 +145,47 @@ def _examples(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.
         yield language.as_py(), draw.as_py(), features.values.to_numpy(), weights.values.to_numpy()
 
 
-def _move_centroids(sample: DataFrame, centroids: np.ndarray | None, shape: tuple[int, int, int]) -> np.ndarray:
+def _as_units(sums: np.ndarray) -> np.ndarray:
+    """The centroid of each cluster whose sum is a column. That of an empty cluster is 0."""
+    return sums / np.maximum(np.linalg.norm(sums, axis=-2, keepdims=True), 1 / _UNIT)
+
+
+def _cluster_sums(sample: DataFrame, before: np.ndarray | None, shape: tuple[int, int, int]) -> np.ndarray:
     """One step of k-means within each language. The first step deals the texts to the clusters by their hash."""
+    centroids = None if before is None else _as_units(before)
 
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         for language, draw, features, weights in _examples(batch):
             cluster = draw % shape[2] if centroids is None else (weights @ centroids[language, features]).argmax()
             sums[language, features, cluster] += (weights * _UNIT).astype(np.int64)
 
-    sums = tally(sample, add, shape).astype(np.float32)
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    return tally(sample, add, shape).astype(np.float32) / _UNIT
 
 
 def _calibrate(
-    sample: DataFrame, languages: list[str], idf: np.ndarray, centroids: np.ndarray, owners: np.ndarray
+    sample: DataFrame, languages: list[str], idf: np.ndarray, sums: np.ndarray, owners: np.ndarray
 ) -> CentroidModel:
-    """Drop the centroids that wrong labels have made, and find how far out each language's own texts lie.
+    """The model without the centroids that wrong labels have made, and with how far out each language's texts lie.
 
-    Wrongly labelled texts cluster too. Such a centroid gives itself away by attracting more texts of other
-    languages than of its own; it is dropped unless it is the largest that its language has.
+    Wrongly labelled texts cluster too. Such a centroid gives itself away by attracting no more texts of its
+    language than of others, once each text is taken out of its own cluster. It is dropped unless it is the
+    largest that its language has.
     """
+    centroids, lengths = _as_units(sums), np.linalg.norm(sums, axis=0)
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for language, _, features, weights in _examples(batch):
             cosines = weights @ centroids[features]
+            own = np.where(owners == language, cosines, -1).argmax()
+            overlap = cosines[own] * lengths[own]
+            cosines[own] = np.clip((overlap - 1) / np.sqrt(max(lengths[own] ** 2 - 2 * overlap + 1, 1)), 0, 1)
             nearest = cosines.argmax()
             counts[int(owners[nearest] == language), nearest, int(cosines[nearest] * (_COSINE_BINS - 1))] += 1
 
-    foreign, own = tally(sample, add, (2, len(owners), _COSINE_BINS))
-    members = own.sum(axis=1)
-    is_kept, min_cosines = members > foreign.sum(axis=1), np.zeros(len(languages))
-    for language in np.unique(owners[members > 0]):
-        is_kept[np.where(owners == language, members, 0).argmax()] = True
-        below = np.cumsum(own[owners == language].sum(axis=0))
-        min_cosines[language] = np.searchsorted(below, REJECTED_SHARE * below[-1], side="right") / _COSINE_BINS
+    foreign, native = tally(sample, add, (2, len(owners), _COSINE_BINS))
+    is_kept, min_cosines = native.sum(axis=1) > foreign.sum(axis=1), np.zeros(len(languages))
+    for language in np.unique(owners[lengths > 0]):
+        is_kept[np.where(owners == language, lengths, 0).argmax()] = True
+        below = np.cumsum(native[owners == language].sum(axis=0))
+        min_cosines[language] = np.searchsorted(below, REJECTED_SHARE * below[-1]) / _COSINE_BINS
     return CentroidModel(languages, idf, np.ascontiguousarray(centroids[:, is_kept]), owners[is_kept], min_cosines)

@@ -49,7 +49,8 @@ def test_fingerprints_share_a_key_wherever_three_bits_differ(spark):
     chance = random.Random(1)
     errors = [sum(1 << bit for bit in bits) for weight in (1, 2, 3) for bits in combinations(range(64), weight)]
     pairs = [(signed(bits := chance.getrandbits(64)), signed(bits ^ error)) for error in errors]
-    keyed = literal_rows(spark, pairs, "a long, b long").select(*(fuzzy_keys(F.col(x)).alias(x) for x in "ab"))
+    keyed = literal_rows(spark, pairs, "a long, b long").repartition(4)
+    keyed = keyed.select(*(fuzzy_keys(F.col(x)).alias(x) for x in "ab"))
     assert all(set(a) & set(b) for a, b in rows_of(keyed))
 
 
