@@ -1,9 +1,10 @@
 """The average distance per operating period, kept current as positions and revisions arrive in any order.
 
 Besides the positions, the job stores a summary of each vehicle's hour: its first and last position,
-their number, and the distance between them. A batch redoes the summaries it touches and then the
-periods it affects. A period reads single positions only in the hours that a bound cuts, so even
-one that has been open for months costs little.
+their number, and the distance between them. A batch measures the hours it touches before and after it,
+together with the nearest position on either side, and adds the difference to each period's totals. So a
+period costs the same whether it opened an hour or a year ago. Only a revised period is summed anew, from
+the summaries and from single positions in the hours that a bound cuts.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,15 +12,25 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.evaluation import where_present
 from fleetloom.functions.geo import great_circle_km
-from fleetloom.functions.time import HOUR, time_bucket
-from fleetloom.operators.intervals import join_hours
-from fleetloom.periods.distance import period_shares, total_km
+from fleetloom.functions.time import HOUR, end_of_time, time_bucket
+from fleetloom.operators.intervals import shares_of_intervals
+from fleetloom.operators.joins import broadcast_if_small, sieve
+from fleetloom.operators.timeline import Timeline
+from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import PERIOD, REVISION_SCHEMA, current_periods, revisions
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
 from fleetloom.streaming.job import FOLD_EVERY, StreamJob
-from fleetloom.tracks.positions import POSITION_SCHEMA, TRACK, VEHICLE, position_reports, positions, with_legs
+from fleetloom.tracks.positions import (
+    POSITION_COLUMNS,
+    POSITION_SCHEMA,
+    TRACK,
+    VEHICLE,
+    position_reports,
+    positions,
+    with_legs,
+)
 from fleetloom.warehouse.staging import stage
 
 _PLACE = "struct<updated_at: timestamp, lat: double, lng: double>"
@@ -27,10 +38,9 @@ _SUMMARY_SCHEMA = (
     f"organization_id string, vehicle_id string, hour bigint, opening {_PLACE}, closing {_PLACE}, "
     "positions bigint, inner_km double, week date"
 )
-_REPORT_SCHEMA = (
-    "period_id string, organization_id string, vehicle_count bigint, position_count bigint, avg_distance_km double"
-)
+_TOTALS_SCHEMA = "period_id string, organization_id string, vehicle_count bigint, position_count bigint, km double"
 _OWNER_HOUR = ["organization_id", "hour"]
+_MAX_BROADCAST_VEHICLES = 200_000
 
 
 class PeriodDistances(StreamJob):
@@ -41,7 +51,7 @@ class PeriodDistances(StreamJob):
         self._revisions = BatchTable(spark, f"{home}/revisions", REVISION_SCHEMA)
         self._positions = BatchTable(spark, f"{home}/positions", f"{POSITION_SCHEMA}, hour long, day date", "day")
         self._summaries = BatchTable(spark, f"{home}/vehicle_hours", _SUMMARY_SCHEMA, "week")
-        self.table = KeyedTable(spark, f"{home}/report", _REPORT_SCHEMA, ["period_id"], fold_every=FOLD_EVERY)
+        self.table = KeyedTable(spark, f"{home}/report", _TOTALS_SCHEMA, ["period_id"], fold_every=FOLD_EVERY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
@@ -54,25 +64,32 @@ class PeriodDistances(StreamJob):
             lambda: self._revisions.append(revisions(staged).distinct(), batch_id),
         )
         touched = materialize(self._positions.read([batch_id]).select(*VEHICLE, "hour", "day").distinct())
-        affected, _ = run_together(
+        periods, named = current_periods(self._revisions.read()), self._revisions.read([batch_id]).select("period_id")
+        revised, differences, _ = run_together(
             self.spark,
-            lambda: materialize(self._affected_periods(touched, self._revisions.read([batch_id]))),
+            lambda: materialize(periods.join(named, "period_id", "left_semi")),
+            lambda: materialize(self._differences(touched, periods.join(named, "period_id", "left_anti"), batch_id)),
             lambda: self._summaries.append(self._summarize(touched), batch_id),
         )
-        self.table.commit(self._report(affected), affected, batch_id)
+        stored = self.table.read().join(differences, "period_id", "left_semi")
+        totals = _summed(stored.unionByName(differences).unionByName(self._totals_of(revised)))
+        self.table.commit(totals, differences.select("period_id").union(named), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        # Less than a micrometre is the residue of differences that cancel.
+        average = F.expr("if(km > 1e-9, km, 0) / vehicle_count")
+        return self.table.read().withColumn("avg_distance_km", average).drop("km")
 
-    def _positions_in(self, hours: DataFrame) -> DataFrame:
-        stored = self._positions.read().where(same_partitions(hours, "day"))
-        return positions(stored.join(hours, [name for name in hours.columns if name in stored.columns], "left_semi"))
+    def _reports_in(self, hours: DataFrame) -> DataFrame:
+        stored = self._positions.read_with_batch().where(same_partitions(hours, "day"))
+        keys = [name for name in (*VEHICLE, "hour") if name in hours.columns]
+        return sieve(stored, hours, keys).join(hours, keys, "left_semi")
 
     def _summarize(self, vehicle_hours: DataFrame) -> DataFrame:
         place = F.struct("updated_at", "lat", "lng")
         before = F.lag(place).over(Window.partitionBy(*VEHICLE, "hour").orderBy("updated_at"))
         summaries = (
-            _with_hour(self._positions_in(vehicle_hours))
+            _with_hour(positions(self._reports_in(vehicle_hours)))
             .withColumn("before", before)
             .groupBy(*VEHICLE, "hour")
             .agg(
@@ -84,21 +101,42 @@ class PeriodDistances(StreamJob):
         )
         return _with_dates(summaries).drop("day")
 
-    def _affected_periods(self, touched: DataFrame, revised: DataFrame) -> DataFrame:
-        periods = current_periods(self._revisions.read())
-        reached = join_hours(touched.select(*_OWNER_HOUR).distinct(), periods, PERIOD, ["organization_id"])
-        ids = reached.select("period_id").union(revised.select("period_id")).distinct()
-        return periods.join(ids, "period_id", "left_semi")
+    def _differences(self, touched: DataFrame, periods: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch adds to the totals of `periods`. Whatever lies on both versions of a track cancels out."""
+        signs = F.expr(f"explode(if(bigint(batch) < {batch_id}, array(1, -1), array(1))) AS sign")
+        reports = self._reports_in(touched).select(*POSITION_COLUMNS, signs)
+        around = self._neighbours(touched, batch_id).withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
+        versions = Timeline((*VEHICLE, "sign"), "updated_at")
+        track = materialize(positions(reports.unionByName(around), versions))
+        steps = with_legs(track, versions.fitted_to(track))
+        measures = {"km": F.col("distance_km")}, {"seen": F.lit(1)}
+        shares = shares_of_intervals(steps, versions, "from_at", periods, PERIOD, ["organization_id"], *measures)
+        signed = shares.selectExpr(
+            "period_id", "organization_id", "sign * entries AS vehicle_count", "sign * seen AS position_count", "sign * km AS km"
+        )
+        return _summed(signed).where("position_count != 0 OR abs(km) > 1e-10")
+
+    def _neighbours(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The first and last position of each stretch of a vehicle's history that lies between its touched hours."""
+        hours = touched.groupBy(*VEHICLE).agg(F.collect_list("hour").alias("touched"))
+        return (
+            self._summaries.read_with_batch(range(batch_id))
+            .join(broadcast_if_small(hours, _MAX_BROADCAST_VEHICLES), list(VEHICLE))
+            .where("NOT array_contains(touched, hour)")
+            .groupBy(*VEHICLE, F.expr("size(filter(touched, other -> other < hour)) AS stretch"))
+            .agg(
+                F.expr("min(struct(hour, -bigint(batch), opening)).opening AS first"),
+                F.expr("max(struct(hour, bigint(batch), closing)).closing AS last"),
+            )
+            .select(*VEHICLE, F.inline(F.array("first", "last")))
+        )
 
-    def _report(self, periods: DataFrame) -> DataFrame:
+    def _totals_of(self, periods: DataFrame) -> DataFrame:
+        """Rows that sum to the totals of `periods`, worked out from the start."""
         track = materialize(self._condensed_track(periods))
         steps = with_legs(track, TRACK.fitted_to(track))
         shares = period_shares(steps, periods, {"km": F.coalesce("inner_km", "distance_km")}, {"seen": F.col("weight")})
-        return shares.groupBy("period_id", "organization_id").agg(
-            F.sum("entries").alias("vehicle_count"),
-            F.sum("seen").alias("position_count"),
-            (total_km("km") / F.sum("entries")).alias("avg_distance_km"),
-        )
+        return shares.selectExpr("period_id", "organization_id", "entries AS vehicle_count", "seen AS position_count", "km")
 
     def _condensed_track(self, periods: DataFrame) -> DataFrame:
         """The tracks during `periods`, with each uncut hour reduced to its first and last position.
@@ -107,17 +145,20 @@ class PeriodDistances(StreamJob):
         """
         bounds = F.array(time_bucket("period_start", HOUR), time_bucket("period_finish", HOUR))
         cut_hours = _with_dates(periods.select("organization_id", F.explode(bounds).alias("hour")).dropna().distinct())
-        single = self._positions_in(cut_hours).selectExpr("*", "1L AS weight", "double(NULL) AS inner_km")
+        single = positions(self._reports_in(cut_hours)).selectExpr("*", "1L AS weight", "double(NULL) AS inner_km")
 
-        first_hours = cut_hours.groupBy("organization_id").agg(F.min("hour").alias("first_hour"))
+        last_hour = F.coalesce(time_bucket("period_finish", HOUR), F.floor(F.unix_micros(end_of_time()) / HOUR))
+        spans = periods.groupBy("organization_id").agg(
+            F.min(time_bucket("period_start", HOUR)).alias("first_hour"), F.max(last_hour).alias("last_hour")
+        )
         first_week = cut_hours.agg(F.min(F.unix_date("week"))).first()[0]
         newest = F.max_by(F.struct("opening", "closing", "positions", "inner_km"), F.col("batch").cast("long"))
         ends = "stack(2, opening, 1L, double(NULL), closing, positions - 1, inner_km) AS (place, weight, inner_km)"
         condensed = (
             self._summaries.read_with_batch()
             .where(F.unix_date("week") >= first_week)
-            .join(first_hours, "organization_id")
-            .where("hour > first_hour")
+            .join(broadcast_if_small(spans), "organization_id")
+            .where("hour > first_hour AND hour < last_hour")
             .join(cut_hours, _OWNER_HOUR, "left_anti")
             .groupBy(*VEHICLE, "hour")
             .agg(newest.alias("newest"))
@@ -129,6 +170,11 @@ class PeriodDistances(StreamJob):
         return single.unionByName(condensed)
 
 
+def _summed(shares: DataFrame) -> DataFrame:
+    totals = (F.sum(measure).alias(measure) for measure in ("vehicle_count", "position_count", "km"))
+    return shares.groupBy("period_id", "organization_id").agg(*totals)
+
+
 def _with_hour(track: DataFrame) -> DataFrame:
     return track.withColumn("hour", time_bucket("updated_at", HOUR))
 

@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetloom.operators.joins import sieve
+from fleetloom.sources.tables import literal_rows
 from fleetloom.streaming.contact import ReportingSessions, SilenceAlerts
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streaming.events import CorrectedFact, DistinctEvents
@@ -79,6 +81,13 @@ def test_a_late_event_finds_a_session_that_ends_weeks_later(spark, tmp_path):
     assert_same_rows(sessions, [("org", "bus", at(-1), at(300 * 8999), 9001)])
 
 
+def test_stored_rows_are_sieved_by_a_batch_without_being_shuffled(spark):
+    history = spark.range(200_000).selectExpr("nullif(id, 7) AS key")
+    sieved = sieve(history, literal_rows(spark, [(1,), (None,), (-5,)], "key bigint"), ["key"])
+    assert {(1,), (None,)} <= set(map(tuple, sieved.collect())) and sieved.count() < 10
+    assert sieved.rdd.getNumPartitions() == history.rdd.getNumPartitions()
+
+
 def test_each_file_is_ingested_once(spark, tmp_path):
     inbox, job = tmp_path / "in box", RawIngest(spark, f"{tmp_path}/home")
     # The line that is cut off is made up for the test.
