@@ -55,7 +55,8 @@ def reconcile_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
     first_loads = raw.groupBy(*EVENT_COLUMNS).agg(F.min("loaded_at").alias("started_at"))
     novelties = first_loads.groupBy("started_at").agg(F.count("*").alias("new"))
     claims = runs.groupBy("started_at").agg(F.expr("min(struct(NOT outcome <=> 'success', run_id)).run_id AS claimant"))
-    matched = runs.join(claims, "started_at", "left").join(loads.join(novelties, "started_at", "left"), "started_at", "full")
+    counted = loads.join(novelties, "started_at", "left")
+    matched = runs.join(claims, "started_at", "left").join(counted, "started_at", "full")
     return matched.withColumn("last_load", loads.agg(F.max("started_at")).scalar()).selectExpr(
         *runs.columns,
         "if(run_id <=> claimant, coalesce(appended, 0), 0) AS row_count",

@@ -67,7 +67,7 @@ def despiked_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclusive_period_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each period's distance when a leg counts in only one, so that with the rest they add up to the fleet's mileage."""
+    """Each period's distance when a leg counts in only one, so that with the rest they add up to the mileage."""
     return coverage.exclusive_distances(read_steps(spark, data_dir), operating_periods(spark, data_dir))
 
 

@@ -8,8 +8,8 @@ from fleetloom.functions.time import SECOND, micros_between, time_bucket
 from fleetloom.functions.vectors import cube_number, cubes_within, point_at
 from fleetloom.sources.scratch import materialize
 
-# A cube this many times the meeting distance wide makes most positions look into few other cubes.
-_CUBE_FACTOR = 6
+# With cubes this many times the meeting distance wide, a position looks into two at most along each axis.
+_CUBE_FACTOR = 2.5
 
 
 def encounters(track: DataFrame, max_km: float = 0.05, max_seconds: int = 30) -> DataFrame:

@@ -36,7 +36,7 @@ def merge_small_files(zone: RawZone) -> int:
 
 
 def files_by_load_day(zone: RawZone) -> DataFrame:
-    """Per `load_day` of the raw table: its loads and rows, and the `files` that a read opens for them with their `bytes`."""
+    """Per `load_day` of the raw table: its loads and rows, and the `files` and `bytes` that a read opens for them."""
     if not zone.table.batches():
         return no_rows(zone.spark, "load_day date, load_count long, row_count long, files long, bytes long")
     rows = zone.declared.read_with_batch(None, F.col("_metadata.file_path"), F.col("_metadata.file_size"))

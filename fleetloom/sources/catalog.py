@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 
 def create_database(spark: SparkSession, name: str) -> None:
-    """Create a database unless it exists. It keeps its default folder, so that dropping it takes no table's files along."""
+    """Create a database unless it exists. It gets the default folder, so dropping it takes no table's files along."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}")
 
 

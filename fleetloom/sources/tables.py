@@ -244,7 +244,8 @@ class BatchTable:
         if note.get("folder") in folders:
             named = {} if note["batch"] is None else {self.batch_column: F.lit(note["batch"])}
             scans.append(self._journal.rows().withColumns(named))
-        parts = [scan.select("*", *of_file).withColumnRenamed("origin_batch", self.batch_column) for scan in scans if scan]
+        renamed = {"origin_batch": self.batch_column}
+        parts = [scan.select("*", *of_file).withColumnsRenamed(renamed) for scan in scans if scan is not None]
         if not parts and self.schema is None:
             raise FileNotFoundError(f"no batch is stored in {self.folder.path}")
         if not parts:
@@ -312,9 +313,10 @@ class BatchTable:
         if not self.folder.exists():
             return
         hidden = [f"{self.folder.path}/{_MERGED}/{name}" for name in self.folder.names(_MERGED) if "=" in name]
-        files = self.spark.read.schema(ids.schema).option("recursiveFileLookup", "true").parquet(self.folder.path, *hidden)
+        files = self.spark.read.schema(ids.schema).parquet(self.folder.path, *hidden, recursiveFileLookup=True)
         parent = F.regexp_extract("_metadata.file_path", f"((?:{_MERGED}/[^/]+/)?[^/]+)/[^/]+$", 1).alias("folder")
-        for (folder,) in files.select("*", parent).join(ids, ids.columns, "left_semi").select("folder").distinct().collect():
+        affected = files.select("*", parent).join(ids, ids.columns, "left_semi").select("folder").distinct()
+        for (folder,) in affected.collect():
             self._journal.prepare(
                 self.spark.read.parquet(f"{self.folder.path}/{folder}").transform(_without, ids),
                 folder=folder,
@@ -344,7 +346,8 @@ class BatchTable:
         reader = self.spark.read.options(basePath=f"{self.folder.path}/{base}", mergeSchema=self.widens)
         if self.schema is not None:
             reader = reader.schema(f"{self.schema}, {batch_column} string")
-        return reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders)).drop("generation", "merged_group")
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).drop("generation", "merged_group")
 
     def _merge_equals(self) -> None:
         """Merge the folders that hold a like number of batches, once there are `merge_every` of them."""

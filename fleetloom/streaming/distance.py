@@ -39,6 +39,7 @@ _SUMMARY_SCHEMA = (
     "positions bigint, inner_km double, week date"
 )
 _TOTALS_SCHEMA = "period_id string, organization_id string, vehicle_count bigint, position_count bigint, km double"
+_PERIOD_KEY = ["period_id", "organization_id"]
 _OWNER_HOUR = ["organization_id", "hour"]
 _MAX_BROADCAST_VEHICLES = 200_000
 
@@ -112,7 +113,7 @@ class PeriodDistances(StreamJob):
         measures = {"km": F.col("distance_km")}, {"seen": F.lit(1)}
         shares = shares_of_intervals(steps, versions, "from_at", periods, PERIOD, ["organization_id"], *measures)
         signed = shares.selectExpr(
-            "period_id", "organization_id", "sign * entries AS vehicle_count", "sign * seen AS position_count", "sign * km AS km"
+            *_PERIOD_KEY, "sign * entries AS vehicle_count", "sign * seen AS position_count", "sign * km AS km"
         )
         return _summed(signed).where("position_count != 0 OR abs(km) > 1e-10")
 
@@ -136,7 +137,7 @@ class PeriodDistances(StreamJob):
         track = materialize(self._condensed_track(periods))
         steps = with_legs(track, TRACK.fitted_to(track))
         shares = period_shares(steps, periods, {"km": F.coalesce("inner_km", "distance_km")}, {"seen": F.col("weight")})
-        return shares.selectExpr("period_id", "organization_id", "entries AS vehicle_count", "seen AS position_count", "km")
+        return shares.selectExpr(*_PERIOD_KEY, "entries AS vehicle_count", "seen AS position_count", "km")
 
     def _condensed_track(self, periods: DataFrame) -> DataFrame:
         """The tracks during `periods`, with each uncut hour reduced to its first and last position.
@@ -172,7 +173,7 @@ class PeriodDistances(StreamJob):
 
 def _summed(shares: DataFrame) -> DataFrame:
     totals = (F.sum(measure).alias(measure) for measure in ("vehicle_count", "position_count", "km"))
-    return shares.groupBy("period_id", "organization_id").agg(*totals)
+    return shares.groupBy(*_PERIOD_KEY).agg(*totals)
 
 
 def _with_hour(track: DataFrame) -> DataFrame:

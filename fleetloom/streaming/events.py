@@ -73,7 +73,8 @@ class CorrectedFact(StreamJob):
         """The batch's best row for each event that is new, or whose stored row it outranks."""
         rank = precedence(latest="loaded_at")
         events = materialize(one_row_per_event(keyed, latest="loaded_at"))
-        stored = self.table.read(lambda rows: sieve(rows, events, EVENT_KEY)).where(same_partitions(events, "event_day"))
+        in_days = same_partitions(events, "event_day")
+        stored = self.table.read(lambda rows: sieve(rows, events, EVENT_KEY)).where(in_days)
         return (
             events.join(stored.select(*EVENT_KEY, rank.alias("rival")), EVENT_KEY, "left")
             .where(F.isnull("rival") | (rank < F.col("rival")))

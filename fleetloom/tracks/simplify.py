@@ -58,13 +58,15 @@ def _split(rows: DataFrame, tolerance: float, max_piece: int) -> Iterator[DataFr
     columns, place = rows.columns, F.struct("micros", "lng", "lat")
     while True:
         rows = materialize(rows)
-        extents = rows.groupBy(*_PIECE).agg(F.count("*").alias("size"), F.min(place).alias("a"), F.max(place).alias("b"))
+        ends = F.min(place).alias("a"), F.max(place).alias("b")
+        extents = rows.groupBy(*_PIECE).agg(F.count("*").alias("size"), *ends)
         large = materialize(extents.where(F.col("size") > max_piece))
         yield rows.join(large, _PIECE, "left_anti")
         if large.isEmpty():
             return
         rows = rows.join(large, _PIECE)
-        rank = F.struct(_error().alias("error"), F.expr("-abs(2 * micros - a.micros - b.micros)"), F.expr("-micros AS early"))
+        ties = F.expr("-abs(2 * micros - a.micros - b.micros)"), F.expr("-micros AS early")
+        rank = F.struct(_error().alias("error"), *ties)
         farthest = rows.groupBy(*_PIECE).agg(F.max(rank).alias("farthest"))
         split = F.when(F.col("farthest.error") > tolerance, -F.col("farthest.early")).alias("split")
         halves = """CASE WHEN split IS NULL THEN if(micros IN (a.micros, b.micros), array(piece), NULL)

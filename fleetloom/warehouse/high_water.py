@@ -72,7 +72,9 @@ def regained_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     both = before.selectExpr(*EVENT_KEY, "true AS is_old").union(after.selectExpr(*EVENT_KEY, "false"))
     events = both.groupBy(*EVENT_KEY).agg(F.expr("count_if(is_old) AS old"), F.expr("count_if(NOT is_old) AS new"))
     days = events.groupBy(utc_day("updated_at").alias("event_day")).agg(
-        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"), F.expr("count_if(old = 0) AS recovered_events")
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        F.expr("count_if(old = 0) AS recovered_events"),
     )
     return days.where("rows_after > 0")
 

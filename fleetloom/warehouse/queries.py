@@ -141,7 +141,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str, cut: datetime = RUN_CUTS[-1]) -> DataFrame:
-    """Publish the raw table as of `cut` with its star, append the rest, and list the columns as a new session finds them."""
+    """Publish the raw table as of `cut` with its star, append the rest, and list the columns from a new session."""
     early, late = split_by_load_time(read_raw(spark, data_dir), [cut])
     site, database = _live_warehouse(early), _new_database_name()
     site.warehouse.publish(database, site.zone.table)

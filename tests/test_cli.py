@@ -24,7 +24,8 @@ def test_load_build_and_test(spark, tmp_path, capsys):
 
 def test_widening_loads_are_merged_batch_by_batch(spark, tmp_path, capsys):
     home = f"{tmp_path}/home"
-    load = ["load", "--unseen", "--column", "seats", "double", "--bucket", f"{tmp_path}/bucket", "--home", home, "--now"]
+    places = ["--bucket", f"{tmp_path}/bucket", "--home", home]
+    load = ["load", "--unseen", "--column", "seats", "double", *places, "--now"]
     late = json.dumps(json.loads(json_line(event("bus", 1))) | {"seats": 8})
     for day, lines in {"2024-01-01": [event("bus", 9)], "2024-01-02": [event("bus", 9), late]}.items():
         write_events(tmp_path / f"bucket/{day}.json", lines)

@@ -69,7 +69,8 @@ def test_faulty_lines_get_their_reason(spark):
 
 
 def test_the_text_of_a_value_depends_on_that_value_alone(spark):
-    texts = {"12345678.5": "12345678.5", "100.0": "100", '{"b":1,"a":2}': '{"a":2,"b":1}', '{"a":2, "b":1}': '{"a":2,"b":1}'}
+    texts = {"12345678.5": "12345678.5", "100.0": "100"}
+    texts |= dict.fromkeys(['{"b":1,"a":2}', '{"a":2, "b":1}'], '{"a":2,"b":1}')
     lines = {
         f'{{"data":{{"id":{value},"location":{{"lat":{latitude}}}}}}}': text
         for value, text in texts.items()
@@ -84,7 +85,8 @@ def test_no_undeclared_field_is_lost(spark):
         ({"data": {"id": 7, "location": {"lat": 1, "lng": None}, "start": {"inner": 1}}}, {"data.start.inner": "1"}),
         ({"data": {"battery": {"level": 80}, "tags": ["ramp"]}}, {"data.battery.level": "80", "data.tags": '["ramp"]'}),
         ({"data": {"battery": {"level": "low"}, "never": None}}, {"data.battery.level": '"low"', "data.never": "null"}),
-        ({"data": {"fuel-level": 1, "größe": {}, "a.b": 3}}, {"data.fuel-level": "1", "data.größe": "{}", "data.`a.b`": "3"}),
+        ({"data": {"fuel-level": 1, "größe": {}}}, {"data.fuel-level": "1", "data.größe": "{}"}),
+        ({"data": {"a.b": 3, "a": {"b": 4}}}, {"data.`a.b`": "3", "data.a.b": "4"}),
         ({"_seq": 1, "id": "top", "Event": True, "": 0}, {"_seq": "1", "id": '"top"', "Event": "true", "": "0"}),
         ({"data": {"location": "unknown"}}, {"data.location": '"unknown"'}),
         ({"data": {"location": {"lat": "52.5"}}}, {"data.location.lat": '"52.5"'}),

@@ -164,7 +164,8 @@ def test_a_large_object_is_written_and_read_in_parts_and_may_shrink(spark, site)
         rows = [(key, number, "é" * number) for key in ("data/big.json", "data/other.json") for number in range(length)]
         lines = literal_rows(spark, rows, "object_key string, line_no bigint, line_text string")
         copied = SnapshotBucket(lines, lines, lines_per_part=2).copy(lines.select("object_key").distinct(), site.lake)
-        assert (site.home / "lake/raw/data/big.json").read_bytes() == "".join(f"{row[2]}\n" for row in rows[:length]).encode()
+        content = "".join(f"{text}\n" for *_, text in rows[:length])
+        assert (site.home / "lake/raw/data/big.json").read_bytes() == content.encode()
         read = site.lake.read_lines(copied.where("object_key = 'data/big.json'"), range_bytes=4)
         assert_same_rows(read, [(key, text) for key, _, text in rows[:length]])
 

@@ -65,7 +65,8 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(cluster_like):
 
 
 def test_copies_that_lie_in_one_file_are_spread_too(cluster_like, tmp_path):
-    cluster_like.range(ROWS, numPartitions=3).selectExpr(f"if(id < {ROWS // 3}, 0, id) AS id").write.parquet(f"{tmp_path}/rows")
+    rows = cluster_like.range(ROWS, numPartitions=3).selectExpr(f"if(id < {ROWS // 3}, 0, id) AS id")
+    rows.write.parquet(f"{tmp_path}/rows")
     joined = join_salted(cluster_like.read.parquet(f"{tmp_path}/rows"), cluster_like.range(ROWS), ["id"])
     assert largest_task(joined) < 2 * ROWS / 32
 
@@ -73,7 +74,8 @@ def test_copies_that_lie_in_one_file_are_spread_too(cluster_like, tmp_path):
 def test_the_pairs_of_many_equal_sets_come_from_all_tasks(cluster_like):
     cluster_like.conf.set("spark.sql.adaptive.enabled", "true")
     members = cluster_like.range(3000).selectExpr("'g' AS group", "id div 3 AS name", "id % 3 AS item")
-    by_task = similar_sets(members, Fraction(7, 10)).groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    pairs = similar_sets(members, Fraction(7, 10))
+    by_task = pairs.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
     assert sum(by_task) == 499_500 and max(by_task) < 2 * 499_500 / 32
 
 

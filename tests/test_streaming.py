@@ -66,7 +66,8 @@ def test_an_alert_is_raised_then_closed_then_withdrawn(spark, tmp_path):
 def test_a_batch_writes_only_the_fact_rows_it_adds_or_corrects(spark, tmp_path):
     first = [event("bus", second, 1.0, 1.0, loaded_at=at(100)) for second in range(50)]
     second = [first[0], event("bus", 1, 2.0, 2.0, loaded_at=at(99)), event("bus", 2, 3.0, 3.0, loaded_at=at(101))]
-    fact = CorrectedFact(spark, str(tmp_path)).replay([raw_of(spark, first), raw_of(spark, [*second, event("van", None)])])
+    second.append(event("van", None))
+    fact = CorrectedFact(spark, str(tmp_path)).replay([raw_of(spark, first), raw_of(spark, second)])
     assert_same_rows(fact.groupBy("location_lat").count(), [(1.0, 49), (3.0, 1)])
     assert spark.read.parquet(f"{tmp_path}/fct_event/added/batch=1").count() == 1
     assert_same_rows(spark.read.parquet(f"{tmp_path}/dim_entity"), [("bus", "vehicle")])
@@ -77,7 +78,8 @@ def test_a_batch_writes_only_the_fact_rows_it_adds_or_corrects(spark, tmp_path):
 
 def test_a_late_event_finds_a_session_that_ends_weeks_later(spark, tmp_path):
     unbroken = [event("bus", 300 * number) for number in range(9000)]
-    sessions = ReportingSessions(spark, str(tmp_path)).replay([raw_of(spark, unbroken), raw_of(spark, [event("bus", -1)])])
+    deliveries = [raw_of(spark, unbroken), raw_of(spark, [event("bus", -1)])]
+    sessions = ReportingSessions(spark, str(tmp_path)).replay(deliveries)
     assert_same_rows(sessions, [("org", "bus", at(-1), at(300 * 8999), 9001)])
 
 

@@ -41,13 +41,15 @@ def test_a_cycle_accounts_for_its_rows_once_even_if_it_was_stopped(spark, site,
     site.run(bucket, at(3600))
     site.run(bucket, at(3600))
     site.run(bucket, at(DAY))
-    assert_same_rows(site.ledger.read(), [(at(3600), 1, 2, 1, 2, 1, 2, 2, at(20), 1), (at(DAY), 0, 0, 0, 2, 1, 2, 2, at(20), 1)])
+    afterwards = (2, 1, 2, 2, at(20), 1)
+    assert_same_rows(site.ledger.read(), [(at(3600), 1, 2, 1, *afterwards), (at(DAY), 0, 0, 0, *afterwards)])
     assert_same_rows(site.test_history.read().where("NOT passed").select("test"), [("row_count_equal",)] * 2)
 
 
 def test_a_refresh_regains_late_rows_whatever_the_old_columns_and_wherever_it_stops(spark, site):
     warehouse, raw = site.warehouse, raw_of(spark, [event("bus", 10), event("late", 9)])
-    warehouse.dimensions["dim_entity"].replace(literal_rows(spark, [("old", None)], "entity_id string, entity_type string"))
+    old_entities = literal_rows(spark, [("old", None)], "entity_id string, entity_type string")
+    warehouse.dimensions["dim_entity"].replace(old_entities)
     warehouse.fact.append(literal_rows(spark, [("old", 1)], "entity_id string, updated_at int"), 1)
 
     def entities() -> list[list[str]]:
@@ -70,12 +72,14 @@ def test_another_session_finds_the_published_names_and_later_raw_rows(spark, odd
     assert len(columns) == 44 and len(relations) == 7
     assert (relations["raw_data"], relations["stg_events"]) == (("table", len(staged)), ("view", len(staged)))
     assert relations["dim_entity"] == ("table", len({row[1:3] for row in staged if row[3] < 3}))
-    assert ("stg_events", "updated_at", "view", "timestamp", len(staged), sum(row[0] is None for row in staged)) in columns
+    timeless = sum(row[0] is None for row in staged)
+    assert ("stg_events", "updated_at", "view", "timestamp", len(staged), timeless) in columns
 
 
 def test_merging_keeps_every_row_once_and_erasing_leaves_no_copy(spark, site, tmp_path):
     def load(seconds: int) -> None:
-        rows = [event("bus", seconds, 1.0, 1.0, loaded_at=at(seconds)), event("gone", seconds, 7.0, 7.0, loaded_at=at(seconds))]
+        places = {"bus": 1.0, "gone": 7.0}
+        rows = [event(name, seconds, lat, lat, loaded_at=at(seconds)) for name, lat in places.items()]
         site.zone.table.append(raw_of(spark, rows), f"at{seconds}")
 
     for seconds in (0, 1, DAY, DAY + 1):
@@ -104,7 +108,10 @@ def test_merging_keeps_every_row_once_and_erasing_leaves_no_copy(spark, site, tm
 
 def test_each_load_day_but_the_latest_ends_in_one_file(spark, odd_dir):
     days = sorted(raw_small_file_merge(spark, odd_dir).collect())
-    by_day = "SELECT make_timestamp(epoch_us(loaded_at))::DATE, count(DISTINCT loaded_at), count(*) FROM raw_data GROUP BY 1"
+    load_day = "make_timestamp(epoch_us(loaded_at))::DATE"
+    by_day = f"SELECT {load_day}, count(DISTINCT loaded_at), count(*) FROM raw_data GROUP BY 1"
     assert_same_rows([day[:3] for day in days], open_tables(odd_dir).sql(by_day).fetchall())
     assert all(day.files_before >= day.load_count and day.bytes_after > 0 for day in days)
-    assert [(day.merged, day.files_after) for day in days] == [(True, 1)] * len(days[1:]) + [(False, days[-1].files_before)]
+    *earlier, latest = days
+    assert earlier and all(day.merged and day.files_after == 1 for day in earlier)
+    assert not latest.merged and latest.files_after == latest.files_before
