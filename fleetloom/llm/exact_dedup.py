@@ -11,20 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fleetloom.llm.expressions import WHITESPACE, text_or_empty
-from fleetloom.operators.joins import broadcast_if_small
+from fleetloom.llm.expressions import text_or_empty, without_whitespace
+from fleetloom.operators.joins import broadcast_if_small, sieve
 from fleetloom.operators.skew import join_salted
 from fleetloom.session import shuffle_partitions
 from fleetloom.sources.scratch import materialize, scratch_folder
 from fleetloom.sources.tables import BatchTable
 from fleetloom.streaming.job import StreamJob
 
+FILES_PER_BATCH = 2000
+
 _SOURCE_SCHEMA = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
 _MEMBER_SCHEMA = f"doc_id long, locator {_LOCATOR}, n_chars int, digest binary, anchor {_LOCATOR}, variant string"
-
-# A bitmap of this many 64-bit words at most is broadcast to sieve out the rows whose texts aren't needed.
-_SIEVE_WORDS = 1 << 20
 _HITS_PER_LANE = 16
 
 
@@ -56,7 +55,8 @@ class ExactDeduplication(StreamJob):
         The state is kept by an aggregation, which folds a flood of copies into one row per task before it shuffles.
         """
         self._inbox = inbox
-        arrivals = reader.schema(_SOURCE_SCHEMA).option("recursiveFileLookup", "true").parquet(inbox)
+        # By default the source would pass over files that are a week older than the newest it has seen.
+        arrivals = reader.schema(_SOURCE_SCHEMA).options(recursiveFileLookup="true", maxFileAge="36500d").parquet(inbox)
         arrivals = arrivals.select(
             "doc_id",
             _locator(arrivals).alias("locator"),
@@ -120,18 +120,19 @@ class ExactDeduplication(StreamJob):
         stored = self.spark.read.schema(_SOURCE_SCHEMA).option("recursiveFileLookup", "true").parquet(self._inbox)
         stored = stored.where(f"xxhash64(_metadata.file_path) IN ({', '.join(files) or 'NULL'})")
         located = stored.select(_locator(stored).alias("locator"), "text")
-        return _sieve(located, wanted).select("locator", _content().alias("content")).join(wanted, "locator")
+        likely = sieve(located, wanted, ["locator"])
+        return likely.select("locator", _content().alias("content")).join(wanted, "locator")
 
 
-def find_copies(spark: SparkSession, path: str) -> DataFrame:
-    """Run the stream once over the Parquet documents at `path`, and return its result."""
+def find_copies(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Run the stream over all Parquet documents at `path`, and return its result; without any, that has no rows."""
     job = ExactDeduplication(spark, scratch_folder(spark, "deduplication"))
-    job.catch_up(path)
+    job.catch_up(path, files_per_batch)
     return job.read()
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, with all its columns. They are stored first, for the stream to read."""
+    """One document of each group of equal texts, with all its columns. They are stored for the stream to read."""
     spark = documents.sparkSession
     inbox = f"{scratch_folder(spark, 'inbox')}/documents"
     rows = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -143,10 +144,7 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 
 
 def _content() -> Column:
-    content = text_or_empty()
-    for space in WHITESPACE:
-        content = F.replace(content, F.lit(space))
-    return content
+    return without_whitespace(text_or_empty())
 
 
 def _locator(files: DataFrame) -> Column:
@@ -157,12 +155,3 @@ def _locator(files: DataFrame) -> Column:
 def _short(locator: Column) -> Column:
     """A locator without its folder, for files that all lie in one."""
     return F.struct(F.substring_index(locator["file"], "/", -1).alias("file"), locator["row"].alias("row"))
-
-
-def _sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `locator` is wanted and a few others, found without a shuffle of `rows`."""
-    hashed = F.xxhash64("locator")
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return rows.withColumn("word", word).join(F.broadcast(bitmap), "word").where(bit.bitwiseAND(F.col("bits")) != 0)

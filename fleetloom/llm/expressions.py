@@ -22,6 +22,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def without_whitespace(text: Column) -> Column:
+    """The text with its ASCII whitespace deleted."""
+    for space in WHITESPACE:
+        text = F.replace(text, F.lit(space))
+    return text
+
+
 def constant(value: list | dict, schema: str) -> Column:
     """A nested value as one literal, which unlike `lit` doesn't grow the plan by a node per element."""
     return F.from_json(F.lit(json.dumps(value)), schema)

@@ -249,7 +249,8 @@ class _Shard:
         terms = predicts * (self.word_terms[word] + self.context_terms[context])
         terms += _look_up(start, *self.bigram_gains) + _look_up(start, *self.backoffs)
         terms += _look_up(keys, *self.trigram_gains)
-        sums = (np.bincount(owners, uses * each).astype(np.int64) for each in (np.rint(-terms * _UNITS_PER_NAT), predicts))
+        costs = np.rint(-terms * _UNITS_PER_NAT)
+        sums = (np.bincount(owners, uses * each).astype(np.int64) for each in (costs, predicts))
         return as_batch([(int(reply_to[0]), _SUMS, pack(np.cumsum(id_steps), *sums))])
 
 

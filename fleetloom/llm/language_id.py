@@ -130,7 +130,8 @@ def _sample_vectors(labelled: DataFrame, sizes: dict[str, int], per_language: in
         for chunk in chunks(batches):
             features, weights = zip(*(_vector(text.as_py(), idf) for text in chunk["text"]))
             lists = [pa.array(features).cast(pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32()))]
-            yield pa.record_batch([chunk["language"], chunk["draw"], *lists], ["language", "draw", "features", "weights"])
+            columns = [chunk["language"], chunk["draw"], *lists]
+            yield pa.record_batch(columns, ["language", "draw", "features", "weights"])
 
     language = F.array_position(constant(list(sizes), "array<string>"), F.col("lang")) - 1
     draw = F.pmod(F.xxhash64("text"), constant(list(sizes.values()), "array<long>")[F.col("language")])

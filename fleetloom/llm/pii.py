@@ -185,7 +185,7 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
     found = F.concat(*(F.when(text.rlike(clue), F.concat(*each)).otherwise(_none()) for clue, each in by_clue.items()))
 
     def outermost(spans: Column) -> Column:
-        return let(_reach(spans), lambda reach: F.filter(spans, lambda span, i: span["firm"] | (span["end"] > reach[i])))
+        return let(_reach(spans), lambda reach: F.filter(spans, lambda s, i: s["firm"] | (s["end"] > reach[i])))
 
     return let(F.sort_array(F.filter(found, lambda span: span["score"] >= min_score)), outermost)
 

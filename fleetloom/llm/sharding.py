@@ -79,7 +79,7 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write sharded documents to a new folder with a `shard=N` folder each, whose files in name order hold its slots."""
+    """Write sharded documents to a new folder. The files in each `shard=N`, in name order, hold its slots in order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -18,7 +18,7 @@ from fleetloom.llm.word_cache import ENCODED_SCHEMA, as_id_bytes, encode_by_word
 _ID_LISTS = pa.list_(pa.uint32())
 # The library needs about a hundred times the memory of the text that it is given.
 _LIBRARY_BYTES = 128 << 10
-_PROBE = "It's a Word,  été\tand\r\nMORE words 12.5 " + " ".join(f"Ab{mark}cd{mark}{mark}" for mark in string.punctuation)
+_PROBE = "It's a Word,  été\tand\r\nMORE 12.5 " + " ".join(f"Ab{mark}cd{mark}{mark}" for mark in string.punctuation)
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -81,7 +81,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     fitting = postings.join(index, "token").where(F.regexp_like("subject", F.col("regex")))
     best = F.expr("max(struct(priority, length(rule), verdict = 'block', rule, kind, verdict)) AS best")
-    decided = materialize(fitting.groupBy("subject").agg(best).select("subject", "best.rule", "best.kind", "best.verdict"))
+    winners = fitting.groupBy("subject").agg(best)
+    decided = materialize(winners.select("subject", "best.rule", "best.kind", "best.verdict"))
     return join_salted(located, decided, ["subject"], "left").select(
         "page_id", "host", "path", "rule", "kind", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )

@@ -70,7 +70,8 @@ def test_every_token_is_packed_once_into_few_sequences(spark, medium_dir, tokeni
 
 def test_sequences_from_many_lanes_hold_every_row(spark):
     rows = [(n, list(range(10 * n, 11 * n))) for n in range(30)] + [(7, [5] * 7), (7, [5] * 7), (None, [6]), (31, None)]
-    encoded = literal_rows(spark, [(n, ids and as_bytes(ids) or None, 0) for n, ids in rows], "doc_id long, ids binary, piece int")
+    stored = [(doc_id, None if ids is None else as_bytes(ids), 0) for doc_id, ids in rows]
+    encoded = literal_rows(spark, stored, "doc_id long, ids binary, piece int")
     expected = Counter()
     for doc_id, ids in rows:
         ids = [*(ids or []), 1]

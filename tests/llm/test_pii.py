@@ -45,7 +45,7 @@ def numbered(spark, texts):
 
 def test_spans_equal_those_of_plain_backtracking_patterns(spark):
     chance = random.Random(3)
-    parts = ["a@b.c", "@", ".", "_", "+1", " ", "-", "😀", "é", "1.2.3.4", "256", "00007", CARD, "(555) 0100000", " order "]
+    parts = [*"@._ -😀é", "a@b.c", "+1", "1.2.3.4", "256", "00007", CARD, "(555) 0100000", " order "]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(1500)]
     texts += ["😀 a@b.co " * 700, "a@b.c_d@e.f"]
     found = rows_of(find_personal_data(numbered(spark, texts), BASE_RECOGNIZERS))

@@ -19,9 +19,11 @@ def test_each_stage_takes_effect_and_passes_the_columns_on(spark, tmp_path):
         (204, prose(204), "en"),
         (204, prose(204).lower(), "en"),
     ]
-    literal_rows(spark, [(n, 1, 0) for n, _, _ in clean] + [(200, 0, None)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = [(doc_id, 1, 0) for doc_id, _, _ in clean] + [(200, 0, None)]
+    literal_rows(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     rows = clean + planted + [row for row in odd_rows() if row[0] in (1, 2, 3, 8, 10, 11, None)]
-    docs = documents(spark, rows, "kept", "place", "locator", "rows", "ids").selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, rows, "kept", "place", "locator", "rows", "ids", "_metadata")
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     schema, present = docs.dtypes, Counter(row[0] for row in rows)
 
     for (name, stage), gone in zip(corpus_pipeline.STAGES, ([1, 2, 3, 200], [100, 10, 11], [202, 204], [])):

@@ -54,12 +54,15 @@ def test_each_histogram_rejects_by_itself_and_only_from_its_minimum_length(spark
     ]
     found = apply_quality_rules(documents(spark, rows), language_references(documents(spark, usual)))
     verdicts = found.orderBy("doc_id").selectExpr("kept", "char_distance > 0.2", "word_distance > 0.37")
-    assert rows_of(verdicts) == [(True, False, False), (False, True, False), (False, False, True)] + [(True, None, None)] * 2
+    compared = [(True, False, False), (False, True, False), (False, False, True)]
+    assert rows_of(verdicts) == compared + [(True, None, None)] * 2
 
 
 def test_junk_goes_and_clean_documents_stay(spark, medium_dir):
     found = {row[0]: row for row in rows_of(rule_quality(spark, medium_dir))}
-    assert sorted(row[:7] for row in found.values()) == sorted(plain_counts(*row[:2]) for row in stored_rows(medium_dir))
-    judged = [(quality, *found[doc_id][6:8]) for doc_id, quality in stored_rows(medium_dir, "labels", ("doc_id", "quality"))]
+    expected = [plain_counts(doc_id, text) for doc_id, text, _ in stored_rows(medium_dir)]
+    assert sorted(row[:7] for row in found.values()) == sorted(expected)
+    labels = stored_rows(medium_dir, "labels", ("doc_id", "quality"))
+    judged = [(quality, *found[doc_id][6:8]) for doc_id, quality in labels]
     assert np.mean([kept for quality, failed, kept in judged if quality and not failed]) > 0.98
     assert np.mean([kept for quality, failed, kept in judged if not quality and not failed]) < 0.1

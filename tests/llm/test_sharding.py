@@ -20,7 +20,7 @@ def shard_sizes(rows) -> dict[int, int]:
 
 def test_the_query_makes_16_even_shards_that_keep_equal_texts_together(spark, medium_dir):
     found = balanced_shards(spark, medium_dir).collect()
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text, _ in stored_rows(medium_dir)]
+    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text, _ in stored_rows(medium_dir)]
     assert sorted(row[:3] for row in found) == sorted(expected)
     sizes = shard_sizes(found)
     assert sorted(sizes) == list(range(16))

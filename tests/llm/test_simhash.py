@@ -73,7 +73,7 @@ def test_odd_rows(spark):
 
 
 def test_the_query_links_as_by_all_pairs(spark, small_dir):
-    expected = components_by_all_pairs([(doc_id, plain_fingerprint(text)) for doc_id, text, _ in stored_rows(small_dir)])
+    expected = components_by_all_pairs([(n, plain_fingerprint(text)) for n, text, _ in stored_rows(small_dir)])
     found = rows_of(simhash_components(spark, small_dir))
     assert sorted(found) == sorted((doc_id, f"{bits:016x}", name) for doc_id, bits, name in expected)
 

@@ -9,7 +9,7 @@ from fleetloom.sources.tables import literal_rows
 from tests.compare import assert_matches_sql, rows_of
 
 # All URLs and rules are made up for the test.
-SITES = [*SITE_RULES, ("block", "Tie.test", None), ("allow", "tie.test", ""), ("block", "a.test", "/p.d"), (None, "x", "/")]
+SITES = [("block", "Tie.test", None), ("allow", "tie.test", ""), ("block", "a.test", "/p.d"), (None, "x", "/")]
 PATTERNS = [("block", "^ads^"), ("allow", "^ads^*/kind"), ("block", "asin"), ("block", None)]
 CASES = [
     ("https://WWW.Example.NET/en/1?x=/#y", "www.example.net", "/en/1", "example.net/en/", "allow"),
@@ -37,7 +37,7 @@ CASES = [
 
 
 def rules(spark):
-    sites = site_rules(literal_rows(spark, SITES, "verdict string, host string, path string"))
+    sites = site_rules(literal_rows(spark, SITE_RULES + SITES, "verdict string, host string, path string"))
     return sites.union(pattern_rules(literal_rows(spark, PATTERNS, "verdict string, pattern string")))
 
 
@@ -55,7 +55,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = [""] * 9 + ["example"] * 9 + ["net"] * 5 + ["en"] * 3 + ["de"] * 3 + ["com"]
     index = index_rules(rules(spark), literal_rows(spark, [(token,) for token in tokens], "token string"))
     filed = dict(rows_of(index.select("rule", "token")))
-    assert [filed[rule] for rule in ("example.net/en/", "example.com/de/", "^ads^*/kind", "asin")] == ["en", "com", "ads", ""]
+    expected = {"example.net/en/": "en", "example.com/de/": "com", "^ads^*/kind": "ads", "asin": ""}
+    assert expected.items() <= filed.items()
 
 
 def test_the_query_matches_its_sql(spark, medium_dir, tables):
