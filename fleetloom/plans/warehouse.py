@@ -1,5 +1,6 @@
 """The warehouse job: build all models in dependency order, publish them by name and test them."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from fleetloom.sources.tables import BatchTable, Table
 from fleetloom.warehouse.data_tests import run_tests
 from fleetloom.warehouse.dates import calendar
 from fleetloom.warehouse.dimensions import ENTITY, EVENT_DIMENSIONS, LOCATION, rebuild_dimensions
-from fleetloom.warehouse.fact import fact_rows, with_coordinates
-from fleetloom.warehouse.high_water import load_fact, stored_runs
+from fleetloom.warehouse.fact import fact_rows, stored_events, with_coordinates
+from fleetloom.warehouse.high_water import append_run, stored_runs, unloaded_events
 from fleetloom.warehouse.staging import STAGING_VIEW, publish_staging, register_staging
 
 
@@ -31,12 +32,13 @@ class Warehouse:
     def build(self, raw: DataFrame, run_no: int | None = None, dim_date: DataFrame | None = None) -> None:
         """Replace the dimensions, then build or extend the fact. Repeating a run adds no row."""
         staged = register_staging(raw)
-        run_together(
+        events, _, _ = run_together(
             self.spark,
+            lambda: unloaded_events(self.fact, staged),
             lambda: rebuild_dimensions(staged, self.path),
             lambda: self.dimensions["dim_date"].replace(calendar(self.spark) if dim_date is None else dim_date),
         )
-        load_fact(self.fact, staged, self.dimensions[ENTITY.name].read(), run_no)
+        append_run(self.fact, fact_rows(events, self.dimensions[ENTITY.name].read(), in_time_order=True), run_no)
 
     def refresh(self, raw: DataFrame, dim_date: DataFrame | None = None) -> None:
         """Replace the dimensions and the fact by a full build, whatever the fact's mark or columns were.
@@ -46,11 +48,13 @@ class Warehouse:
         staged = register_staging(raw)
         members = {each.name: each.members(staged) for each in EVENT_DIMENSIONS}
         members["dim_date"] = calendar(self.spark) if dim_date is None else dim_date
-        commits = run_together(
-            self.spark,
-            *(partial(self.dimensions[name].prepare, rows) for name, rows in members.items()),
-            lambda: self.fact.prepare(fact_rows(staged, members[ENTITY.name], in_time_order=True), self.next_run_no()),
-        )
+
+        def prepare_fact() -> Callable[[], None]:
+            rows = fact_rows(stored_events(staged), members[ENTITY.name], in_time_order=True)
+            return self.fact.prepare(rows, self.next_run_no())
+
+        preparations = (partial(self.dimensions[name].prepare, rows) for name, rows in members.items())
+        commits = run_together(self.spark, prepare_fact, *preparations)
         run_together(self.spark, *commits)
 
     def next_run_no(self) -> int:

@@ -53,15 +53,19 @@ def as_fact(staged: DataFrame, *carry: Column | str) -> DataFrame:
     return staged.withColumns(keys).select(*FACT_COLUMNS, *carry)
 
 
+def stored_events(staged: DataFrame) -> DataFrame:
+    """The staged rows and columns that the fact is made from, computed once."""
+    return materialize(staged.where(HAS_OWNER).drop("entity_type", "entity_location_updated_at"))
+
+
 def fact_rows(staged: DataFrame, dim_entity: DataFrame, in_time_order: bool = False) -> DataFrame:
     """Each staged row with an entity and an organization, once per dimension row of its entity.
 
     With `in_time_order`, the rows are laid out by time, so that the files written from them can be
-    skipped by time. That takes several passes, so the staged rows are stored first and parsed only once.
+    skipped by time. That takes several passes, so pass `stored_events` to parse their times only once.
     """
     owned = staged.where(HAS_OWNER)
     if in_time_order:
-        owned = materialize(owned.drop("entity_type", "entity_location_updated_at"))
         owned = owned.withColumn("salt", row_salt(owned))
     events = with_copies(owned, dim_entity).withColumn("copy", F.expr("explode(sequence(1, copies))"))
     if in_time_order:

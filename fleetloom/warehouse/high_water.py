@@ -14,7 +14,7 @@ from fleetloom.functions.evaluation import once, where_present
 from fleetloom.functions.time import utc_day
 from fleetloom.operators.skew import hot_keys, join_salted
 from fleetloom.sources.tables import BatchTable, SchemaDriftError, conform, literal_rows
-from fleetloom.warehouse.fact import EVENT_KEY, HAS_OWNER, fact_rows
+from fleetloom.warehouse.fact import EVENT_KEY, HAS_OWNER, stored_events
 from fleetloom.warehouse.staging import stage
 
 
@@ -58,13 +58,13 @@ def offer_runs(spark: SparkSession, fact: BatchTable, offers: Mapping[str, DataF
     return literal_rows(spark, verdicts, schema)
 
 
-def load_fact(fact: BatchTable, staged: DataFrame, dim_entity: DataFrame, run_no: int | None = None) -> None:
-    """Build the fact in full if it is absent, else append the rows after its high-water mark."""
+def unloaded_events(fact: BatchTable, staged: DataFrame) -> DataFrame:
+    """The `stored_events` that a run appends: all if the fact is absent, else those after its high-water mark."""
     if stored_runs(fact):
         staged, mark = where_present(staged, "updated_at"), high_water_mark(fact)
         if mark is not None:
             staged = staged.where(F.unix_micros("updated_at") > mark)
-    append_run(fact, fact_rows(staged, dim_entity, in_time_order=True), run_no)
+    return stored_events(staged)
 
 
 def regained_rows(before: DataFrame, after: DataFrame) -> DataFrame:
