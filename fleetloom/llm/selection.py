@@ -1,21 +1,27 @@
-"""Choosing documents by id without moving their texts, as long as the ids fit a broadcast."""
+"""Choosing documents by id. While the ids fit a broadcast no text is moved, and beyond that each is shuffled once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetloom.operators.joins import broadcast_if_small
+from fleetloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from fleetloom.sources.scratch import materialize
 
 
-def having_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `ids`, with all their columns. Null is an id like any other."""
-    return _by_id(documents, ids, "left_semi")
+def having_ids(documents: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The documents whose `doc_id` is in `ids`, with all their columns. Null is an id like any other.
 
+    The result can be read many times, because one that takes a shuffle is stored.
+    """
+    listed = materialize(ids.select("doc_id"))
+    if listed.count() <= max_broadcast:
+        return _join(documents, F.broadcast(listed), "left_semi")
+    return materialize(_join(documents, listed, "left_semi"))
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+
+def without_ids(documents: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The documents whose `doc_id` is not in `ids`, with all their columns. Null is an id like any other."""
-    return _by_id(documents, ids, "left_anti")
+    return _join(documents, broadcast_if_small(materialize(ids.select("doc_id")), max_broadcast), "left_anti")
 
 
-def _by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_small(materialize(ids.select("doc_id")))
+def _join(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return documents.join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"]), how)
