@@ -434,6 +434,10 @@ class KeyedTable:
         hides.append(F.expr("bigint(added.batch) < bigint(retired.batch)"))
         return added.join(retired, hides, "left_anti").drop("batch")
 
+    def added_by(self, batch: int) -> DataFrame:
+        """The rows that a batch inserted or corrected; for a batch that folds, all rows."""
+        return self._added.read([batch])
+
     def commit(self, added: DataFrame, retired: DataFrame, batch: int) -> None:
         """Remove the stored rows that have the keys of `retired`, then insert `added`."""
         if self._folds(batch):

@@ -23,6 +23,7 @@ _SESSION_SCHEMA = (
 )
 _ALERT_SCHEMA = "organization_id string, vehicle_id string, silent_from timestamp, resumed_at timestamp, week date"
 
+_MAX_BROADCAST_VEHICLES = 200_000
 _WEEK = 7 * DAY
 # The few sessions that last over a week are stored under this week, which every batch reads.
 _ALWAYS_READ = date(9999, 12, 27)
@@ -100,33 +101,55 @@ class SilenceAlerts(StreamJob):
         _, (before, now) = run_together(
             self.spark, lambda: self._sessions.apply(batch, batch_id), lambda: self._advance_clock(batch, batch_id)
         )
-        changes = materialize(self._changes(batch, before))
-        sessions = materialize(self._sessions_since(changes))
-        since = sessions.groupBy(*VEHICLE).agg(F.expr("max(if(is_earlier, last_at, NULL)) AS since"))
+        changes = materialize(self._changes(batch, batch_id, before))
+        sessions = materialize(self._condensed_sessions(changes))
+        folds = sessions.groupBy(*VEHICLE).agg(
+            F.expr("collect_list(if(is_single, NULL, struct(first_at, last_at))) AS folds")
+        )
         stored = self.table.read(lambda rows: sieve(rows, changes, VEHICLE))
-        revised = stored.join(broadcast_if_small(since), list(VEHICLE)).where("since IS NULL OR silent_from >= since")
-        self.table.revise(revised.drop("since"), self._alerts(sessions, now), batch_id)
+        revised = stored.join(broadcast_if_small(folds, _MAX_BROADCAST_VEHICLES), list(VEHICLE)).where(
+            "NOT exists(folds, fold -> fold.first_at <= silent_from AND silent_from < fold.last_at)"
+        )
+        self.table.revise(revised.drop("folds"), self._alerts(sessions, now), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("week")
 
-    def _changes(self, batch: DataFrame, before: int | None) -> DataFrame:
-        """From when on each vehicle's alerts may change: it has new events, or a silence that was not yet due."""
-        changed = vehicle_events(stage(batch)).select(*VEHICLE, "updated_at")
+    def _changes(self, batch: DataFrame, batch_id: int, before: int | None) -> DataFrame:
+        """Where each vehicle's alerts may change.
+
+        That is in the `weeks` where a session has changed or its silence was not yet due, and everywhere
+        from the batch's first register or deregister event on, at `registered_from`.
+        """
+        changed = self._sessions.table.added_by(batch_id)
         if before is not None:
             not_due_from = before - self._sessions.gap
             recent = self._sessions.table.read().where(F.unix_date("week") + 7 > not_due_from // DAY)
-            changed = changed.union(recent.where(F.unix_micros("last_at") >= not_due_from).select(*VEHICLE, "last_at"))
-        return changed.groupBy(*VEHICLE).agg(F.min("updated_at").alias("changed_from"))
+            changed = changed.unionByName(recent.where(F.unix_micros("last_at") >= not_due_from))
+        registrations = vehicle_events(stage(batch).where("event_type IN ('register', 'deregister')"))
+        return (
+            changed.unionByName(registrations, allowMissingColumns=True)
+            .groupBy(*VEHICLE)
+            .agg(F.collect_set(utc_week("last_at")).alias("weeks"), F.min("updated_at").alias("registered_from"))
+        )
 
-    def _sessions_since(self, changes: DataFrame) -> DataFrame:
-        """The sessions from each vehicle's first change on. All earlier ones fold into one before they are shuffled."""
+    def _condensed_sessions(self, changes: DataFrame) -> DataFrame:
+        """The sessions where alerts may change. Each stretch between those folds into one row before the shuffle."""
         stored = self._sessions.table.read(lambda rows: sieve(rows, changes, VEHICLE))
         return (
-            stored.join(broadcast_if_small(changes), list(VEHICLE))
-            .withColumn("is_earlier", F.expr("last_at < changed_from"))
-            .groupBy(*VEHICLE, "is_earlier", F.expr("if(is_earlier, NULL, first_at) AS session"))
-            .agg(*(F.max(column).alias(column) for column in ("first_at", "last_at", "registration")))
+            stored.join(broadcast_if_small(changes, _MAX_BROADCAST_VEHICLES), list(VEHICLE))
+            .withColumn("week", utc_week("last_at"))
+            .groupBy(
+                *VEHICLE,
+                F.expr("if(array_contains(weeks, week) OR last_at >= registered_from, first_at, NULL) AS session"),
+                F.expr("size(filter(weeks, other -> other < week)) AS stretch"),
+            )
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.max("registration").alias("registration"),
+            )
+            .withColumn("is_single", F.isnotnull("session"))
         )
 
     def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:

@@ -63,6 +63,15 @@ def test_an_alert_is_raised_then_closed_then_withdrawn(spark, tmp_path):
     assert_same_rows(alerts_after(event("bus", 600)), [])
 
 
+def test_late_events_change_the_alerts_next_to_them_and_a_late_deregister_all_later_ones(spark, tmp_path):
+    week = 7 * 86400
+    history = [event("bus", 0, event_name="register"), *(event("bus", number * week) for number in range(1, 12))]
+    late = [event("bus", -(10**9)), event("bus", 4 * week + 1), event("bus", 9 * week, event_name="deregister")]
+    alerts = SilenceAlerts(spark, str(tmp_path)).replay([raw_of(spark, history), raw_of(spark, late)])
+    expected = [(at(number * week + (number == 4)), at((number + 1) * week)) for number in range(9)]
+    assert_same_rows(alerts.select("silent_from", "resumed_at"), expected)
+
+
 def test_a_batch_writes_only_the_fact_rows_it_adds_or_corrects(spark, tmp_path):
     first = [event("bus", second, 1.0, 1.0, loaded_at=at(100)) for second in range(50)]
     second = [first[0], event("bus", 1, 2.0, 2.0, loaded_at=at(99)), event("bus", 2, 3.0, 3.0, loaded_at=at(101))]
