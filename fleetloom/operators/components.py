@@ -2,7 +2,7 @@
 
 The edges are rewritten until every component is a star around its smallest node, by alternating the
 two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The step that
-merges a node's smaller neighbours runs a union-find over a whole batch of edges, which saves most rounds.
+merges a node's smaller neighbours runs a union-find over a whole batch of edges, which saves most passes.
 """
 
 from collections.abc import Iterable, Iterator

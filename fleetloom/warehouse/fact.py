@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.keys import event_key, location_key
 from fleetloom.functions.time import utc_day
+from fleetloom.operators.joins import MAX_BROADCAST_ROWS
 from fleetloom.operators.skew import has_hot_key, hot_keys, join_salted, row_salt
 from fleetloom.session import run_together, shuffle_partitions
 from fleetloom.sources.scratch import materialize
@@ -36,7 +37,11 @@ def repeated_ids(dim_entity: DataFrame) -> DataFrame:
 
 def with_copies(staged: DataFrame, dim_entity: DataFrame) -> DataFrame:
     """Add `copies`, the number of fact rows that each staged row becomes."""
-    joined = staged.join(materialize(repeated_ids(dim_entity)), "entity_id", "left")
+    repeated = materialize(repeated_ids(dim_entity))
+    if repeated.count() <= MAX_BROADCAST_ROWS:
+        joined = staged.join(F.broadcast(repeated), "entity_id", "left")
+    else:
+        joined = join_salted(staged, repeated, ["entity_id"], "left")
     return joined.withColumn("copies", F.expr(f"if({HAS_OWNER}, coalesce(copies, 1), 0)"))
 
 

@@ -21,6 +21,8 @@ ON_EMPTY_TABLES = [
     "raw_first_load",
     "json_schema_drift",
     "fct_event_incremental",
+    "fct_event_full_refresh",
+    "retired_vehicle_erasure",
     "warehouse_tests",
     "avg_distance_overall",
     "stream_period_distance",

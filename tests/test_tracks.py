@@ -9,7 +9,7 @@ import pytest
 from fleetloom.tracks.positions import read_reports
 from fleetloom.tracks.queries import track_simplify, track_speed_filter
 from fleetloom.tracks.simplify import TOLERANCE_DEGREES, simplify
-from fleetloom.tracks.speed_filter import unreachable_positions
+from fleetloom.tracks.speed_filter import trusted_reports, unreachable_positions
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.compare import assert_same_rows, defined_rows, rows_of
@@ -50,6 +50,7 @@ def test_a_run_of_rejections_may_span_many_slices(spark):
     track = [("org", "bus", at(0), 0.0, 0.0), *(("org", "bus", at(30 * n), 1.0, n / 1e4) for n in range(1, 140))]
     assert len(rejections(track)) > len(track) / 2
     assert_same_rows(unreachable_positions(track_of(spark, track), slices=8), rejections(track))
+    assert trusted_reports(track_of(spark, track)).count() == len(track) - len(rejections(track))
 
 
 def test_simplified_tracks_keep_their_shape_with_few_positions(spark, data_dir):

@@ -6,13 +6,15 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from fleetloom.defaults import LOAD_TIME
 from fleetloom.functions.time import as_utc
 from fleetloom.ingest.queries import raw_small_file_merge
+from fleetloom.plain_sql import definition
 from fleetloom.plans.cycle import HourlyCycle
 from fleetloom.plans.upkeep import erase_entities, files_by_load_day, merge_small_files
 from fleetloom.sources.buckets import FolderBucket
 from fleetloom.sources.tables import literal_rows
-from fleetloom.warehouse.queries import warehouse_publish
+from fleetloom.warehouse.queries import hourly_warehouse_cycle, warehouse_publish
 from tests.compare import assert_same_rows, defined_rows, files_below, open_tables, rows_of
 from tests.faults import Interrupted, interrupting
 from tests.rows import at, event, raw_of, write_events
@@ -46,6 +48,24 @@ def test_a_cycle_accounts_for_its_rows_once_even_if_it_was_stopped(spark, site,
     assert_same_rows(site.test_history.read().where("NOT passed").select("test"), [("row_count_equal",)] * 2)
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_a_cycle_agrees_with_the_definitions_of_its_stages(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    tables = open_tables(data_dir)
+
+    def value(name: str, aggregate: str = "count(*)"):
+        return tables.sql(f"SELECT {aggregate} FROM ({definition(name)})").fetchall()[0][0]
+
+    raw_rows, fact_rows, mark = value("stg_events"), value("fct_event"), value("fct_event", "max(updated_at)")
+    tables.execute(f"CREATE TABLE loaded AS {definition('raw_hourly_load')}")
+    tables.execute("CREATE OR REPLACE VIEW raw_data AS SELECT * FROM loaded")
+    appended = value("fct_event", f"count(*) FILTER (updated_at > '{mark or '-infinity'}')")
+
+    (run,) = hourly_warehouse_cycle(spark, data_dir, [LOAD_TIME]).drop("mark").collect()
+    assert (run.loaded_rows, run.appended_rows) == (value("stg_events") - raw_rows, appended)
+    assert run[4:8] == (value("dim_entity"), value("dim_organization"), value("dim_location"), fact_rows + appended)
+
+
 def test_a_refresh_regains_late_rows_whatever_the_old_columns_and_wherever_it_stops(spark, site):
     warehouse, raw = site.warehouse, raw_of(spark, [event("bus", 10), event("late", 9)])
     old_entities = literal_rows(spark, [("old", None)], "entity_id string, entity_type string")
@@ -115,3 +135,9 @@ def test_each_load_day_but_the_latest_ends_in_one_file(spark, odd_dir):
     *earlier, latest = days
     assert earlier and all(day.merged and day.files_after == 1 for day in earlier)
     assert not latest.merged and latest.files_after == latest.files_before
+
+
+def test_empty_tables_are_merged_and_published_too(spark, empty_dir):
+    assert_same_rows(raw_small_file_merge(spark, empty_dir), [])
+    published = warehouse_publish(spark, empty_dir)
+    assert_same_rows(published.groupBy("row_count", "null_count").count(), [(0, 0, 35), (1825, 0, 9)])
