@@ -42,6 +42,8 @@ class ExactDeduplication(StreamJob):
         # Without a shared limit, every partition of an executor would get caches of its own.
         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
         "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+        # Every partition would also reserve megabytes of disk, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
