@@ -2,18 +2,21 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return documents with the columns that they were given, so a stage can also be run by itself.
-No documents in means no rows out.
+No documents in means no rows out. As a script, this writes the sequences of a data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.llm.exact_dedup import drop_copies
 from fleetloom.llm.perplexity_filter import classify_by_perplexity, trusted_ids
 from fleetloom.llm.pii import redact
-from fleetloom.llm.queries import packing_report, read_table
+from fleetloom.llm.queries import pack_documents, packing_report, read_table
 from fleetloom.llm.selection import without_ids
 from fleetloom.llm.simhash import drop_near_duplicates
+from fleetloom.session import build_session
 from fleetloom.sources.scratch import materialize
 
 
@@ -58,7 +61,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet, which the next stage reads."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like `run`, but write the token ids of the sequences themselves to the new folder `output`."""
+    pack_documents(_apply(STAGES[:-1], spark, sf_dir)).sequences().write.parquet(output)
+
+
+def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the sequences to")
+    arguments = parser.parse_args()
+    write_sequences(build_session(), arguments.data, arguments.output)

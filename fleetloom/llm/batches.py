@@ -72,7 +72,7 @@ def split_words(texts: pa.Array, splits: np.ndarray) -> pa.ListArray:
 def tally(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]) -> np.ndarray:
     """An array of integer totals over all rows, to which `add` adds one batch at a time.
 
-    Each task fills an array of its own and Spark sums them by cell, so the driver gets one value per cell at most.
+    Each task fills an array of its own and Spark sums them by cell, so at most one value per cell is collected.
     """
 
     def task_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from fleetloom.llm import byte_bpe
 from fleetloom.llm.exact_dedup import find_copies
 from fleetloom.llm.expressions import text_or_empty
 from fleetloom.llm.language_id import fit_centroids, identify_languages
-from fleetloom.llm.packing import pack
+from fleetloom.llm.packing import Packing, pack
 from fleetloom.llm.perplexity_filter import classify_by_perplexity, trusted_ids
 from fleetloom.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from fleetloom.llm.quality_rules import apply_quality_rules
@@ -69,9 +69,14 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Packing:
+    """Tokenize documents and pack them into sequences of 4,096 tokens."""
+    return pack(tokenize(documents, _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)), END_OF_DOCUMENT_ID)
+
+
 def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack documents, and list the pieces with a checksum in place of their ids."""
-    packing = pack(tokenize(documents, _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)), END_OF_DOCUMENT_ID)
+    """The pieces of `pack_documents` in their places, with a checksum instead of their ids."""
+    packing = pack_documents(documents, tokenizer_dir)
     placed = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).join(packing.placements, "piece_key")
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
