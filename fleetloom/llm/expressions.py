@@ -18,8 +18,10 @@ def text_or_empty() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII whitespace."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of characters between ASCII whitespace. Splitting at one plain character needs no regular expression."""
+    for space in WHITESPACE.strip(" "):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def without_whitespace(text: Column) -> Column:

@@ -6,17 +6,18 @@ by Jensen-Shannon distance. Short texts stray by chance, so each test applies on
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import once
 from fleetloom.llm.expressions import WORD, array_sum, let, text_or_empty, words_of
 from fleetloom.operators.joins import broadcast_if_small, join_null_safe
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 
-_SPACES = r"\x20\x09-\x0D"
 _PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits and the punctuation of prose. Plain letters, spaces and all other symbols are classes too.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:?'\"()\\p{Pd}\\p{Pi}\\p{Pf}¿、。，")
@@ -103,9 +104,9 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 
 def _char_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    long_enough = texts.where(F.length("text") >= max(rules.min_chars_to_compare, 1))
-    counted = long_enough.select("lang", F.explode(F.array(_char_histogram(F.col("text")))).alias("counts"))
-    shares = [F.col("counts")[index] / array_sum(F.col("counts")) for index in range(_CLASSES)]
+    counted = texts.select("lang", once(let(words_of(F.col("text")), _char_histogram)).alias("counts"))
+    counted = counted.withColumn("chars", array_sum(F.col("counts"))).where(f"chars >= {rules.min_chars_to_compare}")
+    shares = [F.try_divide(F.col("counts")[index], F.col("chars")) for index in range(_CLASSES)]
     # Rounding bounds the state of the exact median by the number of distinct shares.
     medians = F.array(*(F.median(F.round(share, 4)) for share in shares))
     summed = counted.groupBy("lang").agg(medians.alias("char_histogram"), F.count("*").alias("documents"))
@@ -138,7 +139,7 @@ def _measures(words: Column, rules: QualityRules) -> Column:
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_repeat_words": _repeated_words(words, rules.window_words),
     }
-    char_distance = jensen_shannon_distance(_char_histogram(text), F.col("char_histogram"))
+    char_distance = jensen_shannon_distance(_char_histogram(words), F.col("char_histogram"))
     word_distance = jensen_shannon_distance(_word_histogram(words, F.col("common_words")), F.col("word_histogram"))
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
@@ -147,10 +148,10 @@ def _measures(words: Column, rules: QualityRules) -> Column:
     )
 
 
-def _char_histogram(text: Column) -> Column:
-    """Counts of plain letters, spaces, each of the rarer classes, and other symbols.
+def _char_histogram(words: Column) -> Column:
+    """Counts of spaces, one for each word, of plain letters, each of the rarer classes, and other symbols.
 
-    Each class is counted by deleting it from what the classes before it left, so only the first pass reads much.
+    Each class is counted by deleting it from what the classes before it left, so only one pattern reads much.
     """
 
     def count_off(rest: Column, classes: tuple[str, ...]) -> Column:
@@ -161,7 +162,8 @@ def _char_histogram(text: Column) -> Column:
             lambda left: F.concat(F.array(F.length(rest) - F.length(left)), count_off(left, classes[1:])),
         )
 
-    return count_off(text, (_PLAIN_LETTERS, _SPACES, *_RARER_CLASSES))
+    solid = let(F.concat_ws("", words), lambda text: count_off(text, (_PLAIN_LETTERS, *_RARER_CLASSES)))
+    return F.array_prepend(solid, F.size(words))
 
 
 def _word_histogram(words: Column, common: Column) -> Column:
@@ -173,22 +175,38 @@ def _word_histogram(words: Column, common: Column) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of `width` words that occurs more than once."""
+    """How many words lie in a window of `width` words that occurs more than once.
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
+    Numbers are far cheaper to compare than texts. So the windows are hashed first, and only those whose
+    hash occurs twice are spelled out and compared. To find them, each hash is sorted with its start below it.
+    """
+
+    def hashed(first: Column, start: Column) -> Column:
+        return F.xxhash64(first, *(words[start + step] for step in range(1, width)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, width)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return array_sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width))))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        repeated = let(let(F.sort_array(placed), starts_of_repeats), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
+    def count(hashes: Column) -> Column:
+        numbers = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), spelled)
+        repeated = let(F.sort_array(_with_twins(suspects, lambda suspect: suspect["window"])["start"]), covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeated).otherwise(0)
+
+    return let(F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0))), hashed), count)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose `key`, by which they sort, is also that of another element."""
+
+    def next_to_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            return (key(value) == key(F.get(ordered, index - 1))) | (key(value) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    return let(F.sort_array(values), next_to_twin)
