@@ -54,7 +54,7 @@ def decode(encoded: DataFrame, table: MergeTable) -> DataFrame:
     """
 
     def decode_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "ids"):
+        for chunk in chunks(batches, "ids", max_bytes=1 << 20):
             data, bounds = flat_bytes(chunk["ids"])
             ids, bounds = data.view(ID_TYPE), bounds // ID_TYPE.itemsize
             tokens = table.tokens.take(pa.array(ids, mask=ids >= len(table.tokens)))

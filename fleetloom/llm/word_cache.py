@@ -16,7 +16,7 @@ ENCODED_SCHEMA = "doc_id long, ids binary"
 
 # How many bytes of words share one dictionary, and how many bytes of distinct words are encoded at once.
 _BLOCK_BYTES = 64 << 20
-_ENCODE_BYTES = 3 << 20
+_ENCODE_BYTES = 2 << 20
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 WordEncoder = Callable[[pa.Array], pa.ListArray]
@@ -30,10 +30,10 @@ def encode_by_word(batches: Iterable[pa.RecordBatch], split: Splitter, encode: W
         block.append((pa.concat_arrays([chunk["doc_id"]]), split(chunk["text"])))
         size += sum(column.nbytes for column in block[-1])
         if size >= _BLOCK_BYTES:
-            yield from _encode_block(block, encode)
-            block, size = [], 0
+            yield from _drain(block, encode)
+            size = 0
     if block:
-        yield from _encode_block(block, encode)
+        yield from _drain(block, encode)
 
 
 def as_id_bytes(lists: pa.ListArray, rows: np.ndarray | slice = slice(None)) -> pa.BinaryArray:
@@ -41,12 +41,17 @@ def as_id_bytes(lists: pa.ListArray, rows: np.ndarray | slice = slice(None)) ->
     return binary_array(lists.values.to_numpy().astype(ID_TYPE, copy=False), lists.offsets.to_numpy()[rows])
 
 
-def _encode_block(block: list[tuple[pa.Array, pa.ListArray]], encode: WordEncoder) -> Iterator[pa.RecordBatch]:
+def _drain(block: list[tuple[pa.Array, pa.ListArray]], encode: WordEncoder) -> Iterator[pa.RecordBatch]:
+    """Encode a block and empty it. Its words are let go as soon as they are numbered, to make room for the encoder."""
     coded = pa.chunked_array([words.values for _, words in block]).dictionary_encode().combine_chunks()
+    texts = [(doc_ids, words.offsets.to_numpy()) for doc_ids, words in block]
+    block.clear()
+    pa.default_memory_pool().release_unused()
+
     encoded = [encode(coded.dictionary[rows]) for rows in portions(coded.dictionary, _ENCODE_BYTES)]
     ids_of_word = pa.chunked_array(encoded, pa.list_(pa.uint32())).combine_chunks()
     done = 0
-    for doc_ids, words in block:
-        ids = ids_of_word.take(coded.indices.slice(done, len(words.values)))
-        done += len(words.values)
-        yield pa.record_batch([doc_ids, as_id_bytes(ids, words.offsets.to_numpy())], ["doc_id", "ids"])
+    for doc_ids, bounds in texts:
+        ids = ids_of_word.take(coded.indices.slice(done, bounds[-1]))
+        done += bounds[-1]
+        yield pa.record_batch([doc_ids, as_id_bytes(ids, bounds)], ["doc_id", "ids"])
