@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.evaluation import once
-from fleetloom.llm.expressions import WORD, array_sum, let, text_or_empty, words_of
+from fleetloom.llm.expressions import WHITESPACE, WORD, array_sum, let, text_or_empty, words_of
 from fleetloom.operators.joins import broadcast_if_small, join_null_safe
-from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 
-_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits and the punctuation of prose. Plain letters, spaces and all other symbols are classes too.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:?'\"()\\p{Pd}\\p{Pi}\\p{Pf}¿、。，")
 _CLASSES = len(_RARER_CLASSES) + 3
@@ -42,6 +41,7 @@ class QualityRules:
     min_words_to_compare: int = 50
 
     min_reference_documents: int = 5
+    min_reference_words: int = 1000
 
 
 def apply_quality_rules(
@@ -57,17 +57,22 @@ def apply_quality_rules(
     reference. Documents without `lang` are compared with each other, by characters only. A null or empty
     text has no words and fails. There is one row per input row, also for repeated rows and null ids.
     """
-    references = language_references(documents, rules) if references is None else references
     texts = documents.select("doc_id", "lang", text_or_empty().alias("text"))
-    paired = join_null_safe(texts, broadcast_if_small(references, _MAX_BROADCAST_LANGUAGES), ["lang"], "left")
-    # A generator keeps later filters and projections from measuring the text again for each use.
+    by_words = materialize(_word_references(texts, rules)) if references is None else references
+    paired = _with_reference(texts, by_words.select("lang", "common_words", "word_histogram"))
     measures = F.inline(F.array(let(words_of(F.col("text")), lambda words: _measures(words, rules))))
+    measured = materialize(paired.select("doc_id", "lang", measures))
+    by_chars = materialize(_char_references(measured, rules)) if references is None else references
 
-    n_words = F.col("n_words")
+    n_words, chars = F.col("n_words"), array_sum(F.col("char_counts"))
+    char_distance = jensen_shannon_distance(F.col("char_counts"), F.col("char_histogram"))
+    compared = _with_reference(measured, by_chars.select("lang", "char_histogram")).withColumns(
+        {"word_chars": chars - n_words, "char_distance": F.when(chars >= rules.min_chars_to_compare, char_distance)}
+    )
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     usual_chars = F.zeroifnull("char_distance") <= rules.max_char_distance
     usual_words = F.zeroifnull("word_distance") <= rules.max_word_distance
-    return paired.select("doc_id", measures).select(
+    return compared.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),
         (~base_failed & usual_chars & usual_words).alias("kept"),
@@ -76,18 +81,14 @@ def apply_quality_rules(
 
 
 def language_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per `lang` with enough documents: its `char_histogram`, its `common_words` and their `word_histogram`.
+    """Per `lang` with enough text: its `char_histogram`, its `common_words` and their `word_histogram`.
 
     A class's share is the median over all documents, so junk barely moves it. Common words are the most
     frequent short words of letters; of equally frequent ones, the first in byte order.
     """
     texts = documents.select("lang", text_or_empty().alias("text"))
-    chars, words = run_together(
-        documents.sparkSession,
-        lambda: materialize(_char_references(texts, rules)),
-        lambda: materialize(_word_references(texts.where("lang IS NOT NULL"), rules)),
-    )
-    return materialize(chars.join(words, "lang", "left"))
+    counted = texts.select("lang", once(let(words_of(F.col("text")), _char_counts)).alias("char_counts"))
+    return materialize(_char_references(counted, rules).join(_word_references(texts, rules), "lang", "full"))
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -103,10 +104,14 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(array_sum(terms, "double")) / (2 * math.log(2)))
 
 
-def _char_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    counted = texts.select("lang", once(let(words_of(F.col("text")), _char_histogram)).alias("counts"))
-    counted = counted.withColumn("chars", array_sum(F.col("counts"))).where(f"chars >= {rules.min_chars_to_compare}")
-    shares = [F.try_divide(F.col("counts")[index], F.col("chars")) for index in range(_CLASSES)]
+def _with_reference(rows: DataFrame, references: DataFrame) -> DataFrame:
+    return join_null_safe(rows, broadcast_if_small(references, _MAX_BROADCAST_LANGUAGES), ["lang"], "left")
+
+
+def _char_references(counted: DataFrame, rules: QualityRules) -> DataFrame:
+    counted = counted.withColumn("chars", array_sum(F.col("char_counts")))
+    counted = counted.where(F.col("chars") >= rules.min_chars_to_compare)
+    shares = [F.try_divide(F.col("char_counts")[index], F.col("chars")) for index in range(_CLASSES)]
     # Rounding bounds the state of the exact median by the number of distinct shares.
     medians = F.array(*(F.median(F.round(share, 4)) for share in shares))
     summed = counted.groupBy("lang").agg(medians.alias("char_histogram"), F.count("*").alias("documents"))
@@ -114,7 +119,7 @@ def _char_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    words = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     short = F.when(F.length("word") <= rules.max_common_word_chars, F.col("word"))
     counts = materialize(words.groupBy("lang", short.alias("word")).agg(F.count("*").alias("uses")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
@@ -122,7 +127,8 @@ def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
     common = ranked.where(F.col("place") <= rules.common_words).groupBy("lang")
     listed = common.agg(F.expr("sort_array(collect_list(struct(place, word, uses))) AS common"))
     uses = F.col("common.uses")
-    return listed.join(counts.groupBy("lang").agg(F.sum("uses").alias("total")), "lang").select(
+    totals = counts.groupBy("lang").agg(F.sum("uses").alias("total")).where(F.col("total") >= rules.min_reference_words)
+    return listed.join(totals, "lang").select(
         "lang",
         F.col("common.word").alias("common_words"),
         F.array_append(uses, F.col("total") - array_sum(uses)).alias("word_histogram"),
@@ -134,24 +140,22 @@ def _measures(words: Column, rules: QualityRules) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_repeat_words": _repeated_words(words, rules.window_words),
     }
-    char_distance = jensen_shannon_distance(_char_histogram(words), F.col("char_histogram"))
     word_distance = jensen_shannon_distance(_word_histogram(words, F.col("common_words")), F.col("word_histogram"))
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.when(F.length(text) >= rules.min_chars_to_compare, char_distance).alias("char_distance"),
+        _char_counts(words).alias("char_counts"),
         F.when(F.size(words) >= rules.min_words_to_compare, word_distance).alias("word_distance"),
     )
 
 
-def _char_histogram(words: Column) -> Column:
+def _char_counts(words: Column) -> Column:
     """Counts of spaces, one for each word, of plain letters, each of the rarer classes, and other symbols.
 
-    Each class is counted by deleting it from what the classes before it left, so only one pattern reads much.
+    A class is counted by deleting it from what the ones before it left, so only one simple pattern reads much.
     """
 
     def count_off(rest: Column, classes: tuple[str, ...]) -> Column:
@@ -162,8 +166,12 @@ def _char_histogram(words: Column) -> Column:
             lambda left: F.concat(F.array(F.length(rest) - F.length(left)), count_off(left, classes[1:])),
         )
 
-    solid = let(F.concat_ws("", words), lambda text: count_off(text, (_PLAIN_LETTERS, *_RARER_CLASSES)))
-    return F.array_prepend(solid, F.size(words))
+    def with_plain(others: Column) -> Column:
+        plain = F.length(F.array_join(words, "")) - array_sum(others, "int")
+        return F.concat(F.array(F.size(words), plain), others)
+
+    unusual = F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), f"[{WHITESPACE}{_PLAIN_LETTERS}]+", "")
+    return let(let(unusual, lambda rest: count_off(rest, _RARER_CLASSES)), with_plain)
 
 
 def _word_histogram(words: Column, common: Column) -> Column:
@@ -171,7 +179,8 @@ def _word_histogram(words: Column, common: Column) -> Column:
         uses = F.transform(common, lambda _, index: F.size(places) - F.size(F.array_remove(places, index + 1)))
         return F.array_append(uses, F.size(words) - F.size(places))
 
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word).cast("int")), 0), counted)
+    places = let(F.array_join(common, ","), lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)))
+    return let(F.array_remove(places, 0), counted)
 
 
 def _repeated_words(words: Column, width: int) -> Column:
