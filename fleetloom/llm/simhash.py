@@ -21,6 +21,7 @@ from fleetloom.llm.golay import INDEX_BITS, WORD_BITS, nearby_indices
 from fleetloom.llm.selection import having_ids, without_ids
 from fleetloom.operators.components import smallest_reachable, stars, whole_groups
 from fleetloom.operators.skew import join_salted
+from fleetloom.session import shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -110,7 +111,8 @@ def _segment(half: Column, start: int, end: int) -> Column:
 
 def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Edges that connect the same fingerprints as all close pairs would, at most one per row compared."""
-    keyed = distinct.select("fingerprint").repartition("fingerprint")
+    # Each row is about to become some thirty, so the tasks must not be coalesced by its present size.
+    keyed = distinct.select("fingerprint").repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
     keyed = keyed.select("fingerprint", F.explode(fuzzy_keys(F.col("fingerprint"))).alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1")
     blocks = materialize(shared.select("key", F.ceil(F.col("count") / block_size).alias("blocks")))
