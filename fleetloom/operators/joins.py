@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -25,12 +25,13 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     What is broadcast is a bitmap of the keys' hashes, of a million words at most however many keys
     there are. Null matches null, and the keys must have the same types on both sides.
     """
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
-    is_set = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(*_bitmap(wanted, keys), "left_semi")
+
+
+def mark_sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """All rows, with the column `name` telling whether `sieve` would pick them."""
+    marked = rows.join(*_bitmap(wanted, keys), "left").withColumn(name, F.isnotnull("sieve_word"))
+    return marked.drop("sieve_word", "sieve_bits")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,3 +39,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def _bitmap(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of the bitmap of `wanted`, and the join condition that a row's bit is set in one."""
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    return F.broadcast(bitmap), (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)

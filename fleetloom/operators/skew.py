@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.operators.joins import MAX_BROADCAST_ROWS
 from fleetloom.session import shuffle_partitions
 
 # A key is hot if it fills half a shuffle partition, but never below this size.
@@ -42,7 +43,8 @@ def row_salt(rows: DataFrame) -> Column:
     copies of each other. Other rows are told apart by their values and their partition.
     """
     if _has_file_metadata(rows):
-        return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        place = rows.metadataColumn("_metadata")
+        return F.xxhash64(place["file_path"], place["row_index"])
     hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
@@ -55,7 +57,7 @@ def join_salted(
     hot: Sequence[int] | None = None,
     salt: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join in which the rows of a hot key are spread over all tasks.
+    """An inner, left, semi or anti join in which the rows of a hot key are spread over all tasks.
 
     Adaptive execution splits partitions by their compressed size, so it overlooks a flood of equal
     rows. Here, `lookup` gets one copy of a hot key's rows per lane, and each of `rows` takes the
@@ -72,6 +74,15 @@ def join_salted(
     return salted.join(copies, [*keys, "lane"], how).drop("lane")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join a stored, narrow `lookup`: by broadcast if it has at most `max_broadcast` rows, and else salted."""
+    if lookup.count() <= max_broadcast:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
+
 def _has_file_metadata(rows: DataFrame) -> bool:
     hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
     kinds = [hidden.apply(index).dataType().simpleString() for index in range(hidden.size())]
