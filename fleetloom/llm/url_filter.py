@@ -10,8 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.joins import broadcast_if_small
-from fleetloom.operators.skew import join_salted
+from fleetloom.operators.skew import join_lookup, join_salted
 from fleetloom.sources.scratch import materialize
 
 _MAX_BROADCAST_RULES = 200_000
@@ -77,9 +76,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     subjects = materialize(located.select("subject").distinct())
     tokens = F.array_distinct(F.regexp_extract_all(_ascii_lower(F.col("subject")), F.lit(_TOKEN), 0))
     postings = subjects.select("subject", F.explode(F.array_append(tokens, _ANY_URL)).alias("token"))
-    index = broadcast_if_small(materialize(index_rules(rules, postings)), _MAX_BROADCAST_RULES)
+    index = materialize(index_rules(rules, postings))
 
-    fitting = postings.join(index, "token").where(F.regexp_like("subject", F.col("regex")))
+    candidates = join_lookup(postings, index, ["token"], max_broadcast=_MAX_BROADCAST_RULES)
+    fitting = candidates.where(F.regexp_like("subject", F.col("regex")))
     best = F.expr("max(struct(priority, length(rule), verdict = 'block', rule, kind, verdict)) AS best")
     winners = fitting.groupBy("subject").agg(best)
     decided = materialize(winners.select("subject", "best.rule", "best.kind", "best.verdict"))

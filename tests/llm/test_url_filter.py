@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from fleetloom.llm import url_filter
 from fleetloom.llm.queries import SITE_RULES, url_verdicts
 from fleetloom.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
 from fleetloom.plain_sql import definition
@@ -51,6 +52,13 @@ def test_odd_urls_repeated_rows_and_ties(spark):
     assert {row.verdict for row in judge_urls(pages, rules(spark).limit(0), default="block").collect()} == {"block"}
 
 
+def test_rules_too_many_to_broadcast_give_the_same_verdicts(spark, monkeypatch, hot_keys_everywhere):
+    monkeypatch.setattr(url_filter, "_MAX_BROADCAST_RULES", 0)
+    pages = literal_rows(spark, [(page_id, case[0]) for page_id, case in enumerate(CASES)], "page_id long, url string")
+    found = judge_urls(pages, rules(spark)).drop("kind")
+    assert sorted(rows_of(found)) == [(page_id, *case[1:]) for page_id, case in enumerate(CASES)]
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = [""] * 9 + ["example"] * 9 + ["net"] * 5 + ["en"] * 3 + ["de"] * 3 + ["com"]
     index = index_rules(rules(spark), literal_rows(spark, [(token,) for token in tokens], "token string"))
