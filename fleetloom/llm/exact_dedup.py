@@ -25,6 +25,7 @@ _SOURCE_SCHEMA = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
 _MEMBER_SCHEMA = f"doc_id long, locator {_LOCATOR}, n_chars int, digest binary, anchor {_LOCATOR}, variant string"
 _HITS_PER_LANE = 16
+_FILE_BUCKETS = 1 << 16
 
 
 class ExactDeduplication(StreamJob):
@@ -117,10 +118,14 @@ class ExactDeduplication(StreamJob):
         return compared.where("content != original").selectExpr("locator", "content AS variant")
 
     def _with_content(self, wanted: DataFrame) -> DataFrame:
-        """Add the `content` that each `locator` points to. Only files that hold some are opened."""
-        files = [str(row[0]) for row in wanted.select(F.xxhash64("locator.file")).distinct().collect()]
+        """Add the `content` that each `locator` points to.
+
+        Files are hashed into a fixed number of buckets, and only those of buckets that hold some are opened.
+        """
+        used = wanted.selectExpr(f"pmod(xxhash64(locator.file), {_FILE_BUCKETS})").distinct()
+        buckets = ", ".join(str(row[0]) for row in used.collect()) or "NULL"
         stored = self.spark.read.schema(_SOURCE_SCHEMA).option("recursiveFileLookup", "true").parquet(self._inbox)
-        stored = stored.where(f"xxhash64(_metadata.file_path) IN ({', '.join(files) or 'NULL'})")
+        stored = stored.where(f"pmod(xxhash64(_metadata.file_path), {_FILE_BUCKETS}) IN ({buckets})")
         located = stored.select(_locator(stored).alias("locator"), "text")
         likely = sieve(located, wanted, ["locator"])
         return likely.select("locator", _content().alias("content")).join(wanted, "locator")
