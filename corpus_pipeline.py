@@ -14,7 +14,7 @@ from fleetloom.llm.exact_dedup import drop_copies
 from fleetloom.llm.perplexity_filter import classify_by_perplexity, trusted_ids
 from fleetloom.llm.pii import redact
 from fleetloom.llm.queries import pack_documents, packing_report, read_table
-from fleetloom.llm.selection import without_ids
+from fleetloom.llm.selection import without_rows
 from fleetloom.llm.simhash import drop_near_duplicates
 from fleetloom.session import build_session
 from fleetloom.sources.scratch import materialize
@@ -23,10 +23,10 @@ from fleetloom.sources.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the documents that `labels` vouches for finds too surprising, and texts without tokens.
 
-    Rows that share an id, null included, stay or go together.
+    Each row is judged by its own text, also where ids are null or repeated.
     """
     verdicts = classify_by_perplexity(docs, trusted_ids(read_table(spark, sf_dir, "labels")))
-    return without_ids(docs, verdicts.where("NOT kept"))
+    return without_rows(docs, verdicts.where("NOT kept"))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.expressions import text_or_empty
-from fleetloom.llm.kneser_ney import VOCABULARY_WORDS, train
-from fleetloom.llm.selection import having_ids
-from fleetloom.operators.joins import broadcast_if_small, join_null_safe
+from fleetloom.llm.kneser_ney import VOCABULARY_WORDS, KneserNeyModel, train
+from fleetloom.llm.selection import having_ids, text_hash
+from fleetloom.operators.joins import broadcast_if_small, mark_sieved
+from fleetloom.operators.skew import join_salted
 from fleetloom.sources.scratch import materialize
 
 QUANTILE = 0.99
@@ -31,7 +31,7 @@ def classify_by_perplexity(
     slack: float = SLACK,
     vocabulary_words: int = VOCABULARY_WORDS,
 ) -> DataFrame:
-    """`doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and `kept` of every whole text.
+    """`doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold`, `kept` and `text_hash` of every whole text.
 
     All documents whose `doc_id` is in `trusted` are used: four fifths train a Kneser-Ney model, and the
     others, chosen by a hash of the text, show what good text scores that the model hasn't seen. A
@@ -39,28 +39,40 @@ def classify_by_perplexity(
     few of them, gets the threshold of all languages together, and without any there is no threshold.
 
     A document is kept if its perplexity doesn't exceed the threshold. A null, empty or blank text has no
-    perplexity and is not kept. There is one row per input row; rows that share an id, null included,
-    share their perplexity.
+    perplexity and is not kept. There is one row per input row, and each is judged by its own text, also
+    where ids are null or repeated.
     """
-    documents = documents.select("doc_id", "lang", "text")
-    good = having_ids(documents, trusted)
-    is_held_out = F.pmod(F.xxhash64(text_or_empty()), F.lit(HELD_OUT_ONE_IN)) == 0
-    scores = materialize(train(good.where(~is_held_out), vocabulary_words).score(documents))
+    documents = documents.select("doc_id", "lang", "text", text_hash())
+    is_held_out = F.pmod("text_hash", F.lit(HELD_OUT_ONE_IN)) == 0
+    model = train(having_ids(documents.where(~is_held_out).select("doc_id", "text"), trusted), vocabulary_words)
+    scored = _score_rows(model, documents)
 
-    calibration = join_null_safe(good.where(is_held_out).drop("text"), scores, ["doc_id"]).where("n_tokens > 0")
+    calibration = having_ids(scored.where(is_held_out & (F.col("n_tokens") > 0)), trusted)
     by_language, overall = _quantiles(calibration, quantile)
-    scored = join_null_safe(documents.drop("text"), scores, ["doc_id"]).join(by_language, "lang", "left")
     limit = F.coalesce("quantile", F.lit(overall)) + math.log(slack)
-    return scored.select(
+    return scored.join(by_language, "lang", "left").select(
         "doc_id",
         "lang",
         "n_tokens",
         F.exp("log_perplexity").alias("perplexity"),
         F.exp(limit).alias("threshold"),
         ((F.col("n_tokens") > 0) & F.coalesce(F.col("log_perplexity") <= limit, F.lit(True))).alias("kept"),
+        "text_hash",
     )
 
 
+def _score_rows(model: KneserNeyModel, documents: DataFrame) -> DataFrame:
+    """The rows, stored, with the `n_tokens` and `log_perplexity` of their text in place of it."""
+    # Ids compress far better than hashes on their way to the shards, so only those that may be ambiguous are replaced.
+    ambiguous = materialize(documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"))
+    marked = mark_sieved(documents, ambiguous, ["doc_id"], "is_ambiguous")
+    keyed = marked.withColumn("key", F.expr("if(is_ambiguous, xxhash64(doc_id, text_hash), bigint(doc_id))"))
+    rows = materialize(keyed.select("key", "doc_id", "lang", "text_hash"))
+    sums = model.score(keyed.selectExpr("key AS doc_id", "text")).withColumnRenamed("doc_id", "key")
+    scores = sums.join(rows.groupBy("key").count(), "key").withColumn("n_tokens", F.expr("n_tokens div count"))
+    return materialize(join_salted(rows, materialize(scores.drop("count")), ["key"]).drop("key"))
+
+
 def _quantiles(calibration: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
     """The quantile of `log_perplexity` in each language that has enough rows, and in all rows."""
     # Rounding bounds the state of the exact quantile by the number of distinct values, however large a language is.

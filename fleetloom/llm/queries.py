@@ -61,7 +61,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and whether that is low enough to keep it."""
     trusted = trusted_ids(read_table(spark, data_dir, "labels"))
-    return classify_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
+    return classify_by_perplexity(read_table(spark, data_dir, "documents"), trusted).drop("text_hash")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,27 +1,49 @@
-"""Choosing documents by id. While the ids fit a broadcast no text is moved, and beyond that each is shuffled once."""
+"""Choosing documents by a list of ids, or of ids and text hashes where different texts may share an id.
 
-from pyspark.sql import DataFrame
+While the list fits a broadcast no text is moved. Beyond that each is shuffled once, and an id or row that
+fills much of the corpus is spread over all tasks. Null is an id like any other, and all columns are kept.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from fleetloom.operators.joins import MAX_BROADCAST_ROWS
+from fleetloom.operators.skew import join_lookup
 from fleetloom.sources.scratch import materialize
 
 
+def text_hash() -> Column:
+    """The column `text_hash`, which tells apart the different texts of one id."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def having_ids(documents: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The documents whose `doc_id` is in `ids`, with all their columns. Null is an id like any other.
+    """The documents whose `doc_id` is in `ids`.
 
     The result can be read many times, because one that takes a shuffle is stored.
     """
-    listed = materialize(ids.select("doc_id"))
-    if listed.count() <= max_broadcast:
-        return _join(documents, F.broadcast(listed), "left_semi")
-    return materialize(_join(documents, listed, "left_semi"))
+    listed = materialize(ids.select(_key()))
+    chosen = _choose(documents, _key(), listed, "left_semi", max_broadcast)
+    return chosen if listed.count() <= max_broadcast else materialize(chosen)
+
+
+def having_rows(documents: DataFrame, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The documents that `rows` names by `doc_id` and `text_hash`."""
+    listed = materialize(rows.select(_key("text_hash")))
+    return _choose(documents, _key(text_hash()), listed, "left_semi", max_broadcast)
+
+
+def without_rows(documents: DataFrame, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The documents that `rows` doesn't name by `doc_id` and `text_hash`."""
+    listed = materialize(rows.select(_key("text_hash")))
+    return _choose(documents, _key(text_hash()), listed, "left_anti", max_broadcast)
 
 
-def without_ids(documents: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The documents whose `doc_id` is not in `ids`, with all their columns. Null is an id like any other."""
-    return _join(documents, broadcast_if_small(materialize(ids.select("doc_id")), max_broadcast), "left_anti")
+def _key(*more: Column | str) -> Column:
+    """A struct, because nulls inside one match each other in a join."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), *more).alias("key")
 
 
-def _join(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    return documents.join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"]), how)
+def _choose(documents: DataFrame, key: Column, listed: DataFrame, how: str, max_broadcast: int) -> DataFrame:
+    keyed = documents.select(key, F.struct("*").alias("document"))
+    return join_lookup(keyed, listed, ["key"], how, max_broadcast).select("document.*")

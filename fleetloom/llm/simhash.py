@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.llm.expressions import let, text_or_empty
 from fleetloom.llm.golay import INDEX_BITS, WORD_BITS, nearby_indices
-from fleetloom.llm.selection import having_ids, without_ids
+from fleetloom.llm.selection import having_rows, text_hash, without_rows
 from fleetloom.operators.components import smallest_reachable, stars, whole_groups
 from fleetloom.operators.skew import join_salted
 from fleetloom.session import shuffle_partitions
@@ -55,41 +55,31 @@ def near_duplicates(
     fingerprint 0, which links like any other, and repeated rows fall into one component. A null id names
     a component only if that has no other.
     """
-
-    def fingerprint_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
-
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    prints = materialize(texts.mapInArrow(fingerprint_texts, "doc_id long, fingerprint long"))
-    return with_components(prints, max_distance)
+    return with_components(_fingerprints(documents, shingle_words), max_distance)
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns. Of rows that share it, one stays."""
-    found = near_duplicates(documents, shingle_words, max_distance)
-    by_id = found.groupBy("doc_id").agg(F.expr("bool_or(doc_id <=> component_id) AS stays"), F.expr("count(*) AS rows"))
-    affected = materialize(by_id.where("NOT stays OR rows > 1"))
-    single, shared_ids = without_ids(documents, affected), affected.where("stays")
-    if shared_ids.isEmpty():
+    """One document of each component, with all its columns: that of the smallest id, with null last.
+
+    Of linked texts that share that id the smallest hash stays, and of repeated rows one. Texts that
+    aren't linked never displace each other, whatever their ids.
+    """
+    prints = _fingerprints(documents, shingle_words, text_hash())
+    rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
+    found = _with_least(prints, rank, max_distance, BLOCK_SIZE).withColumn("stays", F.col("least") == rank)
+    affected = materialize(found.groupBy("doc_id", "text_hash", "stays").count().where("NOT stays OR count > 1"))
+    single, repeated = without_rows(documents, affected), affected.where("stays")
+    if repeated.isEmpty():
         return single
-    return single.union(having_ids(documents, shared_ids).dropDuplicates(["doc_id"]))
+    return single.union(having_rows(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def with_components(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add `component_id` to stored rows of `doc_id` and `fingerprint`. Equal fingerprints are searched as one."""
-    if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"the keys find all links only up to {MAX_DISTANCE} bits, not {max_distance}")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    roots = smallest_reachable(_links(distinct, max_distance, block_size)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    rooted = materialize(rooted)
-    names = materialize(rooted.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    named = materialize(join_salted(rooted, names, ["component"]).select("fingerprint", "component_id"))
-    return join_salted(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    found = _with_least(prints, F.col("doc_id"), max_distance, block_size)
+    return found.selectExpr("doc_id", "fingerprint", "least AS component_id")
 
 
 def fuzzy_keys(fingerprints: Column) -> Column:
@@ -109,6 +99,31 @@ def _segment(half: Column, start: int, end: int) -> Column:
     return F.shiftleft(F.shiftright(half, end), start) + half.bitwiseAND((1 << start) - 1)
 
 
+def _fingerprints(documents: DataFrame, shingle_words: int, *carried: Column) -> DataFrame:
+    """Stored rows of `doc_id`, the `carried` columns and `fingerprint`."""
+
+    def fingerprint_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
+            yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints, pa.int64()))
+
+    texts = documents.select(F.col("doc_id").cast("long"), *carried, text_or_empty().cast("binary").alias("text"))
+    return materialize(texts.mapInArrow(fingerprint_texts, texts.drop("text").schema.add("fingerprint", "long")))
+
+
+def _with_least(prints: DataFrame, rank: Column, max_distance: int, block_size: int) -> DataFrame:
+    """Add `least`, the smallest `rank` among the rows of each row's component."""
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"the keys find all links only up to {MAX_DISTANCE} bits, not {max_distance}")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    roots = smallest_reachable(_links(distinct, max_distance, block_size)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    rooted = materialize(rooted)
+    names = materialize(rooted.groupBy("component").agg(F.min("rank").alias("least")))
+    named = materialize(join_salted(rooted, names, ["component"]).select("fingerprint", "least"))
+    return join_salted(prints, named, ["fingerprint"])
+
+
 def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Edges that connect the same fingerprints as all close pairs would, at most one per row compared."""
     # Each row is about to become some thirty, so the tasks must not be coalesced by its present size.

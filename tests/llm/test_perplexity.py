@@ -117,3 +117,18 @@ def test_without_trusted_documents_nothing_with_tokens_is_rejected(spark):
     corpus = documents(spark, odd_rows()[:5])
     found = classify_by_perplexity(corpus, corpus.limit(0)).select("doc_id", "threshold", "kept")
     assert sorted(rows_of(found)) == [(doc_id, None, doc_id > 3) for doc_id in range(1, 6)]
+
+
+def test_rows_that_share_an_id_are_each_judged_by_their_own_text(spark):
+    # The junk is made up for the test.
+    texts = [prose(200), prose(201, 50), "BUY!! NOW!! " * 80]
+    rows = [(100 + seed, prose(seed), "en") for seed in range(60)]
+    rows += [(doc_id, text, "en") for own, text in enumerate(texts) for doc_id in (own, 7, 7, None)]
+    corpus = documents(spark, rows, "key", "text_hash", "is_ambiguous")
+    found = classify_by_perplexity(corpus, corpus.where("doc_id >= 100"))
+    verdicts = defaultdict(list)
+    for doc_id, *verdict in rows_of(found.select("doc_id", "kept", "n_tokens", "perplexity")):
+        verdicts[doc_id].append(tuple(verdict))
+    alone = verdicts[0] + verdicts[1] + verdicts[2]
+    assert [kept for kept, _, _ in alone] == [True, True, False]
+    assert (sorted(verdicts[None]), sorted(verdicts[7])) == (sorted(alone), sorted(2 * alone))

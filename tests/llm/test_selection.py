@@ -1,12 +1,21 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetloom.llm.selection import having_ids, without_ids
+from fleetloom.llm.selection import having_ids, having_rows, text_hash, without_rows
+from fleetloom.session import with_settings
+from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import literal_rows
 from tests.compare import rows_of
 from tests.llm.corpus import documents, odd_rows
 
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_the_same_rows_are_chosen_with_and_without_a_broadcast(spark, max_broadcast):
@@ -14,4 +23,18 @@ def test_the_same_rows_are_chosen_with_and_without_a_broadcast(spark, max_broadc
     corpus, ids = documents(spark, odd_rows()), literal_rows(spark, list(zip(listed)), "doc_id long")
     chosen = Counter(row for row in odd_rows() if row[0] in listed)
     assert Counter(rows_of(having_ids(corpus, ids, max_broadcast))) == chosen
-    assert Counter(rows_of(without_ids(corpus, ids, max_broadcast))) == Counter(odd_rows()) - chosen
+
+    rows = odd_rows() + [(10, "another text", "en"), (None, None, None)]
+    corpus, named = documents(spark, rows), documents(spark, list(chosen.elements())).select("doc_id", text_hash())
+    assert Counter(rows_of(having_rows(corpus, named, max_broadcast))) == chosen
+    assert Counter(rows_of(without_rows(corpus, named, max_broadcast))) == Counter(rows) - chosen
+
+
+def test_a_row_that_fills_a_third_of_the_corpus_is_spread_over_tasks(spark):
+    numbered = spark.range(90_000, numPartitions=1).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    corpus = materialize(numbered.selectExpr("*", "string(doc_id) AS text", "1 AS key", "2 AS lane", "3 AS _metadata"))
+    with with_settings(spark, NO_BROADCASTS):
+        rest = without_rows(corpus, corpus.where("doc_id = 1").select("doc_id", text_hash()), max_broadcast=0)
+        sizes = [size for _, size in rows_of(rest.groupBy(F.spark_partition_id()).count())]
+    assert (rest.dtypes, sum(sizes)) == (corpus.dtypes, 89_999)
+    assert max(sizes) < 2 * 90_000 / 16

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetloom.llm.golay import nearby_indices
 from fleetloom.llm.queries import simhash_components
-from fleetloom.llm.simhash import fuzzy_keys, near_duplicates, with_components
+from fleetloom.llm.simhash import drop_near_duplicates, fuzzy_keys, near_duplicates, with_components
 from fleetloom.sources.tables import literal_rows
 from tests.compare import rows_of
-from tests.llm.corpus import documents, odd_rows, stored_rows
+from tests.llm.corpus import documents, odd_rows, prose, stored_rows
 
 MASK = 2**64 - 1
 
@@ -72,6 +72,15 @@ def test_odd_rows(spark):
     assert Counter(rows_of(found)) == components_by_all_pairs(prints)
 
 
+def test_one_row_of_each_component_stays_whatever_ids_they_share(spark):
+    staying = [(doc_id, prose(seed), "en") for seed, doc_id in enumerate([1, 1, 2, None, None])]
+    copies = [(2, prose(0).lower(), "en"), (None, prose(1), "en"), staying[2], staying[3]]
+    corpus = documents(spark, staying + copies, "text_hash", "least", "document")
+    kept = drop_near_duplicates(corpus)
+    assert kept.dtypes == corpus.dtypes
+    assert Counter(row[:3] for row in rows_of(kept)) == Counter(staying)
+
+
 def test_the_query_links_as_by_all_pairs(spark, small_dir):
     expected = components_by_all_pairs([(n, plain_fingerprint(text)) for n, text, _ in stored_rows(small_dir)])
     found = rows_of(simhash_components(spark, small_dir))
