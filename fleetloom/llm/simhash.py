@@ -5,9 +5,14 @@ fingerprints differ in at most three bits, one half holds at most one of those.
 segment without it is equal in one half and differs in at most two bits in the other, where the Golay
 code gives both the same index. A key joins the equal segment to that index, for 33 bits in all.
 A fingerprint gets about 32 keys, no link is missed, and unrelated fingerprints rarely meet.
+
+Only buckets of bounded size are compared. The near copies of a much-copied text crowd their keys, and are
+bucketed again by the same principle: of four parts of the bits in which a crowd varies, close fingerprints
+agree in at least one. That is repeated until every bucket is small, and misses no link either.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -20,14 +25,14 @@ from fleetloom.llm.expressions import let, text_or_empty
 from fleetloom.llm.golay import INDEX_BITS, WORD_BITS, nearby_indices
 from fleetloom.llm.selection import having_rows, text_hash, without_rows
 from fleetloom.operators.components import smallest_reachable, stars, whole_groups
-from fleetloom.operators.skew import join_salted
+from fleetloom.operators.skew import MIN_HOT_ROWS, join_salted
 from fleetloom.session import shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-# The fingerprints of a crowded key are compared in blocks of about this many, two blocks at a time.
-BLOCK_SIZE = 256
+# A key with more distinct fingerprints than this is crowded.
+BUCKET_SIZE = 1024
 
 _SEED = 42
 _HALF_BITS = 32
@@ -68,7 +73,7 @@ def drop_near_duplicates(
     """
     prints = _fingerprints(documents, shingle_words, text_hash())
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
-    found = _with_least(prints, rank, max_distance, BLOCK_SIZE).withColumn("stays", F.col("least") == rank)
+    found = _with_least(prints, rank, max_distance, BUCKET_SIZE).withColumn("stays", F.col("least") == rank)
     affected = materialize(found.groupBy("doc_id", "text_hash", "stays").count().where("NOT stays OR count > 1"))
     single, repeated = without_rows(documents, affected), affected.where("stays")
     if repeated.isEmpty():
@@ -76,9 +81,9 @@ def drop_near_duplicates(
     return single.union(having_rows(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def with_components(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+def with_components(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Add `component_id` to stored rows of `doc_id` and `fingerprint`. Equal fingerprints are searched as one."""
-    found = _with_least(prints, F.col("doc_id"), max_distance, block_size)
+    found = _with_least(prints, F.col("doc_id"), max_distance, bucket_size)
     return found.selectExpr("doc_id", "fingerprint", "least AS component_id")
 
 
@@ -94,6 +99,26 @@ def fuzzy_keys(fingerprints: Column) -> Column:
     return F.concat(*(keys(number, *table) for number, table in enumerate(tables)))
 
 
+def small_buckets(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """Rows of `key` and `fingerprint`. Every close pair shares a key, and no key has over `bucket_size` rows."""
+    if bucket_size < 1 << max_distance:
+        raise ValueError(f"buckets can't be made smaller than {1 << max_distance} fingerprints")
+    # Each row is about to become some thirty, so the tasks must not be coalesced by its present size.
+    keyed = distinct.select("fingerprint").repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    keyed = keyed.select(F.explode(fuzzy_keys(F.col("fingerprint"))).alias("key"), "fingerprint")
+    # At first all bits count as varying, so that a fingerprint's many crowded keys lead to the same few.
+    varying, levels = F.lit(-1).cast("long"), []
+    while True:
+        rows, is_crowded = _with_bucket(keyed, varying, max_distance + 1, bucket_size)
+        if not is_crowded:
+            return reduce(lambda found, level: found.union(level), levels, rows).drop("masks")
+        rows = materialize(rows)
+        levels.append(rows.where("masks IS NULL"))
+        masked = rows.select("fingerprint", F.explode("masks").alias("mask"))
+        keyed = materialize(masked.selectExpr("xxhash64(mask, fingerprint & mask) AS key", "fingerprint").distinct())
+        varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+
+
 def _segment(half: Column, start: int, end: int) -> Column:
     """A half without its bits from `start` up to `end`."""
     return F.shiftleft(F.shiftright(half, end), start) + half.bitwiseAND((1 << start) - 1)
@@ -111,12 +136,12 @@ def _fingerprints(documents: DataFrame, shingle_words: int, *carried: Column) ->
     return materialize(texts.mapInArrow(fingerprint_texts, texts.drop("text").schema.add("fingerprint", "long")))
 
 
-def _with_least(prints: DataFrame, rank: Column, max_distance: int, block_size: int) -> DataFrame:
+def _with_least(prints: DataFrame, rank: Column, max_distance: int, bucket_size: int) -> DataFrame:
     """Add `least`, the smallest `rank` among the rows of each row's component."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find all links only up to {MAX_DISTANCE} bits, not {max_distance}")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
-    roots = smallest_reachable(_links(distinct, max_distance, block_size)).withColumnRenamed("node", "fingerprint")
+    roots = smallest_reachable(_links(distinct, max_distance, bucket_size)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     rooted = materialize(rooted)
     names = materialize(rooted.groupBy("component").agg(F.min("rank").alias("least")))
@@ -124,30 +149,39 @@ def _with_least(prints: DataFrame, rank: Column, max_distance: int, block_size:
     return join_salted(prints, named, ["fingerprint"])
 
 
-def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+def _links(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """Edges that connect the same fingerprints as all close pairs would, at most one per row compared."""
-    # Each row is about to become some thirty, so the tasks must not be coalesced by its present size.
-    keyed = distinct.select("fingerprint").repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
-    keyed = keyed.select("fingerprint", F.explode(fuzzy_keys(F.col("fingerprint"))).alias("key"))
-    shared = keyed.groupBy("key").count().where("count > 1")
-    blocks = materialize(shared.select("key", F.ceil(F.col("count") / block_size).alias("blocks")))
-    paired = keyed.join(blocks, "key").selectExpr(
-        "key", "fingerprint", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
-    )
-    tiles = paired.selectExpr("xxhash64(key, least(own, other), greatest(own, other)) AS tile", "fingerprint")
+    buckets = small_buckets(distinct, max_distance, bucket_size)
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            close = _close_pairs(batch["tile"].to_numpy(), batch["fingerprint"].to_numpy(), max_distance)
+        for batch in whole_groups(batches, "key"):
+            close = _close_pairs(batch["key"].to_numpy(), batch["fingerprint"].to_numpy(), max_distance)
             yield pa.record_batch(list(stars(*close)), ["src", "dst"])
 
-    return materialize(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "src long, dst long"))
+    return materialize(buckets.repartition("key").sortWithinPartitions("key").mapInArrow(verify, "src long, dst long"))
 
 
-def _close_pairs(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """The close pairs within each run of equal `tiles`: every row against the next, then the one after, and so on."""
-    ends = np.searchsorted(tiles, tiles, side="right")
-    rows, step, pairs = np.arange(len(tiles)), 1, [np.empty((2, 0), np.int64)]
+def _with_bucket(keyed: DataFrame, varying: Column, parts: int, bucket_size: int) -> tuple[DataFrame, bool]:
+    """The rows that share their key, and whether any key is crowded. The rows of such a key get `masks`.
+
+    Each mask holds one of `parts` equal shares of the key's `varying` bits, and all bits that don't vary.
+    """
+    bits = "filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (varying & bit) != 0)"
+    mask = f"aggregate(filter({bits}, (bit, nth) -> nth % {parts} = part), ~varying, (mask, bit) -> mask | bit)"
+    masks = f"if(size > {bucket_size}, transform(sequence(0, {parts - 1}), part -> {mask}), NULL) AS masks"
+    shared = keyed.groupBy("key").agg(F.count("*").alias("size"), varying.alias("varying")).where("size > 1")
+    shared = materialize(shared.selectExpr("key", "size", masks))
+
+    crowded = shared.where(F.col("size") > bucket_size).select(F.xxhash64("key"), "size")
+    largest = crowded.orderBy(F.desc("size")).take(2 * shuffle_partitions(keyed.sparkSession))
+    hot = [hashed for hashed, size in largest if size > MIN_HOT_ROWS]
+    return join_salted(keyed, shared.drop("size"), ["key"], hot=hot, salt=F.xxhash64("fingerprint")), bool(largest)
+
+
+def _close_pairs(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """The close pairs within each run of equal `keys`: every row against the next, then the one after, and so on."""
+    ends = np.searchsorted(keys, keys, side="right")
+    rows, step, pairs = np.arange(len(keys)), 1, [np.empty((2, 0), np.int64)]
     while len(rows := rows[rows + step < ends[rows]]):
         close = rows[np.bitwise_count((prints[rows] ^ prints[rows + step]).view(np.uint64)) <= max_distance]
         pairs.append(np.stack([prints[close], prints[close + step]]))

@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.llm.golay import nearby_indices
 from fleetloom.llm.queries import simhash_components
-from fleetloom.llm.simhash import drop_near_duplicates, fuzzy_keys, near_duplicates, with_components
+from fleetloom.llm.simhash import drop_near_duplicates, fuzzy_keys, near_duplicates, small_buckets, with_components
 from fleetloom.sources.tables import literal_rows
 from tests.compare import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows
@@ -54,18 +54,31 @@ def test_fingerprints_share_a_key_wherever_three_bits_differ(spark):
     assert all(set(a) & set(b) for a, b in rows_of(keyed))
 
 
-@pytest.mark.parametrize("max_distance, block_size", [(3, 8), (1, 256)])
-def test_a_crowd_and_a_long_chain_link_as_by_all_pairs(spark, max_distance, block_size):
+@pytest.mark.parametrize("max_distance, bucket_size", [(3, 8), (1, 256)])
+def test_a_crowd_and_a_long_chain_link_as_by_all_pairs(spark, max_distance, bucket_size):
     chance = random.Random(2)
     centre, chain = chance.getrandbits(64), [chance.getrandbits(64)]
     crowd = [centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))) for _ in range(300)]
     for _ in range(150):
         chain.append(chain[-1] ^ sum(1 << bit for bit in chance.sample(range(64), 3)))
     prints = list(zip(chance.sample(range(10_000), 451), map(signed, crowd + chain)))
-    found = with_components(literal_rows(spark, prints, "doc_id long, fingerprint long"), max_distance, block_size)
+    found = with_components(literal_rows(spark, prints, "doc_id long, fingerprint long"), max_distance, bucket_size)
     assert Counter(rows_of(found)) == components_by_all_pairs(prints, max_distance)
 
 
+def test_a_crowd_is_cut_into_small_buckets_that_part_no_close_pair(spark):
+    chance = random.Random(3)
+    centre, unsteady = chance.getrandbits(64), [63, *chance.sample(range(63), 19)]
+    crowd = {signed(centre ^ sum(1 << bit for bit in unsteady if chance.random() < 0.2)) for _ in range(1500)}
+    rows = rows_of(small_buckets(literal_rows(spark, list(zip(crowd)), "fingerprint long"), bucket_size=32))
+    assert max(Counter(key for key, _ in rows).values()) <= 32
+    keys = defaultdict(set)
+    for key, bits in rows:
+        keys[bits].add(key)
+    close = [(a, b) for a, b in combinations(crowd, 2) if ((a ^ b) & MASK).bit_count() <= 3]
+    assert len(close) > 10_000 and all(keys[a] & keys[b] for a, b in close)
+
+
 def test_odd_rows(spark):
     prints = [(doc_id, signed(plain_fingerprint(text))) for doc_id, text, _ in odd_rows()]
     found = near_duplicates(documents(spark, odd_rows(), "fingerprint", "component_id"))
