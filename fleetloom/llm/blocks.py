@@ -77,23 +77,26 @@ def by_shard(
     return blocks.repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(each_shard, schema)
 
 
-def sum_by_key(parts: Iterable[Columns], width: int) -> Columns:
-    """The distinct keys in the first of `width` columns, in order, and their sums in the others.
+def sum_by_key(parts: Iterable[Columns], width: int, key_width: int = 1) -> Columns:
+    """The distinct keys in the first `key_width` of `width` columns, in order, and their sums in the others.
 
     The parts are added up as they come, so memory follows the number of distinct keys and not that of rows.
     """
     held, waiting = [[np.empty(0, np.int64)] * width], 0
     for part in parts:
+        if waiting > max(_MERGE_ROWS, len(held[0][0])):
+            held, waiting = [_summed(held, key_width)], 0
         held.append(part)
         waiting += len(part[0])
-        if waiting > max(_MERGE_ROWS, len(held[0][0])):
-            held, waiting = [_summed(held)], 0
-    return _summed(held)
-
-
-def _summed(parts: list[Columns]) -> Columns:
-    keys, *values = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return [keys[starts], *(np.add.reduceat(column[order], starts) for column in values)]
+    return _summed(held, key_width)
+
+
+def _summed(parts: list[Columns], key_width: int) -> Columns:
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    keys, values = columns[:key_width], columns[key_width:]
+    order = np.lexsort(keys[::-1])
+    is_first = np.arange(len(order)) == 0
+    for ordered in (key[order] for key in keys):
+        is_first[1:] |= ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(is_first)
+    return [*(key[order[starts]] for key in keys), *(np.add.reduceat(column[order], starts) for column in values)]

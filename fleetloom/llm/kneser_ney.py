@@ -1,8 +1,9 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The counts are split into shards by a hash of an n-gram's first two tokens and never gathered; only the
-statistics of single tokens, which the vocabulary bounds, travel with the tasks. To score documents, their
-trigrams are sent to the shards and joined with the counts there.
+The counts are split into shards by an n-gram's first two tokens and never gathered; only the vocabulary
+and the statistics of single tokens are broadcast. To score documents, their trigrams are sent to the shards
+and joined with the counts there. A trigram is two numbers, one for its first two tokens and the id of its
+third, so that the width of a key doesn't limit the vocabulary.
 
 One visit per trigram is enough, because a log-probability is a sum of terms that each belong to one
 n-gram (Heafield, Koehn and Lavie, 2012): the unigram's probability, the backoff weights of the two
@@ -17,48 +18,71 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm.batches import chunks, tally
 from fleetloom.llm.blocks import BLOCK_SCHEMA, Columns, as_batch, by_shard, deal, pack, read_blocks, sum_by_key
 from fleetloom.llm.expressions import constant, text_or_empty
-from fleetloom.llm.vocabulary import FIRST_WORD, STUTTER, Vocabulary, learn_vocabulary
-from fleetloom.session import shuffle_partitions
+from fleetloom.llm.vocabulary import FIRST_WORD, STUTTER, Vocabulary, is_prediction, learn_vocabulary, trigrams
+from fleetloom.session import shuffle_partitions, with_settings
 from fleetloom.sources.scratch import materialize
 
-VOCABULARY_WORDS = 8000
 # For counts of 1, 2 and more, where there is too little text to estimate the discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BIGRAMS, _TRIGRAMS, _REQUESTS, _SUMS = range(4)
 _TRAINING_BYTES_PER_SHARD = 8 << 20
 _CHUNK_BYTES = 6 << 20
-_ROW_BITS = 15
+_MAX_CHUNK_ROWS = 1 << 15
 # Costs are added as integers in this unit, so that their sum doesn't depend on the order of the parts.
 _UNITS_PER_NAT = 1024
 _NULL_ID = -(1 << 63)
 _PROBE_SHARE = 0.01
 _MIN_LANE_REQUESTS = 1 << 20
+# Each step of training stores its result, so its shuffle needn't lie on disk beside that of the scoring.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class _Layout:
     """How n-grams are numbered and which shard holds each."""
 
-    vocabulary: Vocabulary
+    shared_vocabulary: Broadcast
     shards: int
 
+    @property
+    def vocabulary(self) -> Vocabulary:
+        return self.shared_vocabulary.value
+
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """By Fibonacci hashing."""
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).view(np.int64) % self.shards
 
+    def shard_of_bigram(self, bigrams: np.ndarray) -> np.ndarray:
+        first, second = np.divmod(bigrams, self.vocabulary.size)
+        return (self.shard_of(first) + second) % self.shards
+
+    def pack(self, bigrams: np.ndarray, *others: np.ndarray) -> bytes:
+        """A block of one shard's sorted bigrams and other columns, less what the shard tells of the second token."""
+        first, second = np.divmod(bigrams, self.vocabulary.size)
+        return pack(first, second // self.shards, self.shard_of_bigram(bigrams[:1]), *others)
+
+    def restore(self, columns: Columns) -> Columns:
+        """The columns that `pack` was given, from those of its block."""
+        first, rest, shard, *others = columns
+        second = rest * self.shards + (shard - self.shard_of(first)) % self.shards
+        return [first * self.vocabulary.size + second, *others]
+
     def postings(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """Per chunk: its ids, and in trigram order each distinct pair of trigram and text, with how often it occurs."""
-        for chunk in chunks(batches, max_bytes=_CHUNK_BYTES, row_bytes=_CHUNK_BYTES >> _ROW_BITS):
-            keys, rows = self.vocabulary.trigrams(*self.vocabulary.token_ids(chunk["text"]), len(chunk))
-            pairs, uses = np.unique(keys << _ROW_BITS | rows, return_counts=True)
-            yield chunk["doc_id"].to_numpy(), pairs >> _ROW_BITS, pairs & (1 << _ROW_BITS) - 1, uses
+        for chunk in chunks(batches, max_bytes=_CHUNK_BYTES, row_bytes=_CHUNK_BYTES // _MAX_CHUNK_ROWS):
+            first, second, third, rows = trigrams(*self.vocabulary.token_ids(chunk["text"]), len(chunk))
+            pairs = first * self.vocabulary.size + second, third * len(chunk) + rows, np.ones_like(rows)
+            starts, ends, uses = sum_by_key([pairs], 3, key_width=2)
+            del first, second, third, rows, pairs
+            yield chunk["doc_id"].to_numpy(), starts, *np.divmod(ends, len(chunk)), uses
 
 
 @dataclass(frozen=True)
@@ -71,7 +95,7 @@ class _Smoothing:
     context_total: np.ndarray
     backoff: np.ndarray
     # A shape stands for many tokens, and shares its probability equally among all that are not in the vocabulary.
-    spelling_cost: np.ndarray
+    spelling_cost: float
 
     def bigram_parts(self, bigrams: np.ndarray, continuations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The two summands of a seen bigram's probability: its own, and that of backing off."""
@@ -85,7 +109,7 @@ class KneserNeyModel:
     """A trained model. Its counts lie in the shared scratch folder."""
 
     layout: _Layout
-    smoothing: _Smoothing
+    smoothing: Broadcast
     counts: DataFrame
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -103,7 +127,7 @@ class KneserNeyModel:
         lane = F.explode(F.sequence(F.lit(0), constant(lanes.tolist(), "array<int>")[F.col("shard")] - 1))
         counts = self.counts.withColumn("lane", lane).withColumn("shard", F.expr(f"shard + lane * {layout.shards}L"))
         both = counts.drop("lane").union(requests)
-        partial = by_shard(both, lambda blocks: _join_counts(blocks, smoothing), BLOCK_SCHEMA)
+        partial = by_shard(both, lambda blocks: _join_counts(blocks, layout, smoothing.value), BLOCK_SCHEMA)
         sums = by_shard(partial, _add_costs, "doc_id long, cost long, n_tokens long")
         return sums.groupBy(F.nullif(F.col("doc_id"), F.lit(_NULL_ID)).alias("doc_id")).agg(
             F.sum("n_tokens").alias("n_tokens"),
@@ -111,15 +135,20 @@ class KneserNeyModel:
         )
 
 
-def train(documents: DataFrame, vocabulary_words: int = VOCABULARY_WORDS) -> KneserNeyModel:
-    """Count every trigram of every text, without pruning. With no text at all, all tokens are equally likely."""
+def train(documents: DataFrame, vocabulary_words: int | None = None) -> KneserNeyModel:
+    """Count every trigram of every text, without pruning. With no text at all, all tokens are equally likely.
+
+    Every repeated token is a word of the model, unless `vocabulary_words` asks for fewer.
+    """
     texts = documents.select(text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(shuffle_partitions(documents.sparkSession), size // _TRAINING_BYTES_PER_SHARD)
-    layout = _Layout(learn_vocabulary(texts, vocabulary_words), shards)
-    partial = texts.mapInArrow(lambda batches: _count_trigrams(batches, layout), BLOCK_SCHEMA)
-    counts = materialize(by_shard(partial, lambda blocks: _count_continuations(blocks, layout), BLOCK_SCHEMA))
-    return KneserNeyModel(layout, _estimate_smoothing(counts, layout.vocabulary), counts)
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    with with_settings(documents.sparkSession, _FREE_SHUFFLES):
+        layout = _Layout(broadcast(learn_vocabulary(texts, vocabulary_words)), shards)
+        partial = texts.mapInArrow(lambda batches: _count_trigrams(batches, layout), BLOCK_SCHEMA)
+        counts = materialize(by_shard(partial, lambda blocks: _count_continuations(blocks, layout), BLOCK_SCHEMA))
+    return KneserNeyModel(layout, broadcast(_estimate_smoothing(counts, layout)), counts)
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -137,30 +166,34 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Itera
     vocabulary = layout.vocabulary
     for chunk in chunks(batches, max_bytes=_CHUNK_BYTES):
         ids, rows = vocabulary.token_ids(chunk["text"])
-        keys, _ = vocabulary.trigrams(ids[ids != STUTTER], rows[ids != STUTTER], len(chunk))
-        keys, uses = np.unique(keys[vocabulary.is_prediction(keys)], return_counts=True)
-        dealt = deal(layout.shard_of(keys % vocabulary.size**2), keys, uses)
-        yield as_batch((shard, _TRIGRAMS, pack(*columns)) for shard, columns in dealt)
+        first, second, third, _ = trigrams(ids[ids != STUTTER], rows[ids != STUTTER], len(chunk))
+        predicts = is_prediction(second, third)
+        found = (second * vocabulary.size + third)[predicts], first[predicts], np.ones(predicts.sum(), np.int64)
+        counted = sum_by_key([found], 3, key_width=2)
+        dealt = deal(layout.shard_of_bigram(counted[0]), *counted)
+        yield as_batch((shard, _TRIGRAMS, layout.pack(*columns)) for shard, columns in dealt)
 
 
 def _count_continuations(blocks: Iterator[tuple[int, Columns]], layout: _Layout) -> Iterator[pa.RecordBatch]:
     """After how many distinct tokens each bigram occurs. The trigrams take that number along to their own shards."""
     size = layout.vocabulary.size
-    keys, uses = sum_by_key((columns for _, columns in blocks), 2)
-    bigrams, ending, continuations = np.unique(keys % size**2, return_inverse=True, return_counts=True)
-    for kind, dealt in (
-        (_BIGRAMS, deal(layout.shard_of(bigrams), bigrams, continuations)),
-        (_TRIGRAMS, deal(layout.shard_of(keys // size), keys, uses, continuations[ending])),
-    ):
-        yield as_batch((shard, kind, pack(*columns)) for shard, columns in dealt)
+    ends, first, uses = sum_by_key((layout.restore(columns) for _, columns in blocks), 3, key_width=2)
+    bigrams, ending, continuations = np.unique(ends, return_inverse=True, return_counts=True)
+    order = np.argsort(first, kind="stable")
+    by_start = [column[order] for column in (first * size + ends // size, ends % size, uses, continuations[ending])]
+    for kind, counted in ((_BIGRAMS, (bigrams, continuations)), (_TRIGRAMS, by_start)):
+        dealt = deal(layout.shard_of_bigram(counted[0]), *counted)
+        yield as_batch((shard, kind, layout.pack(*columns)) for shard, columns in dealt)
 
 
-def _estimate_smoothing(counts: DataFrame, vocabulary: Vocabulary) -> _Smoothing:
-    size = vocabulary.size
+def _estimate_smoothing(counts: DataFrame, layout: _Layout) -> _Smoothing:
+    size = layout.vocabulary.size
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         of_count, (predecessors, context_total), successors = np.split(totals, [2, 4])
-        for _, kind, (keys, uses, *_) in read_blocks([batch]):
+        for _, kind, columns in read_blocks([batch]):
+            keys, *others = layout.restore(columns)
+            uses = others[0 if kind == _BIGRAMS else 1]
             np.add.at(of_count[kind], np.minimum(uses, 5), 1)
             if kind == _BIGRAMS:
                 np.add.at(predecessors, keys % size, 1)
@@ -171,15 +204,13 @@ def _estimate_smoothing(counts: DataFrame, vocabulary: Vocabulary) -> _Smoothing
     taken = discounts(np.bincount(predecessors, minlength=5)[1:5])[np.minimum(predecessors, 3)]
     unigram = predecessors - taken + (taken.sum() or 1) / size
     bigram_discounts = discounts(of_count[_BIGRAMS, 1:5])
-    spelling_cost = np.zeros(size)
-    spelling_cost[STUTTER:FIRST_WORD] = math.log(vocabulary.others + 1)
     return _Smoothing(
         bigram_discounts=bigram_discounts,
         trigram_discounts=discounts(of_count[_TRIGRAMS, 1:5]),
         unigram=unigram / unigram.sum(),
         context_total=context_total,
         backoff=np.divide(bigram_discounts @ successors, context_total, out=np.ones(size), where=context_total > 0),
-        spelling_cost=spelling_cost,
+        spelling_cost=math.log(layout.vocabulary.others + 1),
     )
 
 
@@ -187,8 +218,8 @@ def _lanes(texts: DataFrame, layout: _Layout) -> np.ndarray:
     """Over how many copies of each shard its requests are spread. A sample decides, which changes no score."""
 
     def add(requests: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, keys, _, _ in layout.postings([batch]):
-            np.add.at(requests, layout.shard_of(keys // layout.vocabulary.size), 1)
+        for _, starts, *_ in layout.postings([batch]):
+            np.add.at(requests, layout.shard_of_bigram(starts), 1)
 
     requests = tally(texts.sample(_PROBE_SHARE, seed=0), add, (layout.shards,)) / _PROBE_SHARE
     return (requests // max(2 * requests.mean(), _MIN_LANE_REQUESTS)).astype(np.int64) + 1
@@ -198,22 +229,26 @@ def _requests(batches: Iterable[pa.RecordBatch], layout: _Layout, lanes: np.ndar
     """Each chunk's trigrams by shard, with their documents and the shard where the chunk's costs are to be added up."""
     for doc_ids, *postings in layout.postings(batches):
         reply_to, blocks = layout.shard_of(doc_ids[:1]), []
-        for shard, (keys, rows, uses) in deal(layout.shard_of(postings[0] // layout.vocabulary.size), *postings):
+        for shard, (starts, words, rows, uses) in deal(layout.shard_of_bigram(postings[0]), *postings):
             present = np.bincount(rows, minlength=len(doc_ids)) > 0
             repeated = np.flatnonzero(uses > 1)
             owners = (np.cumsum(present) - 1)[rows]
-            block = pack(keys, owners, np.diff(doc_ids[present], prepend=0), repeated, uses[repeated], reply_to)
+            id_steps = np.diff(doc_ids[present], prepend=0)
+            block = layout.pack(starts, words, owners, id_steps, repeated, uses[repeated], reply_to)
             blocks.append((shard + int(reply_to[0] % lanes[shard]) * layout.shards, _REQUESTS, block))
         yield as_batch(blocks)
 
 
-def _join_counts(blocks: Iterator[tuple[int, Columns]], smoothing: _Smoothing) -> Iterator[pa.RecordBatch]:
+def _join_counts(
+    blocks: Iterator[tuple[int, Columns]], layout: _Layout, smoothing: _Smoothing
+) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts, and stream its requests past them."""
-    counts = {_BIGRAMS: sum_by_key([], 2), _TRIGRAMS: sum_by_key([], 3)}
+    widths = {_BIGRAMS: (2, 1), _TRIGRAMS: (4, 2)}
+    counts = {kind: sum_by_key([], *width) for kind, width in widths.items()}
     for kind, own in groupby(blocks, key=lambda block: block[0]):
-        parts = (columns for _, columns in own)
+        parts = (layout.restore(columns) for _, columns in own)
         if kind in counts:
-            counts[kind] = sum_by_key(parts, len(counts[kind]))
+            counts[kind] = sum_by_key(parts, *widths[kind])
         else:
             yield from map(_Shard(counts[_BIGRAMS], counts[_TRIGRAMS], smoothing).answer, parts)
 
@@ -225,30 +260,32 @@ def _add_costs(blocks: Iterator[tuple[int, Columns]]) -> Iterator[pa.RecordBatch
 class _Shard:
     """The terms that one shard's n-grams add to a log-probability."""
 
-    def __init__(self, bigrams: Columns, trigrams: Columns, smoothing: _Smoothing):
-        self.size = len(smoothing.unigram)
-        self.word_terms = np.log(smoothing.unigram) - smoothing.spelling_cost
-        self.context_terms = np.log(smoothing.backoff)
-        self.bigram_gains = bigrams[0], np.log1p(np.divide(*smoothing.bigram_parts(*bigrams)))
+    def __init__(self, bigram_counts: Columns, trigram_counts: Columns, smoothing: _Smoothing):
+        self.size, self.smoothing = len(smoothing.unigram), smoothing
+        self.bigram_gains = bigram_counts[0], np.log1p(np.divide(*smoothing.bigram_parts(*bigram_counts)))
 
-        keys, uses, continuations = trigrams
+        starts, words, uses, continuations = trigram_counts
         taken = smoothing.trigram_discounts[np.minimum(uses, 3)]
-        contexts, context = np.unique(keys // self.size, return_inverse=True)
+        contexts, context = np.unique(starts, return_inverse=True)
         freed = np.bincount(context, taken)
-        lower_order = np.add(*smoothing.bigram_parts(keys % self.size**2, continuations))
+        lower_order = np.add(*smoothing.bigram_parts(starts % self.size * self.size + words, continuations))
         self.backoffs = contexts, np.log(freed / np.bincount(context, uses))
-        self.trigram_gains = keys, np.log1p((uses - taken) / (freed[context] * lower_order))
+        # Contexts are numbered from 1, so that no trigram is found under an unseen one.
+        self.context_numbers = contexts, np.arange(len(contexts)) + 1
+        gains = np.log1p((uses - taken) / (freed[context] * lower_order))
+        self.trigram_gains = (context + 1) * self.size + words, gains
 
     def answer(self, request: Columns) -> pa.RecordBatch:
         """The cost and the number of predictions that a request's trigrams add to each of its documents."""
-        keys, owners, id_steps, repeated, repeats, reply_to = request
-        uses = np.ones(len(keys))
+        start, word, owners, id_steps, repeated, repeats, reply_to = request
+        uses = np.ones(len(start))
         uses[repeated] = repeats
-        start, (context, word) = keys // self.size, np.divmod(keys % self.size**2, self.size)
-        predicts = (context | word) != 0
-        terms = predicts * (self.word_terms[word] + self.context_terms[context])
+        smoothing, context = self.smoothing, start % self.size
+        predicts = is_prediction(context, word)
+        spelling = smoothing.spelling_cost * ((word >= STUTTER) & (word < FIRST_WORD))
+        terms = predicts * (np.log(smoothing.unigram[word] * smoothing.backoff[context]) - spelling)
         terms += _look_up(start, *self.bigram_gains) + _look_up(start, *self.backoffs)
-        terms += _look_up(keys, *self.trigram_gains)
+        terms += _look_up(_look_up(start, *self.context_numbers) * self.size + word, *self.trigram_gains)
         costs = np.rint(-terms * _UNITS_PER_NAT)
         sums = (np.bincount(owners, uses * each).astype(np.int64) for each in (costs, predicts))
         return as_batch([(int(reply_to[0]), _SUMS, pack(np.cumsum(id_steps), *sums))])
@@ -257,6 +294,6 @@ class _Shard:
 def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The value of each wanted key among sorted `keys`, or 0."""
     if not len(keys):
-        return np.zeros(len(wanted))
+        return np.zeros(len(wanted), values.dtype)
     found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[found] == wanted, values[found], 0)

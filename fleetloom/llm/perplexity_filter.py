@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.kneser_ney import VOCABULARY_WORDS, KneserNeyModel, train
+from fleetloom.llm.kneser_ney import KneserNeyModel, train
 from fleetloom.llm.selection import having_ids, text_hash
 from fleetloom.operators.joins import broadcast_if_small, mark_sieved
 from fleetloom.operators.skew import join_salted
@@ -29,7 +29,7 @@ def classify_by_perplexity(
     trusted: DataFrame,
     quantile: float = QUANTILE,
     slack: float = SLACK,
-    vocabulary_words: int = VOCABULARY_WORDS,
+    vocabulary_words: int | None = None,
 ) -> DataFrame:
     """`doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold`, `kept` and `text_hash` of every whole text.
 

@@ -1,22 +1,25 @@
 """The closed vocabulary of the n-gram model, and the trigrams of texts in its ids.
 
 A token is a run of letters and digits, or a run of ASCII punctuation; case is kept, since shouting is
-a mark of junk. A token outside the vocabulary is read as its shape: its length and the kinds of its
-first and last byte. From the third in a row, equal tokens are read as a stutter, which is left out of
-training. A model would otherwise find "the the the the" about the most predictable text there is.
+a mark of junk. The vocabulary holds every token that the training text repeats. Any other is read as its
+shape: its length and the kinds of its first and last byte. From the third in a row, equal tokens are read as
+a stutter, which is left out of training. A model would otherwise find "the the the the" about the most
+predictable text there is.
 """
 
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.batches import byte_set, chunks, flat_bytes, split_words
+from fleetloom.llm.batches import CHUNK_BYTES, byte_set, chunks, flat_bytes, portions, split_words
 from fleetloom.sources.scratch import materialize
 
 _IS_MARK = byte_set(string.punctuation)
@@ -28,14 +31,13 @@ _BYTES_PER_LENGTH_CLASS = 6
 
 BOUNDARY, STUTTER, _FIRST_SHAPE = 0, 1, 2
 FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPES))
-MAX_IDS = 1 << 16
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent `words` of the training text, and how many distinct `others` it had."""
+    """The repeated `words` of the training text, and how many distinct `others` it had."""
 
-    words: pa.BinaryArray
+    words: pa.Array
     others: int
 
     @property
@@ -49,28 +51,46 @@ class Vocabulary:
         data, bounds = flat_bytes(flat)
         length_class = np.minimum((np.diff(bounds) - 1) // _BYTES_PER_LENGTH_CLASS, _SHAPES[2] - 1)
         ends = _KIND_OF_BYTE[data[bounds[:-1]]] * _SHAPES[1] + _KIND_OF_BYTE[data[bounds[1:] - 1]]
-        known = pc.index_in(flat, self.words).fill_null(-1).to_numpy()
+        known = self._places(flat)
         ids = np.where(known >= 0, FIRST_WORD + known, _FIRST_SHAPE + ends * _SHAPES[2] + length_class)
         repeats = pc.equal(flat[1:], flat[:-1]).to_numpy(zero_copy_only=False) & (rows[1:] == rows[:-1])
         ids[2:][repeats[1:] & repeats[:-1]] = STUTTER
         return ids, rows
 
-    def trigrams(self, ids: np.ndarray, rows: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every trigram as one number, and its text. Each text is padded with two boundaries at either end."""
-        padded = np.full(len(ids) + 2 * texts + 2, BOUNDARY, np.int64)
-        padded[np.arange(len(ids)) + 2 * rows + 2] = ids
-        keys = (padded[:-2] * self.size + padded[1:-1]) * self.size + padded[2:]
-        return keys, np.repeat(np.arange(texts), np.bincount(rows, minlength=texts) + 2)
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words' hashes in order, and the place of each in `words`."""
+        hashes = _hashes(self.words)
+        order = np.argsort(hashes)
+        return hashes[order], order
 
-    def is_prediction(self, trigrams: np.ndarray) -> np.ndarray:
-        """Whether a trigram predicts a token or the end of its text, and not the second boundary after that."""
-        return trigrams % self.size**2 != BOUNDARY * self.size + BOUNDARY
+    def _places(self, tokens: pa.Array) -> np.ndarray:
+        """The place of each token in `words`, or -1. Tokens are told apart by 64-bit hashes."""
+        if not len(self.words):
+            return np.full(len(tokens), -1)
+        (hashes, places), encoded = self._index, tokens.dictionary_encode()
+        wanted, back = np.unique(_hashes(encoded.dictionary), return_inverse=True)
+        found = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+        return np.where(hashes[found] == wanted, places[found], -1)[back][encoded.indices.to_numpy()]
 
 
-def learn_vocabulary(texts: DataFrame, words: int) -> Vocabulary:
-    """The most frequent tokens of `text`, at most `words`. Those seen once stay out, so that the shapes get trained."""
-    if FIRST_WORD + words > MAX_IDS:
-        raise ValueError(f"a vocabulary can have {MAX_IDS - FIRST_WORD} words at most")
+def trigrams(ids: np.ndarray, rows: np.ndarray, texts: int) -> list[np.ndarray]:
+    """The three ids of every trigram, and its text. Each text is padded with two boundaries at either end."""
+    padded = np.full(len(ids) + 2 * texts + 2, BOUNDARY, np.int64)
+    padded[np.arange(len(ids)) + 2 * rows + 2] = ids
+    return [padded[:-2], padded[1:-1], padded[2:], np.repeat(np.arange(texts), np.bincount(rows, minlength=texts) + 2)]
+
+
+def is_prediction(second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Whether a trigram predicts a token or the end of its text, and not the second boundary after that."""
+    return (second != BOUNDARY) | (third != BOUNDARY)
+
+
+def learn_vocabulary(texts: DataFrame, words: int | None = None) -> Vocabulary:
+    """All repeated tokens of `text` by frequency, or only the first `words` if that is given.
+
+    Those seen once stay out, so that the shapes get trained.
+    """
 
     def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, max_bytes=16 << 20):
@@ -79,5 +99,11 @@ def learn_vocabulary(texts: DataFrame, words: int) -> Vocabulary:
 
     counts = texts.mapInArrow(count_tokens, "token binary, uses long")
     counts = materialize(counts.groupBy("token").agg(F.sum("uses").alias("uses")))
-    frequent = counts.where("uses > 1").orderBy(F.desc("uses"), "token").limit(words).collect()
-    return Vocabulary(pa.array([row.token for row in frequent], pa.binary()), counts.count() - len(frequent))
+    repeated = counts.where("uses > 1").orderBy(F.desc("uses"), "token").select("token")
+    tokens = (repeated if words is None else repeated.limit(words)).toArrow()["token"]
+    return Vocabulary(tokens.cast(pa.large_binary()).combine_chunks(), counts.count() - len(tokens))
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    spelled = (token for part in portions(tokens, CHUNK_BYTES, row_bytes=64) for token in tokens[part].to_pylist())
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(tokens))

@@ -132,3 +132,14 @@ def test_rows_that_share_an_id_are_each_judged_by_their_own_text(spark):
     alone = verdicts[0] + verdicts[1] + verdicts[2]
     assert [kept for kept, _, _ in alone] == [True, True, False]
     assert (sorted(verdicts[None]), sorted(verdicts[7])) == (sorted(alone), sorted(2 * alone))
+
+
+def test_every_repeated_word_is_modelled_however_many_there_are(spark):
+    # The words are made up for the test, and all have one shape.
+    words = [f"w{number:05}" for number in range(70_000)]
+    model = kneser_ney.train(documents(spark, [(0, " ".join(words), "en")] * 2))
+    assert len(model.layout.vocabulary.words) == len(words)
+    texts = [words[-50:], words[:-51:-1], [f"x{number:05}" for number in range(50)]]
+    scores = model.score(documents(spark, [(n, " ".join(text), "en") for n, text in enumerate(texts)]))
+    in_order, backwards, unseen = (score for _, _, score in sorted(rows_of(scores)))
+    assert in_order + 5 < backwards < unseen
