@@ -1,8 +1,10 @@
 """Quality rules that compare each document with what is usual in its language, with built-in functions only.
 
-A document has two histograms: one of its characters by class, and one of its language's most common
-words, with a last bin for all others. It is rejected if either lies too far from the language's reference
-by Jensen-Shannon distance. Short texts stray by chance, so each test applies only from a minimum length.
+A document has two histograms: one of its characters by class, and one of its language's common words,
+with a last bin for all others. The most frequent words have a bin each and the further ones share a bin per
+doubling of their rank, so that even a short text fills the bins of a list of thousands. A document is rejected
+if either histogram lies too far from the language's reference by Jensen-Shannon distance. Short texts stray by
+chance, so each test applies only from a minimum length, and the limit for words is that of texts of like length.
 """
 
 import math
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.evaluation import once
 from fleetloom.llm.expressions import WHITESPACE, WORD, array_sum, let, text_or_empty, words_of
 from fleetloom.operators.joins import broadcast_if_small, join_null_safe
+from fleetloom.operators.skew import join_lookup, join_salted
 from fleetloom.sources.scratch import materialize
 
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -35,14 +38,24 @@ class QualityRules:
     max_char_distance: float = 0.2
     min_chars_to_compare: int = 200
 
-    common_words: int = 16
-    max_common_word_chars: int = 5
-    max_word_distance: float = 0.37
+    # A word is common if it is at least one in so many of its language's words.
+    common_word_one_in: int = 50_000
+    min_common_word_uses: int = 5
+    single_word_bins: int = 16
+    # Tukey's outer fence, in steps from the lower quartile to the median, since junk would move the upper quartile.
+    word_limit_quartile_steps: float = 7.0
+    # Near copies can shrink that step to nothing.
+    min_word_limit_to_median: float = 1.5
     min_words_to_compare: int = 50
 
     min_reference_documents: int = 5
     min_reference_words: int = 1000
 
+    @property
+    def word_bins(self) -> int:
+        """Enough bins for as many words as can be common, and one for all others."""
+        return self.single_word_bins + ((self.common_word_one_in - 1) // self.single_word_bins).bit_length() + 1
+
 
 def apply_quality_rules(
     documents: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
@@ -51,7 +64,8 @@ def apply_quality_rules(
 
     Returns `doc_id`, `n_words`, `word_chars`, `n_symbols` (of `#*$%&|<>`), `n_dup_lines` (lines with a word
     that equal an earlier line), `n_repeat_words` (words in windows that occur twice), `base_failed` (too
-    short or too repetitive), `kept`, `char_distance` and `word_distance`.
+    short or too repetitive), `kept`, `char_distance` and `word_distance`. The limit of the last
+    comes from the distances of the language's texts in the same band of lengths, or else the nearest band.
 
     A distance is null, and rejects nothing, if the text is too short for it or the language has no
     reference. Documents without `lang` are compared with each other, by characters only. A null or empty
@@ -59,19 +73,24 @@ def apply_quality_rules(
     """
     texts = documents.select("doc_id", "lang", text_or_empty().alias("text"))
     by_words = materialize(_word_references(texts, rules)) if references is None else references
-    paired = _with_reference(texts, by_words.select("lang", "common_words", "word_histogram"))
+    distances = materialize(_word_distances(texts, by_words, rules))
+    limits = materialize(_word_limits(distances, rules)) if references is None else references
+    limited = _with_reference(distances, limits.select("lang", "word_limits"))
+    word_tests = limited.select("text_key", "word_distance", _word_limit().alias("word_limit"))
+
     measures = F.inline(F.array(let(words_of(F.col("text")), lambda words: _measures(words, rules))))
-    measured = materialize(paired.select("doc_id", "lang", measures))
+    measured = materialize(texts.select("doc_id", "lang", _text_key(), measures))
     by_chars = materialize(_char_references(measured, rules)) if references is None else references
 
     n_words, chars = F.col("n_words"), array_sum(F.col("char_counts"))
     char_distance = jensen_shannon_distance(F.col("char_counts"), F.col("char_histogram"))
-    compared = _with_reference(measured, by_chars.select("lang", "char_histogram")).withColumns(
+    tested = join_salted(measured, word_tests, ["text_key"], "left")
+    compared = _with_reference(tested, by_chars.select("lang", "char_histogram")).withColumns(
         {"word_chars": chars - n_words, "char_distance": F.when(chars >= rules.min_chars_to_compare, char_distance)}
     )
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     usual_chars = F.zeroifnull("char_distance") <= rules.max_char_distance
-    usual_words = F.zeroifnull("word_distance") <= rules.max_word_distance
+    usual_words = F.coalesce(F.col("word_distance") <= F.col("word_limit"), F.lit(True))
     return compared.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),
@@ -81,14 +100,16 @@ def apply_quality_rules(
 
 
 def language_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per `lang` with enough text: its `char_histogram`, its `common_words` and their `word_histogram`.
+    """Per `lang` with enough text: its `char_histogram`, `common_words`, `word_histogram` and `word_limits`.
 
-    A class's share is the median over all documents, so junk barely moves it. Common words are the most
-    frequent short words of letters; of equally frequent ones, the first in byte order.
+    A class's share is the median over all documents, so junk barely moves it. Common words consist of
+    letters and are listed by frequency, then in byte order. There is a limit for each band of lengths.
     """
     texts = documents.select("lang", text_or_empty().alias("text"))
     counted = texts.select("lang", once(let(words_of(F.col("text")), _char_counts)).alias("char_counts"))
-    return materialize(_char_references(counted, rules).join(_word_references(texts, rules), "lang", "full"))
+    by_words = materialize(_word_references(texts, rules))
+    limited = by_words.join(_word_limits(_word_distances(texts, by_words, rules), rules), "lang", "left")
+    return materialize(_char_references(counted, rules).join(limited, "lang", "full"))
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -118,21 +139,76 @@ def _char_references(counted: DataFrame, rules: QualityRules) -> DataFrame:
     return summed.where(F.col("documents") >= rules.min_reference_documents).drop("documents")
 
 
+def _text_key() -> Column:
+    return F.xxhash64("lang", "text").alias("text_key")
+
+
+def _word_rows(texts: DataFrame) -> DataFrame:
+    keyed = texts.where("lang IS NOT NULL").select("lang", "text", _text_key())
+    return keyed.select("lang", "text_key", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
+
+
+def _word_bin(place: Column, rules: QualityRules) -> Column:
+    """The bin of the common word at `place`, counted from 0."""
+    doublings = F.length(F.bin(F.floor(place / rules.single_word_bins)))
+    return F.when(place < rules.single_word_bins, place).otherwise(rules.single_word_bins - 1 + doublings)
+
+
 def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    words = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    short = F.when(F.length("word") <= rules.max_common_word_chars, F.col("word"))
-    counts = materialize(words.groupBy("lang", short.alias("word")).agg(F.count("*").alias("uses")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    ranked = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn("place", place)
-    common = ranked.where(F.col("place") <= rules.common_words).groupBy("lang")
-    listed = common.agg(F.expr("sort_array(collect_list(struct(place, word, uses))) AS common"))
-    uses = F.col("common.uses")
-    totals = counts.groupBy("lang").agg(F.sum("uses").alias("total")).where(F.col("total") >= rules.min_reference_words)
-    return listed.join(totals, "lang").select(
-        "lang",
-        F.col("common.word").alias("common_words"),
-        F.array_append(uses, F.col("total") - array_sum(uses)).alias("word_histogram"),
+    counts = materialize(_word_rows(texts).groupBy("lang", "word").agg(F.count("*").alias("uses")))
+    uses, total = F.col("uses"), F.col("total")
+    totals = materialize(counts.groupBy("lang").agg(F.sum(uses).alias("total")))
+    is_frequent = (uses >= rules.min_common_word_uses) & (uses * rules.common_word_one_in >= total)
+    frequent = _with_reference(counts, totals).where(is_frequent & (total >= rules.min_reference_words))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word")) - 1
+    ranked = frequent.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn("place", place)
+    binned = ranked.withColumn("bin", _word_bin(F.col("place"), rules))
+    listed = binned.groupBy("lang", "total").agg(
+        F.expr("sort_array(collect_list(struct(place, word))).word AS common_words"),
+        F.array(*(F.expr(f"sum(if(bin = {index}, uses, 0))") for index in range(rules.word_bins - 1))).alias("uses"),
     )
+    return listed.select("lang", "common_words", F.array_append(uses, total - array_sum(uses)).alias("word_histogram"))
+
+
+def _word_distances(texts: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """`lang`, `text_key`, length `band` and `word_distance` of each distinct text that can be compared."""
+    listed = references.select("lang", F.posexplode("common_words").alias("place", "word"))
+    bins = materialize(listed.select("lang", "word", _word_bin(F.col("place"), rules).alias("bin")))
+    words = join_lookup(_word_rows(texts), bins, ["lang", "word"], "left")
+    counted = words.groupBy("lang", "text_key").agg(
+        F.array(*(F.count_if(F.col("bin") == index) for index in range(rules.word_bins - 1))).alias("uses"),
+        F.count("*").alias("total"),
+        F.count_if(F.col("position") == 0).alias("copies"),
+    )
+    uses, n_words = F.col("uses"), F.expr("total div copies")
+    histograms = references.select("lang", "word_histogram")
+    paired = _with_reference(counted.where(n_words >= rules.min_words_to_compare), histograms)
+    distance = jensen_shannon_distance(F.array_append(uses, F.col("total") - array_sum(uses)), F.col("word_histogram"))
+    band = F.length(F.bin(F.floor(n_words / max(rules.min_words_to_compare, 1))))
+    known = paired.where("word_histogram IS NOT NULL")
+    return known.select("lang", "text_key", band.alias("band"), distance.alias("word_distance"))
+
+
+def _word_limits(distances: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per `lang`, the limit of each band with enough distinct texts. It holds while under half are junk."""
+    quartiles = F.percentile(F.round("word_distance", 4), [0.25, 0.5]).alias("quartiles")
+    bands = distances.groupBy("lang", "band").agg(quartiles, F.count("*").alias("documents"))
+    lower, median = F.col("quartiles")[0], F.col("quartiles")[1]
+    fence = median + rules.word_limit_quartile_steps * (median - lower)
+    limit = F.struct("band", F.greatest(fence, rules.min_word_limit_to_median * median).alias("limit"))
+    filled = bands.where(F.col("documents") >= rules.min_reference_documents)
+    return filled.groupBy("lang").agg(F.sort_array(F.collect_list(limit)).alias("word_limits"))
+
+
+def _word_limit() -> Column:
+    """The limit of the nearest band. That of a longer one is widened, as chance grows by √2 when length halves."""
+
+    def borrowed(other: Column) -> Column:
+        halvings = other["band"] - F.col("band")
+        limit = other["limit"] * F.pow(F.lit(2), F.greatest(halvings, F.lit(0)) / 2)
+        return F.struct(F.abs(halvings).alias("gap"), halvings.alias("halvings"), limit.alias("limit"))
+
+    return F.array_min(F.transform("word_limits", borrowed))["limit"]
 
 
 def _measures(words: Column, rules: QualityRules) -> Column:
@@ -144,12 +220,8 @@ def _measures(words: Column, rules: QualityRules) -> Column:
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_repeat_words": _repeated_words(words, rules.window_words),
     }
-    word_distance = jensen_shannon_distance(_word_histogram(words, F.col("common_words")), F.col("word_histogram"))
-    return F.struct(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        _char_counts(words).alias("char_counts"),
-        F.when(F.size(words) >= rules.min_words_to_compare, word_distance).alias("word_distance"),
-    )
+    longs = (count.cast("long").alias(name) for name, count in counts.items())
+    return F.struct(*longs, _char_counts(words).alias("char_counts"))
 
 
 def _char_counts(words: Column) -> Column:
@@ -174,15 +246,6 @@ def _char_counts(words: Column) -> Column:
     return let(let(unusual, lambda rest: count_off(rest, _RARER_CLASSES)), with_plain)
 
 
-def _word_histogram(words: Column, common: Column) -> Column:
-    def counted(places: Column) -> Column:
-        uses = F.transform(common, lambda _, index: F.size(places) - F.size(F.array_remove(places, index + 1)))
-        return F.array_append(uses, F.size(words) - F.size(places))
-
-    places = let(F.array_join(common, ","), lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)))
-    return let(F.array_remove(places, 0), counted)
-
-
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of `width` words that occurs more than once.
 

@@ -1,3 +1,4 @@
+import codecs
 import math
 import random
 import re
@@ -66,3 +67,14 @@ def test_junk_goes_and_clean_documents_stay(spark, medium_dir):
     judged = [(quality, *found[doc_id][6:8]) for doc_id, quality in labels]
     assert np.mean([kept for quality, failed, kept in judged if quality and not failed]) > 0.98
     assert np.mean([kept for quality, failed, kept in judged if not quality and not failed]) < 0.1
+
+
+def test_long_texts_without_common_words_are_rejected(spark, medium_dir):
+    # The junk is made up for the test: clean texts in a rotated alphabet.
+    rows = stored_rows(medium_dir)
+    good = {doc_id for doc_id, quality in stored_rows(medium_dir, "labels", ("doc_id", "quality")) if quality}
+    long = (row for row in rows if row[0] in good and len(row[1].split()) > 400 and not plain_counts(*row[:2])[-1])
+    by_language = {lang: text for _, text, lang in long}
+    junk = [(-1, codecs.encode(text, "rot13"), lang) for lang, text in by_language.items()]
+    found = apply_quality_rules(documents(spark, rows + junk)).where("doc_id = -1")
+    assert rows_of(found.selectExpr("kept", "base_failed", "char_distance > 0.2")) == [(False, False, False)] * 4
