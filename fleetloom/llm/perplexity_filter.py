@@ -13,10 +13,12 @@ from fleetloom.sources.scratch import materialize
 
 QUANTILE = 0.99
 # A short text's perplexity swings by chance, and the quantile of a few documents is a rough one.
-# Junk lies a hundred times higher and more, so the threshold can leave this factor of room.
+# The threshold leaves this factor of room for those, and ever less as texts and samples grow.
 SLACK = 4.0
+SHORT_TOKENS = 32
 HELD_OUT_ONE_IN = 5
 MIN_CALIBRATION_DOCUMENTS = 5
+MIN_BAND_DOCUMENTS = 20
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -35,8 +37,10 @@ def classify_by_perplexity(
 
     All documents whose `doc_id` is in `trusted` are used: four fifths train a Kneser-Ney model, and the
     others, chosen by a hash of the text, show what good text scores that the model hasn't seen. A
-    language's threshold is `slack` times the `quantile` of those scores. A null `lang`, or one with too
-    few of them, gets the threshold of all languages together, and without any there is no threshold.
+    document's threshold is the `quantile` of those scores in its language and band of lengths, each four
+    times as long as the last. With too few of them it is that of the language; for a null `lang` or again too
+    few, that of all languages together; and without any there is no threshold. It is raised by `slack` for
+    up to `SHORT_TOKENS` tokens or `MIN_CALIBRATION_DOCUMENTS` scores, and by its n-th root for n times as many.
 
     A document is kept if its perplexity doesn't exceed the threshold. A null, empty or blank text has no
     perplexity and is not kept. There is one row per input row, and each is judged by its own text, also
@@ -45,12 +49,15 @@ def classify_by_perplexity(
     documents = documents.select("doc_id", "lang", "text", text_hash())
     is_held_out = F.pmod("text_hash", F.lit(HELD_OUT_ONE_IN)) == 0
     model = train(having_ids(documents.where(~is_held_out).select("doc_id", "text"), trusted), vocabulary_words)
-    scored = _score_rows(model, documents)
+    scored = _score_rows(model, documents).withColumn("band", F.expr("(length(bin(n_tokens)) - 1) div 2"))
 
     calibration = having_ids(scored.where(is_held_out & (F.col("n_tokens") > 0)), trusted)
-    by_language, overall = _quantiles(calibration, quantile)
-    limit = F.coalesce("quantile", F.lit(overall)) + math.log(slack)
-    return scored.join(by_language, "lang", "left").select(
+    by_band, by_language, overall = _quantiles(calibration, quantile)
+    level = F.coalesce("of_band", "of_language", "of_all")
+    doubt = F.greatest(F.try_divide(F.lit(SHORT_TOKENS), "n_tokens"), MIN_CALIBRATION_DOCUMENTS / level["rows"])
+    limit = level["quantile"] + math.log(slack) * F.least(doubt, F.lit(1.0))
+    paired = scored.join(by_band, ["lang", "band"], "left").join(by_language, "lang", "left").crossJoin(overall)
+    return paired.select(
         "doc_id",
         "lang",
         "n_tokens",
@@ -73,11 +80,16 @@ def _score_rows(model: KneserNeyModel, documents: DataFrame) -> DataFrame:
     return materialize(join_salted(rows, materialize(scores.drop("count")), ["key"]).drop("key"))
 
 
-def _quantiles(calibration: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
-    """The quantile of `log_perplexity` in each language that has enough rows, and in all rows."""
+def _quantiles(calibration: DataFrame, quantile: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The quantile of `log_perplexity` and its `rows` in each band and each language that has enough, and in all."""
     # Rounding bounds the state of the exact quantile by the number of distinct values, however large a language is.
     value = F.percentile(F.round("log_perplexity", 2), quantile).alias("quantile")
-    levels = calibration.rollup("lang").agg(value, F.count("*").alias("rows"), F.grouping("lang").alias("pooled"))
-    levels = materialize(levels)
-    by_language = levels.where(f"pooled = 0 AND rows >= {MIN_CALIBRATION_DOCUMENTS}").select("lang", "quantile")
-    return broadcast_if_small(by_language), levels.where("pooled = 1").agg(F.max("quantile")).first()[0]
+    level = F.struct(value, F.count("*").alias("rows")).alias("level")
+    levels = materialize(calibration.rollup("lang", "band").agg(level, F.grouping_id().alias("pooled")))
+    by_band = levels.where(f"pooled = 0 AND level.rows >= {MIN_BAND_DOCUMENTS}")
+    by_language = levels.where(f"pooled = 1 AND level.rows >= {MIN_CALIBRATION_DOCUMENTS}")
+    return (
+        broadcast_if_small(by_band.selectExpr("lang", "band", "level AS of_band")),
+        broadcast_if_small(by_language.selectExpr("lang", "level AS of_language")),
+        F.broadcast(levels.where("pooled = 3").agg(F.max("level").alias("of_all"))),
+    )

@@ -143,3 +143,16 @@ def test_every_repeated_word_is_modelled_however_many_there_are(spark):
     scores = model.score(documents(spark, [(n, " ".join(text), "en") for n, text in enumerate(texts)]))
     in_order, backwards, unseen = (score for _, _, score in sorted(rows_of(scores)))
     assert in_order + 5 < backwards < unseen
+
+
+def test_thresholds_follow_length_and_only_short_texts_get_the_whole_slack(spark):
+    corpus = documents(spark, [(seed, prose(seed, 400 if seed % 2 else 20), "en") for seed in range(600)])
+
+    def thresholds(**options) -> np.ndarray:
+        found = classify_by_perplexity(corpus, corpus, **options).where("doc_id < 2")
+        return np.array([row.threshold for row in sorted(found.collect())])
+
+    bare = thresholds(slack=1.0)
+    short, long = thresholds() / bare
+    assert bare[0] != bare[1]
+    assert short == pytest.approx(4) and 1 < long < 1.25
