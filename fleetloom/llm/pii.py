@@ -204,7 +204,7 @@ def _confirmed(text: Column, recognizer: Recognizer, rank: int) -> Column:
                 "rank": F.lit(rank),
                 "end": ends[index + 1],
                 "kind": F.lit(recognizer.kind),
-                "score": _score(recognizer, gaps[index], gaps[index + 1]),
+                "score": _score(recognizer, *_surroundings(matches, gaps, index)),
                 "firm": F.lit(recognizer.firm),
             }
             return F.when(recognizer.confirm(match), F.struct(*(value.alias(name) for name, value in fields.items())))
@@ -219,8 +219,28 @@ def _confirmed(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
+def _surroundings(matches: Column, gaps: Column, index: Column) -> tuple[Column, Column]:
+    """The `CONTEXT_CHARS` characters of the text before and after a match, across other matches.
+
+    Finding a position in a string reads it from its start, so they are pieced together from the neighbours.
+    """
+    width = F.lit(CONTEXT_CHARS)
+
+    def earlier(seen: Column, step: Column) -> Column:
+        more = F.concat(gaps[index - step], matches[index - step], seen)
+        return F.when((step <= index) & (F.length(seen) < width), F.right(more, width)).otherwise(seen)
+
+    def later(seen: Column, step: Column) -> Column:
+        more = F.concat(seen, matches[index + step], gaps[index + step + 1])
+        return F.when((index + step < F.size(matches)) & (F.length(seen) < width), F.left(more, width)).otherwise(seen)
+
+    steps = F.sequence(F.lit(1), F.least(F.size(matches), width))
+    before, after = F.right(gaps[index], width), F.left(gaps[index + 1], width)
+    return F.aggregate(steps, before, earlier), F.aggregate(steps, after, later)
+
+
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+    nearby = F.concat_ws(" ", before, after)
 
     def mentions(words: Sequence[str]) -> Column:
         return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words) or '(?!)'})(?!\p{{L}})").cast("int")

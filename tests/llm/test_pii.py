@@ -77,6 +77,17 @@ def test_validators_and_context_decide_what_is_redacted(spark):
     assert [text for _, text, _ in sorted(found)] == [*cases.values(), *clean]
 
 
+def test_context_reaches_across_neighbouring_matches_and_no_further(spark):
+    numbers = ", ".join(["123-45-6789"] * 4)
+    cases = {
+        "SSN: 000-45-6789, 234-56-7890": "SSN: 000-45-6789, <SSN>",
+        f"😀 SSN: {numbers}": "😀 SSN: <SSN>, <SSN>, <SSN>, 123-45-6789",
+        f"{numbers} (SSN)": "123-45-6789, <SSN>, <SSN>, <SSN> (SSN)",
+        "call 555-010-0199 or 555-010-0198": "call <LOCAL_PHONE> or <LOCAL_PHONE>",
+    }
+    assert [text for _, text, _ in sorted(rows_of(redact(numbered(spark, cases))))] == list(cases.values())
+
+
 def test_added_spans_inside_base_ones_are_not_reported_twice(spark):
     ((_, spans),) = rows_of(find_personal_data(numbered(spark, [f"phone +1 (555) 010-0199 and so forth, {CARD}"])))
     assert [(span["kind"], span["score"]) for span in spans] == [("phone", 1.0), ("card", 0.8)]
