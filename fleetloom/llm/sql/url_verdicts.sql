@@ -1,5 +1,5 @@
 WITH located AS (
-    SELECT page_id,
+    SELECT page_id, url,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -17,7 +17,7 @@ WITH located AS (
                 WHEN regexp_matches(subject, '[^a-z0-9]casino[^a-z0-9]') THEN '^casino^'
                 WHEN regexp_matches(subject, '[^a-z0-9]spam[^a-z0-9]') THEN '^spam^'
                 WHEN regexp_matches(subject, '[^a-z0-9]porn[^a-z0-9]') THEN '^porn^' END AS fitting
-    FROM (SELECT *, ' ' || lower(host || path) || ' ' AS subject FROM located)
+    FROM (SELECT *, ' ' || lower(coalesce(url, '')) || ' ' AS subject FROM located)
 )
 SELECT page_id, host, path, rule,
        CASE WHEN rule IN ('net/', 'example.com/de/') OR rule IS NULL AND fitting IS NOT NULL THEN 'block'

@@ -1,8 +1,9 @@
 """Allowing and blocking URLs by rule lists of any length.
 
-A URL's subject is its host followed by its path, and its tokens are the runs of ASCII letters and digits
-in that. Every rule is filed under one token that any URL it fits must have: the one that the fewest URLs
-have. A URL's tokens then fetch the few rules that could fit, and only those run their regular expression.
+Site rules see a URL's host followed by its path, and pattern rules see all of it. Its tokens are its runs
+of ASCII letters and digits. Every rule is filed under one token that any URL it fits must have: the one that
+the fewest URLs have. A URL's tokens then fetch the few rules that could fit, and only those run their regular
+expression.
 """
 
 import string
@@ -39,9 +40,9 @@ def site_rules(sites: DataFrame) -> DataFrame:
 
 
 def pattern_rules(patterns: DataFrame) -> DataFrame:
-    """Rules from rows of `verdict` and `pattern`, which may fit anywhere in the subject, in any case of A-Z.
+    """Rules from rows of `verdict` and `pattern`, which may fit anywhere in the URL, in any case of A-Z.
 
-    In a pattern, `*` stands for any text, and `^` for a character outside tokens or either end of the subject.
+    In a pattern, `*` stands for any text, and `^` for a character outside tokens or either end of the URL.
     """
     pattern = F.col("pattern")
     regex = F.replace(_quoted(pattern), F.lit(r"\*"), F.lit(".*"))
@@ -64,26 +65,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     with the highest priority wins, then the longest, then one that blocks, then the last by name.
     Without any, `rule` is null and the verdict is `default`. Rules with a null name or verdict are ignored.
 
-    There is one row per input row, also for repeated rows and null ids. Equal subjects are judged once.
+    There is one row per input row, also for repeated rows and null ids. Equal URLs are judged once.
     """
-    url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
-    located = pages.select(
-        "page_id",
-        _ascii_lower(F.regexp_extract(url, parts, 1)).alias("host"),
-        F.regexp_extract(url, parts, 2).alias("path"),
-    ).withColumn("subject", F.concat("host", "path"))
-
-    subjects = materialize(located.select("subject").distinct())
-    tokens = F.array_distinct(F.regexp_extract_all(_ascii_lower(F.col("subject")), F.lit(_TOKEN), 0))
-    postings = subjects.select("subject", F.explode(F.array_append(tokens, _ANY_URL)).alias("token"))
+    parts = "://([^/?#]*)([^?#]*)"
+    host, path = _ascii_lower(F.regexp_extract("url", parts, 1)), F.regexp_extract("url", parts, 2)
+    located = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
+
+    urls = materialize(located.select("url").distinct())
+    tokens = F.array_distinct(F.regexp_extract_all(_ascii_lower(F.col("url")), F.lit(_TOKEN), 0))
+    postings = urls.select("url", F.explode(F.array_append(tokens, _ANY_URL)).alias("token"))
     index = materialize(index_rules(rules, postings))
 
     candidates = join_lookup(postings, index, ["token"], max_broadcast=_MAX_BROADCAST_RULES)
-    fitting = candidates.where(F.regexp_like("subject", F.col("regex")))
+    subject = F.when(F.col("kind") == "site", F.concat(host, path)).otherwise(F.col("url"))
+    fitting = candidates.where(F.regexp_like(subject, F.col("regex")))
     best = F.expr("max(struct(priority, length(rule), verdict = 'block', rule, kind, verdict)) AS best")
-    winners = fitting.groupBy("subject").agg(best)
-    decided = materialize(winners.select("subject", "best.rule", "best.kind", "best.verdict"))
-    return join_salted(located, decided, ["subject"], "left").select(
+    winners = fitting.groupBy("url").agg(best)
+    decided = materialize(winners.select("url", "best.rule", "best.kind", "best.verdict"))
+    judged = join_salted(located, decided, ["url"], "left").withColumns({"host": host, "path": path})
+    return judged.select(
         "page_id", "host", "path", "rule", "kind", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 

@@ -28,6 +28,11 @@ CASES = [
     ("http://a.test/p-dfs", "a.test", "/p-dfs", None, "allow"),
     ("http://b.test/ADS", "b.test", "/ADS", "^ads^", "block"),
     ("http://ads.test/very/kindly", "ads.test", "/very/kindly", "^ads^*/kind", "allow"),
+    ("http://b.test/go?to=ADS&x=1", "b.test", "/go", "^ads^", "block"),
+    ("http://b.test/go#casino", "b.test", "/go", "asin", "block"),
+    ("b.test/ads", "", "", "^ads^", "block"),
+    ("http://b.test/?to=roads&via=www.tie.test", "b.test", "/", None, "allow"),
+    ("http://tie.test?x=1", "tie.test", "", "tie.test", "block"),
     ("http://roads.test/", "roads.test", "/", None, "allow"),
     ("http://casinos.test/", "casinos.test", "/", "asin", "block"),
     ("http://b.test/" + "long/" * 20_000, "b.test", "/" + "long/" * 20_000, None, "allow"),
