@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import HOUR, micros_between, time_bucket
-from fleetloom.operators.skew import has_hot_key
+from fleetloom.operators.sizing import by_key, tasks_for
+from fleetloom.operators.skew import probe_keys
 from fleetloom.sources.scratch import materialize
 
 SLICE = "time_slice"
@@ -36,16 +37,18 @@ class Timeline:
     ties: tuple[str, ...] = ()
     slice_width: int = HOUR
     spread: bool = True
+    tasks: int | None = None
 
     def fitted_to(self, rows: DataFrame) -> "Timeline":
-        """This timeline, spreading its keys over tasks only if `rows` have a hot one. Scans the key columns."""
-        return replace(self, spread=has_hot_key(rows, self.keys))
+        """This timeline with enough tasks for `rows`, spreading keys only if one is hot. Scans the key columns."""
+        is_hot, row_count = probe_keys(rows, self.keys)
+        return replace(self, spread=is_hot, tasks=tasks_for(rows.sparkSession, row_count))
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Attach the slice and bring the rows of each slice together, unless an earlier operator did."""
         if SLICE in rows.columns:
             return rows
-        return self._with_slice(rows).repartition(*self.keys, *([SLICE] if self.spread else []))
+        return by_key(self._with_slice(rows), self.tasks, *self.keys, *([SLICE] if self.spread else []))
 
     def settle(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Keep the ordering columns and `columns` at a point between two operators of a longer chain.

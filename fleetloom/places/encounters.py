@@ -6,37 +6,46 @@ from pyspark.sql import functions as F
 from fleetloom.functions.geo import great_circle_km
 from fleetloom.functions.time import SECOND, micros_between, time_bucket
 from fleetloom.functions.vectors import cube_number, cubes_within, point_at
+from fleetloom.operators.sizing import tasks_for
+from fleetloom.operators.skew import crowded_keys, join_salted
 from fleetloom.sources.scratch import materialize
 
-# With cubes this many times the meeting distance wide, a position looks into two at most along each axis.
-_CUBE_FACTOR = 2.5
+# In slots this many times the meeting distance wide and the meeting time long, most positions are far from
+# the border. They look into 2.4 slots on average.
+_CUBE_FACTOR = 8
+_TICK_FACTOR = 4
+_SLOT = ["organization_id", "tick", "cube"]
 
 
 def encounters(track: DataFrame, max_km: float = 0.05, max_seconds: int = 30) -> DataFrame:
     """Each two vehicles whose positions ever come within `max_km` and `max_seconds` of each other.
 
     Positions are put into slots of space and time, and each looks for later ones in the slots it
-    can reach. It first learns which other vehicles are in a slot, and is then joined to those
-    vehicles' positions only. So a vehicle is never compared with itself, and the comparisons in a
-    crowded depot are spread over tasks by vehicle.
+    can reach. A vehicle's positions in one slot make a visit, which is only opened for other vehicles.
+    So a vehicle is never compared with itself, and no pair is shuffled unless it meets. The comparisons
+    in a crowded depot are spread over tasks.
     """
     side, window = _CUBE_FACTOR * max_km, max_seconds * SECOND
-    slot = ["organization_id", "tick", "cube"]
-    located = materialize(track).withColumn("point", point_at("lat", "lng"))
-
-    home = {"tick": time_bucket("updated_at", 2 * window), "cube": cube_number("point", side)}
-    hosts = located.withColumns(home).selectExpr(
-        *slot, "vehicle_id AS host_id", "updated_at AS host_at", "lat AS host_lat", "lng AS host_lng"
+    point, tick = point_at("lat", "lng"), time_bucket("updated_at", _TICK_FACTOR * window)
+    visits = materialize(
+        track.withColumn("point", point)
+        .withColumns({"tick": tick, "cube": cube_number("point", side)})
+        .groupBy("vehicle_id", *_SLOT)
+        .agg(F.collect_list(F.struct("updated_at", "lat", "lng")).alias("stay"))
     )
-    ticks = F.sequence(home["tick"], time_bucket("updated_at", 2 * window, shift=window))
-    guests = located.withColumn("tick", F.explode(ticks))
-    guests = guests.withColumn("cube", F.explode(cubes_within("point", side, max_km)))
-
+    hosts = visits.withColumnRenamed("vehicle_id", "host_id")
+    located = visits.select("vehicle_id", *_SLOT, F.inline("stay"))
+    ticks = F.sequence(tick, time_bucket("updated_at", _TICK_FACTOR * window, shift=window))
+    guests = located.withColumn("point", point).withColumn("cube", F.explode(cubes_within("point", side, max_km)))
+    guests = guests.withColumn("tick", F.explode(ticks)).drop("point")
+
+    crowded, salt = crowded_keys(located, _SLOT), F.xxhash64("vehicle_id", "updated_at")
+    tasks = tasks_for(track.sparkSession, located.count())
     wait = micros_between("updated_at", "host_at")
     return (
-        guests.join(hosts.select(*slot, "host_id").distinct(), slot)
+        join_salted(guests, hosts, _SLOT, hot=crowded, salt=salt, tasks=tasks)
         .where("vehicle_id != host_id")
-        .join(hosts, [*slot, "host_id"])
+        .selectExpr("*", "inline(stay) AS (host_at, host_lat, host_lng)")
         .where(wait.between(0, window) & ((wait > 0) | F.expr("vehicle_id < host_id")))
         .withColumn("km", great_circle_km("lat", "lng", "host_lat", "host_lng"))
         .where(F.col("km") <= max_km)

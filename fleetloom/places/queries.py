@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetloom.places import areas, cells, traffic
 from fleetloom.places.encounters import encounters
 from fleetloom.places.routes import similar_daily_routes
-from fleetloom.tracks.positions import read_steps
+from fleetloom.tracks.positions import read_steps, read_tracks
 from fleetloom.tracks.queries import vehicle_positions, vehicle_stops, vehicle_trips
 
 
@@ -26,7 +26,7 @@ def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that bunch together."""
-    return encounters(vehicle_positions(spark, data_dir))
+    return encounters(read_tracks(spark, data_dir))
 
 
 def stop_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ def positions(reports: DataFrame, timeline: Timeline = TRACK) -> DataFrame:
     return timeline.least_per_instant(where_present(reports, "updated_at"), "lat", "lng")
 
 
+def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions in the raw table of a data folder, with each vehicle's in one task unless it has too many."""
+    reports = read_reports(spark, data_dir)
+    return positions(reports, TRACK.fitted_to(reports)).select(*POSITION_COLUMNS)
+
+
 def track_steps(reports: DataFrame) -> DataFrame:
     """The steps of all vehicles, in a single shuffle unless one vehicle has too many reports for that."""
     timeline = TRACK.fitted_to(reports)
