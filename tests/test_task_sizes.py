@@ -1,10 +1,15 @@
 """Jobs shuffle and store little, in tasks whose number follows the input. All rows here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetloom.operators import sizing
+from fleetloom.periods.distance import period_shares
+from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
-from tests.rows import at, track_of
+from fleetloom.tracks.positions import position_reports, track_steps
+from fleetloom.warehouse.staging import stage
+from tests.rows import at, event, period, raw_of, track_of
 
 
 @pytest.fixture
@@ -27,3 +32,17 @@ def test_encounters_shuffle_no_pair_that_does_not_meet(small_tasks, hot_keys_eve
     met = encounters(track_of(small_tasks, parked))
     assert plan_of(met, capsys).count("Exchange") == 3
     assert [row.meeting_count for row in met.collect()] == [15 + 2 * 14] * 6
+
+
+def fleet(spark, *others):
+    """Eighty raw rows of eight vehicles, each of which drives for four minutes and then stands for five."""
+    rows = [event(f"bus-{bus}", 60 * n, 52 + min(n, 4) / 200, 13.0 + bus) for n in range(10) for bus in range(8)]
+    return raw_of(spark, [*rows, *others])
+
+
+def test_steps_far_from_any_bound_are_dropped_before_the_shuffle(small_tasks, capsys):
+    staged = stage(fleet(small_tasks, period("short", 100, 200), period("open", 30, None)))
+    arguments = track_steps(position_reports(staged)), current_periods(revisions(staged)), {"km": F.col("distance_km")}
+    sieved = period_shares(*arguments, sieved=True)
+    assert "LeftSemi" in plan_of(sieved, capsys)
+    assert sorted(sieved.collect()) == sorted(period_shares(*arguments).collect()) != []
