@@ -7,6 +7,7 @@ from fleetloom.operators import sizing
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
+from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
 from fleetloom.warehouse.staging import stage
 from tests.rows import at, event, period, raw_of, track_of
@@ -46,3 +47,10 @@ def test_steps_far_from_any_bound_are_dropped_before_the_shuffle(small_tasks, ca
     sieved = period_shares(*arguments, sieved=True)
     assert "LeftSemi" in plan_of(sieved, capsys)
     assert sorted(sieved.collect()) == sorted(period_shares(*arguments).collect()) != []
+
+
+def test_traces_are_stored_as_one_row_per_cube(spark):
+    ends = "named_struct('x', 0.001d, 'y', 0d, 'z', 0d) AS start", "named_struct('x', 0.099d, 'y', 0d, 'z', 0d) AS end"
+    cubes = sorted(_trace(spark.range(50).selectExpr(*ends), None).collect())
+    assert [(row.cube, row.weight) for row in cubes] == [(0, 100), (1, 50), (2, 100), (3, 50), (4, 50)]
+    assert [row.exits for row in cubes] == [[(1, 50)]] * 4 + [[]]
