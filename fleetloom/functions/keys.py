@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIGEST_BYTES = 16
+
 
 def surrogate_key(*parts: Column) -> Column:
     """An MD5 over `parts` that is never null.
@@ -23,3 +25,16 @@ def event_key(entity_id: str, at: str) -> Column:
 def location_key(lat: Column, lng: Column) -> Column:
     """Key of an unrounded pair of coordinates. Adding zero gives -0.0 the key of 0.0."""
     return surrogate_key(lat + 0.0, lng + 0.0)
+
+
+def packed_key(key: str) -> Column:
+    """A surrogate key in half the bytes. Any other text gets longer than those, so no two keys become equal."""
+    is_digest = F.col(key).rlike(rf"\A[0-9a-f]{{{2 * _DIGEST_BYTES}}}\z")
+    padded = F.concat(F.lit(bytes(_DIGEST_BYTES + 1)), F.col(key).cast("binary"))
+    return F.when(is_digest, F.unhex(key)).otherwise(padded)
+
+
+def unpacked_key(packed: str) -> Column:
+    """The inverse of `packed_key`."""
+    text = F.expr(f"string(substring({packed}, {_DIGEST_BYTES + 2}))")
+    return F.when(F.length(packed) == _DIGEST_BYTES, F.lower(F.hex(packed))).otherwise(text)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetloom.operators.joins import mark_sieved
 from fleetloom.session import run_together
 from fleetloom.sources import catalog
 from fleetloom.sources.folders import Folder, OwnFolder
@@ -86,10 +87,12 @@ def same_partitions(rows: DataFrame, column: str) -> Column:
     return in_partitions(column, partition_values(rows, column))
 
 
-def _writer(rows: DataFrame, mode: str, partition_column: str | None = None) -> DataFrameWriter:
+def _writer(rows: DataFrame, mode: str, partition_column: str | None = None, gathered: bool = False) -> DataFrameWriter:
+    """Rows are `gathered` if those of each partition lie in few tasks already."""
     if partition_column:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return _writer(rows.hint("rebalance", partition_column), mode).partitionBy(partition_column)
+        rows = rows if gathered else rows.hint("rebalance", partition_column)
+        return _writer(rows, mode).partitionBy(partition_column)
     return rows.write.mode(mode).option(_MARK_COMMITTED, "true")
 
 
@@ -254,10 +257,10 @@ class BatchTable:
         unwanted = [batch for held in folders.values() for batch in held if batch not in wanted]
         return rows.where(~F.col(self.batch_column).cast("string").isin(unwanted)) if unwanted else rows
 
-    def append(self, rows: DataFrame, batch: str | int) -> None:
+    def append(self, rows: DataFrame, batch: str | int, gathered: bool = False) -> None:
         self._journal.recover()
         if not self.has(batch):
-            writer = _writer(rows, "overwrite", self.partition_column)
+            writer = _writer(rows, "overwrite", self.partition_column, gathered)
             writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder.path}/{self._name(batch)}")
         if self.merge_every:
             self._merge_equals()
@@ -425,26 +428,26 @@ class KeyedTable:
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. A filter on them reaches the scan, and `narrow` picks rows by key before any shuffle."""
-        committed = sorted(map(int, set(self._added.batches()) & set(self._retired.batches())))
-        first = max(filter(self._folds, committed), default=0)
-        batches = [batch for batch in committed if batch >= first]
-        added = narrow(self._added.read_with_batch(batches)).alias("added")
-        retired = narrow(self._retired.read_with_batch(batches[1:])).alias("retired")
-        hides = [F.col(f"added.{key}") == F.col(f"retired.{key}") for key in self._keys]
-        hides.append(F.expr("bigint(added.batch) < bigint(retired.batch)"))
-        return added.join(retired, hides, "left_anti").drop("batch")
+        return self._current(*map(narrow, self._history()))
+
+    def read_in_place(self) -> DataFrame:
+        """The current rows of a table that retires few: it is scanned twice, and only doubtful rows are shuffled."""
+        added, retired = self._history()
+        marked = mark_sieved(added, retired, self._keys, "is_doubtful")
+        doubtful, sure = (marked.where(which).drop("is_doubtful") for which in ("is_doubtful", "NOT is_doubtful"))
+        return self._current(doubtful, retired).unionByName(sure.drop("batch"))
 
     def added_by(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or corrected; for a batch that folds, all rows."""
         return self._added.read([batch])
 
-    def commit(self, added: DataFrame, retired: DataFrame, batch: int) -> None:
+    def commit(self, added: DataFrame, retired: DataFrame, batch: int, gathered: bool = False) -> None:
         """Remove the stored rows that have the keys of `retired`, then insert `added`."""
         if self._folds(batch):
             added = self.read().join(retired, self._keys, "left_anti").unionByName(added)
         run_together(
             self.spark,
-            lambda: self._added.append(added, batch),
+            lambda: self._added.append(added, batch, gathered),
             lambda: self._retired.append(retired.select(*self._keys), batch),
         )
 
@@ -454,6 +457,17 @@ class KeyedTable:
         differences = materialize(signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
         self.commit(differences.where("sign > 0").drop("sign"), differences.where("sign < 0"), batch)
 
+    def _history(self) -> tuple[DataFrame, DataFrame]:
+        committed = sorted(map(int, set(self._added.batches()) & set(self._retired.batches())))
+        first = max(filter(self._folds, committed), default=0)
+        batches = [batch for batch in committed if batch >= first]
+        return self._added.read_with_batch(batches), self._retired.read_with_batch(batches[1:])
+
+    def _current(self, added: DataFrame, retired: DataFrame) -> DataFrame:
+        hides = [F.col(f"added.{key}") == F.col(f"retired.{key}") for key in self._keys]
+        hides.append(F.expr("bigint(added.batch) < bigint(retired.batch)"))
+        return added.alias("added").join(retired.alias("retired"), hides, "left_anti").drop("batch")
+
     def _folds(self, batch: int) -> bool:
         return self.fold_every is not None and batch % self.fold_every == 0
 
@@ -462,11 +476,19 @@ class DayTable:
     """A table stored by `day_column`, in which single days can be replaced.
 
     Replacing folders is not atomic, so their new content goes to a journal beside the table first,
-    from where `recover` finishes a replacement that was cut short.
+    from where `recover` finishes a replacement that was cut short. If given, `gather` brings each day's rows
+    together before a write, in place of a plain shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str):
-        self.day_column = day_column
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day_column: str,
+        gather: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.day_column, self._gather = day_column, gather
         self._table = Table(spark, path, schema)
         self.folder = self._table.folder
         self._journal = Folder(spark, f"{self.folder.path}.journal")
@@ -475,8 +497,8 @@ class DayTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def append(self, rows: DataFrame) -> None:
-        _writer(rows, "append", self.day_column).parquet(self.folder.path)
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        self._day_writer(rows, "append", gathered).parquet(self.folder.path)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the content of the days they belong to. No other day's files are touched."""
@@ -487,6 +509,11 @@ class DayTable:
     def recover(self) -> None:
         """Finish an interrupted replacement. Call this before reading rows to base a change on."""
         for marker in self._journal.glob("*.pending"):
-            writer = _writer(self._pending.read(), "overwrite", self.day_column)
+            writer = self._day_writer(self._pending.read(), "overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
             self._journal.rename(marker, marker.replace(".pending", ".applied"))
+
+    def _day_writer(self, rows: DataFrame, mode: str, gathered: bool = False) -> DataFrameWriter:
+        if self._gather and not gathered:
+            rows, gathered = self._gather(rows), True
+        return _writer(rows, mode, self.day_column, gathered)

@@ -27,17 +27,25 @@ def organizations(staged: DataFrame) -> DataFrame:
 def locations(staged: DataFrame) -> DataFrame:
     """Each unrounded pair of coordinates with its key, including pairs with one or two nulls."""
     pairs = staged.selectExpr("entity_location_lat AS location_lat", "entity_location_lng AS location_lng").distinct()
+    return _with_location_id(pairs)
+
+
+def _with_location_id(pairs: DataFrame) -> DataFrame:
     return pairs.select(location_key(F.col("location_lat"), F.col("location_lng")).alias("location_id"), "*")
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension whose members come from the staged events and are identified by `key`."""
+    """A dimension whose members come from the staged events and are identified by the natural `key`.
+
+    `complete` adds the columns that follow from that key.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     members: Callable[[DataFrame], DataFrame]
+    complete: Callable[[DataFrame], DataFrame] = lambda keys: keys
 
     def table(self, spark: SparkSession, warehouse_dir: str) -> Table:
         return Table(spark, f"{warehouse_dir}/{self.name}", self.schema)
@@ -49,15 +57,19 @@ class Dimension:
     def add_members(self, staged: DataFrame, warehouse_dir: str) -> None:
         """Append the members of `staged` that the stored dimension lacks. Safe to repeat."""
         table = self.table(staged.sparkSession, warehouse_dir)
-        members = materialize(self.members(staged))
+        members = materialize(self.members(staged).select(*self.key).sortWithinPartitions(*self.key))
         known = sieve(table.read().select(*self.key), members, self.key)
-        table.append(join_null_safe(members, known, self.key, "left_anti"))
+        table.append(self.complete(join_null_safe(members, known, self.key, "left_anti")))
 
 
 ENTITY = Dimension("dim_entity", "entity_id string, entity_type string", ("entity_id", "entity_type"), entities)
 ORGANIZATION = Dimension("dim_organization", "organization_id string", ("organization_id",), organizations)
 LOCATION = Dimension(
-    "dim_location", "location_id string, location_lat double, location_lng double", ("location_id",), locations
+    "dim_location",
+    "location_id string, location_lat double, location_lng double",
+    ("location_lat", "location_lng"),
+    locations,
+    _with_location_id,
 )
 EVENT_DIMENSIONS = (ENTITY, ORGANIZATION, LOCATION)
 

@@ -11,9 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.keys import event_key, location_key
+from fleetloom.functions.evaluation import once
+from fleetloom.functions.keys import event_key, location_key, packed_key, unpacked_key
 from fleetloom.functions.time import utc_day
 from fleetloom.operators.joins import MAX_BROADCAST_ROWS
+from fleetloom.operators.sizing import tasks_for
 from fleetloom.operators.skew import has_hot_key, hot_keys, join_salted, row_salt
 from fleetloom.session import run_together, shuffle_partitions
 from fleetloom.sources.scratch import materialize
@@ -59,8 +61,9 @@ def as_fact(staged: DataFrame, *carry: Column | str) -> DataFrame:
 
 
 def stored_events(staged: DataFrame) -> DataFrame:
-    """The staged rows and columns that the fact is made from, computed once."""
-    return materialize(staged.where(HAS_OWNER).drop("entity_type", "entity_location_updated_at"))
+    """The staged rows and columns that the fact is made from, computed once. In entity order they compress well."""
+    events = staged.where(HAS_OWNER).drop("entity_type", "entity_location_updated_at")
+    return materialize(events.sortWithinPartitions("entity_id", "updated_at"))
 
 
 def fact_rows(staged: DataFrame, dim_entity: DataFrame, in_time_order: bool = False) -> DataFrame:
@@ -71,7 +74,7 @@ def fact_rows(staged: DataFrame, dim_entity: DataFrame, in_time_order: bool = Fa
     """
     owned = staged.where(HAS_OWNER)
     if in_time_order:
-        owned = owned.withColumn("salt", row_salt(owned))
+        owned = owned.withColumn("salt", row_salt(owned).bitwiseAND(0xFFFF))
     events = with_copies(owned, dim_entity).withColumn("copy", F.expr("explode(sequence(1, copies))"))
     if in_time_order:
         # The salt in the range key spreads the rows of a hot instant. A fixed number of ranges then
@@ -113,9 +116,33 @@ def with_calendar(fact: DataFrame, dim_date: DataFrame, *columns: str) -> DataFr
     return fact.join(days, utc_day("updated_at") == F.col("calendar_day"), "left").drop("calendar_day")
 
 
+def slim(fact: DataFrame) -> DataFrame:
+    """Fact rows in a form that is cheap to shuffle, from which `restored` gives them back.
+
+    Hexadecimal keys are most of a compressed row. So the location's is packed, the event's is left out
+    wherever it follows from entity and time, and each entity's rows are put next to each other.
+    """
+    is_derived = F.col("event_id").eqNullSafe(event_key("entity_id", "updated_at"))
+    keys = {"event_id": F.when(~is_derived, F.struct("event_id")), "location_id": packed_key("location_id")}
+    in_order = fact.withColumns(keys).sortWithinPartitions("entity_id", "updated_at")
+    # The optimizer drops a sort below a join, unless a generator lies between them.
+    return in_order.withColumn("location_id", once("location_id"))
+
+
+def restored(slimmed: DataFrame) -> DataFrame:
+    """The rows that `slim` was given."""
+    event_id = F.when(F.isnull("event_id"), event_key("entity_id", "updated_at")).otherwise(F.col("event_id.event_id"))
+    return slimmed.withColumns({"event_id": event_id, "location_id": unpacked_key("location_id")})
+
+
 def with_coordinates(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """The stored fact's eight columns, `has_location_id`, the location's coordinates, then any other columns."""
-    return join_salted(fact, dim_location, ["location_id"], "left").select(
+    key, packed = ["location_id"], {"location_id": packed_key("location_id")}
+    tasks = tasks_for(fact.sparkSession, fact.count())
+    hot = hot_keys(fact.withColumns(packed), key, tasks)
+    rows = slim(fact.withColumn("lane_salt", row_salt(fact)))
+    joined = join_salted(rows, dim_location.withColumns(packed), key, "left", hot, F.col("lane_salt"), tasks)
+    return restored(joined).select(
         *FACT_COLUMNS,
         F.isnotnull("location_id").alias("has_location_id"),
         "location_lat",

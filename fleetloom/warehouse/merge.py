@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from fleetloom.functions.evaluation import where_present
 from fleetloom.functions.time import utc_day
 from fleetloom.operators.joins import sieve
+from fleetloom.operators.sizing import sized_for
+from fleetloom.operators.skew import has_hot_key
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, DayTable, in_partitions, partition_values, same_partitions
 from fleetloom.warehouse.dimensions import extend_dimensions
-from fleetloom.warehouse.fact import EVENT_KEY, FACT_SCHEMA, HAS_OWNER, as_fact
+from fleetloom.warehouse.fact import EVENT_KEY, FACT_SCHEMA, HAS_OWNER, as_fact, restored, slim, stored_events
 
 # Of several rows for one event, the smallest by these columns stands for it. Nulls come last.
 TIE_BREAKERS = (
@@ -58,37 +60,69 @@ def one_row_per_event(keyed: DataFrame, latest: str | None = None) -> DataFrame:
     )
 
 
+def stored_deliveries(keyed: DataFrame, latest: str | None = None) -> DataFrame:
+    """The keyed rows, computed once. If one event has enough to fill a task, they are `one_row_per_event`."""
+    rows = stored_events(keyed)
+    return materialize(one_row_per_event(rows, latest)) if has_hot_key(rows, EVENT_KEY) else rows
+
+
+def beside_stored(deliveries: DataFrame, stored: DataFrame, latest: str | None = None) -> DataFrame:
+    """`one_row_per_event` of the deliveries, with the `precedence` of the event's stored row, if any, as `rival`.
+
+    One shuffle by ranges of time picks the rows, matches them, and leaves each day's in few tasks.
+    """
+    both = deliveries.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    rank, kept = precedence(latest), [*TIE_BREAKERS, latest] if latest else TIE_BREAKERS
+    return (
+        both.repartitionByRange(*EVENT_KEY)
+        .groupBy(*EVENT_KEY)
+        .agg(F.min(F.when(F.col("is_new"), rank)).alias("best"), F.min(F.when(F.isnull("is_new"), rank)).alias("rival"))
+        .where("best IS NOT NULL")
+        .select(*EVENT_KEY, *(f"best.{column}" for column in kept), utc_day("updated_at").alias("event_day"), "rival")
+    )
+
+
+def _by_day(fact: DataFrame) -> DataFrame:
+    return restored(slim(fact).hint("rebalance", "event_day"))
+
+
 class KeyedFact:
     """A fact in which an event's first delivery stays. A batch only reads the days it has events for."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         self.spark, self.warehouse_dir = spark, warehouse_dir
-        self.table = DayTable(spark, f"{warehouse_dir}/fct_event_by_day", f"{FACT_SCHEMA}, event_day date", "event_day")
+        schema = f"{FACT_SCHEMA}, event_day date"
+        self.table = DayTable(spark, f"{warehouse_dir}/fct_event_by_day", schema, "event_day", _by_day)
 
     def merge(self, staged: DataFrame, batch: str | int) -> None:
         """Insert the batch's new dimension members, then its new events. Repeat it after a failure."""
-        missing, _, _ = run_together(
-            self.spark,
-            lambda: self._missing(staged),
-            lambda: extend_dimensions(keyed_rows(staged), self.warehouse_dir),
-            lambda: set_aside_unkeyed(staged, self.warehouse_dir, batch),
-        )
-        self.table.append(missing)
+        with sized_for(staged):
+            missing, _, _ = run_together(
+                self.spark,
+                lambda: self._missing(staged),
+                lambda: extend_dimensions(keyed_rows(staged), self.warehouse_dir),
+                lambda: set_aside_unkeyed(staged, self.warehouse_dir, batch),
+            )
+            self.table.append(missing, gathered=True)
 
     def insert(self, staged: DataFrame) -> None:
         """Append the events that aren't stored yet as new files."""
-        self.table.append(self._missing(staged))
+        with sized_for(staged):
+            self.table.append(self._missing(staged), gathered=True)
 
     def backfill(self, staged: DataFrame) -> list[str]:
         """Rewrite the days that gain an event, so each stays in few files; return those days."""
-        missing = materialize(self._missing(staged))
+        with sized_for(staged):
+            missing = materialize(self._missing(staged))
         days = partition_values(missing, "event_day")
         if days:
-            self.table.replace_days(self.table.read().where(in_partitions("event_day", days)).unionByName(missing))
+            rows = self.table.read().where(in_partitions("event_day", days)).unionByName(missing)
+            with sized_for(rows):
+                self.table.replace_days(rows)
         return days
 
     def _missing(self, staged: DataFrame) -> DataFrame:
         self.table.recover()
-        events = materialize(one_row_per_event(keyed_rows(staged)))
+        events = stored_deliveries(keyed_rows(staged))
         stored = sieve(self.table.read().where(same_partitions(events, "event_day")), events, EVENT_KEY)
-        return as_fact(events.join(stored, EVENT_KEY, "left_anti"), "event_day")
+        return as_fact(beside_stored(events, stored.select(*EVENT_KEY)).where("rival IS NULL"), "event_day")

@@ -1,5 +1,8 @@
 """Jobs shuffle and store little, in tasks whose number follows the input. All rows here are made up."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
+from fleetloom.warehouse.fact import as_fact, restored, slim
+from fleetloom.warehouse.merge import KeyedFact
 from fleetloom.warehouse.staging import stage
 from tests.rows import at, event, period, raw_of, track_of
 
@@ -54,3 +59,25 @@ def test_traces_are_stored_as_one_row_per_cube(spark):
     cubes = sorted(_trace(spark.range(50).selectExpr(*ends), None).collect())
     assert [(row.cube, row.weight) for row in cubes] == [(0, 100), (1, 50), (2, 100), (3, 50), (4, 50)]
     assert [row.exits for row in cubes] == [[(1, 50)]] * 4 + [[]]
+
+
+def codecs(folder: Path) -> set[str]:
+    files = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_slim_fact_rows_lose_no_key_of_any_form(spark):
+    fact = as_fact(stage(fleet(spark)))
+    assert slim(fact).where("event_id IS NOT NULL OR length(location_id) != 16").isEmpty()
+    keys = F.explode(F.lit([None, "", "é", "A" * 32, "a" * 16, "a" * 32, "a" * 32 + "\n"]))
+    both = fact.union(fact.withColumn("event_id", keys).withColumn("location_id", F.col("event_id")))
+    assert sorted(restored(slim(both)).collect(), key=repr) == sorted(both.collect(), key=repr)
+
+
+def test_a_merge_picks_matches_and_lays_out_events_in_one_shuffle(small_tasks, hot_keys_everywhere, tmp_path, capsys):
+    fact = KeyedFact(small_tasks, str(tmp_path))
+    fact.merge(stage(fleet(small_tasks)), 1)
+    missing = fact._missing(stage(fleet(small_tasks, event("new", 0), event("new", 0))))
+    plan = plan_of(missing, capsys)
+    assert plan.count("rangepartitioning") == 1 and "SortMergeJoin" not in plan
+    assert [row.entity_id for row in missing.collect()] == ["new"] and codecs(tmp_path) == {"ZSTD"}
