@@ -15,6 +15,7 @@ from fleetloom.functions.geo import great_circle_km
 from fleetloom.functions.time import HOUR, end_of_time, time_bucket
 from fleetloom.operators.intervals import shares_of_intervals
 from fleetloom.operators.joins import broadcast_if_small, sieve
+from fleetloom.operators.sizing import sized_for
 from fleetloom.operators.timeline import Timeline
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import PERIOD, REVISION_SCHEMA, current_periods, revisions
@@ -55,42 +56,47 @@ class PeriodDistances(StreamJob):
         self.table = KeyedTable(spark, f"{home}/report", _TOTALS_SCHEMA, ["period_id"], fold_every=FOLD_EVERY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            return
-        staged = stage(batch)
+        if not self.table.has(batch_id):
+            with sized_for(batch, self.spark):
+                self._update(stage(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        # Less than a micrometre is the residue of differences that cancel.
+        average = F.expr("if(km > 1e-9, km, 0) / vehicle_count")
+        return self.table.read().withColumn("avg_distance_km", average).drop("km")
+
+    def _update(self, staged: DataFrame, batch_id: int) -> None:
         arrived = _with_dates(_with_hour(where_present(position_reports(staged), "updated_at").distinct())).drop("week")
+        in_order = arrived.hint("rebalance", "day").sortWithinPartitions("day", *VEHICLE, "updated_at")
         run_together(
             self.spark,
-            lambda: self._positions.append(arrived, batch_id),
+            lambda: self._positions.append(in_order, batch_id, gathered=True),
             lambda: self._revisions.append(revisions(staged).distinct(), batch_id),
         )
         touched = materialize(self._positions.read([batch_id]).select(*VEHICLE, "hour", "day").distinct())
         periods, named = current_periods(self._revisions.read()), self._revisions.read([batch_id]).select("period_id")
+        reports = materialize(self._reports_in(touched).select(*POSITION_COLUMNS, "batch"))
+        unrevised = periods.join(named, "period_id", "left_anti")
         revised, differences, _ = run_together(
             self.spark,
             lambda: materialize(periods.join(named, "period_id", "left_semi")),
-            lambda: materialize(self._differences(touched, periods.join(named, "period_id", "left_anti"), batch_id)),
-            lambda: self._summaries.append(self._summarize(touched), batch_id),
+            lambda: materialize(self._differences(reports, touched, materialize(unrevised), batch_id)),
+            lambda: self._summaries.append(self._summarize(reports), batch_id),
         )
         stored = self.table.read().join(differences, "period_id", "left_semi")
         totals = _summed(stored.unionByName(differences).unionByName(self._totals_of(revised)))
         self.table.commit(totals, differences.select("period_id").union(named), batch_id)
 
-    def read(self) -> DataFrame:
-        # Less than a micrometre is the residue of differences that cancel.
-        average = F.expr("if(km > 1e-9, km, 0) / vehicle_count")
-        return self.table.read().withColumn("avg_distance_km", average).drop("km")
-
     def _reports_in(self, hours: DataFrame) -> DataFrame:
         stored = self._positions.read_with_batch().where(same_partitions(hours, "day"))
         keys = [name for name in (*VEHICLE, "hour") if name in hours.columns]
         return sieve(stored, hours, keys).join(hours, keys, "left_semi")
 
-    def _summarize(self, vehicle_hours: DataFrame) -> DataFrame:
+    def _summarize(self, reports: DataFrame) -> DataFrame:
         place = F.struct("updated_at", "lat", "lng")
         before = F.lag(place).over(Window.partitionBy(*VEHICLE, "hour").orderBy("updated_at"))
         summaries = (
-            _with_hour(positions(self._reports_in(vehicle_hours)))
+            _with_hour(positions(reports, TRACK.fitted_to(reports)))
             .withColumn("before", before)
             .groupBy(*VEHICLE, "hour")
             .agg(
@@ -102,16 +108,17 @@ class PeriodDistances(StreamJob):
         )
         return _with_dates(summaries).drop("day")
 
-    def _differences(self, touched: DataFrame, periods: DataFrame, batch_id: int) -> DataFrame:
+    def _differences(self, reports: DataFrame, touched: DataFrame, periods: DataFrame, batch_id: int) -> DataFrame:
         """What a batch adds to the totals of `periods`. Whatever lies on both versions of a track cancels out."""
         signs = F.expr(f"explode(if(bigint(batch) < {batch_id}, array(1, -1), array(1))) AS sign")
-        reports = self._reports_in(touched).select(*POSITION_COLUMNS, signs)
+        reports = reports.select(*POSITION_COLUMNS, signs)
         around = self._neighbours(touched, batch_id).withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
-        versions = Timeline((*VEHICLE, "sign"), "updated_at")
-        track = materialize(positions(reports.unionByName(around), versions))
-        steps = with_legs(track, versions.fitted_to(track))
+        versions = Timeline((*VEHICLE, "sign"), "updated_at").fitted_to(reports)
+        track = positions(reports.unionByName(around), versions)
+        steps = with_legs(materialize(track) if versions.spread else track, versions)
         measures = {"km": F.col("distance_km")}, {"seen": F.lit(1)}
-        shares = shares_of_intervals(steps, versions, "from_at", periods, PERIOD, ["organization_id"], *measures)
+        owner = ["organization_id"]
+        shares = shares_of_intervals(steps, versions, "from_at", periods, PERIOD, owner, *measures, sieved=True)
         signed = shares.selectExpr(
             *_PERIOD_KEY, "sign * entries AS vehicle_count", "sign * seen AS position_count", "sign * km AS km"
         )
@@ -136,7 +143,8 @@ class PeriodDistances(StreamJob):
         """Rows that sum to the totals of `periods`, worked out from the start."""
         track = materialize(self._condensed_track(periods))
         steps = with_legs(track, TRACK.fitted_to(track))
-        shares = period_shares(steps, periods, {"km": F.coalesce("inner_km", "distance_km")}, {"seen": F.col("weight")})
+        measures = {"km": F.coalesce("inner_km", "distance_km")}, {"seen": F.col("weight")}
+        shares = period_shares(steps, periods, *measures, sieved=True)
         return shares.selectExpr(*_PERIOD_KEY, "entries AS vehicle_count", "seen AS position_count", "km")
 
     def _condensed_track(self, periods: DataFrame) -> DataFrame:

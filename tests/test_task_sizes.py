@@ -10,6 +10,7 @@ from fleetloom.operators import sizing
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
+from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
 from fleetloom.warehouse.fact import as_fact, restored, slim
@@ -81,3 +82,11 @@ def test_a_merge_picks_matches_and_lays_out_events_in_one_shuffle(small_tasks, h
     plan = plan_of(missing, capsys)
     assert plan.count("rangepartitioning") == 1 and "SortMergeJoin" not in plan
     assert [row.entity_id for row in missing.collect()] == ["new"] and codecs(tmp_path) == {"ZSTD"}
+
+
+def test_the_distance_stream_stores_each_vehicles_positions_together(spark, tmp_path):
+    job = PeriodDistances(spark, str(tmp_path))
+    job.apply(fleet(spark, period("open", 0, None)), 0)
+    (file,) = (tmp_path / "positions").rglob("*.parquet")
+    vehicles = pq.ParquetFile(file).read()["vehicle_id"].to_pylist()
+    assert vehicles == sorted(vehicles) and job.read().first().position_count == 80
