@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.time import utc_day
 from fleetloom.operators.joins import sieve
+from fleetloom.operators.sizing import sized_for
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, KeyedTable, same_partitions
 from fleetloom.streaming.job import StreamJob
 from fleetloom.warehouse.dimensions import extend_dimensions
 from fleetloom.warehouse.fact import EVENT_KEY, FACT_COLUMNS, FACT_SCHEMA, as_fact
-from fleetloom.warehouse.merge import keyed_rows, one_row_per_event, precedence, set_aside_unkeyed
+from fleetloom.warehouse.merge import beside_stored, keyed_rows, precedence, set_aside_unkeyed, stored_deliveries
 from fleetloom.warehouse.staging import STAGED_SCHEMA, stage
 
 
@@ -52,16 +53,18 @@ class CorrectedFact(StreamJob):
             return
         staged = stage(batch, "loaded_at")
         keyed = keyed_rows(staged)
-        winners, _, _ = run_together(
-            self.spark,
-            lambda: materialize(self._winners(keyed)),
-            lambda: extend_dimensions(keyed, self.home),
-            lambda: set_aside_unkeyed(staged, self.home, batch_id),
-        )
-        self.table.commit(as_fact(winners, *self._EXTRA, "event_day"), winners.where("is_correction"), batch_id)
+        with sized_for(batch, self.spark):
+            winners, _, _ = run_together(
+                self.spark,
+                lambda: materialize(self._winners(keyed)),
+                lambda: extend_dimensions(keyed, self.home),
+                lambda: set_aside_unkeyed(staged, self.home, batch_id),
+            )
+            added = as_fact(winners, *self._EXTRA, "event_day")
+            self.table.commit(added, winners.where("is_correction"), batch_id, gathered=True)
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        return self.table.read_in_place().selectExpr(
             *FACT_COLUMNS,
             "location_id IS NOT NULL AS has_location_id",
             "nvl2(location_id, entity_location_lat, NULL) AS location_lat",
@@ -72,11 +75,11 @@ class CorrectedFact(StreamJob):
     def _winners(self, keyed: DataFrame) -> DataFrame:
         """The batch's best row for each event that is new, or whose stored row it outranks."""
         rank = precedence(latest="loaded_at")
-        events = materialize(one_row_per_event(keyed, latest="loaded_at"))
+        events = stored_deliveries(keyed, latest="loaded_at")
         in_days = same_partitions(events, "event_day")
         stored = self.table.read(lambda rows: sieve(rows, events, EVENT_KEY)).where(in_days)
         return (
-            events.join(stored.select(*EVENT_KEY, rank.alias("rival")), EVENT_KEY, "left")
+            beside_stored(events, stored, latest="loaded_at")
             .where(F.isnull("rival") | (rank < F.col("rival")))
             .withColumn("is_correction", F.isnotnull("rival"))
             .drop("rival")

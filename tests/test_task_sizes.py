@@ -10,12 +10,14 @@ from fleetloom.operators import sizing
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
+from fleetloom.sources.tables import KeyedTable, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
 from fleetloom.warehouse.fact import as_fact, restored, slim
 from fleetloom.warehouse.merge import KeyedFact
 from fleetloom.warehouse.staging import stage
+from tests.compare import assert_same_rows
 from tests.rows import at, event, period, raw_of, track_of
 
 
@@ -90,3 +92,11 @@ def test_the_distance_stream_stores_each_vehicles_positions_together(spark, tmp_
     (file,) = (tmp_path / "positions").rglob("*.parquet")
     vehicles = pq.ParquetFile(file).read()["vehicle_id"].to_pylist()
     assert vehicles == sorted(vehicles) and job.read().first().position_count == 80
+
+
+def test_reading_in_place_gives_the_current_rows(spark, tmp_path):
+    schema = "id long, value string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"])
+    table.commit(literal_rows(spark, [(1, "a"), (2, "b"), (3, "c")], schema), literal_rows(spark, [], schema), 0)
+    table.commit(literal_rows(spark, [(2, "new")], schema), literal_rows(spark, [(2, "b"), (3, "c")], schema), 1)
+    assert_same_rows(table.read_in_place(), [(1, "a"), (2, "new")])
