@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.operators.sizing import sized_for, tasks_for
 from fleetloom.operators.skew import hot_keys, join_salted, row_salt
 from fleetloom.session import run_together
 from fleetloom.sources.catalog import create_database
@@ -32,13 +33,14 @@ class Warehouse:
     def build(self, raw: DataFrame, run_no: int | None = None, dim_date: DataFrame | None = None) -> None:
         """Replace the dimensions, then build or extend the fact. Repeating a run adds no row."""
         staged = register_staging(raw)
-        events, _, _ = run_together(
-            self.spark,
-            lambda: unloaded_events(self.fact, staged),
-            lambda: rebuild_dimensions(staged, self.path),
-            lambda: self.dimensions["dim_date"].replace(calendar(self.spark) if dim_date is None else dim_date),
-        )
-        append_run(self.fact, fact_rows(events, self.dimensions[ENTITY.name].read(), in_time_order=True), run_no)
+        with sized_for(raw):
+            events, _, _ = run_together(
+                self.spark,
+                lambda: unloaded_events(self.fact, staged),
+                lambda: rebuild_dimensions(staged, self.path),
+                lambda: self.dimensions["dim_date"].replace(calendar(self.spark) if dim_date is None else dim_date),
+            )
+            append_run(self.fact, fact_rows(events, self.dimensions[ENTITY.name].read(), in_time_order=True), run_no)
 
     def refresh(self, raw: DataFrame, dim_date: DataFrame | None = None) -> None:
         """Replace the dimensions and the fact by a full build, whatever the fact's mark or columns were.
@@ -54,8 +56,9 @@ class Warehouse:
             return self.fact.prepare(rows, self.next_run_no())
 
         preparations = (partial(self.dimensions[name].prepare, rows) for name, rows in members.items())
-        commits = run_together(self.spark, prepare_fact, *preparations)
-        run_together(self.spark, *commits)
+        with sized_for(raw):
+            commits = run_together(self.spark, prepare_fact, *preparations)
+            run_together(self.spark, *commits)
 
     def next_run_no(self) -> int:
         return max(stored_runs(self.fact), default=0) + 1
@@ -80,8 +83,9 @@ class Warehouse:
         """
         fact = self.fact.read()
         located = with_coordinates(fact.withColumn("salt", row_salt(fact)), self.dimensions[LOCATION.name].read())
-        hot, types = hot_keys(fact, ["entity_id"]), self.dimensions[ENTITY.name].read()
-        typed = join_salted(located, types, ["entity_id"], hot=hot, salt=F.col("salt")).drop("salt")
+        types, tasks = self.dimensions[ENTITY.name].read(), tasks_for(self.spark, fact.count())
+        hot = hot_keys(fact, ["entity_id"], tasks)
+        typed = join_salted(located, types, ["entity_id"], hot=hot, salt=F.col("salt"), tasks=tasks).drop("salt")
         return typed.withColumnsRenamed({"location_lat": "entity_location_lat", "location_lng": "entity_location_lng"})
 
     def row_counts(self, raw: DataFrame) -> DataFrame:
@@ -95,7 +99,8 @@ class Warehouse:
 
     def test(self, raw: DataFrame) -> bool:
         """Run all declared data tests, store their verdicts, and tell whether all passed."""
-        return run_tests({"raw_data": raw, **self.models(raw)}, self.test_results)
+        with sized_for(raw):
+            return run_tests({"raw_data": raw, **self.models(raw)}, self.test_results)
 
 
 def describe_database(spark: SparkSession, database: str) -> DataFrame:

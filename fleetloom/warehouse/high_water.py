@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.evaluation import once, where_present
 from fleetloom.functions.time import utc_day
+from fleetloom.operators.sizing import sized_for
 from fleetloom.operators.skew import hot_keys, join_salted
+from fleetloom.sources.scratch import materialize
 from fleetloom.sources.tables import BatchTable, SchemaDriftError, conform, literal_rows
 from fleetloom.warehouse.fact import EVENT_KEY, HAS_OWNER, stored_events
 from fleetloom.warehouse.staging import stage
@@ -76,7 +78,8 @@ def regained_rows(before: DataFrame, after: DataFrame) -> DataFrame:
         F.sum("new").alias("rows_after"),
         F.expr("count_if(old = 0) AS recovered_events"),
     )
-    return days.where("rows_after > 0")
+    with sized_for(both):
+        return materialize(days.where("rows_after > 0"))
 
 
 def left_out_rows(raw: DataFrame, cuts: Sequence[datetime]) -> DataFrame:

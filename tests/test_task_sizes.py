@@ -10,6 +10,7 @@ from fleetloom.operators import sizing
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
+from fleetloom.plans.warehouse import Warehouse
 from fleetloom.sources.tables import KeyedTable, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
@@ -100,3 +101,9 @@ def test_reading_in_place_gives_the_current_rows(spark, tmp_path):
     table.commit(literal_rows(spark, [(1, "a"), (2, "b"), (3, "c")], schema), literal_rows(spark, [], schema), 0)
     table.commit(literal_rows(spark, [(2, "new")], schema), literal_rows(spark, [(2, "b"), (3, "c")], schema), 1)
     assert_same_rows(table.read_in_place(), [(1, "a"), (2, "new")])
+
+
+def test_a_refresh_stores_its_tables_tightly(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(fleet(spark))
+    assert warehouse.fact.read().count() == 80 and codecs(tmp_path) == {"ZSTD"}
