@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.functions.keys import packed_key, unpacked_key
 from fleetloom.sources.tables import Table
 from fleetloom.warehouse.staging import ENTITY_TYPES, EVENT_TYPES
 
@@ -36,7 +37,11 @@ class Unique:
     column: str
 
     def violations(self, models: Models) -> DataFrame:
-        return _value_counts(models[self.model], self.column).where("row_count > 1")
+        values = models[self.model].select(F.col(self.column).alias("value"))
+        if values.dtypes != [("value", "string")]:
+            return _value_counts(values, "value").where("row_count > 1")
+        repeated = _value_counts(values.withColumn("value", packed_key("value")), "value").where("row_count > 1")
+        return repeated.withColumn("value", unpacked_key("value"))
 
 
 @dataclass(frozen=True)

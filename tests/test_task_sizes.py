@@ -15,6 +15,7 @@ from fleetloom.sources.tables import KeyedTable, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
+from fleetloom.warehouse.data_tests import Unique
 from fleetloom.warehouse.fact import as_fact, restored, slim
 from fleetloom.warehouse.merge import KeyedFact
 from fleetloom.warehouse.staging import stage
@@ -107,3 +108,10 @@ def test_a_refresh_stores_its_tables_tightly(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.refresh(fleet(spark))
     assert warehouse.fact.read().count() == 80 and codecs(tmp_path) == {"ZSTD"}
+
+
+def test_uniqueness_is_tested_on_packed_keys_and_stays_exact(spark, capsys):
+    keys = ["ab" * 16, "ab" * 16, "AB" * 16, "x", "x", "", None, None]
+    repeated = Unique("model", "id").violations({"model": spark.range(1).select(F.explode(F.lit(keys)).alias("id"))})
+    assert "unhex" in plan_of(repeated, capsys)
+    assert_same_rows(repeated, [("ab" * 16, 2), ("x", 2)])
