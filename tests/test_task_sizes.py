@@ -115,3 +115,11 @@ def test_uniqueness_is_tested_on_packed_keys_and_stays_exact(spark, capsys):
     repeated = Unique("model", "id").violations({"model": spark.range(1).select(F.explode(F.lit(keys)).alias("id"))})
     assert "unhex" in plan_of(repeated, capsys)
     assert_same_rows(repeated, [("ab" * 16, 2), ("x", 2)])
+
+
+def test_a_backfill_leaves_one_tight_file_per_small_day(spark, tmp_path):
+    fact = KeyedFact(spark, str(tmp_path))
+    fact.insert(stage(fleet(spark)))
+    assert fact.backfill(stage(raw_of(spark, [event("late", 5)]))) == ["2023-12-10"]
+    assert len(list((tmp_path / "fct_event_by_day").rglob("*.parquet"))) == 1
+    assert fact.table.read().count() == 81 and codecs(tmp_path) == {"ZSTD"}
