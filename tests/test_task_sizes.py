@@ -123,3 +123,10 @@ def test_a_backfill_leaves_one_tight_file_per_small_day(spark, tmp_path):
     assert fact.backfill(stage(raw_of(spark, [event("late", 5)]))) == ["2023-12-10"]
     assert len(list((tmp_path / "fct_event_by_day").rglob("*.parquet"))) == 1
     assert fact.table.read().count() == 81 and codecs(tmp_path) == {"ZSTD"}
+
+
+def test_every_run_stores_its_tables_tightly(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.build(fleet(spark))
+    warehouse.build(fleet(spark, event("new", 1000)))
+    assert warehouse.fact.read().count() == 81 and codecs(tmp_path) == {"ZSTD"}
