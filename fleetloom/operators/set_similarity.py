@@ -11,6 +11,7 @@ from fleetloom.sources.scratch import materialize
 
 # The names of equal sets are paired in blocks of about this many, so that a crowd of them spreads over all tasks.
 _NAMES_PER_BLOCK = 24
+_SIGNATURE = [f"signature_{word}" for word in range(4)]
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -57,31 +58,44 @@ def _named_pairs(similar: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share an item early enough, with items ordered from rare to common, to be similar."""
+    """The pairs that share an item early enough, with items ordered from rare to common, to be similar.
+
+    In a dense group most such pairs are still far apart, so they are thinned before they are shuffled. Each
+    item flips one bit of its set's signature, and two sets differ in at least as many items as their
+    signatures differ in bits (Sandes, Teodoro and Melo, 2020).
+    """
     items = (
         contents.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where("getbit(bits, bit) = 1")
         .selectExpr("group", "content", "size", "shiftleft(block, 6) + bit AS item")
     )
     rarest_first = Window.partitionBy("content").orderBy("count", "item")
-    ranked = items.join(items.groupBy("group", "item").count(), ["group", "item"]).withColumn(
-        "rest", F.col("size") - F.row_number().over(rarest_first) + 1
+    whole_set = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = f"pmod(shiftright(xxhash64(item), 6), {len(_SIGNATURE)})", "shiftleft(1L, int(xxhash64(item) & 63))"
+    signature = {
+        name: F.bit_xor(F.expr(f"if({word} = {number}, {bit}, 0)")).over(whole_set)
+        for number, name in enumerate(_SIGNATURE)
+    }
+    ranked = items.join(items.groupBy("group", "item").count(), ["group", "item"]).withColumns(
+        {"rest": F.col("size") - F.row_number().over(rarest_first) + 1, **signature}
     )
     share, whole = threshold.as_integer_ratio()
     prefixes = materialize(ranked.where(f"rest * {whole} >= size * {share}"))
 
     def side(end: str) -> list[str]:
-        return ["group", "item", *(f"{column} AS {column}_{end}" for column in ("content", "size", "rest"))]
+        return ["group", "item", *(f"{column} AS {column}_{end}" for column in ("content", "size", "rest", *_SIGNATURE))]
 
     # The candidates that share one item are compared in this many tasks, each of which needs a copy of one side.
     lanes = 2 * math.isqrt(shuffle_partitions(contents.sparkSession))
     smaller = prefixes.where(_enough("rest", "size", "size", threshold))
     smaller = smaller.selectExpr(*side("a"), f"explode(sequence(0, {lanes - 1})) AS lane")
     larger = prefixes.selectExpr(*side("b"), f"int(pmod(content.low, {lanes})) AS lane")
+    differing = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _SIGNATURE)
     return (
         smaller.join(larger, ["group", "item", "lane"])
         .where("size_a < size_b OR (size_a = size_b AND content_a < content_b)")
         .where(_enough("least(rest_a, rest_b)", "size_a", "size_b", threshold))
+        .where(_enough(f"((size_a + size_b - ({differing})) div 2)", "size_a", "size_b", threshold))
         .select("content_a", "content_b", "size_a", "size_b")
         .distinct()
     )

@@ -51,4 +51,4 @@ def cell_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily routes so alike that they are candidates for a fixed line or for pooling."""
-    return similar_daily_routes(vehicle_positions(spark, data_dir))
+    return similar_daily_routes(read_tracks(spark, data_dir))

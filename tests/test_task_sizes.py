@@ -1,5 +1,7 @@
 """Jobs shuffle and store little, in tasks whose number follows the input. All rows here are made up."""
 
+import random
+from fractions import Fraction
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.operators import sizing
+from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
@@ -130,3 +133,12 @@ def test_every_run_stores_its_tables_tightly(spark, tmp_path):
     warehouse.build(fleet(spark))
     warehouse.build(fleet(spark, event("new", 1000)))
     assert warehouse.fact.read().count() == 81 and codecs(tmp_path) == {"ZSTD"}
+
+
+def test_sets_that_merely_share_rare_items_are_no_candidates(spark):
+    chance = random.Random(0)
+    bitmaps = [(number, sum(1 << bit for bit in chance.sample(range(60), 20))) for number in range(200)]
+    contents = literal_rows(spark, bitmaps, "low long, bits long").selectExpr(
+        "'g' AS group", "struct(low) AS content", "20L AS size", "0L AS block", "bits"
+    )
+    assert _candidates(contents, Fraction(7, 10)).count() < 50
