@@ -1,9 +1,13 @@
 """Aggregates over the star that dashboards read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetloom.functions.keys import packed_key
 from fleetloom.functions.time import utc_day
+from fleetloom.operators.sizing import by_key, tasks_for
+from fleetloom.operators.skew import hot_keys
+from fleetloom.sources.scratch import materialize
 from fleetloom.warehouse.fact import with_calendar
 
 _LEVELS = ("organization_id", "year_month", "is_weekend", "event_type")
@@ -13,9 +17,10 @@ def activity_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Exact event, entity and location counts, with a subtotal for each `depth` of the hierarchy.
 
     Two distinct counts in one rollup would copy every fact row fifteen times. So the fact is first
-    reduced to its distinct entities and its distinct locations, and each is rolled up by itself.
+    reduced to its distinct entities and to counts of new locations, and each is rolled up by itself.
     """
     dated = with_calendar(fact, dim_date, "year_month", "is_weekend")
+    dated = materialize(dated.select(*_LEVELS, "entity_id", packed_key("location_id").alias("place")))
     depth = (len(_LEVELS) - F.bit_count(F.grouping_id())).cast("long").alias("depth")
     entities = (
         dated.groupBy(*_LEVELS, "entity_id")
@@ -23,19 +28,35 @@ def activity_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         .rollup(*_LEVELS)
         .agg(depth, F.sum("count").alias("event_count"), F.count_distinct("entity_id").alias("entity_count"))
     )
+    by_depth = F.array(*(F.expr(f"sum(if(new_from <= {each}, count, 0))") for each in range(len(_LEVELS) + 1)))
     locations = (
-        dated.select(*_LEVELS, "location_id")
-        .distinct()
+        _new_places(dated.select(*_LEVELS, "place").where("place IS NOT NULL"))
         .rollup(*_LEVELS)
-        .agg(depth, F.count_distinct("location_id").alias("location_count"))
+        .agg(depth, by_depth.alias("by_depth"))
+        .selectExpr(*_LEVELS, "depth", "by_depth[int(depth)] AS location_count")
     )
     return (
         entities.unionByName(locations, allowMissingColumns=True)
         .groupBy("depth", *_LEVELS)
-        .agg(*(F.max(name).alias(name) for name in ("event_count", "entity_count", "location_count")))
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("event_count", "entity_count", "location_count")))
     )
 
 
+def _new_places(visits: DataFrame) -> DataFrame:
+    """The `count` of each group's rows by `new_from`, the depth from which a row is the first of its `place`.
+
+    With a place's rows sorted by the levels, that is the first level in which a row differs from the one before.
+    """
+    tasks = tasks_for(visits.sparkSession, visits.count())
+    if hot := hot_keys(visits, ["place"], tasks):
+        is_hot = F.xxhash64("place").isin(hot)
+        visits = visits.where(~is_hot).union(visits.where(is_hot).distinct())
+    before = F.lag(F.struct(*_LEVELS)).over(Window.partitionBy("place").orderBy(*_LEVELS))
+    changes = " ".join(f"WHEN NOT before.{level} <=> {level} THEN {depth}" for depth, level in enumerate(_LEVELS, 1))
+    new_from = F.expr(f"CASE WHEN before IS NULL THEN 0 {changes} END AS new_from")
+    return by_key(visits, tasks, "place").withColumn("before", before).groupBy(*_LEVELS, new_from).count()
+
+
 def calendar_coverage(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every day that is in the calendar or has events, to show gaps on either side."""
     active = (

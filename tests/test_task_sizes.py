@@ -19,7 +19,9 @@ from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
 from fleetloom.warehouse.data_tests import Unique
+from fleetloom.warehouse.dates import calendar
 from fleetloom.warehouse.fact import as_fact, restored, slim
+from fleetloom.warehouse.marts import activity_rollup
 from fleetloom.warehouse.merge import KeyedFact
 from fleetloom.warehouse.staging import stage
 from tests.compare import assert_same_rows
@@ -142,3 +144,11 @@ def test_sets_that_merely_share_rare_items_are_no_candidates(spark):
         "'g' AS group", "struct(low) AS content", "20L AS size", "0L AS block", "bits"
     )
     assert _candidates(contents, Fraction(7, 10)).count() < 50
+
+
+def test_the_rollup_counts_locations_in_tasks_that_follow_the_input(small_tasks, hot_keys_everywhere, capsys):
+    others = [event("bus-0", 0, 52.0, 13.0, event_name=None), event("bus-0", 1, 52.0, event_name="half")]
+    rollup = activity_rollup(as_fact(stage(fleet(small_tasks, *others))), calendar(small_tasks))
+    assert ", 9), REPARTITION_BY_NUM" in plan_of(rollup, capsys)
+    expected = [*((depth, None, 40) for depth in range(4)), (4, "update", 40), (4, None, 1), (4, "half", 0)]
+    assert_same_rows(rollup.select("depth", "event_type", "location_count"), expected)
