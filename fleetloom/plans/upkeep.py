@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.time import as_utc, utc_day
+from fleetloom.operators.joins import broadcast_if_small
+from fleetloom.operators.sizing import sized_for
 from fleetloom.plans.load import RawZone
 from fleetloom.plans.warehouse import Warehouse
 from fleetloom.session import run_together
@@ -60,11 +62,12 @@ def erase_entities(ids: DataFrame, zone: RawZone, warehouse: Warehouse) -> None:
     That covers the raw table with its flattened batches, the fact and the dimensions, but not the lake's
     files, corrupt lines or the tables of streams. After a stop, run it again with the same ids.
     """
-    ids = materialize(ids.select("id").dropna().distinct())
-    run_together(
-        zone.spark,
-        lambda: warehouse.fact.erase(ids.toDF("entity_id")),
-        lambda: rebuild_dimensions(stage(zone.read().join(ids, "id", "left_anti")), warehouse.path),
-        lambda: zone.flattened.erase(ids),
-    )
-    zone.table.erase(ids)
+    ids = broadcast_if_small(materialize(ids.select("id").dropna().distinct()))
+    with sized_for(zone.read()):
+        run_together(
+            zone.spark,
+            lambda: warehouse.fact.erase(ids.toDF("entity_id")),
+            lambda: rebuild_dimensions(stage(zone.read().join(ids, "id", "left_anti")), warehouse.path),
+            lambda: zone.flattened.erase(ids),
+        )
+        zone.table.erase(ids)

@@ -13,6 +13,8 @@ from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
+from fleetloom.plans.cycle import HourlyCycle
+from fleetloom.plans.upkeep import erase_entities
 from fleetloom.plans.warehouse import Warehouse
 from fleetloom.sources.tables import KeyedTable, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
@@ -159,3 +161,11 @@ def test_the_star_is_joined_in_tasks_that_follow_the_input(small_tasks, tmp_path
     warehouse.build(fleet(small_tasks))
     events = warehouse.events()
     assert events.rdd.getNumPartitions() == 8 and events.count() == 80
+
+
+def test_an_erasure_rewrites_its_tables_tightly(spark, tmp_path):
+    site = HourlyCycle(spark, str(tmp_path))
+    site.zone.table.append(fleet(spark), "history")
+    site.warehouse.build(site.zone.read())
+    erase_entities(literal_rows(spark, [("bus-0",)], "id string"), site.zone, site.warehouse)
+    assert site.zone.read().count() == site.warehouse.fact.read().count() == 70 and codecs(tmp_path) == {"ZSTD"}
