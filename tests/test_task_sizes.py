@@ -22,7 +22,7 @@ from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
 from fleetloom.warehouse.data_tests import Unique
 from fleetloom.warehouse.dates import calendar
-from fleetloom.warehouse.fact import as_fact, restored, slim
+from fleetloom.warehouse.fact import as_fact, restored, slim, with_coordinates
 from fleetloom.warehouse.marts import activity_rollup
 from fleetloom.warehouse.merge import KeyedFact
 from fleetloom.warehouse.staging import stage
@@ -169,3 +169,10 @@ def test_an_erasure_rewrites_its_tables_tightly(spark, tmp_path):
     site.warehouse.build(site.zone.read())
     erase_entities(literal_rows(spark, [("bus-0",)], "id string"), site.zone, site.warehouse)
     assert site.zone.read().count() == site.warehouse.fact.read().count() == 70 and codecs(tmp_path) == {"ZSTD"}
+
+
+def test_coordinates_are_joined_in_tasks_that_follow_the_input(small_tasks):
+    fact = as_fact(stage(fleet(small_tasks)), "entity_location_lat")
+    places = fact.selectExpr("location_id", "entity_location_lat AS location_lat", "0d AS location_lng").distinct()
+    located = with_coordinates(fact, places)
+    assert located.rdd.getNumPartitions() == 8 and located.where("location_lat = entity_location_lat").count() == 80
