@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.operators.sizing import sized_for
 from fleetloom.sources.inputs import EVENT_COLUMNS
 from fleetloom.sources.tables import Table
 
@@ -12,13 +13,13 @@ def compact(raw: DataFrame, target: Table) -> DataFrame:
 
     Raises if the stored copies don't add up to the rows of `raw`.
     """
-    stored = target.replace(
-        raw.groupBy(*EVENT_COLUMNS).agg(
-            F.count("*").alias("copies"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    events = raw.groupBy(*EVENT_COLUMNS).agg(
+        F.count("*").alias("copies"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
+    with sized_for(raw):
+        stored = target.replace(events)
     accounted, expected = stored.agg(F.sum("copies")).first()[0] or 0, raw.count()
     if accounted != expected:
         raise RuntimeError(f"the compacted table stands for {accounted} rows, but the raw table has {expected}")

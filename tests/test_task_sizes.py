@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetloom.ingest.compaction import compact
 from fleetloom.operators import sizing
 from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
@@ -16,7 +17,7 @@ from fleetloom.places.encounters import encounters
 from fleetloom.plans.cycle import HourlyCycle
 from fleetloom.plans.upkeep import erase_entities
 from fleetloom.plans.warehouse import Warehouse
-from fleetloom.sources.tables import KeyedTable, literal_rows
+from fleetloom.sources.tables import KeyedTable, Table, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
@@ -176,3 +177,10 @@ def test_coordinates_are_joined_in_tasks_that_follow_the_input(small_tasks):
     places = fact.selectExpr("location_id", "entity_location_lat AS location_lat", "0d AS location_lng").distinct()
     located = with_coordinates(fact, places)
     assert located.rdd.getNumPartitions() == 8 and located.where("location_lat = entity_location_lat").count() == 80
+
+
+def test_compaction_takes_more_tasks_for_more_rows_and_restores_the_settings(small_tasks, tmp_path):
+    small_tasks.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    before = small_tasks.conf.getAll
+    assert compact(fleet(small_tasks), Table(small_tasks, f"{tmp_path}/compacted")).count() == 80
+    assert len(list(tmp_path.rglob("*.parquet"))) > 4 and small_tasks.conf.getAll == before
