@@ -1,6 +1,7 @@
 """Jobs shuffle and store little, in tasks whose number follows the input. All rows here are made up."""
 
 import random
+from datetime import timedelta
 from fractions import Fraction
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.ingest.compaction import compact
-from fleetloom.operators import sizing
+from fleetloom.operators import sizing, timeline
 from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
@@ -21,6 +22,7 @@ from fleetloom.sources.tables import KeyedTable, Table, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
+from fleetloom.tracks.queries import vehicle_stops
 from fleetloom.warehouse.data_tests import Unique
 from fleetloom.warehouse.dates import calendar
 from fleetloom.warehouse.fact import as_fact, restored, slim, with_coordinates
@@ -184,3 +186,29 @@ def test_compaction_takes_more_tasks_for_more_rows_and_restores_the_settings(sma
     before = small_tasks.conf.getAll
     assert compact(fleet(small_tasks), Table(small_tasks, f"{tmp_path}/compacted")).count() == 80
     assert len(list(tmp_path.rglob("*.parquet"))) > 4 and small_tasks.conf.getAll == before
+
+
+@pytest.fixture
+def track_tasks(small_tasks, tmp_path, monkeypatch):
+    """Runs a query on the fleet, and tells into how many tasks its tracks were first split, and its rows."""
+    later = timedelta(days=20).total_seconds()
+    last_trip = event("bus-0", later, 52.0, 13.0), event("bus-0", later + 60, 52.01, 13.0)
+    fleet(small_tasks, *last_trip).write.parquet(f"{tmp_path}/raw_data.parquet")
+    split, sizes = timeline.Timeline.split, []
+
+    def watched(self, rows):
+        result = split(self, rows)
+        if not sizes:
+            sizes.append(result.rdd.getNumPartitions())
+        return result
+
+    def run(query) -> tuple[int, int]:
+        row_count = query(small_tasks, str(tmp_path)).count()
+        return sizes[0], row_count
+
+    monkeypatch.setattr(timeline.Timeline, "split", watched)
+    return run
+
+
+def test_stops_are_found_in_tasks_that_follow_the_input(track_tasks):
+    assert track_tasks(vehicle_stops) == (9, 8)
