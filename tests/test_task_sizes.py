@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.ingest.compaction import compact
+from fleetloom.models.queries import standby_points
 from fleetloom.operators import sizing, timeline
 from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
@@ -212,3 +213,7 @@ def track_tasks(small_tasks, tmp_path, monkeypatch):
 
 def test_stops_are_found_in_tasks_that_follow_the_input(track_tasks):
     assert track_tasks(vehicle_stops) == (9, 8)
+
+
+def test_standby_points_start_from_tasks_that_follow_the_input(track_tasks):
+    assert track_tasks(standby_points) == (9, 8)
