@@ -16,6 +16,7 @@ from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
 from fleetloom.places.encounters import encounters
+from fleetloom.places.queries import stop_hubs
 from fleetloom.plans.cycle import HourlyCycle
 from fleetloom.plans.upkeep import erase_entities
 from fleetloom.plans.warehouse import Warehouse
@@ -217,3 +218,7 @@ def test_stops_are_found_in_tasks_that_follow_the_input(track_tasks):
 
 def test_standby_points_start_from_tasks_that_follow_the_input(track_tasks):
     assert track_tasks(standby_points) == (9, 8)
+
+
+def test_hubs_start_from_tasks_that_follow_the_input(track_tasks):
+    assert track_tasks(stop_hubs) == (9, 8)
