@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.ingest.compaction import compact
-from fleetloom.models.queries import standby_points
+from fleetloom.models.queries import standby_points, trip_duration_model
 from fleetloom.operators import sizing, timeline
 from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
@@ -222,3 +222,7 @@ def test_standby_points_start_from_tasks_that_follow_the_input(track_tasks):
 
 def test_hubs_start_from_tasks_that_follow_the_input(track_tasks):
     assert track_tasks(stop_hubs) == (9, 8)
+
+
+def test_the_duration_model_starts_from_tasks_that_follow_the_input(track_tasks):
+    assert track_tasks(trip_duration_model) == (9, 1)
