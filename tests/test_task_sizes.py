@@ -24,7 +24,7 @@ from fleetloom.sources.tables import KeyedTable, Table, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
-from fleetloom.tracks.queries import vehicle_stops
+from fleetloom.tracks.queries import vehicle_stops, vehicle_trips
 from fleetloom.warehouse.data_tests import Unique
 from fleetloom.warehouse.dates import calendar
 from fleetloom.warehouse.fact import as_fact, restored, slim, with_coordinates
@@ -226,3 +226,7 @@ def test_hubs_start_from_tasks_that_follow_the_input(track_tasks):
 
 def test_the_duration_model_starts_from_tasks_that_follow_the_input(track_tasks):
     assert track_tasks(trip_duration_model) == (9, 1)
+
+
+def test_trips_are_found_in_tasks_that_follow_the_input(track_tasks):
+    assert track_tasks(vehicle_trips) == (9, 9)
