@@ -14,6 +14,7 @@ ends with is booked by the next trigram, which starts with it and so visits its
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -31,6 +32,8 @@ from fleetloom.sources.scratch import materialize
 
 # For counts of 1, 2 and more, where there is too little text to estimate the discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The trigrams of all texts take more room than the texts, so only one share of them lies on disk at a time.
+SCORING_PASSES = 4
 
 _BIGRAMS, _TRIGRAMS, _REQUESTS, _SUMS = range(4)
 _TRAINING_BYTES_PER_SHARD = 8 << 20
@@ -41,7 +44,7 @@ _UNITS_PER_NAT = 1024
 _NULL_ID = -(1 << 63)
 _PROBE_SHARE = 0.01
 _MIN_LANE_REQUESTS = 1 << 20
-# Each step of training stores its result, so its shuffle needn't lie on disk beside that of the scoring.
+# Each step of training and each pass of scoring stores its result, so its shuffle needn't lie beside the next one's.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -112,27 +115,35 @@ class KneserNeyModel:
     smoothing: Broadcast
     counts: DataFrame
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, passes: int = SCORING_PASSES) -> DataFrame:
         """`doc_id`, `n_tokens` (with the end of the text) and `log_perplexity`, the mean cost of a token in nats.
 
         There is one row per id, so rows that share one, null included, are scored together. A text
         without tokens, such as a null one, has a null `log_perplexity`.
+
+        Each of the `passes` reads the documents and scores its share of them. More passes need less disk at
+        once, but send the counts to their shards more often. The scores are the same.
         """
-        layout, smoothing = self.layout, self.smoothing
         doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
         texts = documents.select(doc_id.alias("doc_id"), text_or_empty().alias("text"))
-        lanes = _lanes(texts, layout)
+        lanes, share = _lanes(texts, self.layout), F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(passes))
+        with with_settings(documents.sparkSession, _FREE_SHUFFLES):
+            parts = [materialize(self._costs(texts.where(share == number), lanes)) for number in range(passes)]
+        sums = reduce(DataFrame.union, parts)
+        return sums.groupBy(F.nullif(F.col("doc_id"), F.lit(_NULL_ID)).alias("doc_id")).agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            F.try_divide(F.sum("cost") / _UNITS_PER_NAT, F.sum("n_tokens")).alias("log_perplexity"),
+        )
 
+    def _costs(self, texts: DataFrame, lanes: np.ndarray) -> DataFrame:
+        """Rows of `doc_id`, `cost` and `n_tokens` that add up to each id's."""
+        layout, smoothing = self.layout, self.smoothing
         requests = texts.mapInArrow(lambda batches: _requests(batches, layout, lanes), BLOCK_SCHEMA)
         lane = F.explode(F.sequence(F.lit(0), constant(lanes.tolist(), "array<int>")[F.col("shard")] - 1))
         counts = self.counts.withColumn("lane", lane).withColumn("shard", F.expr(f"shard + lane * {layout.shards}L"))
         both = counts.drop("lane").union(requests)
         partial = by_shard(both, lambda blocks: _join_counts(blocks, layout, smoothing.value), BLOCK_SCHEMA)
-        sums = by_shard(partial, _add_costs, "doc_id long, cost long, n_tokens long")
-        return sums.groupBy(F.nullif(F.col("doc_id"), F.lit(_NULL_ID)).alias("doc_id")).agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.try_divide(F.sum("cost") / _UNITS_PER_NAT, F.sum("n_tokens")).alias("log_perplexity"),
-        )
+        return by_shard(partial, _add_costs, "doc_id long, cost long, n_tokens long")
 
 
 def train(documents: DataFrame, vocabulary_words: int | None = None) -> KneserNeyModel:

@@ -1,7 +1,9 @@
 import math
 import re
 import string
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -156,3 +158,24 @@ def test_thresholds_follow_length_and_only_short_texts_get_the_whole_slack(spark
     short, long = thresholds() / bare
     assert bare[0] != bare[1]
     assert short == pytest.approx(4) and 1 < long < 1.25
+
+
+def test_scoring_in_passes_frees_its_shuffles_and_changes_no_score(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    corpus = documents(spark, odd_rows() + [(seed % 30, prose(seed, 50 + seed), "en") for seed in range(40)])
+    model, earlier = kneser_ney.train(corpus), shuffle_files()
+    scores = model.score(corpus)
+    assert len({Path(file).parent for file in scores.inputFiles()}) == kneser_ney.SCORING_PASSES
+
+    def shuffles_left() -> int:
+        return len({file.name.split("_")[1] for file in shuffle_files() - earlier})
+
+    deadline = time.monotonic() + 10
+    while shuffles_left() > 1 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffles_left() <= 1, "only the shuffle of the sample may stay"
+    assert Counter(rows_of(scores)) == Counter(rows_of(model.score(corpus, passes=1)))
