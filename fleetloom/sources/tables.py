@@ -10,6 +10,7 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
@@ -96,6 +97,14 @@ def _writer(rows: DataFrame, mode: str, partition_column: str | None = None, gat
     return rows.write.mode(mode).option(_MARK_COMMITTED, "true")
 
 
+@dataclass(frozen=True)
+class Packing:
+    """A smaller form for rows on their way into a table, and the way back. By default they stay as they are."""
+
+    pack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 class _Journal:
     """Makes overwriting a table's folder safe: the new rows are written beside the table in full first.
 
@@ -476,8 +485,8 @@ class DayTable:
     """A table stored by `day_column`, in which single days can be replaced.
 
     Replacing folders is not atomic, so their new content goes to a journal beside the table first,
-    from where `recover` finishes a replacement that was cut short. If given, `gather` brings each day's rows
-    together before a write, in place of a plain shuffle.
+    from where `recover` finishes a replacement that was cut short. With a `packing`, rows are
+    shuffled and journaled in that form, which must keep the day.
     """
 
     def __init__(
@@ -486,34 +495,36 @@ class DayTable:
         path: str,
         schema: str,
         day_column: str,
-        gather: Callable[[DataFrame], DataFrame] | None = None,
+        packing: Packing | None = None,
     ):
-        self.day_column, self._gather = day_column, gather
+        self.day_column, self._packing = day_column, packing or Packing()
         self._table = Table(spark, path, schema)
         self.folder = self._table.folder
         self._journal = Folder(spark, f"{self.folder.path}.journal")
-        self._pending = Table(spark, f"{self._journal.path}/rows", schema)
+        self._pending = Table(spark, f"{self._journal.path}/rows")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def append(self, rows: DataFrame, gathered: bool = False) -> None:
-        self._day_writer(rows, "append", gathered).parquet(self.folder.path)
+        by_day = rows if gathered else self._gather(self._packing.pack(rows))
+        _writer(by_day, "append", self.day_column, gathered=True).parquet(self.folder.path)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the content of the days they belong to. No other day's files are touched."""
-        _writer(rows, "overwrite").parquet(self._pending.folder.path)
+        _writer(self._packing.pack(rows), "overwrite").parquet(self._pending.folder.path)
         self._journal.mark(f"{uuid.uuid4().hex}.pending")
         self.recover()
 
     def recover(self) -> None:
         """Finish an interrupted replacement. Call this before reading rows to base a change on."""
         for marker in self._journal.glob("*.pending"):
-            writer = self._day_writer(self._pending.read(), "overwrite")
+            rows = self._pending.read()
+            # A writer without this packing leaves the rows in the table's own form.
+            packed = self._packing.pack(rows) if set(rows.dtypes) == set(self.read().dtypes) else rows
+            writer = _writer(self._gather(packed), "overwrite", self.day_column, gathered=True)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
             self._journal.rename(marker, marker.replace(".pending", ".applied"))
 
-    def _day_writer(self, rows: DataFrame, mode: str, gathered: bool = False) -> DataFrameWriter:
-        if self._gather and not gathered:
-            rows, gathered = self._gather(rows), True
-        return _writer(rows, mode, self.day_column, gathered)
+    def _gather(self, packed: DataFrame) -> DataFrame:
+        return self._packing.unpack(packed.hint("rebalance", self.day_column))

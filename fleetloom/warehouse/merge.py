@@ -10,7 +10,7 @@ from fleetloom.operators.sizing import sized_for
 from fleetloom.operators.skew import has_hot_key
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import BatchTable, DayTable, in_partitions, partition_values, same_partitions
+from fleetloom.sources.tables import BatchTable, DayTable, Packing, in_partitions, partition_values, same_partitions
 from fleetloom.warehouse.dimensions import extend_dimensions
 from fleetloom.warehouse.fact import EVENT_KEY, FACT_SCHEMA, HAS_OWNER, as_fact, restored, slim, stored_events
 
@@ -82,17 +82,13 @@ def beside_stored(deliveries: DataFrame, stored: DataFrame, latest: str | None =
     )
 
 
-def _by_day(fact: DataFrame) -> DataFrame:
-    return restored(slim(fact).hint("rebalance", "event_day"))
-
-
 class KeyedFact:
     """A fact in which an event's first delivery stays. A batch only reads the days it has events for."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         self.spark, self.warehouse_dir = spark, warehouse_dir
         schema = f"{FACT_SCHEMA}, event_day date"
-        self.table = DayTable(spark, f"{warehouse_dir}/fct_event_by_day", schema, "event_day", _by_day)
+        self.table = DayTable(spark, f"{warehouse_dir}/fct_event_by_day", schema, "event_day", Packing(slim, restored))
 
     def merge(self, staged: DataFrame, batch: str | int) -> None:
         """Insert the batch's new dimension members, then its new events. Repeat it after a failure."""
@@ -103,26 +99,27 @@ class KeyedFact:
                 lambda: extend_dimensions(keyed_rows(staged), self.warehouse_dir),
                 lambda: set_aside_unkeyed(staged, self.warehouse_dir, batch),
             )
-            self.table.append(missing, gathered=True)
+            self.table.append(as_fact(missing, "event_day"), gathered=True)
 
     def insert(self, staged: DataFrame) -> None:
         """Append the events that aren't stored yet as new files."""
         with sized_for(staged):
-            self.table.append(self._missing(staged), gathered=True)
+            self.table.append(as_fact(self._missing(staged), "event_day"), gathered=True)
 
     def backfill(self, staged: DataFrame) -> list[str]:
         """Rewrite the days that gain an event, so each stays in few files; return those days."""
         with sized_for(staged):
-            missing = materialize(self._missing(staged))
+            missing = stored_events(self._missing(staged))
         days = partition_values(missing, "event_day")
         if days:
-            rows = self.table.read().where(in_partitions("event_day", days)).unionByName(missing)
+            rows = self.table.read().where(in_partitions("event_day", days)).unionByName(as_fact(missing, "event_day"))
             with sized_for(rows):
                 self.table.replace_days(rows)
         return days
 
     def _missing(self, staged: DataFrame) -> DataFrame:
+        """The events that aren't stored yet, still without the keys that would double their size."""
         self.table.recover()
         events = stored_deliveries(keyed_rows(staged))
         stored = sieve(self.table.read().where(same_partitions(events, "event_day")), events, EVENT_KEY)
-        return as_fact(beside_stored(events, stored.select(*EVENT_KEY)).where("rival IS NULL"), "event_day")
+        return beside_stored(events, stored.select(*EVENT_KEY)).where("rival IS NULL").drop("rival")

@@ -20,7 +20,7 @@ from fleetloom.places.queries import stop_hubs
 from fleetloom.plans.cycle import HourlyCycle
 from fleetloom.plans.upkeep import erase_entities
 from fleetloom.plans.warehouse import Warehouse
-from fleetloom.sources.tables import KeyedTable, Table, literal_rows
+from fleetloom.sources.tables import DayTable, KeyedTable, Table, literal_rows
 from fleetloom.streaming.distance import PeriodDistances
 from fleetloom.streets.network import _trace
 from fleetloom.tracks.positions import position_reports, track_steps
@@ -32,6 +32,7 @@ from fleetloom.warehouse.marts import activity_rollup
 from fleetloom.warehouse.merge import KeyedFact
 from fleetloom.warehouse.staging import stage
 from tests.compare import assert_same_rows
+from tests.faults import Interrupted, interrupting
 from tests.rows import at, event, period, raw_of, track_of
 
 
@@ -230,3 +231,23 @@ def test_the_duration_model_starts_from_tasks_that_follow_the_input(track_tasks)
 
 def test_trips_are_found_in_tasks_that_follow_the_input(track_tasks):
     assert track_tasks(vehicle_trips) == (9, 9)
+
+
+def test_a_stopped_backfill_is_finished_from_a_journal_without_event_keys(spark, tmp_path):
+    fact, everything = KeyedFact(spark, str(tmp_path)), stage(fleet(spark, event("late", 5)))
+    fact.insert(stage(fleet(spark)))
+    with interrupting(lambda path: path.endswith("/fct_event_by_day")), pytest.raises(Interrupted):
+        fact.backfill(everything)
+    journal = spark.read.parquet(f"{tmp_path}/fct_event_by_day.journal/rows")
+    assert journal.where("event_id IS NULL AND length(location_id) = 16").count() == 81
+    assert fact.backfill(everything) == []
+    assert sorted(fact.table.read().drop("event_day").collect()) == sorted(as_fact(everything).collect())
+
+
+def test_a_journal_of_whole_fact_rows_is_finished_too(spark, tmp_path):
+    fact = KeyedFact(spark, str(tmp_path))
+    rows = as_fact(stage(fleet(spark)), F.expr("DATE '2023-12-10' AS event_day"))
+    with interrupting(lambda path: path.endswith("/fct_event_by_day")), pytest.raises(Interrupted):
+        DayTable(spark, fact.table.folder.path, rows.schema.toDDL(), "event_day").replace_days(rows)
+    fact.table.recover()
+    assert sorted(fact.table.read().collect()) == sorted(rows.collect())
