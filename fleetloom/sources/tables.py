@@ -142,17 +142,20 @@ class _Journal:
 
 
 class Table:
-    """A table that is replaced as a whole, or extended by rows known to be missing from it."""
+    """A table that is replaced as a whole, or extended by rows known to be missing from it.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark, self.schema = spark, schema
+    With a `packing`, a replacement is journaled in that form, so whoever opens the table must name the same.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, packing: Packing | None = None):
+        self.spark, self.schema, self._packing = spark, schema, packing or Packing()
         self.folder = Folder(spark, path)
-        self._journal = _Journal(spark, self.folder, lambda rows, _: self._overwrite(rows))
+        self._journal = _Journal(spark, self.folder, lambda rows, _: self._overwrite(self._packing.unpack(rows)))
 
     def read(self) -> DataFrame:
         """The stored rows. With a declared schema, a table that was never written reads as empty."""
         if self._journal.note() is not None:
-            return self._journal.rows()
+            return self._packing.unpack(self._journal.rows())
         if self.schema is None:
             return self.spark.read.parquet(self.folder.path)
         if not self.folder.exists():
@@ -171,7 +174,7 @@ class Table:
     def prepare(self, rows: DataFrame) -> Callable[[], None]:
         """Store `rows` beside the table, and return the function that makes them its content."""
         self._journal.recover()
-        return self._journal.prepare(rows)
+        return self._journal.prepare(self._packing.pack(rows))
 
     def append(self, rows: DataFrame) -> None:
         self._journal.recover()

@@ -11,7 +11,7 @@ from fleetloom.functions.keys import location_key
 from fleetloom.operators.joins import join_null_safe, sieve
 from fleetloom.session import run_together
 from fleetloom.sources.scratch import materialize
-from fleetloom.sources.tables import Table
+from fleetloom.sources.tables import Packing, Table
 
 
 def entities(staged: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _with_location_id(pairs: DataFrame) -> DataFrame:
 class Dimension:
     """A dimension whose members come from the staged events and are identified by the natural `key`.
 
-    `complete` adds the columns that follow from that key.
+    `complete` adds the columns that follow from that key, so a replacement only journals the key.
     """
 
     name: str
@@ -48,7 +48,8 @@ class Dimension:
     complete: Callable[[DataFrame], DataFrame] = lambda keys: keys
 
     def table(self, spark: SparkSession, warehouse_dir: str) -> Table:
-        return Table(spark, f"{warehouse_dir}/{self.name}", self.schema)
+        keys_only = Packing(lambda rows: rows.select(*self.key), lambda rows: self.complete(rows.select(*self.key)))
+        return Table(spark, f"{warehouse_dir}/{self.name}", self.schema, keys_only)
 
     def rebuild(self, staged: DataFrame, warehouse_dir: str) -> DataFrame:
         """Replace the stored dimension by the members of `staged`."""

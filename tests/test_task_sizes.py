@@ -27,6 +27,7 @@ from fleetloom.tracks.positions import position_reports, track_steps
 from fleetloom.tracks.queries import vehicle_stops, vehicle_trips
 from fleetloom.warehouse.data_tests import Unique
 from fleetloom.warehouse.dates import calendar
+from fleetloom.warehouse.dimensions import LOCATION
 from fleetloom.warehouse.fact import as_fact, restored, slim, with_coordinates
 from fleetloom.warehouse.marts import activity_rollup
 from fleetloom.warehouse.merge import KeyedFact
@@ -251,3 +252,15 @@ def test_a_journal_of_whole_fact_rows_is_finished_too(spark, tmp_path):
         DayTable(spark, fact.table.folder.path, rows.schema.toDDL(), "event_day").replace_days(rows)
     fact.table.recover()
     assert sorted(fact.table.read().collect()) == sorted(rows.collect())
+
+
+def test_a_stopped_run_has_all_its_locations_from_a_journal_of_coordinates(spark, tmp_path):
+    warehouse, raw = Warehouse(spark, str(tmp_path)), fleet(spark, event("new", 1000, -0.0), event("new", 1001))
+    locations, expected = warehouse.dimensions[LOCATION.name], sorted(LOCATION.members(stage(raw)).collect())
+    warehouse.build(fleet(spark))
+    with interrupting(lambda path: path.endswith("/dim_location")), pytest.raises(Interrupted):
+        warehouse.build(raw)
+    assert spark.read.parquet(f"{tmp_path}/dim_location.journal/rows").columns == ["location_lat", "location_lng"]
+    assert sorted(locations.read().collect()) == expected
+    warehouse.build(raw)
+    assert sorted(locations.read().collect()) == expected and warehouse.fact.read().count() == 82
