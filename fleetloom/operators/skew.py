@@ -4,11 +4,12 @@ Key sizes are estimated from a sample of the key columns. They only choose betwe
 same result, so an estimate is enough.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import once
 from fleetloom.operators.joins import MAX_BROADCAST_ROWS
 from fleetloom.operators.sizing import by_key
 from fleetloom.session import shuffle_partitions
@@ -21,6 +22,8 @@ MAX_WINDOW_ROWS = 2_000_000
 _ROWS_PER_PROBE = 500
 # Lanes are hashed to tasks, so it takes several per task to fill them evenly.
 _LANES_PER_PARTITION = 4
+# Keys whose hashes agree in this many bits only cost each other a needless copy.
+_REQUEST_BITS = 40
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -102,6 +105,33 @@ def join_lookup(
     return join_salted(rows, lookup, keys, how)
 
 
+def join_grouped(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    group: str,
+    tasks: int,
+    pack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """A left join on `key` that deals `rows` by `group`, which should have no hot value. They are read three times.
+
+    Dealt by key, a group's rows are scattered and compress the worse the more tasks there are. Here they stay
+    together, and each task asks for the rows of `lookup` that it needs by a short hash; those of hot keys go to all.
+    They travel in the form that `pack` gives them. The key must have the same type on both sides.
+    """
+    request = once(F.shiftrightunsigned(F.xxhash64(key), 64 - _REQUEST_BITS)).alias("request")
+    is_hot = F.col("request").isin([hashed % 2**64 >> 64 - _REQUEST_BITS for hashed in hot_keys(rows, [key], tasks)])
+    dealt = rows.withColumn("task_no", F.pmod(F.hash(group), F.lit(tasks)))
+
+    requests = by_key(dealt.select(request, "task_no").where(~is_hot), tasks, "request").distinct()
+    offers = by_key(pack(lookup.select("*", request)), tasks, "request")
+    takers = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).when(F.isnotnull("task_no"), F.array("task_no"))
+    answers = offers.join(requests.hint("shuffle_hash"), "request", "left").withColumn("task_no", F.explode(takers))
+    arrived = unpack(answers.drop("request").repartitionById(tasks, "task_no")).hint("shuffle_hash")
+    return dealt.repartitionById(tasks, "task_no").join(arrived, ["task_no", key], "left").drop("task_no")
+
+
 def _has_file_metadata(rows: DataFrame) -> bool:
     hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
     kinds = [hidden.apply(index).dataType().simpleString() for index in range(hidden.size())]

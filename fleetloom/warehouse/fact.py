@@ -16,7 +16,7 @@ from fleetloom.functions.keys import event_key, location_key, packed_key, unpack
 from fleetloom.functions.time import utc_day
 from fleetloom.operators.joins import MAX_BROADCAST_ROWS
 from fleetloom.operators.sizing import tasks_for
-from fleetloom.operators.skew import has_hot_key, hot_keys, join_salted, row_salt
+from fleetloom.operators.skew import has_hot_key, hot_keys, join_grouped, join_salted, row_salt
 from fleetloom.session import run_together, shuffle_partitions
 from fleetloom.sources.scratch import materialize
 
@@ -122,9 +122,7 @@ def slim(fact: DataFrame) -> DataFrame:
     Hexadecimal keys are most of a compressed row. So the location's is packed, the event's is left out
     wherever it follows from entity and time, and each entity's rows are put next to each other.
     """
-    is_derived = F.col("event_id").eqNullSafe(event_key("entity_id", "updated_at"))
-    keys = {"event_id": F.when(~is_derived, F.struct("event_id")), "location_id": packed_key("location_id")}
-    in_order = fact.withColumns(keys).sortWithinPartitions("entity_id", "updated_at")
+    in_order = _with_short_keys(fact).sortWithinPartitions("entity_id", "updated_at")
     # The optimizer drops a sort below a join, unless a generator lies between them.
     return in_order.withColumn("location_id", once("location_id"))
 
@@ -138,10 +136,13 @@ def restored(slimmed: DataFrame) -> DataFrame:
 def with_coordinates(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """The stored fact's eight columns, `has_location_id`, the location's coordinates, then any other columns."""
     key, packed = ["location_id"], {"location_id": packed_key("location_id")}
-    tasks = tasks_for(fact.sparkSession, fact.count())
-    hot = hot_keys(fact.withColumns(packed), key, tasks)
-    rows = slim(fact.withColumn("lane_salt", row_salt(fact)))
-    joined = join_salted(rows, dim_location.withColumns(packed), key, "left", hot, F.col("lane_salt"), tasks)
+    places, tasks = dim_location.withColumns(packed), tasks_for(fact.sparkSession, fact.count())
+    if tasks and not has_hot_key(fact, ["entity_id"]):
+        joined = join_grouped(_with_short_keys(fact), places, *key, "entity_id", tasks, _slim_places, _restored_places)
+    else:
+        hot = hot_keys(fact.withColumns(packed), key, tasks)
+        rows = slim(fact.withColumn("lane_salt", row_salt(fact)))
+        joined = join_salted(rows, places, key, "left", hot, F.col("lane_salt"), tasks)
     return restored(joined).select(
         *FACT_COLUMNS,
         F.isnotnull("location_id").alias("has_location_id"),
@@ -149,3 +150,24 @@ def with_coordinates(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
         "location_lng",
         *(column for column in fact.columns if column not in FACT_COLUMNS),
     )
+
+
+def _with_short_keys(fact: DataFrame) -> DataFrame:
+    is_derived = F.col("event_id").eqNullSafe(event_key("entity_id", "updated_at"))
+    keys = {"event_id": F.when(~is_derived, F.struct("event_id")), "location_id": packed_key("location_id")}
+    return fact.withColumns(keys)
+
+
+def _place_key() -> Column:
+    return F.unhex(location_key(F.col("location_lat"), F.col("location_lng")))
+
+
+def _slim_places(places: DataFrame) -> DataFrame:
+    """Locations without their packed key, wherever it follows from the coordinates."""
+    is_derived = F.col("location_id").eqNullSafe(_place_key())
+    return places.withColumn("location_id", F.when(~is_derived, F.struct("location_id")))
+
+
+def _restored_places(slimmed: DataFrame) -> DataFrame:
+    key = F.when(F.isnull("location_id"), _place_key()).otherwise(F.col("location_id.location_id"))
+    return slimmed.withColumn("location_id", once(key))

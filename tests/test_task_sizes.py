@@ -1,6 +1,7 @@
 """Jobs shuffle and store little, in tasks whose number follows the input. All rows here are made up."""
 
 import random
+import re
 from datetime import timedelta
 from fractions import Fraction
 from pathlib import Path
@@ -264,3 +265,19 @@ def test_a_stopped_run_has_all_its_locations_from_a_journal_of_coordinates(spark
     assert sorted(locations.read().collect()) == expected
     warehouse.build(raw)
     assert sorted(locations.read().collect()) == expected and warehouse.fact.read().count() == 82
+
+
+@pytest.mark.parametrize("hot_rows", [20_000, 12])
+def test_coordinates_come_to_each_vehicles_rows_for_keys_of_any_form(small_tasks, monkeypatch, capsys, hot_rows):
+    monkeypatch.setattr("fleetloom.operators.skew.MIN_HOT_ROWS", hot_rows)
+    staged = stage(fleet(small_tasks, event("half", 0, 1.0), *(event(f"van-{n}", n) for n in range(20))))
+    fact, places = as_fact(staged), LOCATION.members(staged)
+    keys = F.explode(F.lit([None, "", "é", "a" * 32, "unknown"]))
+    fact = fact.union(fact.where("entity_id = 'half'").withColumn("location_id", keys))
+    others = [(key, 1.0, 2.0) for key in (None, "", "é", "é", "a" * 32, "unused")]
+    places = places.union(literal_rows(small_tasks, others, LOCATION.schema))
+
+    located = with_coordinates(fact, places).drop("has_location_id")
+    assert not re.search(r"hashpartitioning\([^)]*location_id", plan_of(located, capsys))
+    plain = fact.join(places, "location_id", "left").select(*located.columns)
+    assert sorted(located.collect(), key=repr) == sorted(plain.collect(), key=repr)
