@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetloom.operators.sizing import sized_for
 from fleetloom.sources.inputs import read_raw
-from fleetloom.sources.scratch import scratch_folder
+from fleetloom.sources.scratch import materialize, scratch_folder
 from fleetloom.sources.tables import Table
 from fleetloom.tracks.episodes import stops, trips
 from fleetloom.tracks.health import count_faults
@@ -31,7 +32,8 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and for how long vehicles stood still."""
-    return stops(read_steps(spark, data_dir))
+    with sized_for(read_raw(spark, data_dir)):
+        return materialize(stops(read_steps(spark, data_dir)))
 
 
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:

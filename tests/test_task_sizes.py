@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetloom.ingest.compaction import compact
@@ -281,3 +282,28 @@ def test_coordinates_come_to_each_vehicles_rows_for_keys_of_any_form(small_tasks
     assert not re.search(r"hashpartitioning\([^)]*location_id", plan_of(located, capsys))
     plain = fact.join(places, "location_id", "left").select(*located.columns)
     assert sorted(located.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+@pytest.fixture
+def fewest_tasks(tmp_path, monkeypatch, capsys):
+    """Runs a job, and tells the fewest tasks that a shuffle by key had in anything it stored, and its rows."""
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    def run(job) -> tuple[int, int]:
+        monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+        job().write.parquet(f"{tmp_path}/result")
+        tasks = re.findall(r"Exchange hashpartitioning.* (\d+)\), [A-Z_]+,", capsys.readouterr().out)
+        return min(map(int, tasks)), pq.read_table(tmp_path / "result").num_rows
+
+    return run
+
+
+def test_a_hot_vehicle_leaves_no_step_of_the_stops_in_a_fixed_number_of_tasks(
+    small_tasks, hot_keys_everywhere, fewest_tasks, tmp_path
+):
+    fleet(small_tasks).write.parquet(f"{tmp_path}/raw_data.parquet")
+    assert fewest_tasks(lambda: vehicle_stops(small_tasks, str(tmp_path))) == (8, 8)
