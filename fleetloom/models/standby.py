@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.kmeans import assign_centres
+from fleetloom.operators.sizing import sized_for
 from fleetloom.sources.scratch import materialize
 from fleetloom.tracks.positions import VEHICLE
 
@@ -15,5 +16,6 @@ def assign_standby_points(stops: DataFrame, per_region: int = 5) -> DataFrame:
     """Each stop with the nearest waiting point of its region, one organization's square of whole degrees."""
     columns = [*VEHICLE, "arrived_at", "lat", "lng"]
     regional = materialize(stops.select(*columns, F.floor("lat").alias("region_y"), F.floor("lng").alias("region_x")))
-    assigned = assign_centres(regional, ["organization_id", "region_y", "region_x"], per_region, REST_TOLERANCE)
-    return assigned.selectExpr(*columns, "centre.lat AS point_lat", "centre.lng AS point_lng")
+    with sized_for(regional):
+        assigned = assign_centres(regional, ["organization_id", "region_y", "region_x"], per_region, REST_TOLERANCE)
+        return materialize(assigned.selectExpr(*columns, "centre.lat AS point_lat", "centre.lng AS point_lng"))

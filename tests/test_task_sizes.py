@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.ingest.compaction import compact
 from fleetloom.models.queries import standby_points, trip_duration_model
+from fleetloom.models.standby import assign_standby_points
 from fleetloom.operators import sizing, timeline
 from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
@@ -307,3 +308,14 @@ def test_a_hot_vehicle_leaves_no_step_of_the_stops_in_a_fixed_number_of_tasks(
 ):
     fleet(small_tasks).write.parquet(f"{tmp_path}/raw_data.parquet")
     assert fewest_tasks(lambda: vehicle_stops(small_tasks, str(tmp_path))) == (8, 8)
+
+
+def stops_in_rows(spark):
+    """Sixty stops, in six rows of ten that are about 200 metres apart."""
+    names = "'org' AS organization_id", "string(id) AS vehicle_id"
+    times = "timestamp_seconds(id) AS arrived_at", "timestamp_seconds(id + 200) AS left_at"
+    return spark.range(0, 60, 1, 1).selectExpr(*names, *times, "52 + id % 10 * 0.0018d AS lat", "id div 10 * 1d AS lng")
+
+
+def test_standby_points_are_placed_in_tasks_that_follow_the_stops(small_tasks, fewest_tasks):
+    assert fewest_tasks(lambda: assign_standby_points(stops_in_rows(small_tasks))) == (6, 60)
