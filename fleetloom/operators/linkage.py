@@ -42,9 +42,12 @@ def link_within(points: DataFrame, group: str, radius_km: float, witnesses: int
 def _linked_cubes(spots: DataFrame, side: float, reach: float, witnesses: int) -> DataFrame:
     boxes = materialize(_boxes(spots, side, witnesses))
     forward = forward_offsets(math.ceil(reach / side))
+    # Most cubes within reach are empty, so the boxes with their points only join the pairs that exist.
     pairs = (
-        boxes.select("graph", F.col("cube").alias("src"), F.col("box").alias("a"), F.explode(forward).alias("offset"))
+        boxes.select("graph", F.col("cube").alias("src"), F.explode(forward).alias("offset"))
         .withColumn("dst", F.col("src") + F.col("offset"))
+        .join(boxes.selectExpr("graph", "cube AS dst"), ["graph", "dst"], "left_semi")
+        .join(boxes.selectExpr("graph", "cube AS src", "box AS a"), ["graph", "src"])
         .join(boxes.selectExpr("graph", "cube AS dst", "box AS b"), ["graph", "dst"])
     )
 

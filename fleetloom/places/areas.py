@@ -7,6 +7,7 @@ from fleetloom.functions.geo import cell_number, cell_of_number
 from fleetloom.functions.time import seconds_between
 from fleetloom.operators.graphs import connected_components
 from fleetloom.operators.linkage import link_within
+from fleetloom.operators.sizing import sized_for
 from fleetloom.places.cells import CELL, cell_counts
 from fleetloom.sources.scratch import materialize
 
@@ -15,7 +16,12 @@ WALKING_DISTANCE_KM = 0.3
 
 def hubs(stops: DataFrame, radius_km: float = WALKING_DISTANCE_KM) -> DataFrame:
     """Each group of an organization's stops that chains of short walks connect, named by its first stop."""
-    linked = link_within(materialize(stops), "organization_id", radius_km)
+    stored = materialize(stops)
+    with sized_for(stored):
+        return materialize(_hub_totals(link_within(stored, "organization_id", radius_km)))
+
+
+def _hub_totals(linked: DataFrame) -> DataFrame:
     # Summing per vehicle first keeps the distinct count from carrying every other measure along.
     by_vehicle = linked.groupBy("organization_id", "cluster", "vehicle_id").agg(
         F.min("arrived_at").alias("arrived_at"),

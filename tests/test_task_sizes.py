@@ -18,6 +18,7 @@ from fleetloom.operators import sizing, timeline
 from fleetloom.operators.set_similarity import _candidates
 from fleetloom.periods.distance import period_shares
 from fleetloom.periods.revisions import current_periods, revisions
+from fleetloom.places.areas import hubs
 from fleetloom.places.encounters import encounters
 from fleetloom.places.queries import stop_hubs
 from fleetloom.plans.cycle import HourlyCycle
@@ -319,3 +320,7 @@ def stops_in_rows(spark):
 
 def test_standby_points_are_placed_in_tasks_that_follow_the_stops(small_tasks, fewest_tasks):
     assert fewest_tasks(lambda: assign_standby_points(stops_in_rows(small_tasks))) == (6, 60)
+
+
+def test_hubs_are_linked_in_tasks_that_follow_the_stops(small_tasks, fewest_tasks):
+    assert fewest_tasks(lambda: hubs(stops_in_rows(small_tasks))) == (6, 6)
