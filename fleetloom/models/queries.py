@@ -13,6 +13,7 @@ from fleetloom.models.next_cell import likely_next_cells
 from fleetloom.models.sketches import daily_summaries, distinct_estimates
 from fleetloom.models.speeds import hourly_speed_quantiles, judge_vehicle_days
 from fleetloom.models.standby import assign_standby_points
+from fleetloom.operators.sizing import sized_for
 from fleetloom.places.traffic import moves
 from fleetloom.sources.inputs import read_raw
 from fleetloom.sources.scratch import materialize, scratch_folder
@@ -47,10 +48,11 @@ def trip_duration_model(spark: SparkSession, data_dir: str, training_end: dateti
     """Actual and predicted durations of the later trips, from a stored model of the earlier ones."""
     trips = materialize(vehicle_trips(spark, data_dir))
     table = Table(spark, f"{scratch_folder(spark, 'models')}/trip_duration")
-    model = table.replace(trip_duration.train(trips.where(F.col("ended_at") < training_end)))
-    return trip_duration.predict(model, trips.where(F.col("started_at") >= training_end)).select(
-        *VEHICLE, "started_at", seconds_between("started_at", "ended_at").alias("actual_seconds"), "predicted_seconds"
-    )
+    actual = seconds_between("started_at", "ended_at").alias("actual_seconds")
+    with sized_for(trips):
+        model = table.replace(trip_duration.train(trips.where(F.col("ended_at") < training_end)))
+        scored = trip_duration.predict(model, trips.where(F.col("started_at") >= training_end))
+        return materialize(scored.select(*VEHICLE, "started_at", actual, "predicted_seconds"))
 
 
 def fleet_activity_forecast(

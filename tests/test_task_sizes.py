@@ -324,3 +324,10 @@ def test_standby_points_are_placed_in_tasks_that_follow_the_stops(small_tasks, f
 
 def test_hubs_are_linked_in_tasks_that_follow_the_stops(small_tasks, fewest_tasks):
     assert fewest_tasks(lambda: hubs(stops_in_rows(small_tasks))) == (6, 6)
+
+
+def test_the_duration_model_is_fitted_in_tasks_that_follow_the_trips(small_tasks, fewest_tasks, tmp_path):
+    starts = [timedelta(days=20 * (bus % 2)).total_seconds() for bus in range(50)]
+    rows = [event(f"bus-{bus}", t + 60 * n, 52 + n / 100, 13.0) for bus, t in enumerate(starts) for n in range(2)]
+    raw_of(small_tasks, rows).write.parquet(f"{tmp_path}/raw_data.parquet")
+    assert fewest_tasks(lambda: trip_duration_model(small_tasks, str(tmp_path))) == (5, 25)
