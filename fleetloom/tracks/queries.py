@@ -27,7 +27,8 @@ def vehicle_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of unbroken movement."""
-    return trips(read_steps(spark, data_dir))
+    with sized_for(read_raw(spark, data_dir)):
+        return materialize(trips(read_steps(spark, data_dir)))
 
 
 def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -331,3 +331,10 @@ def test_the_duration_model_is_fitted_in_tasks_that_follow_the_trips(small_tasks
     rows = [event(f"bus-{bus}", t + 60 * n, 52 + n / 100, 13.0) for bus, t in enumerate(starts) for n in range(2)]
     raw_of(small_tasks, rows).write.parquet(f"{tmp_path}/raw_data.parquet")
     assert fewest_tasks(lambda: trip_duration_model(small_tasks, str(tmp_path))) == (5, 25)
+
+
+def test_a_hot_vehicle_leaves_no_step_of_the_trips_in_a_fixed_number_of_tasks(
+    small_tasks, hot_keys_everywhere, fewest_tasks, tmp_path
+):
+    fleet(small_tasks).write.parquet(f"{tmp_path}/raw_data.parquet")
+    assert fewest_tasks(lambda: vehicle_trips(small_tasks, str(tmp_path))) == (8, 8)
